@@ -1,0 +1,108 @@
+"""The few pieces of linear algebra that run inside tasks, on rows that Spark has summed."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+
+RESAMPLES = 2_000
+RIDGE_PENALTY = 1.0
+
+# A budget is planned from the latest quarter, and may at most halve or double a channel.
+BUDGET_DAYS = 91
+LEAST_SCALE, GREATEST_SCALE = 0.5, 2.0
+
+
+def summed_cells(
+    array_of: Callable[[pd.DataFrame], np.ndarray], batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """The non-zero cells of the sum of ``array_of`` over a partition's batches."""
+    summed = np.ravel(sum((array_of(batch) for batch in batches if len(batch)), 0.0))
+    cells = np.flatnonzero(summed)
+    yield pd.DataFrame({"cell": cells, "value": summed[cells]})
+
+
+def month_equations(months: int, clients: pd.DataFrame) -> np.ndarray:
+    """The clients' part of the normal equations for month effects, with the right side last.
+
+    Each client's own level is eliminated by measuring its months against its own mean.
+    """
+    counts = clients["positions"].map(len).to_numpy()
+    cells = np.repeat(np.arange(len(clients)), counts), np.concatenate(clients["positions"].array)
+    present, logs = np.zeros((2, len(clients), months))
+    present[cells], logs[cells] = 1, np.concatenate(clients["logs"].array)
+    shares = present / counts[:, None]
+    left = np.diag(present.sum(axis=0)) - shares.T @ present
+    return np.column_stack([left, logs.sum(axis=0) - shares.T @ logs.sum(axis=1)])
+
+
+def second_moments(cells: int, examples: pd.DataFrame) -> np.ndarray:
+    """Sums of products of (cell points..., outcome, 1), for training and for held-out examples."""
+    counts = examples["cells"].map(len).to_numpy()
+    rows = np.repeat(np.arange(len(examples)), counts)
+    values = np.zeros((len(examples), cells + 2))
+    np.add.at(
+        values,
+        (rows, np.concatenate(examples["cells"].array)),
+        np.concatenate(examples["points"].array),
+    )
+    values[:, -2], values[:, -1] = examples["outcome"], 1
+    held_out = examples["held_out"].to_numpy()
+    return np.stack([part.T @ part for part in (values[~held_out], values[held_out])])
+
+
+def bootstrap_ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each row's daily revenue and spend by the 5th and 95th percentile of their ratio.
+
+    The draws depend only on the number of days, which makes the bounds reproducible.
+    """
+    for batch in batches:
+        for days, rows in batch.groupby("days"):
+            draws = np.random.default_rng(days).multinomial(days, [1 / days] * days, RESAMPLES).T
+            revenue, spend = (np.stack(rows[name].array) for name in ("revenue", "spend"))
+            low, high = np.percentile((revenue @ draws) / (spend @ draws), [5, 95], axis=1)
+            yield rows.drop(columns=["revenue", "spend"]).assign(mer_low=low, mer_high=high)
+
+
+def channel_effects(days: pd.DataFrame) -> pd.DataFrame:
+    """Ridge regression of one client's daily new customers on the roots of its channels' spend."""
+    customers = days.groupby("days_ago")["new_customers"].first()
+    spend = (
+        days.dropna(subset="marketing_channel")
+        .pivot(index="days_ago", columns="marketing_channel", values="spend")
+        .reindex(customers.index)
+        .fillna(0)
+    )
+    x, y = np.sqrt(spend.to_numpy(float)), customers.to_numpy(float)
+    centred = x - x.mean(axis=0)
+    penalised = centred.T @ centred + RIDGE_PENALTY * np.eye(x.shape[1])
+    coefficients = np.linalg.solve(penalised, centred.T @ (y - y.mean()))
+    recent = customers.index < BUDGET_DAYS
+    return pd.DataFrame(
+        {
+            "client_id": days["client_id"].iloc[0],
+            "marketing_channel": spend.columns,
+            "intercept": y.mean() - x.mean(axis=0) @ coefficients,
+            "coefficient": coefficients,
+            "attributed_customers": coefficients * x.sum(axis=0),
+            "current_spend": spend.to_numpy(float)[recent].sum(axis=0),
+            "current_customers": coefficients.clip(0) * x[recent].sum(axis=0),
+        }
+    )
+
+
+def best_budget(days: pd.DataFrame) -> pd.DataFrame:
+    """Add the ``scale`` per channel that wins one client the most customers for the same money.
+
+    With square-root returns, the last unit of money wins equally much everywhere when each scale
+    is proportional to the channel's squared yield. Bisection finds the factor that spends it all.
+    """
+    channels = channel_effects(days).query("current_spend > 0")
+    spend = channels["current_spend"].to_numpy()
+    squared_yields = (channels["current_customers"].to_numpy() / spend).clip(1e-15) ** 2
+    low, high = -200.0, 200.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        scales = (squared_yields * 2**middle).clip(LEAST_SCALE, GREATEST_SCALE)
+        low, high = (low, middle) if scales @ spend > spend.sum() else (middle, high)
+    return channels.assign(scale=scales)
