@@ -3,3 +3,10 @@
 Helpers here take and return Spark SQL expression text, so they nest freely and a whole formula
 reaches the JVM in one call. ``expressions.named`` turns such text into columns.
 """
+
+from pyspark import cloudpickle
+
+from shopgrade.functions import kernels
+
+# The kernels travel with their tasks, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(kernels)

@@ -51,8 +51,8 @@ def date(cell: str) -> str:
                         THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
                    WHEN {text} RLIKE r'{_MONTH_NAME}'
                         THEN concat(right({text}, 4), '-', {month}, '-', {day}) END"""
-    parsed = f"try_cast({iso} AS DATE)"
-    return f"if(year({parsed}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}, {parsed}, NULL)"
+    year = f"regexp_extract({cell}, '[0-9]{{4}}', 0)"
+    return f"if({year} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}', try_cast({iso} AS DATE), NULL)"
 
 
 def _bare_number(cell: str) -> str:

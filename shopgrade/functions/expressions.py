@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def table_of(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows, such as a model's parameters, as a table."""
+    return spark.sql("SELECT 1").select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+
 def record(**fields: str) -> str:
     """A struct with the given fields."""
     return "named_struct(" + ", ".join(f"'{name}', {text}" for name, text in fields.items()) + ")"

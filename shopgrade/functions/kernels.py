@@ -1,4 +1,4 @@
-"""The few pieces of linear algebra that run inside tasks, on rows that Spark has summed."""
+"""The few NumPy routines that run inside tasks, on rows that Spark has reduced and arranged."""
 
 from collections.abc import Callable, Iterator
 
@@ -13,6 +13,31 @@ BUDGET_DAYS = 91
 LEAST_SCALE, GREATEST_SCALE = 0.5, 2.0
 
 
+def contract_edges(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each run of about ``limit`` edges by stars that connect the same nodes."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield _stars(pd.concat(held))
+            held = []
+    if held:
+        yield _stars(pd.concat(held))
+
+
+def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+    pairs = edges[["node", "neighbour"]].to_numpy().ravel()
+    nodes, first_seen, ends = np.unique(pairs, return_index=True, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ((left := roots[ends[::2]]) != (right := roots[ends[1::2]])).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    clients = edges["client_id"].to_numpy()[first_seen // 2]
+    stars = pd.DataFrame({"client_id": clients, "high": nodes, "low": nodes[roots]})
+    return stars[stars["high"] != stars["low"]]
+
+
 def summed_cells(
     array_of: Callable[[pd.DataFrame], np.ndarray], batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
@@ -58,7 +83,9 @@ def bootstrap_ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for batch in batches:
         for days, rows in batch.groupby("days"):
-            draws = np.random.default_rng(days).multinomial(days, [1 / days] * days, RESAMPLES).T
+            picks = np.random.default_rng(days).integers(days, size=(days, RESAMPLES))
+            draws = np.zeros((days, RESAMPLES))
+            np.add.at(draws, (picks, np.arange(RESAMPLES)), 1)
             revenue, spend = (np.stack(rows[name].array) for name in ("revenue", "spend"))
             low, high = np.percentile((revenue @ draws) / (spend @ draws), [5, 95], axis=1)
             yield rows.drop(columns=["revenue", "spend"]).assign(mer_low=low, mer_high=high)

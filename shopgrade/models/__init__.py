@@ -1,8 +1 @@
 """Statistical and learned models around the scorecards."""
-
-from pyspark import cloudpickle
-
-from shopgrade.models import kernels
-
-# The kernels travel with their tasks, so executors need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(kernels)

@@ -5,11 +5,11 @@ Every model is fitted per client on daily sums, so the calendar bounds what one
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgrade.functions import kernels
 from shopgrade.functions.arithmetic import ratio, totals
 from shopgrade.functions.dates import quarter_of
 from shopgrade.functions.expressions import named
-from shopgrade.models import kernels
-from shopgrade.operators.marketing import MATERIAL_SHARE, channel_totals
+from shopgrade.operators.marketing import DAY, MATERIAL_SHARE
 from shopgrade.sources.inputs import Inputs
 
 FEWEST_DAYS = 30
@@ -45,10 +45,11 @@ def mer_confidence_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def spend_elasticity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit by how many percent each client's new customers rise with one percent more ad spend."""
+    measures = ("new_customers", "marketing_spend")
     logs = "ln(new_customers), ln(marketing_spend)"
-    varies = "min(new_customers) < max(new_customers) AND min(marketing_spend) < max(marketing_spend)"
+    varies = " AND ".join(f"min({name}) < max({name})" for name in measures)
     return (
-        _daily(Inputs(spark, input_dir), "new_customers", "marketing_spend")
+        _daily(Inputs(spark, input_dir), *measures)
         .where("new_customers > 0 AND marketing_spend > 0")
         .groupBy("client_id")
         .agg(
@@ -93,7 +94,7 @@ def budget_reallocation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _daily(inputs: Inputs, *measures: str) -> DataFrame:
     dated = inputs.read("marketing_facts").where("order_date IS NOT NULL")
-    return dated.groupBy("client_id", "order_date").agg(*named(**totals(measures)))
+    return dated.groupBy(*DAY).agg(*named(**totals(measures)))
 
 
 def _channel_days(inputs: Inputs) -> DataFrame:
@@ -107,9 +108,15 @@ def _channel_days(inputs: Inputs) -> DataFrame:
         f"count(*) {over_client} AS days",
         f"datediff(max(order_date) {over_client}, order_date) AS days_ago",
     )
+    channels = (
+        inputs.read("channel_spend")
+        .where("marketing_channel IS NOT NULL")
+        .groupBy(*DAY, "marketing_channel")
+        .agg(*named(**totals(["marketing_spend"])))
+    )
     return (
         days.where(f"days >= {FEWEST_DAYS}")
-        .join(channel_totals(inputs.read("channel_spend")), ["client_id", "order_date"], "left")
+        .join(channels, list(DAY), "left")
         .selectExpr("*", f"{is_material} AS is_material")
         .selectExpr(
             "client_id",

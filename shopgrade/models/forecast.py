@@ -56,7 +56,8 @@ def revenue_forecast(
             baseline_error="avg(abs(baseline - actual) / baseline)",
         )
     )
-    log.info("revenue forecast: %s", Outputs(spark, output_dir).publish("forecast_errors", errors).first())
+    report = Outputs(spark, output_dir).publish("forecast_errors", errors)
+    log.info("revenue forecast: %s", report.first())
     return forecasts
 
 

@@ -5,18 +5,17 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shopgrade.functions import kernels
 from shopgrade.functions.arithmetic import total
 from shopgrade.functions.dates import month_number
-from shopgrade.functions.expressions import constant, named
-from shopgrade.models import kernels
+from shopgrade.functions.expressions import named, table_of
 from shopgrade.models.matrices import sum_over_rows
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.tabs import METRIC_TAB, WINDOW_TAB
 from shopgrade.operators.workbooks import Workbook
 from shopgrade.plans.history.backfill import month_end_runs
-from shopgrade.plans.scoring import Scoring
+from shopgrade.plans.scoring import Scoring, runs_of
 from shopgrade.session import together
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
@@ -28,10 +27,9 @@ HELD_OUT_MONTHS = 6
 _CAUTION = 0.02
 _STEPS = 500
 
-_PROPOSAL_TYPE = """array<struct<
-    tree_name: string, tab: string, name: string, hand_weight: double, learned_weight: double,
-    training_examples: bigint, held_out_examples: bigint,
-    hand_correlation: double, learned_correlation: double>>"""
+_PROPOSAL = """tree_name string, tab string, name string, hand_weight double, learned_weight double,
+    training_examples bigint, held_out_examples bigint,
+    hand_correlation double, learned_correlation double"""
 
 
 def learned_metric_weights(
@@ -53,8 +51,8 @@ def learned_metric_weights(
     )
     examples = runs.join(outcomes, ["client_id", "as_of"])
     proposals = together(partial(_propose, scoring, name, examples) for name in SCORECARDS)
-    rows = constant([row for proposal in proposals for row in proposal], _PROPOSAL_TYPE)
-    return Outputs(spark, output_dir).publish("proposed_weights", spark.range(1).select(F.inline(rows)))
+    rows = table_of(spark, [row for proposal in proposals for row in proposal], _PROPOSAL)
+    return Outputs(spark, output_dir).publish("proposed_weights", rows)
 
 
 def _outcomes(facts: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def _propose(scoring: Scoring, scorecard: str, examples: DataFrame) -> list[dict
     workbook = scoring.workbook(scorecard)
     if not (workbook.metrics and workbook.windows):
         return []
-    runs = examples.where(f"tree_name = '{scorecard}'").drop("tree_name")
+    runs = runs_of(examples, scorecard)
     training, held_out = _cell_moments(scoring, scorecard, workbook, runs)
 
     hand = _shares([m.weight for m in workbook.metrics]), _shares(list(workbook.windows.values()))

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from shopgrade.functions.expressions import constant, named
+from shopgrade.functions.expressions import named, table_of
 
 _PENALTY = 0.01
 # How many examples it takes for a category's own rate to count for half.
@@ -24,23 +24,18 @@ def category_lifts(examples: DataFrame, category: str, label: str) -> DataFrame:
 
 
 def fit(examples: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
-    """Learn a one-row table of ``intercept`` and ``coefficients``. A missing feature counts as 0."""
+    """Learn a one-row table of ``intercept`` and ``coefficients``. Null features count as 0."""
     values = ", ".join(_filled(feature) for feature in features.values())
     training = examples.selectExpr(f"array({values}) AS values", f"double({label}) AS label")
     labels = training.selectExpr("min(label)", "max(label)").first()
-    intercept, coefficients = 0.0, [0.0] * len(features)
+    intercept, slopes = 0.0, [0.0] * len(features)
     if tuple(labels) == (0, 1):
         learner = LogisticRegression(regParam=_PENALTY, tol=1e-4)
         model = learner.fit(training.withColumn("features", array_to_vector("values")))
-        intercept, coefficients = model.intercept, model.coefficients.toArray().tolist()
-    return (
-        examples.sparkSession.range(1)
-        .select(*named(intercept=f"{intercept!r}D"))
-        .withColumn(
-            "coefficients",
-            constant(dict(zip(features, coefficients, strict=True)), "map<string, double>"),
-        )
-    )
+        intercept, slopes = model.intercept, model.coefficients.toArray().tolist()
+    stored = {"intercept": intercept, "coefficients": dict(zip(features, slopes, strict=True))}
+    columns = "intercept double, coefficients map<string, double>"
+    return table_of(examples.sparkSession, [stored], columns)
 
 
 def with_probability(rows: DataFrame, features: Mapping[str, str], model: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from shopgrade.functions import kernels
 from shopgrade.functions.expressions import named
-from shopgrade.models import kernels
 
 
 def sum_over_rows(

@@ -7,7 +7,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrade.functions.expressions import constant, named
+from shopgrade.functions.arithmetic import total
+from shopgrade.functions.expressions import named, table_of
 from shopgrade.operators.metrics import MARKETING_METRICS, Metric
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
@@ -22,6 +23,8 @@ FEATURES = {name: MARKETING_METRICS[name] for name in ("marketing_spend_ratio",
 # k-means finds only a local optimum, so the best of several starts is kept.
 _STARTS = 4
 
+_MODEL = "features array<string>, scales array<double>, means array<array<double>>"
+
 
 def client_peer_groups(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -31,19 +34,16 @@ def client_peer_groups(
     Publishes ``peer_group_model``, the scaling and group means, for ``place_clients``.
     """
     clients = materialize(client_economics(Inputs(spark, input_dir).read("marketing_facts")))
-    inverse_spreads = (f"if(min({name}) < max({name}), 1 / stddev_pop({name}), 0D)" for name in FEATURES)
-    scales = list(clients.selectExpr(*inverse_spreads).first())
-    model = spark.range(1).select(
-        constant(list(FEATURES), "array<string>").alias("features"),
-        constant(scales, "array<double>").alias("scales"),
-        constant(_group_means(clients, scales), "array<array<double>>").alias("means"),
-    )
+    inverse_spread = "if(min({0}) < max({0}), 1 / stddev_pop({0}), 0D)"
+    scales = list(clients.selectExpr(*map(inverse_spread.format, FEATURES)).first())
+    stored = {"features": list(FEATURES), "scales": scales, "means": _group_means(clients, scales)}
+    model = table_of(spark, [stored], _MODEL)
     return place_clients(clients, Outputs(spark, output_dir).publish("peer_group_model", model))
 
 
 def client_economics(facts: DataFrame) -> DataFrame:
     """Each client's features over its whole marketing history."""
-    features = {name: metric.value("sum({})") for name, metric in FEATURES.items()}
+    features = {name: metric.value(total) for name, metric in FEATURES.items()}
     return facts.groupBy("client_id").agg(*named(**features))
 
 
@@ -56,7 +56,8 @@ def place_clients(economics: DataFrame, model: DataFrame) -> DataFrame:
         for mean in stored.means
     )
     return economics.selectExpr("*", f"array({distances or '0D'}) AS distances").selectExpr(
-        "* EXCEPT (distances)", "int(array_position(distances, array_min(distances)) - 1) peer_group"
+        "* EXCEPT (distances)",
+        "int(array_position(distances, array_min(distances)) - 1) AS peer_group",
     )
 
 
@@ -71,7 +72,7 @@ def _group_means(clients: DataFrame, scales: Sequence[float]) -> list[list[float
         return sorted(row.point for row in few)
 
     vectors = points.select(array_to_vector("point").alias("features"))
-    learners = [KMeans(k=GROUPS, seed=seed, initSteps=GROUPS, maxIter=100) for seed in range(_STARTS)]
+    learners = [KMeans(k=GROUPS, seed=n, initSteps=GROUPS, maxIter=100) for n in range(_STARTS)]
     models = together(partial(learner.fit, vectors) for learner in learners)
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
     return sorted(centre.tolist() for centre in best.clusterCenters())

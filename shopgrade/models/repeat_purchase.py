@@ -19,7 +19,13 @@ REPEAT_WITHIN_DAYS = 90
 TEST_YEAR = 2024
 
 # Only what is known when the order is placed: status and refunds come later.
-_ORDER_COLUMNS = ("target_type", "marketing_channel", "order_revenue", "order_discount", "item_quantity")
+_ORDER_COLUMNS = (
+    "target_type",
+    "marketing_channel",
+    "order_revenue",
+    "order_discount",
+    "item_quantity",
+)
 _CATEGORIES = ("client_id", "channel")
 _FEATURES = {
     "client": "client_id_lift",

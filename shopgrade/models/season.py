@@ -5,9 +5,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgrade.functions import kernels
 from shopgrade.functions.arithmetic import ratio
 from shopgrade.functions.expressions import constant, named
-from shopgrade.models import kernels
 from shopgrade.models.matrices import sum_over_rows
 from shopgrade.plans.reports.revenue import with_month
 from shopgrade.sources.inputs import Inputs

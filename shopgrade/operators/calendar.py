@@ -4,16 +4,18 @@ A bound is an anchor day derived from the as-of date, moved by days and then by
 moves keep the day number and stop at the month's end. All bounds are inclusive.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.expressions import constant, record
+from shopgrade.functions.expressions import constant, named, record
 
 BOUNDS = ("start_date", "end_date", "start_date_comparison", "end_date_comparison")
 
+FEW_DATES = 3
+
 _ANCHORS = {
     "day": "as_of",
     "last_sunday": "date_sub(as_of, weekday(as_of) + 1)",
@@ -84,41 +86,66 @@ WINDOWS = {
     "TTM-min2 PY": _against_earlier(_MATURE_COHORTS, months=12),
 }
 
-_RULES_TYPE = "array<struct<date_field: string, window_weight: double, bounds: array<array<int>>>>"
+_RULES_TYPE = """array<struct<
+    window_no: int, date_field: string, window_weight: double,
+    bounds: array<struct<anchor: int, days: int, months: int>>>>"""
 
 
 def with_windows(runs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Repeat each row once per window, with the bounds that follow from its ``as_of``.
 
-    ``weights`` selects the windows and fills ``window_weight``; names that the calendar lacks are
-    ignored. The rules are data, so the generated code is the same small loop for any selection.
+    ``weights`` selects the windows and gives their ``window_weight`` and, by position, their
+    ``window_no``. The rules are data, so the generated code is one small loop for any selection.
     """
     weights = dict.fromkeys(WINDOWS, 1.0) if weights is None else weights
     anchors = list(_ANCHORS)
     rules = [
         {
+            "window_no": number,
             "date_field": name,
-            "window_weight": weights[name],
-            "bounds": [(anchors.index(b.anchor), b.days, b.months) for b in bounds],
+            "window_weight": weight,
+            "bounds": [b._replace(anchor=anchors.index(b.anchor))._asdict() for b in WINDOWS[name]],
         }
-        for name, bounds in WINDOWS.items()
-        if name in weights
-    ]
-    dates = [
-        f"add_months(date_add(anchors[bounds[{i}][0]], bounds[{i}][1]), bounds[{i}][2]) AS {name}"
-        for i, name in enumerate(BOUNDS)
+        for number, (name, weight) in enumerate(weights.items())
     ]
+    moved = "add_months(date_add(anchors[{0}.anchor], {0}.days), {0}.months)"
+    dates = [f"{moved.format(f'bounds[{i}]')} AS {name}" for i, name in enumerate(BOUNDS)]
+    anchored = named(anchors=f"array({', '.join(_ANCHORS.values())})")
     return (
-        runs.selectExpr("*", f"array({', '.join(_ANCHORS.values())}) AS anchors")
+        runs.select("*", *anchored)
         .select("*", F.inline(constant(rules, _RULES_TYPE)))
         .selectExpr("* EXCEPT (anchors, bounds)", *dates)
     )
 
 
-def with_ranges(runs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def with_ranges(runs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Like ``with_windows``, with a row per range: ``is_current``, ``low`` and ``high``."""
     current = record(is_current="true", low="start_date", high="end_date")
     comparison = record(is_current="false", low="start_date_comparison", high="end_date_comparison")
     return with_windows(runs, weights).selectExpr(
         f"* EXCEPT ({', '.join(BOUNDS)})", f"inline(array({current}, {comparison}))"
     )
+
+
+def with_coarse_dates(facts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Move each ``order_date`` to the last day that lies in exactly the same ranges of the runs.
+
+    A nightly job scores every client as of one date, and days between two of its range edges are
+    interchangeable. Merging them shrinks years of facts to a few dozen rows per series before the
+    first shuffle. With many as-of dates nearly every day is an edge, so nothing is moved.
+    """
+    dates = runs.select("as_of").distinct()
+    if not 0 < len(dates.take(FEW_DATES + 1)) <= FEW_DATES:
+        return facts
+    bounds = "unix_date(date_sub(low, 1)), unix_date(high)"
+    found = with_ranges(dates).selectExpr(f"explode(array({bounds}))").collect()
+    return facts.withColumn("order_date", F.expr(_next_edge(sorted({row[0] for row in found}))))
+
+
+def _next_edge(edges: Sequence[int]) -> str:
+    """A binary search for the first edge on or after ``order_date``; null if there is none."""
+    middle = (len(edges) + 1) // 2
+    pivot = f"date_from_unix_date({edges[middle - 1]})"
+    if len(edges) == 1:
+        return f"if(order_date <= {pivot}, {pivot}, NULL)"
+    return f"if(order_date <= {pivot}, {_next_edge(edges[:middle])}, {_next_edge(edges[middle:])})"

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.arithmetic import total
 from shopgrade.functions.dates import month_number
-from shopgrade.functions.expressions import named, record
+from shopgrade.functions.expressions import constant, named, record
 from shopgrade.operators.calendar import with_ranges
 from shopgrade.operators.grading import with_grade
-from shopgrade.operators.metrics import COHORT_METRICS, COHORT_SUMS, compare_metrics, sums_needed
+from shopgrade.operators.metrics import (
+    COHORT_METRICS,
+    COHORT_SUMS,
+    compare_metrics,
+    side_column,
+    sums_needed,
+)
+from shopgrade.operators.postings import Counters, add_up, post
 from shopgrade.operators.tabs import BAND_TAB
 from shopgrade.operators.workbooks import Workbook
 
@@ -43,21 +50,21 @@ _LONGEST_RANGE_DAYS = 366
 
 
 def cohort_spans(facts: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Cohort facts summed per client and the span between acquisition and activity.
+    """Cohort postings summed per client and the span between acquisition and activity.
 
     A range holds a row when it holds both of its dates, that is, its whole span.
     """
-    return (
-        facts.where(f"abs(datediff(activity_month, cohort_date)) < {_LONGEST_RANGE_DAYS}")
-        .groupBy(
-            "client_id",
-            *named(
-                span_start="least(cohort_date, activity_month)",
-                span_end="greatest(cohort_date, activity_month)",
-            ),
-        )
-        .agg(*named(fact_rows="count(*)", **_cohort_totals(sums)))
+    short = facts.where(f"abs(datediff(activity_month, cohort_date)) < {_LONGEST_RANGE_DAYS}")
+    spans = short.select(
+        "client_id",
+        *named(
+            span_start="least(cohort_date, activity_month)",
+            span_end="greatest(cohort_date, activity_month)",
+            **{name: COHORT_SUMS.get(name, name) for name in sums},
+        ),
     )
+    key = ["client_id", "span_start", "span_end"]
+    return add_up(post(spans, key, sums), *key)
 
 
 def compare(spans: DataFrame, runs: DataFrame, workbook: Workbook) -> DataFrame:
@@ -76,26 +83,27 @@ def compare(spans: DataFrame, runs: DataFrame, workbook: Workbook) -> DataFrame:
     inside = F.expr(
         "client_id = span_client AND month = span_month AND low <= span_start AND span_end <= high"
     )
+    counters = Counters(spans)
     sums = {
-        f"{side}_{name}": total(f"if({applies}, {name}, NULL)")
+        side_column(side, name): counters.ticks(name, total(f"if({applies}, {{0}}, 0)"))
         for side, applies in (("current", "is_current"), ("comparison", "NOT is_current"))
-        for name in ["fact_rows", *workbook.sums]
+        for name in counters.measures
     }
-    period = (
+    periods = (
         ranges.join(candidates, inside, "left")
         .groupBy(*runs.columns, "date_field", "window_weight")
         .agg(*named(**sums))
     )
-    return compare_metrics(period, workbook.formulas)
+    return compare_metrics(periods, workbook.formulas, side_column)
 
 
 def grade(spans: DataFrame, runs: DataFrame, workbook: Workbook) -> DataFrame:
     """The scorecard rows of every run, vanished metrics included. Weights are used as given."""
-    weights = " ".join(f"WHEN '{m.name}' THEN {m.weight!r}D" for m in workbook.metrics)
-    metric_weight = f"CASE variable {weights} END" if weights else "0D"
+    weights = constant([metric.weight for metric in workbook.metrics], "array<double>")
     return (
         with_grade(compare(spans, runs, workbook), workbook, BAND_TAB, "change")
-        .selectExpr("*", f"{metric_weight} * window_weight AS weight")
+        .withColumn("metric_weights", weights)
+        .selectExpr("*", "metric_weights[metric_no] * window_weight AS weight")
         .selectExpr("*", "weight * grade_points AS math_eval")
         .select(*runs.columns, *DETAIL_COLUMNS)
     )
@@ -103,7 +111,7 @@ def grade(spans: DataFrame, runs: DataFrame, workbook: Workbook) -> DataFrame:
 
 def lifetime_sums(facts: DataFrame) -> DataFrame:
     """The sums behind the matrix metrics, per client and cohort. Also works on a stream."""
-    sums = _cohort_totals(sums_needed(MATRIX_ROWS.values()))
+    sums = {name: total(COHORT_SUMS[name]) for name in sums_needed(MATRIX_ROWS.values())}
     return facts.groupBy("client_id", "cohort_date").agg(*named(**sums))
 
 
@@ -112,16 +120,16 @@ def recent_cohorts(facts: DataFrame) -> DataFrame:
 
     Rows without a cohort take up one of the places but are not shown.
     """
-    newest_first = "PARTITION BY client_id ORDER BY cohort_date DESC NULLS FIRST"
+    by_date = "PARTITION BY client_id ORDER BY cohort_date"
     values = ", ".join(
         record(row_no=str(number), metric=f"'{label}'", value=metric.value())
         for number, (label, metric) in enumerate(MATRIX_ROWS.items(), start=1)
     )
     return (
         lifetime_sums(facts)
-        .selectExpr("*", f"row_number() OVER ({newest_first}) AS recency")
+        .selectExpr("*", f"row_number() OVER ({by_date} DESC NULLS FIRST) AS recency")
         .where(f"recency <= {RECENT_COHORTS} AND cohort_date IS NOT NULL")
-        .selectExpr("*", "row_number() OVER (PARTITION BY client_id ORDER BY cohort_date) column_no")
+        .selectExpr("*", f"row_number() OVER ({by_date}) AS column_no")
         .selectExpr("client_id", "cohort_date", "column_no", f"inline(array({values}))")
     )
 
@@ -149,7 +157,3 @@ def pivot_matrix(recent: DataFrame) -> DataFrame:
         .orderBy("client_id", "row_no")
         .drop("row_no")
     )
-
-
-def _cohort_totals(sums: Sequence[str]) -> dict[str, str]:
-    return {name: total(COHORT_SUMS.get(name, name)) for name in sums}

@@ -1,29 +1,45 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components of a graph whose edges never leave a client.
 
-From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains shrink
-geometrically and the number of edges never grows. Each step takes a minimum and joins it back, so
-no node's neighbours are ever gathered in one place.
+Each task first contracts the edges that it holds, which settles every client that fits in one.
+Larger clients are split over tasks and finished by alternating large-star and small-star steps
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Chains shrink geometrically,
+the number of edges never grows, and no node's neighbours are ever gathered in one place.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from shopgrade.functions import kernels
 from shopgrade.functions.expressions import named
 from shopgrade.sources.workspace import materialize
 
+EDGES_IN_MEMORY = 2_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From (``node``, ``neighbour``) pairs, each node's ``component``: its least connected node.
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """From ``client_id``, ``node`` and ``neighbour``, each node's least connected ``component``.
 
-    The least nodes themselves are left out.
+    Nodes are unique across clients. The least nodes themselves are left out.
     """
+    nearby = edges.where("node != neighbour").repartitionByRange("client_id", "node")
     links = materialize(
-        edges.where("node != neighbour")
-        .selectExpr("greatest(node, neighbour) AS high", "least(node, neighbour) AS low")
-        .distinct()
+        nearby.sortWithinPartitions("client_id").mapInPandas(
+            partial(kernels.contract_edges, edges_in_memory),
+            "client_id string, high long, low long",
+        )
     )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    settled = links.select("high", "low")
+    if not _tangled(links, "client_id").isEmpty():
+        clients = materialize(_tangled(links, "client_id").select("client_id").distinct())
+        settled, rest = (
+            links.join(clients, "client_id", how).select("high", "low")
+            for how in ("left_anti", "left_semi")
+        )
+        while not _tangled(rest).isEmpty():
+            rest = materialize(_small_star(_large_star(rest)))
+        settled = settled.unionByName(rest)
+    return settled.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,12 +51,12 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its lesser neighbours, at the least of those."""
     least = links.groupBy("high").agg(*named(least="min(low)"))
-    moved = links.join(least, "high").selectExpr("if(low = least, high, low) high", "least AS low")
+    moved = links.join(least, "high").select(*named(high="if(low = least, high, low)", low="least"))
     return moved.distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points anywhere has exactly one link, and is not pointed at."""
-    ends = links.selectExpr("posexplode(array(low, high)) AS (points, node)")
-    degrees = ends.groupBy("node").agg(*named(pointing="max(points)", links="count(*)"))
-    return degrees.where("pointing = 1 AND links > 1").isEmpty()
+def _tangled(links: DataFrame, *keys: str) -> DataFrame:
+    """The nodes that point somewhere but have further links; a finished graph has none."""
+    ends = links.selectExpr(*keys, "posexplode(array(low, high)) AS (points, node)")
+    degrees = ends.groupBy(*keys, "node").agg(*named(pointing="max(points)", links="count(*)"))
+    return degrees.where("pointing = 1 AND links > 1")

@@ -1,41 +1,50 @@
 """Grading metric rows by their bands, and summing them into scores."""
 
-import math
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shopgrade.functions.expressions import named
+from shopgrade.functions.expressions import constant, named
 from shopgrade.functions.grades import GRADE_POINTS
 from shopgrade.operators.workbooks import Workbook
 
 # A metric that fell to zero is taken for missing data: its row is dropped and its weight lost.
 VANISHED = "currentvalue = 0 AND comparison_value != 0"
 
+_LADDER_TYPE = "struct<lows: array<double>, letters: array<string>, points: array<double>>"
+
 
 def with_grade(
     rows: DataFrame, workbook: Workbook, tab: str, value: str, grade: str = "grade"
 ) -> DataFrame:
     """Add the letter of the band that holds ``value``, and its worth as ``<grade>_points``.
 
-    Both are null below the metric's lowest band, and the points also for an unknown letter. The
-    bands are broadcast: their number was checked when the workbook was loaded.
+    Both are null below the metric's lowest band, and the points also for an unknown letter. All
+    ladders are padded to one length and laid end to end in a constant, where a binary search finds
+    the band in a few comparisons and without a join.
     """
-    bands = [band for band in workbook.bands if band.tab == tab]
-    ceilings = [math.inf if band.next_low is None else band.next_low for band in bands]
-    table = pa.table(
-        {
-            "band_variable": pa.array([band.variable for band in bands], pa.string()),
-            "band_low": pa.array([band.low for band in bands], pa.float64()),
-            "band_high": pa.array(ceilings, pa.float64()),
-            grade: pa.array([band.grade for band in bands], pa.string()),
-            f"{grade}_points": pa.array([GRADE_POINTS.get(b.grade) for b in bands], pa.float64()),
-        }
+    ladders = [workbook.bands.get((tab, name), ()) for name in workbook.formulas]
+    depth = max(map(len, ladders), default=0).bit_length()
+    blank = (None, None)
+    rungs = []
+    for bands in ladders:
+        rungs += [blank, *bands] + [blank] * (2**depth - 1 - len(bands))
+    ladder = {
+        "lows": [low for low, _ in rungs],
+        "letters": [letter for _, letter in rungs],
+        "points": [GRADE_POINTS.get(letter) for _, letter in rungs],
+    }
+    search = {f"rung_{depth}": f"metric_no * {2**depth}"}
+    for level in reversed(range(depth)):
+        reached, higher = f"rung_{level + 1}", f"rung_{level + 1} + {2**level}"
+        search[f"rung_{level}"] = f"if(get(ladder.lows, {higher}) <= {value}, {higher}, {reached})"
+    return (
+        rows.withColumn("ladder", constant(ladder, _LADDER_TYPE))
+        .select("*", *named(**search))
+        .selectExpr(
+            f"* EXCEPT (ladder, {', '.join(search)})",
+            f"get(ladder.letters, rung_0) AS {grade}",
+            f"get(ladder.points, rung_0) AS {grade}_points",
+        )
     )
-    holds = F.expr(f"variable = band_variable AND {value} >= band_low AND {value} < band_high")
-    graded = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), holds, "left")
-    return graded.drop("band_variable", "band_low", "band_high")
 
 
 def without_vanished(rows: DataFrame) -> DataFrame:

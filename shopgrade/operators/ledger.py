@@ -8,88 +8,116 @@ Facts are summed per day before they get here, in a shuffle that spreads a large
 its days. A ledger row is therefore bounded by the calendar, not by the size of the client.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from shopgrade.functions.expressions import named
-from shopgrade.operators.calendar import with_windows
+from shopgrade.operators.calendar import BOUNDS, with_windows
+from shopgrade.operators.postings import Counters
 from shopgrade.operators.workbooks import Workbook
 
-# Holds for a row of ``period_sums`` whose series has a fact in either range.
-HAS_FACTS = "current_fact_rows + comparison_fact_rows > 0"
+CLIENT = ("client_id",)
 
-_LOOKUP_COLUMNS = "entries, first_day, entry_of_day"
 
+@dataclass(frozen=True)
+class Ledger:
+    """One row per series, with each measure's ``lifetime_`` total in ticks, undated rows included.
 
-def build_ledger(daily: DataFrame, series: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per series, from at most one row per series and ``order_date``.
-
-    ``fact_rows`` is always among the measures. Each measure's total, undated rows included, is
-    given as ``lifetime_<measure>``.
-    """
-    measures = ["fact_rows", *measures]
-    by_day = f"PARTITION BY {', '.join(series)} ORDER BY order_date NULLS LAST"
-    running = daily.selectExpr(
-        *series,
-        "order_date IS NULL AS undated",
-        "order_date",
-        f"datediff(lead(order_date) OVER ({by_day}), order_date) AS days_to_next",
-        *(f"sum({name}) OVER ({by_day} ROWS UNBOUNDED PRECEDING) AS {name}" for name in measures),
-    )
-    entry = f"struct(undated, order_date, days_to_next, {', '.join(measures)})"
-    ledger = running.groupBy(*series).agg(*named(entries=f"sort_array(collect_list({entry}))"))
-    days_covered = "coalesce(entry.days_to_next, if(entry.undated, 0, 1))"
-    return ledger.selectExpr(
-        "*",
-        "entries[0].order_date AS first_day",
-        f"flatten(transform(entries, (entry, i) -> array_repeat(i, {days_covered}))) entry_of_day",
-        *(f"element_at(entries, -1).{name} AS lifetime_{name}" for name in measures),
-    )
-
-
-def join_ledger(ledger: DataFrame, runs: DataFrame, subject: Sequence[str]) -> DataFrame:
-    """Pair each run with the series of its subject."""
-    # Ledger rows are far wider than the optimizer assumes, so they must not be broadcast.
-    return ledger.join(runs.hint("merge"), list(subject))
-
-
-def totals_through(day: str) -> str:
-    """A ledger row's running totals at the end of a day; null before its first day."""
-    offset = f"least(datediff({day}, first_day), size(entry_of_day) - 1)"
-    return f"get(entries, get(entry_of_day, {offset}))"
-
-
-def sum_between(measure: str, start: str, end: str) -> str:
-    """A ledger row's sum of one measure over an inclusive date range."""
-    return _difference(measure, totals_through(f"date_sub({start}, 1)"), totals_through(end))
-
-
-def period_sums(
-    ledger: DataFrame, runs: DataFrame, subject: Sequence[str], workbook: Workbook
-) -> DataFrame:
-    """``current_<measure>`` and ``comparison_<measure>`` per run, window and series.
-
-    Runs meet the series of their subject. All other columns of both tables are kept.
+    A series is a *subject* (a client, or a slice of one) and perhaps a segment or a channel.
     """
-    measures = [c.removeprefix("lifetime_") for c in ledger.columns if c.startswith("lifetime_")]
-    windows = with_windows(join_ledger(ledger, runs, subject), workbook.windows)
-    edges = windows.selectExpr(
-        f"* EXCEPT ({_LOOKUP_COLUMNS})",
-        f"{totals_through('date_sub(start_date, 1)')} AS before_current",
-        f"{totals_through('end_date')} AS after_current",
-        f"{totals_through('date_sub(start_date_comparison, 1)')} AS before_comparison",
-        f"{totals_through('end_date_comparison')} AS after_comparison",
-    )
-    return edges.selectExpr(
-        "* EXCEPT (before_current, after_current, before_comparison, after_comparison)",
-        *(
-            f"{_difference(name, f'before_{side}', f'after_{side}')} AS {side}_{name}"
-            for side in ("current", "comparison")
-            for name in measures
-        ),
-    )
-
-
-def _difference(measure: str, before: str, after: str) -> str:
-    return f"(coalesce({after}.{measure}, 0) - coalesce({before}.{measure}, 0))"
+
+    rows: DataFrame
+    subject: Sequence[str]
+    counters: Counters
+
+    @classmethod
+    def build(cls, daily: DataFrame, subject: Sequence[str] = CLIENT, *split_by: str) -> Self:
+        """The ledger of postings that have at most one row per series and ``order_date``."""
+        counters, series = Counters(daily), [*subject, *split_by]
+        by_day = f"PARTITION BY {', '.join(series)} ORDER BY order_date NULLS LAST"
+        so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
+        running = daily.selectExpr(
+            *series,
+            "order_date IS NULL AS undated",
+            "order_date",
+            f"datediff(lead(order_date) OVER ({by_day}), order_date) AS days_to_next",
+            *(f"sum({name}) {so_far} AS {name}" for name in counters.columns),
+        )
+        entry = f"struct(undated, order_date, days_to_next, {', '.join(counters.columns)})"
+        entries = running.groupBy(*series).agg(*named(entries=f"sort_array(collect_list({entry}))"))
+        # An entry stands for every day up to the next one. The undated entry, last, for none.
+        covered = "array_repeat(i, coalesce(entry.days_to_next, if(entry.undated, 0, 1)))"
+        rows = entries.selectExpr(
+            "*",
+            "entries[0].order_date AS first_day",
+            f"flatten(transform(entries, (entry, i) -> {covered})) AS entry_of_day",
+            *(
+                f"{counters.ticks(name, 'element_at(entries, -1).{0}')} AS lifetime_{name}"
+                for name in counters.measures
+            ),
+        )
+        return cls(rows, subject, counters)
+
+    def transform(self, change: Callable[..., DataFrame], *arguments) -> Self:
+        """The ledger with columns added to its rows, or with some of its series removed."""
+        return replace(self, rows=change(self.rows, *arguments))
+
+    def join(self, runs: DataFrame) -> DataFrame:
+        """Pair each run with the series of its subject."""
+        # Ledger rows are far wider than the optimizer assumes, so they must not be broadcast.
+        return self.rows.join(runs.hint("merge"), list(self.subject))
+
+    def days(self) -> DataFrame:
+        """Each series once for every ``order_date`` that it has."""
+        return self.rows.selectExpr("*", "explode(entries.order_date) AS order_date")
+
+    def sum_through(self, measure: str, day: str) -> str:
+        """A series' exact sum of one measure over all days up to and including one."""
+        return self.counters.exact(measure, f"coalesce({_entry(day)}.{{0}}, 0)")
+
+    def sum_between(self, measure: str, start: str, end: str) -> str:
+        """A series' exact sum of one measure over an inclusive date range."""
+        return self.counters.exact(measure, _gain(_entry(f"date_sub({start}, 1)"), _entry(end)))
+
+    def days_between(self, start: str, end: str) -> str:
+        """The number of days that a series has in an inclusive date range."""
+        before, last = _position(f"date_sub({start}, 1)"), _position(end)
+        return f"coalesce({last}, -1) - coalesce({before}, -1)"
+
+    def periods(self, runs: DataFrame, workbook: Workbook) -> DataFrame:
+        """A row per run, window and series, to read ``ticks`` from. Other columns are kept.
+
+        ``has_facts`` tells whether the series has a row in either range.
+        """
+        edges = {
+            "before_current": "date_sub(start_date, 1)",
+            "after_current": "end_date",
+            "before_comparison": "date_sub(start_date_comparison, 1)",
+            "after_comparison": "end_date_comparison",
+        }
+        windows = with_windows(runs.repartition(*self.subject), workbook.windows)
+        return self.join(windows).selectExpr(
+            f"* EXCEPT (entries, first_day, entry_of_day, {', '.join(BOUNDS)})",
+            *(f"{_entry(day)} AS {name}" for name, day in edges.items()),
+            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*map(_position, edges.values())),
+        )
+
+    def ticks(self, side: str, measure: str) -> str:
+        """A measure's sum over the 'current' or 'comparison' range of a row of ``periods``."""
+        return self.counters.ticks(measure, _gain(f"before_{side}", f"after_{side}"))
+
+
+def _position(day: str) -> str:
+    """The number of the last entry on or before a day; null before the series' first day."""
+    return f"get(entry_of_day, least(datediff({day}, first_day), size(entry_of_day) - 1))"
+
+
+def _entry(day: str) -> str:
+    return f"get(entries, {_position(day)})"
+
+
+def _gain(before: str, after: str) -> str:
+    return f"(coalesce({after}.{{0}}, 0) - coalesce({before}.{{0}}, 0))"

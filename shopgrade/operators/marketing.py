@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shopgrade.functions import grades
-from shopgrade.functions.arithmetic import ratio, totals
+from shopgrade.functions.arithmetic import ratio
 from shopgrade.functions.expressions import constant, named
 from shopgrade.operators.grading import with_grade
-from shopgrade.operators.ledger import HAS_FACTS, build_ledger, period_sums
+from shopgrade.operators.ledger import CLIENT, Ledger
 from shopgrade.operators.metrics import compare_metrics, with_change
-from shopgrade.operators.revenue import CLIENT
+from shopgrade.operators.postings import TICKS_PER_UNIT, add_up, post
 from shopgrade.operators.tabs import CHANGE_BAND_TAB, LEVEL_BAND_TAB
 from shopgrade.operators.weights import SUBSCRIBER_MEASURE, fit_marketing_metrics
 from shopgrade.operators.workbooks import Workbook
@@ -21,6 +21,9 @@ MATERIAL_SHARE = 0.07
 
 SPEND_MIX_PREFIX = "spend_mix_"
 
+DAY = ("client_id", "order_date")
+DAILY_MEASURES = MEASURES["marketing_facts"] + MEASURES["traffic_daily"]
+
 # The answer to a filtered request whose slice has no ad spend; readers match on this text.
 NO_DATA_MESSAGE = (
     "Marketing data not found for the selected filters. "
@@ -42,48 +45,34 @@ DETAIL_COLUMNS = (
 )
 
 
-def fact_measures(sums: Sequence[str] = ()) -> list[str]:
-    """The declared marketing measures, and any extra fact columns among the sums."""
-    wanted = dict.fromkeys([*MEASURES["marketing_facts"], *sums])
-    return [name for name in wanted if name not in MEASURES["traffic_daily"]]
+def post_marketing(facts: DataFrame, sums: Sequence[str], *keys: str) -> DataFrame:
+    """Marketing facts as postings per client and day, always with the subscribers won."""
+    measures = sorted({*sums, SUBSCRIBER_MEASURE} - set(MEASURES["traffic_daily"]))
+    return post(facts, [*DAY, *keys], measures)
 
 
-def daily_totals(facts: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
-    """Marketing facts summed per client and day."""
-    return facts.groupBy("client_id", "order_date").agg(
-        *named(**totals(fact_measures(sums)), fact_rows="count(*)")
-    )
-
-
-def channel_totals(spend: DataFrame) -> DataFrame:
-    """Ad spend per client, day and channel. Spend without a channel counts nowhere."""
-    return (
-        spend.where("marketing_channel IS NOT NULL")
-        .groupBy("client_id", "order_date", "marketing_channel")
-        .agg(*named(**totals(["marketing_spend"]), fact_rows="count(*)"))
-    )
+def post_channels(spend: DataFrame, *keys: str) -> DataFrame:
+    """Ad spend as postings per client, day and channel. Spend without a channel counts nowhere."""
+    known = spend.where("marketing_channel IS NOT NULL")
+    return post(known, [*DAY, "marketing_channel", *keys], ["marketing_spend"])
 
 
 def with_traffic(daily: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Give each marketing day the client's whole site traffic of that day, or 0."""
-    measures = MEASURES["traffic_daily"]
-    visits = traffic.groupBy("client_id", "order_date").agg(*named(**totals(measures)))
-    return daily.join(visits, ["client_id", "order_date"], "left").fillna(0, list(measures))
+    """Give each day of marketing postings the client's whole site traffic of that day, or 0."""
+    visits = add_up(post(traffic, DAY, MEASURES["traffic_daily"]), *DAY)
+    counters = [name for name in visits.columns if name not in daily.columns]
+    return daily.join(visits.select(*DAY, *counters), list(DAY), "left").fillna(0, counters)
 
 
-def marketing_ledger(
-    daily: DataFrame, measures: Sequence[str], subject: Sequence[str] = CLIENT
-) -> DataFrame:
-    """A ledger row per subject, with the subscriber count that weight fitting needs."""
-    return build_ledger(daily, subject, sorted({*measures, SUBSCRIBER_MEASURE}))
+def daily_postings(facts: DataFrame, traffic: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Every client's marketing postings summed per day, with its traffic."""
+    return with_traffic(add_up(post_marketing(facts, sums), *DAY), traffic)
 
 
-def compare(
-    ledger: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str] = CLIENT
-) -> DataFrame:
+def compare(ledger: Ledger, runs: DataFrame, workbook: Workbook) -> DataFrame:
     """Metric rows of every run, for the windows that have a day in either range."""
-    period = period_sums(ledger, runs, subject, workbook)
-    return compare_metrics(period.where(HAS_FACTS), workbook.formulas)
+    periods = ledger.periods(runs, workbook).where("has_facts")
+    return compare_metrics(periods, workbook.formulas, ledger.ticks)
 
 
 def with_blended_grade(rows: DataFrame, workbook: Workbook) -> DataFrame:
@@ -100,22 +89,18 @@ def with_weight(rows: DataFrame, workbook: Workbook) -> DataFrame:
 
     A long-term metric takes its window weights from its own list instead of the common one.
     """
-    window_weight = (
-        "if(map_contains_key(long_term, variable), long_term[variable][date_field], window_weight)"
-    )
-    long_term = constant(workbook.long_term, "map<string, map<string, double>>")
+    by_metric = [workbook.long_term.get(name, workbook.windows) for name in workbook.formulas]
+    grid = [[weights.get(window) for window in workbook.windows] for weights in by_metric]
     return (
-        rows.withColumn("long_term", long_term)
-        .selectExpr("* EXCEPT (long_term)", f"metric_weights[variable] * {window_weight} AS weight")
+        rows.withColumn("grid", constant(grid, "array<array<double>>"))
+        .selectExpr("*", "metric_weights[metric_no] * grid[metric_no][window_no] AS weight")
         .where("weight IS NOT NULL")
     )
 
 
-def grade(
-    ledger: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str] = CLIENT
-) -> DataFrame:
+def grade(ledger: Ledger, runs: DataFrame, workbook: Workbook) -> DataFrame:
     """The graded metric rows of every run, vanished metrics included."""
-    rows = compare(fit_marketing_metrics(ledger, workbook), runs, workbook, subject)
+    rows = compare(ledger.transform(fit_marketing_metrics, workbook), runs, workbook)
     return (
         with_blended_grade(with_weight(rows, workbook), workbook)
         .selectExpr("*", "'all' AS partition", "weight * points AS math_eval")
@@ -127,23 +112,23 @@ def spend_mix(
     channel_daily: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str] = CLIENT
 ) -> DataFrame:
     """Each material channel's share of spend in both ranges, as ungraded, weightless rows."""
-    ledger = build_ledger(
-        channel_daily.repartition(*subject), [*subject, "marketing_channel"], ["marketing_spend"]
-    )
-    over = f"OVER (PARTITION BY {', '.join(runs.columns)}, date_field)"
-    current, comparison = "current_marketing_spend", "comparison_marketing_spend"
-    shares = period_sums(ledger, runs, subject, workbook).where(HAS_FACTS).selectExpr(
+    ledger = Ledger.build(channel_daily.repartition(*subject), subject, "marketing_channel")
+    periods = ledger.periods(runs, workbook).where("has_facts")
+
+    def share(side: str) -> str:
+        spend = ledger.ticks(side, "marketing_spend")
+        everything = f"sum({spend}) OVER (PARTITION BY {', '.join(runs.columns)}, window_no)"
+        return ratio(f"{spend} / {TICKS_PER_UNIT}", f"{everything} / {TICKS_PER_UNIT}")
+
+    shares = periods.selectExpr(
         *runs.columns,
         f"concat('{SPEND_MIX_PREFIX}', marketing_channel) AS variable",
         "date_field",
-        f"{ratio(current, f'sum({current}) {over}')} AS currentvalue",
-        f"{ratio(comparison, f'sum({comparison}) {over}')} AS comparison_value",
+        f"{share('current')} AS currentvalue",
+        f"{share('comparison')} AS comparison_value",
     )
     material = shares.where(f"greatest(currentvalue, comparison_value) >= {MATERIAL_SHARE}D")
-    return with_change(material).selectExpr(
-        "*",
-        *(f"'{grades.NOT_GRADED}' AS {name}" for name in ("change_grade", "absolute_grade", "grade")),
-        "'all' AS partition",
-        "0D AS weight",
-        "0D AS math_eval",
+    ungraded = dict.fromkeys(["change_grade", "absolute_grade", "grade"], f"'{grades.NOT_GRADED}'")
+    return with_change(material).select(
+        "*", *named(**ungraded, partition="'all'", weight="0D", math_eval="0D")
     )

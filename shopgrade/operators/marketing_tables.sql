@@ -7,9 +7,12 @@ marketing_days AS (
         WHERE tree_name = 'marketing'
         GROUP BY ALL
     ) LEFT JOIN (
-        SELECT client_id, order_date, sum(visits) AS visits, sum(total_purchasers) AS total_purchasers
-        FROM traffic_daily GROUP BY ALL
-    ) USING (client_id, order_date)
+        SELECT slice_id, order_date, sum(visits) AS visits,
+               sum(total_purchasers) AS total_purchasers
+        FROM slices JOIN traffic_daily USING (client_id)
+        WHERE tree_name = 'marketing' AND loaded_at <= loaded_until
+        GROUP BY ALL
+    ) USING (slice_id, order_date)
 ),
 marketing_lifetime AS (
     SELECT slice_id, coalesce(sum(new_customers_subscribers), 0) != 0 AS has_subscribers,
@@ -36,7 +39,8 @@ marketing_values AS (
             FROM run_days JOIN marketing_days USING (slice_id, order_date)
             GROUP BY ALL
         )
-    ) UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (run_id, date_field, is_current))))
+    ) UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (run_id, date_field,
+        is_current))))
 ),
 marketing_weights AS (
     SELECT slice_id, variable,
@@ -54,7 +58,8 @@ marketing_weights AS (
 spend_shares AS (
     SELECT run_id, date_field, is_current, 'spend_mix_' || marketing_channel AS variable,
            sum(spend)::DOUBLE / nullif(
-               sum(sum(spend)) OVER (PARTITION BY run_id, date_field, is_current), 0)::DOUBLE AS value
+               sum(sum(spend)) OVER (PARTITION BY run_id, date_field, is_current), 0)::DOUBLE
+                   AS value
     FROM run_days JOIN (
         SELECT slice_id, order_date, marketing_channel, sum(marketing_spend) AS spend
         FROM slices s JOIN channel_spend f ON {{fact_in_slice}}

@@ -1,13 +1,15 @@
 """The metrics that workbooks may name, and their comparison between two ranges."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from string import Formatter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from shopgrade.functions.arithmetic import ratio, relative_change
-from shopgrade.functions.expressions import record
+from shopgrade.functions.expressions import named, record
+from shopgrade.operators.postings import TICKS_PER_UNIT
 from shopgrade.sources.schemas import MEASURES
 
 
@@ -23,11 +25,11 @@ class Metric(NamedTuple):
         fields = Formatter().parse(self.numerator + self.denominator)
         return {name for _, name, _, _ in fields if name}
 
-    def value(self, column: str = "{}") -> str:
-        """The metric as a double; ``column`` is the pattern by which each sum is found."""
-        columns = {name: column.format(name) for name in self.sums}
-        numerator, denominator = (part.format(**columns) for part in self)
-        return ratio(numerator, denominator) if denominator else f"double({numerator})"
+    def value(self, sum_of: Callable[[str], str] = str, scale: int = 1) -> str:
+        """The metric as a double. ``sum_of`` gives each sum's expression, in 1/scale units."""
+        sums = {name: sum_of(name) for name in self.sums}
+        numerator, denominator = (f"double({part.format(**sums)}) / {scale}" for part in self)
+        return ratio(numerator, denominator) if self.denominator else numerator
 
 
 def additive(measures: Iterable[str]) -> dict[str, Metric]:
@@ -54,15 +56,13 @@ MARKETING_METRICS = additive(MEASURES["marketing_facts"] + MEASURES["traffic_dai
     "cts": Metric("{new_customers_subscribers}", "{new_customers}"),
 }
 
+_FIRST_ORDER_OF = "customer_order_number = 1 AND client_type_lifetime ="
+
 # What a cohort_monthly row adds to each sum that the cohort metrics are made of.
 COHORT_SUMS = {name: name for name in MEASURES["cohort_monthly"]} | {
     "cohort_size": "if(customer_order_number = 1, clients_of_cohort, 0)",
-    "subscribers": (
-        "if(customer_order_number = 1 AND client_type_lifetime = 'Subscriber', clients_of_cohort, 0)"
-    ),
-    "one_off": (
-        "if(customer_order_number = 1 AND client_type_lifetime = 'One-Off', clients_of_cohort, 0)"
-    ),
+    "subscribers": f"if({_FIRST_ORDER_OF} 'Subscriber', clients_of_cohort, 0)",
+    "one_off": f"if({_FIRST_ORDER_OF} 'One-Off', clients_of_cohort, 0)",
     "second_orders": "if(customer_order_number = 2, clients_of_cohort, 0)",
     "supplemental_orders": "if(customer_order_number > 1, clients_of_cohort, 0)",
     "initial_revenue": "if(customer_order_number = 1, revenue, 0)",
@@ -87,26 +87,41 @@ COHORT_METRICS = additive(MEASURES["cohort_monthly"]) | {
 METRICS = {"revenue": REVENUE_METRICS, "marketing": MARKETING_METRICS, "cohort": COHORT_METRICS}
 SCORECARDS = tuple(METRICS)
 
+SIDES = ("current", "comparison")
+
+# Gives the expression for a measure's sum over one side of a window, in ticks.
+Ticks = Callable[[str, str], str]
+
 
 def sums_needed(metrics: Iterable[Metric]) -> list[str]:
     """The sums behind some metrics, so that scans read no other measure."""
     return sorted({name for metric in metrics for name in metric.sums})
 
 
-def compare_metrics(sums: DataFrame, metrics: Mapping[str, Metric]) -> DataFrame:
-    """Turn each row of period sums into one row per metric, with both values and the change."""
-    values = [
-        record(
-            variable=f"'{name}'",
-            currentvalue=metric.value("current_{}"),
-            comparison_value=metric.value("comparison_{}"),
+def compare_metrics(periods: DataFrame, metrics: Mapping[str, Metric], ticks: Ticks) -> DataFrame:
+    """Turn each row into one per metric, with its value in both ranges and the change.
+
+    ``metric_no`` is the metric's position, by which its weight and bands are looked up.
+    """
+    if not metrics:
+        periods, metrics = periods.limit(0), {"none": Metric("0")}
+    values = {
+        name: record(
+            metric_no=str(number),
+            currentvalue=metric.value(partial(ticks, "current"), TICKS_PER_UNIT),
+            comparison_value=metric.value(partial(ticks, "comparison"), TICKS_PER_UNIT),
         )
-        for name, metric in metrics.items()
-    ]
-    if not values:
-        sums = sums.limit(0)
-        values = [record(variable="''", currentvalue="0D", comparison_value="0D")]
-    return with_change(sums.selectExpr("*", f"inline(array({', '.join(values)}))"))
+        for number, (name, metric) in enumerate(metrics.items())
+    }
+    # An unpivot compiles each formula to its own method. An exploded array would put them all in
+    # one, too long for the JVM to optimise.
+    rows = periods.unpivot(periods.columns, named(**values), "variable", "metric")
+    return with_change(rows.selectExpr("* EXCEPT (metric)", "metric.*"))
+
+
+def side_column(side: str, measure: str) -> str:
+    """``Ticks`` for rows that hold their sums as columns."""
+    return f"{side}_{measure}"
 
 
 def with_change(values: DataFrame) -> DataFrame:

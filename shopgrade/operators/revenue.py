@@ -8,19 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopgrade.functions.arithmetic import sums
-from shopgrade.functions.expressions import named
 from shopgrade.operators import weights
 from shopgrade.operators.grading import with_grade
-from shopgrade.operators.ledger import HAS_FACTS, build_ledger, period_sums
-from shopgrade.operators.metrics import compare_metrics
+from shopgrade.operators.ledger import CLIENT, Ledger
+from shopgrade.operators.metrics import Ticks, compare_metrics
+from shopgrade.operators.postings import add_up, post
 from shopgrade.operators.stacking import stack
 from shopgrade.operators.tabs import BAND_TAB
 from shopgrade.operators.workbooks import Workbook
 from shopgrade.sources.schemas import SEGMENT
 
-CLIENT = ("client_id",)
-
 # Every row counts in 'all', and also in its own segment if it has one.
 PARTITIONS = "explode(if(segment IS NULL, array('all'), array('all', segment))) AS partition"
 
@@ -37,73 +34,58 @@ DETAIL_COLUMNS = (
 )
 
 
-def segmented(facts: DataFrame) -> DataFrame:
-    """Revenue facts with their ``segment``, each counting as one of ``fact_rows``."""
-    return facts.selectExpr("*", f"{SEGMENT} AS segment", "1L AS fact_rows")
+def post_revenue(facts: DataFrame, measures: Sequence[str], *keys: str) -> DataFrame:
+    """Revenue facts as postings per client, ``segment`` and day, with any further keys."""
+    return post(facts, ["client_id", f"{SEGMENT} AS segment", "order_date", *keys], measures)
 
 
-def daily_totals(
-    rows: DataFrame, measures: Sequence[str], subject: Sequence[str] = CLIENT
-) -> DataFrame:
-    """Segmented rows summed per subject, segment and day."""
-    return rows.groupBy(*subject, "segment", "order_date").agg(
-        *named(**sums(["fact_rows", *measures]))
-    )
+def daily_totals(postings: DataFrame, subject: Sequence[str] = CLIENT) -> DataFrame:
+    """Revenue postings summed per subject, segment and day."""
+    return add_up(postings, *subject, "segment", "order_date")
 
 
-def revenue_ledger(
-    daily: DataFrame, runs: DataFrame, measures: Sequence[str], subject: Sequence[str] = CLIENT
-) -> DataFrame:
-    """A ledger row per subject and ``partition``: each of its segments, and 'all'.
+def revenue_ledger(daily: DataFrame, runs: DataFrame, subject: Sequence[str] = CLIENT) -> Ledger:
+    """A series per subject and ``partition``: each of its segments, and 'all'.
 
     A run without facts finds an empty 'all'.
     """
-    rows = stack([daily, runs.select(*subject).distinct()])
-    by_partition = (
-        rows.repartition(*subject)
-        .selectExpr("*", PARTITIONS)
-        .groupBy(*subject, "partition", "order_date")
-        .agg(*named(**sums(["fact_rows", *measures])))
-    )
-    return build_ledger(by_partition, [*subject, "partition"], measures)
+    rows = stack([daily, runs.select(*subject).distinct()]).repartition(*subject)
+    by_partition = add_up(rows.selectExpr("*", PARTITIONS), *subject, "partition", "order_date")
+    return Ledger.build(by_partition, subject, "partition")
 
 
 def fit_weights(series: DataFrame, workbook: Workbook, subject: Sequence[str]) -> DataFrame:
     """Add fitted metric and segment weights to rows that hold lifetime totals per partition."""
-    over = f"OVER (PARTITION BY {', '.join(subject)})"
-    reported = series.selectExpr(
-        "*",
-        *(
-            f"any(partition = 'all' AND coalesce(lifetime_{name}, 0) != 0) {over} AS reports_{name}"
-            for name in weights.reported_measures(workbook)
-        ),
-    )
-    return weights.fit_revenue_metrics(weights.fit_segments(reported, workbook, subject), workbook)
+    reports = {
+        f"reports_{name}": f"any(partition = 'all' AND lifetime_{name} != 0)"
+        for name in weights.reported_measures(workbook)
+    }
+    fitted = weights.fit_segments(series, workbook, subject, **reports)
+    return weights.fit_revenue_metrics(fitted, workbook)
 
 
-def compare(period: DataFrame, workbook: Workbook) -> DataFrame:
-    """Metric rows from period sums. A segment needs a fact in either range; 'all' does not."""
-    return compare_metrics(period.where(f"partition = 'all' OR {HAS_FACTS}"), workbook.formulas)
+def compare(periods: DataFrame, workbook: Workbook, ticks: Ticks) -> DataFrame:
+    """Metric rows per period. A segment needs a fact in either range; 'all' does not."""
+    shown = periods.where("partition = 'all' OR has_facts")
+    return compare_metrics(shown, workbook.formulas, ticks)
 
 
-def grade_sums(period: DataFrame, workbook: Workbook) -> DataFrame:
-    """Graded, weighted metric rows from period sums that carry fitted weights.
+def grade_periods(periods: DataFrame, workbook: Workbook, ticks: Ticks) -> DataFrame:
+    """Graded, weighted metric rows from periods that carry fitted weights.
 
     'all' weighs 1 on top of the segments, so a perfect score is about 200. A segment without a
     configured weight is shown but weighs nothing.
     """
-    kept = compare(period, workbook).where("metric_weights[variable] IS NOT NULL")
+    kept = compare(periods, workbook, ticks).where("metric_weights[metric_no] IS NOT NULL")
     segment_weight = "if(partition = 'all', 1D, coalesce(segment_weight, 0D))"
     return (
         with_grade(kept, workbook, BAND_TAB, "change")
-        .selectExpr("*", f"metric_weights[variable] * window_weight * {segment_weight} AS weight")
+        .selectExpr("*", f"metric_weights[metric_no] * window_weight * {segment_weight} AS weight")
         .selectExpr("*", "weight * grade_points AS math_eval")
     )
 
 
-def grade(
-    ledger: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str] = CLIENT
-) -> DataFrame:
+def grade(ledger: Ledger, runs: DataFrame, workbook: Workbook) -> DataFrame:
     """The scorecard rows of every run, vanished metrics included."""
-    period = period_sums(fit_weights(ledger, workbook, subject), runs, subject, workbook)
-    return grade_sums(period, workbook).select(*runs.columns, *DETAIL_COLUMNS)
+    periods = ledger.transform(fit_weights, workbook, ledger.subject).periods(runs, workbook)
+    return grade_periods(periods, workbook, ledger.ticks).select(*runs.columns, *DETAIL_COLUMNS)

@@ -1,7 +1,8 @@
 """Fitting configured weights to what a client really has.
 
 A shop without subscriptions should not lose points for them, so the weight of whatever it never
-reports is shared among the rest. Availability is judged on the whole history.
+reports is shared among the rest. Availability is judged on the whole history. Fitted
+``metric_weights`` are an array in the workbook's order, with null for a metric that was removed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,34 +10,36 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shopgrade.functions.arithmetic import ratio
-from shopgrade.functions.expressions import constant
+from shopgrade.functions.expressions import constant, named
 from shopgrade.operators.workbooks import Weight, Workbook
 
 SUBSCRIBER_METRIC = "cts"
 SUBSCRIBER_MEASURE = "new_customers_subscribers"
 
 
-def fit_segments(seen: DataFrame, workbook: Workbook, subject: Sequence[str]) -> DataFrame:
+def fit_segments(
+    seen: DataFrame, workbook: Workbook, subject: Sequence[str], **per_subject: str
+) -> DataFrame:
     """Add ``segment_weight`` to one row per subject and ``partition`` that it has ever had.
 
     If a configured segment is missing, ``segments_refitted`` is true and the remaining weights
     are scaled to sum to 1. The weight is null for 'all' and for segments that are not configured.
+    Further aggregates ``per_subject`` are computed in the same pass.
     """
     configured = {s.name: s.weight for s in workbook.segments if s.name != "all"}
     everything = (
         f"(PARTITION BY {', '.join(subject)} ORDER BY partition"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     )
+    figures = {"kept": "count(configured)", "kept_weight": "sum(configured)"} | per_subject
+    refitted = f"kept < {len(workbook.segments)}"
     return (
         seen.withColumn("configured", constant(configured, "map<string, double>")[seen.partition])
+        .select("*", *named(**{k: f"{figure} OVER {everything}" for k, figure in figures.items()}))
         .selectExpr(
-            "*",
-            f"count(configured) OVER {everything} < {len(workbook.segments)} AS segments_refitted",
-            f"sum(configured) OVER {everything} AS kept_weight",
-        )
-        .selectExpr(
-            "* EXCEPT (configured, kept_weight)",
-            f"""if(segments_refitted AND configured IS NOT NULL,
+            "* EXCEPT (configured, kept, kept_weight)",
+            f"{refitted} AS segments_refitted",
+            f"""if({refitted} AND configured IS NOT NULL,
                    {ratio("configured", "kept_weight")}, configured) AS segment_weight""",
         )
     )
@@ -48,7 +51,7 @@ def reported_measures(workbook: Workbook) -> list[str]:
 
 
 def fit_revenue_metrics(history: DataFrame, workbook: Workbook) -> DataFrame:
-    """Add the map ``metric_weights``, given ``reports_<measure>`` for each reported measure.
+    """Add ``metric_weights``, given ``reports_<measure>`` for each reported measure.
 
     Ratios always stay. If anything is removed, the remaining weights are scaled to sum to 1.
     """
@@ -57,7 +60,7 @@ def fit_revenue_metrics(history: DataFrame, workbook: Workbook) -> DataFrame:
 
 
 def fit_marketing_metrics(history: DataFrame, workbook: Workbook) -> DataFrame:
-    """Add the map ``metric_weights``, given the lifetime number of subscribers won.
+    """Add ``metric_weights``, given the lifetime number of subscribers won.
 
     Without subscribers, their conversion rate is removed and the other metrics share its weight
     in proportion. The total stays as configured; it is never scaled to 1.
@@ -92,13 +95,12 @@ def _fit_metrics(
     kept: Mapping[str, str],
     refit: Callable[[str], str],
 ) -> DataFrame:
-    terms = [(m.name, kept.get(m.name, "true"), f"{m.weight!r}D") for m in metrics]
-    kept_weight = "".join(f" + if({stays}, {weight}, 0D)" for _, stays, weight in terms)
-    removed_weight = "".join(f" + if({stays}, 0D, {weight})" for _, stays, weight in terms)
-    entries = ", ".join(
-        f"'{name}', CASE WHEN NOT metrics_refitted THEN {weight}"
-        f" WHEN {stays} THEN {refit(weight)} END"
-        for name, stays, weight in terms
+    terms = [(kept.get(metric.name, "true"), f"{metric.weight!r}D") for metric in metrics]
+    kept_weight = "".join(f" + if({stays}, {weight}, 0D)" for stays, weight in terms)
+    removed_weight = "".join(f" + if({stays}, 0D, {weight})" for stays, weight in terms)
+    fitted = ", ".join(
+        f"CASE WHEN NOT metrics_refitted THEN {weight} WHEN {stays} THEN {refit(weight)} END"
+        for stays, weight in terms
     )
     return history.selectExpr(
         "*",
@@ -107,5 +109,5 @@ def _fit_metrics(
         f"0D{removed_weight} AS removed_weight",
     ).selectExpr(
         "* EXCEPT (kept_weight, removed_weight)",
-        f"CAST(map({entries}) AS MAP<STRING, DOUBLE>) AS metric_weights",
+        f"CAST(array({fitted}) AS ARRAY<DOUBLE>) AS metric_weights",
     )

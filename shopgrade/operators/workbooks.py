@@ -17,7 +17,7 @@ from shopgrade.operators.calendar import WINDOWS
 from shopgrade.operators.metrics import METRICS, Metric, additive, sums_needed
 from shopgrade.session import together
 
-# The most rows that a configuration table may have: the bound on every broadcast in this library.
+# The most rows that a configuration table may have, which bounds the constants in a plan.
 MAX_CONFIGURATION_ROWS = 200_000
 
 
@@ -30,12 +30,9 @@ class Weight(NamedTuple):
 
 
 class Band(NamedTuple):
-    """The grade that a metric earns from ``low`` up to ``next_low``, which the top band lacks."""
+    """The grade that a metric earns from ``low`` up to the next band."""
 
-    tab: str
-    variable: str
     low: float
-    next_low: float | None
     grade: str
 
 
@@ -43,7 +40,7 @@ class Band(NamedTuple):
 class Workbook:
     """A scorecard's settings. One with problems is otherwise empty, so it grades nothing.
 
-    Metrics and segments are ordered by rank, then by name.
+    Metrics and segments are ordered by rank, then by name. Bands ascend, per tab and metric.
     """
 
     url: str | None = None
@@ -53,7 +50,7 @@ class Workbook:
     windows: Mapping[str, float] = field(default_factory=dict)
     segments: tuple[Weight, ...] = ()
     long_term: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
-    bands: tuple[Band, ...] = ()
+    bands: Mapping[tuple[str, str], Sequence[Band]] = field(default_factory=dict)
 
     @property
     def sums(self) -> list[str]:
@@ -114,6 +111,10 @@ class Configuration:
         for row in weights:
             if row.tab == tabs.LONG_TERM_TAB:
                 long_term.setdefault(row.column_name, {})[row.date_field] = row.weight
+        ladders: dict[tuple[str, str], list[Band]] = {}
+        for row in sorted(bands, key=lambda row: row.low_interval):
+            band = Band(row.low_interval, row.grade)
+            ladders.setdefault((row.tab, row.column_name), []).append(band)
         return Workbook(
             url=url,
             metrics=metrics,
@@ -121,11 +122,7 @@ class Configuration:
             windows={window.name: window.weight for window in windows if window.name in WINDOWS},
             segments=_ranked(weights, tabs.SEGMENT_TAB, "segment"),
             long_term=long_term,
-            bands=tuple(
-                Band(row.tab, row.column_name, row.low_interval, row.next_low, row.grade)
-                for row in bands
-                if row.column_name in listed
-            ),
+            bands=ladders,
         )
 
 

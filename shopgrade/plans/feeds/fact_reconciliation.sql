@@ -9,7 +9,8 @@ WITH months AS (
         UNION ALL BY NAME
         SELECT client_id, order_date AS day, marketing_spend AS spent FROM channel_spend
         UNION ALL BY NAME
-        SELECT client_id, cohort_date AS day, if(customer_order_number = 1, clients_of_cohort, 0) AS won
+        SELECT client_id, cohort_date AS day,
+               if(customer_order_number = 1, clients_of_cohort, 0) AS won
         FROM cohort_monthly
     )
     WHERE day IS NOT NULL GROUP BY ALL

@@ -3,7 +3,8 @@ WITH days AS (
     FROM ({{daily_feed_rows}}) WHERE order_date IS NOT NULL
 ),
 missing AS (
-    SELECT *, order_date - (row_number() OVER (PARTITION BY feed, client_id ORDER BY order_date))::INT
+    SELECT *, order_date - (row_number()
+           OVER (PARTITION BY feed, client_id ORDER BY order_date))::INT
                AS stretch
     FROM (
         SELECT *, first_day + unnest(generate_series(0, newest - first_day))::INT AS order_date

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import total, totals
-from shopgrade.functions.dates import month_of, utc_date
+from shopgrade.functions.dates import month_of
 from shopgrade.functions.expressions import named
 from shopgrade.operators.components import connected_components
-from shopgrade.operators.orders import SHOPPER, current_orders, with_order_number, with_shopper
+from shopgrade.operators.orders import (
+    ORDER_MONTH,
+    SHOPPER,
+    current_orders,
+    with_order_number,
+    with_shopper,
+)
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
@@ -89,7 +95,7 @@ def link_shoppers(orders: DataFrame) -> DataFrame:
     )
     identities = materialize(
         keyed.groupBy("identity").agg(
-            *named(node="min(order_id)", orders="count(*)", first_ordered_at="min(ordered_at)")
+            *named(node="min(order_id)", orders="count(*)", first_month=f"min({ORDER_MONTH})")
         )
     )
     edges = _edges_by(identities, "customer_id").union(_edges_by(identities, "address"))
@@ -97,7 +103,7 @@ def link_shoppers(orders: DataFrame) -> DataFrame:
         "*", "coalesce(component, node) AS shopper_id"
     )
     shoppers = members.groupBy("shopper_id").agg(
-        *named(shopper_orders="sum(orders)", cohort_date=month_of(utc_date("min(first_ordered_at)")))
+        *named(shopper_orders="sum(orders)", cohort_date="min(first_month)")
     )
     return (
         keyed.join(members.select("identity", "shopper_id"), "identity")
@@ -110,4 +116,4 @@ def _edges_by(identities: DataFrame, shared: str) -> DataFrame:
     holders = identities.selectExpr("node", "identity.client_id", f"identity.{shared}").dropna()
     least = holders.groupBy("client_id", shared).agg(*named(neighbour="min(node)", size="count(*)"))
     linked = holders.join(least.where("size > 1"), ["client_id", shared])
-    return linked.select("node", "neighbour")
+    return linked.select("client_id", "node", "neighbour")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.functions.arithmetic import money, totals
 from shopgrade.functions.dates import month_of, utc_date
 from shopgrade.functions.expressions import named
+from shopgrade.operators.metrics import COHORT_SUMS
 from shopgrade.operators.stacking import stack, stack_labelled
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -74,7 +75,7 @@ def fact_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
         },
         "revenue_facts": {"other_revenue": "order_revenue"},
         "channel_spend": {"other_spend": "marketing_spend"},
-        "cohort_monthly": {"other_customers": "if(customer_order_number = 1, clients_of_cohort, 0)"},
+        "cohort_monthly": {"other_customers": COHORT_SUMS["cohort_size"]},
     }
     rows = stack(
         feed.select(

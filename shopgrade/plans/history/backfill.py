@@ -1,15 +1,17 @@
 """Score histories: every client at every month end, or on every day."""
 
 import datetime
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.grades import FAILING, NOT_GRADED
-from shopgrade.operators.grading import score_runs
+from shopgrade.operators import marketing
+from shopgrade.operators.grading import score_runs, without_vanished
+from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.stacking import stack_labelled
-from shopgrade.plans.scoring import FEEDS_OF, RUN, Scoring
+from shopgrade.plans.scoring import FEEDS_OF, RUN, Scoring, per_scorecard
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
 
@@ -50,13 +52,18 @@ def daily_marketing_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     scoring = Scoring.open(spark, input_dir)
     runs = _runs_from_facts(scoring, "marketing", "order_date")
     failing = f"sum(weight) FILTER (WHERE grade IN ('{FAILING}', '{NOT_GRADED}'))"
-    detail = scoring.detail("marketing", runs, spend_mix=False)
+    workbook = scoring.workbook("marketing")
+    feeds = scoring.inputs.read("marketing_facts"), scoring.inputs.read("traffic_daily")
+    # Each day becomes over a hundred graded rows, so tasks sized by their input would be too few.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    daily = marketing.daily_postings(*feeds, workbook.sums).repartition(tasks, "client_id")
+    detail = without_vanished(marketing.grade(Ledger.build(daily), runs, workbook))
     return score_runs(runs, detail, total_weight="sum(weight)", failing_weight=failing).selectExpr(
         "* EXCEPT (detail_rows)", "detail_rows AS metric_rows"
     )
 
 
-def month_end_runs(scoring: Scoring, scorecards: Iterable[str] = SCORECARDS) -> DataFrame:
+def month_end_runs(scoring: Scoring, scorecards: Sequence[str] = SCORECARDS) -> DataFrame:
     """A run per scorecard, client and month with facts."""
     runs = {
         name: _runs_from_facts(scoring, name, f"last_day({_DATED_BY[name]})") for name in scorecards
@@ -65,18 +72,20 @@ def month_end_runs(scoring: Scoring, scorecards: Iterable[str] = SCORECARDS) ->
 
 
 def month_end_scores(
-    scoring: Scoring, runs: DataFrame, scorecards: Iterable[str] = SCORECARDS, spend_mix: bool = True
+    scoring: Scoring,
+    runs: DataFrame,
+    scorecards: Sequence[str] = SCORECARDS,
+    spend_mix: bool = True,
 ) -> DataFrame:
     """The runs' scores, with the weight that was graded and the number of detail rows."""
-    scores = {}
-    for name in scorecards:
-        own = runs.where(f"tree_name = '{name}'").drop("tree_name")
-        scores[name] = score_runs(
-            own,
-            scoring.detail(name, own, spend_mix=spend_mix),
-            graded_weight="sum(weight) FILTER (WHERE math_eval IS NOT NULL)",
-        )
-    return stack_labelled("tree_name", scores).select(*RUN, "score", "graded_weight", "detail_rows")
+    graded_weight = "sum(weight) FILTER (WHERE math_eval IS NOT NULL)"
+
+    def score(name: str, own: DataFrame) -> DataFrame:
+        detail = scoring.detail(name, own, spend_mix=spend_mix)
+        return score_runs(own, detail, graded_weight=graded_weight)
+
+    scores = per_scorecard(runs, score, scorecards)
+    return scores.select(*RUN, "score", "graded_weight", "detail_rows")
 
 
 def _runs_from_facts(scoring: Scoring, scorecard: str, as_of: str) -> DataFrame:

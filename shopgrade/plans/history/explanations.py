@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.functions.arithmetic import TOLERANCE, denoised, total
 from shopgrade.functions.expressions import named, record
 from shopgrade.operators.grading import without_vanished
-from shopgrade.operators.routing import UNFILTERED
 from shopgrade.plans.scoring import RUN, Scoring
 
 COSTLIEST_METRICS = 3
@@ -20,11 +19,8 @@ def score_change_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the move of each score since the client's previous run among its metrics."""
     scoring = Scoring.open(spark, input_dir)
     by_date = "OVER (PARTITION BY tree_name, client_id ORDER BY as_of)"
-    neighbours = (
-        scoring.requests.where(UNFILTERED)
-        .select(*RUN)
-        .distinct()
-        .selectExpr("*", f"lag(as_of) {by_date} AS before", f"lead(as_of) {by_date} AS after")
+    neighbours = scoring.requested.selectExpr(
+        "*", f"lag(as_of) {by_date} AS before", f"lead(as_of) {by_date} AS after"
     )
     earned = _metric_rows(scoring).groupBy(*RUN, "variable").agg(*named(earned=total("math_eval")))
     # Every run is the later half of one pair and the earlier half of the next.
@@ -32,7 +28,7 @@ def score_change_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     as_earlier = record(as_of="after", previous_as_of="as_of", then="earned", now="0D")
     return (
         earned.join(neighbours, list(RUN))
-        .selectExpr("tree_name", "client_id", "variable", f"inline(array({as_later}, {as_earlier}))")
+        .selectExpr("* EXCEPT (as_of)", f"inline(array({as_later}, {as_earlier}))")
         .where("as_of IS NOT NULL AND previous_as_of IS NOT NULL")
         .groupBy(*RUN, "variable", "previous_as_of")
         .agg(*named(previous_points="sum(`then`)", points="sum(now)"))

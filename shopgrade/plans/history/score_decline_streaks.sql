@@ -3,7 +3,8 @@ moves AS (
     SELECT h.*, b.score AS earlier, coalesce(b.score - h.score > 1e-9, false) AS declined,
            h.as_of = max(h.as_of) OVER (PARTITION BY h.tree_name, h.client_id) AS is_latest
     FROM history h LEFT JOIN history b
-        ON b.tree_name = h.tree_name AND b.client_id = h.client_id AND last_day(b.as_of + 1) = h.as_of
+        ON b.tree_name = h.tree_name AND b.client_id = h.client_id
+            AND last_day(b.as_of + 1) = h.as_of
 )
 SELECT tree_name, client_id, min(as_of) AS first_as_of, max(as_of) AS last_as_of,
        count(*)::INT AS months, arg_min(earlier, as_of) AS score_before,

@@ -10,9 +10,8 @@ from shopgrade.functions.arithmetic import denoised
 from shopgrade.functions.expressions import constant
 from shopgrade.operators.grading import score_runs, without_vanished
 from shopgrade.operators.metrics import SCORECARDS
-from shopgrade.operators.stacking import stack, stack_labelled
-from shopgrade.plans.scoring import OPERATORS, RUN, Scoring
-from shopgrade.session import together
+from shopgrade.operators.stacking import stack
+from shopgrade.plans.scoring import OPERATORS, RUN, Scoring, per_scorecard
 from shopgrade.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -35,11 +34,9 @@ def config_what_if(spark: SparkSession, input_dir: str, output_dir: str | None =
     for entry in skipped:
         log.warning("skipping workbook %s: %s", entry["url"], ", ".join(entry["problems"]))
 
-    runs = {name: scoring.runs(name) for name in SCORECARDS}
-    scores = together(partial(_scores_by_workbook, scoring, *item) for item in runs.items())
     live_score = f"max(if(is_live, score, NULL)) OVER (PARTITION BY {', '.join(RUN)})"
     trials = (
-        stack_labelled("tree_name", dict(zip(runs, scores, strict=True)))
+        per_scorecard(scoring.requested, partial(_scores_by_workbook, scoring))
         .selectExpr(*RUN, "url", f"{live_score} AS live_score", "score AS trial_score", "is_live")
         .where("NOT is_live")
         .selectExpr("* EXCEPT (is_live)", f"{denoised('trial_score - live_score')} AS delta")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrade.functions.arithmetic import money, ratio, total, totals
+from shopgrade.functions.arithmetic import ratio, total, totals
 from shopgrade.functions.dates import week_of
 from shopgrade.functions.expressions import named, record
 from shopgrade.operators import marketing
-from shopgrade.operators.ledger import build_ledger, sum_between
+from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import MARKETING_METRICS, sums_needed
 from shopgrade.operators.skew import magnitude_bucket, with_running_total
 from shopgrade.plans.reports.revenue import with_month
@@ -25,24 +25,21 @@ WEEKLY_CARRY_OVER = 0.5
 def rolling_marketing_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Smooth each client's marketing efficiency over the trailing 7 and 28 calendar days."""
     inputs = Inputs(spark, input_dir)
-    measures = ["days_present", *sums_needed(ROLLING_METRICS.values())]
-    daily = marketing.daily_totals(inputs.read("marketing_facts").where("order_date IS NOT NULL"))
-    in_span = {
-        name: sum_between(name, "date_sub(order_date, span_days - 1)", "order_date")
-        for name in measures
-    }
-    key = ["client_id", "order_date", "span_days"]
-    enriched = marketing.with_traffic(daily, inputs.read("traffic_daily"))
+    measures = sums_needed(ROLLING_METRICS.values())
+    facts = inputs.read("marketing_facts").where("order_date IS NOT NULL")
+    ledger = Ledger.build(marketing.daily_postings(facts, inputs.read("traffic_daily"), measures))
+    span = "date_sub(order_date, span_days - 1)", "order_date"
+    in_span = {name: ledger.sum_between(name, *span) for name in measures}
+    key = [*marketing.DAY, "span_days"]
     return (
-        build_ledger(enriched.selectExpr("*", "1 AS days_present"), ["client_id"], measures)
-        .selectExpr("*", "explode(entries.order_date) AS order_date")
+        ledger.days()
         .selectExpr("*", f"explode(array{SPANS_IN_DAYS}) AS span_days")
-        .select(*key, *named(**in_span))
-        .selectExpr(
+        .select(*key, *named(days_present=ledger.days_between(*span), **in_span))
+        .select(
             *key,
-            "int(days_present) AS days_present",
-            f"{money('marketing_spend')} AS marketing_spend",
-            *(f"{metric.value()} AS {name}" for name, metric in ROLLING_METRICS.items()),
+            "days_present",
+            "marketing_spend",
+            *named(**{name: metric.value() for name, metric in ROLLING_METRICS.items()}),
         )
     )
 

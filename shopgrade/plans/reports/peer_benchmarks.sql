@@ -3,7 +3,8 @@ WITH ratios AS (
            sum(above)::DOUBLE / sum(below)::DOUBLE AS value
     FROM (
         SELECT *, unnest(['mer', 'roas', 'cpa', 'cpc']) AS variable,
-               unnest([order_revenue, new_customers_revenue, marketing_spend, marketing_spend]) AS above,
+               unnest([order_revenue, new_customers_revenue, marketing_spend, marketing_spend])
+                   AS above,
                unnest([marketing_spend, marketing_spend, new_customers, marketing_clicks]) AS below
         FROM marketing_facts WHERE order_date IS NOT NULL
     )

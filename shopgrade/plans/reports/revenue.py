@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.functions.arithmetic import denoised, money, ratio, relative_change, total, totals
 from shopgrade.functions.dates import month_of
 from shopgrade.functions.expressions import named, record
-from shopgrade.operators.ledger import build_ledger, sum_between
+from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import REVENUE_METRICS
+from shopgrade.operators.postings import add_up, post
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -22,7 +23,7 @@ _NEGLIGIBLE_EFFECT = 1e-6
 def daily_revenue(facts: DataFrame) -> DataFrame:
     """Each client's ``revenue`` on each day that has rows."""
     by_day = facts.where("order_date IS NOT NULL").groupBy("client_id", "order_date")
-    return by_day.agg(*named(revenue=total("order_revenue"), fact_rows="count(*)"))
+    return by_day.agg(*named(revenue=total("order_revenue")))
 
 
 def with_month(facts: DataFrame) -> DataFrame:
@@ -33,16 +34,17 @@ def with_month(facts: DataFrame) -> DataFrame:
 
 def daily_to_date_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give month-, quarter- and year-to-date revenue on every trading day, and a year earlier."""
-    daily = daily_revenue(Inputs(spark, input_dir).read("revenue_facts"))
+    facts = Inputs(spark, input_dir).read("revenue_facts").where("order_date IS NOT NULL")
+    key = ["client_id", "order_date"]
+    ledger = Ledger.build(add_up(post(facts, key, ["order_revenue"]), *key))
     stretches = {
-        f"{name}{suffix}": money(sum_between("revenue", f"trunc({day}, '{unit}')", day))
+        f"{name}{suffix}": ledger.sum_between("order_revenue", f"trunc({day}, '{unit}')", day)
         for suffix, day in (("", "order_date"), ("_py", "add_months(order_date, -12)"))
         for name, unit in (("mtd", "month"), ("qtd", "quarter"), ("ytd", "year"))
     }
     return (
-        build_ledger(daily, ["client_id"], ["revenue"])
-        .selectExpr("*", "explode(entries.order_date) AS order_date")
-        .select("client_id", "order_date", *named(**stretches))
+        ledger.days()
+        .select(*key, *named(**stretches))
         .selectExpr("*", f"{relative_change('ytd', 'ytd_py')} AS ytd_change")
     )
 

@@ -10,8 +10,10 @@ months AS (
 ),
 lines AS (
     SELECT client_id, month_start,
-           sum(if(month = month_start, amount, 0)) AS r1, sum(if(month < month_start, amount, 0)) AS r0,
-           sum(if(month = month_start, orders, 0)) AS n1, sum(if(month < month_start, orders, 0)) AS n0,
+           sum(if(month = month_start, amount, 0)) AS r1,
+           sum(if(month < month_start, amount, 0)) AS r0,
+           sum(if(month = month_start, orders, 0)) AS n1,
+           sum(if(month < month_start, orders, 0)) AS n0,
            n1 > 0 AND n0 > 0 AS continues,
            if(continues, (n1 - n0) * r0::DOUBLE / n0, 0) AS volume,
            if(continues, r1::DOUBLE - n1 * r0::DOUBLE / n0, 0) AS value

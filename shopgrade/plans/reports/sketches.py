@@ -82,7 +82,10 @@ def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFra
             )
         )
         .select(
-            "client_id", "quarter_start", "orders", *named(aov=ratio("revenue", "orders"), **quantiles)
+            "client_id",
+            "quarter_start",
+            "orders",
+            *named(aov=ratio("revenue", "orders"), **quantiles),
         )
     )
 

@@ -9,7 +9,7 @@ from shopgrade.functions.expressions import named
 from shopgrade.operators import revenue
 from shopgrade.operators.calendar import with_ranges
 from shopgrade.operators.grading import VANISHED
-from shopgrade.operators.ledger import build_ledger, join_ledger, sum_between
+from shopgrade.operators.ledger import CLIENT, Ledger
 from shopgrade.plans.scoring import RUN, Scoring
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -62,10 +62,10 @@ def missing_weight_audit(
     """
     scoring = Scoring.open(spark, input_dir)
     workbook = scoring.workbook("revenue")
-    facts = revenue.segmented(scoring.inputs.read("revenue_facts")).where("segment IS NOT NULL")
-    unweighted = facts.where(~facts.segment.isin([segment.name for segment in workbook.segments]))
-    daily = revenue.daily_totals(unweighted, ["order_revenue"]).repartition("client_id")
-    ledger = build_ledger(daily, ["client_id", "segment"], ["order_revenue"])
+    postings = revenue.post_revenue(scoring.inputs.read("revenue_facts"), ["order_revenue"])
+    weighted = postings.segment.isin([segment.name for segment in workbook.segments])
+    daily = revenue.daily_totals(postings.where("segment IS NOT NULL").where(~weighted))
+    ledger = Ledger.build(daily.repartition(*CLIENT), CLIENT, "segment")
 
     earlier_ranges = (
         "PARTITION BY client_id, as_of ORDER BY low, high"
@@ -76,14 +76,14 @@ def missing_weight_audit(
         "*", f"least({first_uncovered}, date_add(high, 1)) AS new_from"
     )
     audit = (
-        join_ledger(ledger, ranges, revenue.CLIENT)
-        .where(f"{sum_between('fact_rows', 'low', 'high')} > 0")
+        ledger.join(ranges)
+        .where(f"{ledger.sum_between('fact_rows', 'low', 'high')} > 0")
         .groupBy("client_id", "as_of", "segment")
         .agg(
             *named(
                 windows="count(DISTINCT date_field)",
-                fact_rows=total(sum_between("fact_rows", "new_from", "high")),
-                order_revenue=money(total(sum_between("order_revenue", "new_from", "high"))),
+                fact_rows=total(ledger.sum_between("fact_rows", "new_from", "high")),
+                order_revenue=money(total(ledger.sum_between("order_revenue", "new_from", "high"))),
             )
         )
     )

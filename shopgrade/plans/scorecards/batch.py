@@ -2,18 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.expressions import named
 from shopgrade.operators import cohort
 from shopgrade.operators.grading import score_runs
-from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.routing import REJECTED
-from shopgrade.operators.stacking import stack_labelled
-from shopgrade.plans.scoring import Scoring
-from shopgrade.plans.sheets.requests import requested_calendars
+from shopgrade.plans.scoring import Scoring, per_scorecard
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -31,23 +27,21 @@ def scorecard_batch(
     can simply be started again after a stop.
     """
     scoring, outputs = Scoring.open(spark, input_dir), Outputs(spark, output_dir)
-    rejected = scoring.requests.where(REJECTED)
+    requested = scoring.requested
 
-    def score(name: str) -> DataFrame:
-        runs = scoring.runs(name)
+    def score(name: str, runs: DataFrame) -> DataFrame:
         scores = score_runs(runs, _publish_detail(scoring, name, runs, outputs))
         return scores.selectExpr("*", f"{len(scoring.workbook(name).windows)}L AS windows")
 
     def publish_the_rest() -> None:
         outputs.publish_all(
-            rejected_requests=rejected,
-            calendars=requested_calendars(scoring),
+            rejected_requests=scoring.requests.where(REJECTED),
+            calendars=per_scorecard(requested, scoring.calendar),
             cohort_matrices=cohort.matrix_rows(scoring.recent_cohorts(scoring.runs("cohort"))),
         )
 
-    *scores, _ = together([*(partial(score, name) for name in SCORECARDS), publish_the_rest])
-    by_name = dict(zip(SCORECARDS, scores, strict=True))
-    return outputs.publish("scores", stack_labelled("tree_name", by_name))
+    scores, _ = together([lambda: per_scorecard(requested, score), publish_the_rest])
+    return outputs.publish("scores", scores)
 
 
 def revenue_scorecard(

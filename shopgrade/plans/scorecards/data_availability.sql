@@ -9,7 +9,8 @@ absent AS (
     GROUP BY ALL
 ),
 sales AS (
-    SELECT client_id, list_sort(list_distinct(list(customer_type || ' ' || target_type))) AS segments,
+    SELECT client_id, list_sort(list_distinct(list(customer_type || ' ' || target_type)))
+           AS segments,
            min(order_date) AS first_date, max(order_date) AS last_date
     FROM revenue_facts GROUP BY ALL
 ),
@@ -17,7 +18,8 @@ advertising AS (
     SELECT client_id, sum(new_customers_subscribers) AS subscribers, sum(marketing_spend) AS spend
     FROM marketing_facts GROUP BY ALL
 )
-SELECT client_id, coalesce(segments, []) AS segments, coalesce(absent_measures, []) AS absent_measures,
+SELECT client_id, coalesce(segments, []) AS segments,
+       coalesce(absent_measures, []) AS absent_measures,
        coalesce(subscribers, 0) != 0 AS has_subscribers, coalesce(spend, 0) != 0 AS has_spend,
        first_date, last_date
 FROM clients

@@ -1,4 +1,5 @@
-SELECT m.*, coalesce(visits, 0)::BIGINT AS visits, coalesce(purchasers, 0)::BIGINT AS total_purchasers
+SELECT m.*, coalesce(visits, 0)::BIGINT AS visits,
+       coalesce(purchasers, 0)::BIGINT AS total_purchasers
 FROM (
     SELECT client_id, order_date, coalesce(sum(COLUMNS('(revenue|spend)$')), 0)::DECIMAL(28, 4),
            coalesce(sum(COLUMNS('(customers|subscribers|clicks|impressions)$')), 0)::BIGINT

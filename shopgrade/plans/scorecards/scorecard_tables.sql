@@ -9,7 +9,8 @@ runs AS MATERIALIZED (
     FROM (
         SELECT * FROM asked
         UNION ALL BY NAME
-        SELECT filters, requested_at AS loaded_until, true AS spend_mix FROM run_requests WHERE false
+        SELECT filters, requested_at AS loaded_until, true AS spend_mix FROM run_requests
+        WHERE false
     )
 ),
 slices AS (
@@ -27,7 +28,8 @@ run_windows AS (
     WHERE tab = 'date_fields_rankings'
 ),
 run_ranges AS (
-    SELECT *, unnest([true, false]) AS is_current, unnest([start_date, start_date_comparison]) AS low,
+    SELECT *, unnest([true, false]) AS is_current,
+           unnest([start_date, start_date_comparison]) AS low,
            unnest([end_date, end_date_comparison]) AS high
     FROM run_windows
 ),
@@ -47,12 +49,14 @@ period_metrics AS (
         UNION ALL SELECT * FROM cohort_values
         UNION ALL
         SELECT run_id, date_field, true, 'all', variable, NULL
-        FROM run_windows JOIN slice_metrics USING (slice_id, tree_name) WHERE tree_name != 'marketing'
+        FROM run_windows JOIN slice_metrics USING (slice_id, tree_name)
+        WHERE tree_name != 'marketing'
     ) JOIN runs USING (run_id) JOIN slice_metrics USING (slice_id, variable)
     GROUP BY run_id, variable, date_field, partition
 ),
 scale AS (
-    SELECT unnest(['A+', 'A', 'A-', 'B+', 'B', 'B-', 'C+', 'C', 'C-', 'D+', 'D', 'D-', 'F']) AS grade,
+    SELECT unnest(['A+', 'A', 'A-', 'B+', 'B', 'B-', 'C+', 'C', 'C-', 'D+', 'D', 'D-', 'F'])
+           AS grade,
            unnest([100, 95, 90, 87.5, 85, 80, 77.5, 75, 70, 68.5, 65, 62, 50]) AS worth
 ),
 ladders AS (
@@ -69,7 +73,8 @@ banded AS (
         FROM period_metrics p JOIN runs USING (run_id)
     ) m
     ASOF LEFT JOIN ladders c
-        ON c.url = m.url AND c.tab = m.tab AND c.variable = m.variable AND m.change >= c.low_interval
+        ON c.url = m.url AND c.tab = m.tab AND c.variable = m.variable
+            AND m.change >= c.low_interval
     ASOF LEFT JOIN (SELECT * FROM ladders WHERE tab = 'absolute_variable_scoring') a
         ON a.url = m.url AND a.variable = m.variable AND m.currentvalue >= a.low_interval
 ),
@@ -83,7 +88,8 @@ graded AS (
            CASE g.tree_name
                WHEN 'revenue'
                    THEN r.weight * window_weight * if(partition = 'all', 1, coalesce(s.weight, 0))
-               WHEN 'marketing' THEN m.weight * if(t.url IS NULL, window_weight, t.listed[g.date_field])
+               WHEN 'marketing' THEN m.weight * if(t.url IS NULL, window_weight,
+                   t.listed[g.date_field])
                ELSE c.weight * window_weight
            END AS weight
     FROM lettered g
@@ -112,7 +118,8 @@ scores AS (
     SELECT runs.*, coalesce(COLUMNS('^(score|.*_rows|.*_weight)$'), 0)
     FROM runs LEFT JOIN (
         SELECT run_id, sum(math_eval) AS score, count(*) AS detail_rows,
-               count(*) FILTER (comparison_value = 0) AS zero_base_rows, sum(weight) AS total_weight,
+               count(*) FILTER (comparison_value = 0) AS zero_base_rows,
+               sum(weight) AS total_weight,
                sum(weight) FILTER (math_eval IS NOT NULL) AS graded_weight,
                sum(weight) FILTER (grade IN ('F', 'NG')) AS failing_weight
         FROM detail GROUP BY run_id

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import total
-from shopgrade.functions.expressions import named
+from shopgrade.functions.expressions import constant, named
 from shopgrade.operators import cohort, marketing, revenue, weights
-from shopgrade.operators.ledger import period_sums
+from shopgrade.operators.ledger import CLIENT
+from shopgrade.operators.postings import unpost
 from shopgrade.operators.stacking import stack
 from shopgrade.operators.workbooks import Workbook
 from shopgrade.plans.scoring import FEEDS_OF, Scoring
@@ -22,9 +23,10 @@ def marketing_daily_with_traffic(
 ) -> DataFrame:
     """Publish ``marketing_daily``: marketing totals per client and day, with site traffic."""
     inputs = Inputs(spark, input_dir)
-    daily = marketing.daily_totals(inputs.read("marketing_facts")).drop("fact_rows")
-    enriched = marketing.with_traffic(daily, inputs.read("traffic_daily"))
-    return Outputs(spark, output_dir).publish("marketing_daily", enriched)
+    feeds = inputs.read("marketing_facts"), inputs.read("traffic_daily")
+    postings = marketing.daily_postings(*feeds, marketing.DAILY_MEASURES)
+    daily = unpost(postings, marketing.DAY, marketing.DAILY_MEASURES)
+    return Outputs(spark, output_dir).publish("marketing_daily", daily)
 
 
 def revenue_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,8 +34,8 @@ def revenue_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     scoring = Scoring.open(spark, input_dir)
     runs, workbook = scoring.runs("revenue"), scoring.workbook("revenue")
     ledger = scoring.history("revenue", runs, workbook.sums)
-    period = period_sums(ledger, runs, revenue.CLIENT, workbook)
-    return revenue.compare(period, workbook).select(*_ROW, "partition", *_VALUES)
+    rows = revenue.compare(ledger.periods(runs, workbook), workbook, ledger.ticks)
+    return rows.select(*_ROW, "partition", *_VALUES)
 
 
 def marketing_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def fit_segment_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     workbook = scoring.workbook("revenue")
     facts = scoring.inputs.read("revenue_facts")
     seen = facts.selectExpr("client_id", f"{SEGMENT} AS partition").distinct()
-    fitted = weights.fit_segments(seen, workbook, revenue.CLIENT).withColumnsRenamed(
+    fitted = weights.fit_segments(seen, workbook, CLIENT).withColumnsRenamed(
         {"partition": "segment", "segment_weight": "weight"}
     )
     return weights.with_ranks(fitted, workbook.segments, "segment", "segments_refitted")
@@ -106,5 +108,8 @@ def _per_client(scoring: Scoring, scorecard: str, figures: dict[str, str]) -> Da
 
 
 def _ranked_metrics(fitted: DataFrame, workbook: Workbook) -> DataFrame:
-    rows = fitted.selectExpr("*", "explode(metric_weights) AS (variable, weight)")
+    names = constant(list(workbook.formulas), "array<string>")
+    rows = fitted.withColumn("names", names).selectExpr(
+        "*", "inline(arrays_zip(names, metric_weights)) AS (variable, weight)"
+    )
     return weights.with_ranks(rows, workbook.metrics, "variable", "metrics_refitted")

@@ -1,19 +1,23 @@
 """The three scorecards, bound to the tables of one input folder."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from shopgrade.operators import cohort, marketing, revenue
-from shopgrade.operators.calendar import BOUNDS, with_windows
+from shopgrade.operators.calendar import BOUNDS, with_coarse_dates, with_windows
 from shopgrade.operators.grading import without_vanished
+from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS
+from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
 from shopgrade.operators.stacking import stack_labelled
 from shopgrade.operators.workbooks import Configuration, Workbook
+from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.schemas import COLUMNS
 from shopgrade.sources.workspace import materialize
@@ -42,7 +46,7 @@ class Scoring:
         """Load and validate the configuration of an input folder."""
         return cls(Inputs(spark, input_dir))
 
-    def narrowed(self, narrow) -> Self:
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The same scorecards over the fact rows that ``narrow`` leaves of each feed."""
         return type(self)(replace(self.inputs, narrow=narrow), self.configuration)
 
@@ -52,35 +56,39 @@ class Scoring:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """All requests with their status. Routed once, since plans refer to them many times."""
-        return materialize(route_requests(self.inputs.read("run_requests"), self.configuration))
+        """All requests, each with its date, workbook and status."""
+        return route_requests(self.inputs.read("run_requests"), self.configuration)
+
+    @cached_property
+    def requested(self) -> DataFrame:
+        """The distinct runs of accepted, unfiltered requests. Plans refer to them many times."""
+        return materialize(self.requests.where(UNFILTERED).select(*RUN).distinct())
 
     def runs(self, scorecard: str) -> DataFrame:
-        """The distinct runs that accepted, unfiltered requests ask of a scorecard."""
-        requested = self.requests.where(f"{UNFILTERED} AND tree_name = '{scorecard}'")
-        return requested.select("client_id", "as_of").distinct()
+        """The requested runs of one scorecard."""
+        return runs_of(self.requested, scorecard)
 
     def calendar(self, scorecard: str, runs: DataFrame) -> DataFrame:
         """The windows that each run is graded on."""
         windows = with_windows(runs, self.workbook(scorecard).windows)
         return windows.select(*runs.columns, "date_field", *BOUNDS)
 
-    def history(self, scorecard: str, runs: DataFrame, sums: list[str]) -> DataFrame:
+    def history(self, scorecard: str, runs: DataFrame, sums: list[str]) -> Ledger | DataFrame:
         """The facts of the runs' clients, reduced to what the scorecard's ``grade`` takes."""
         facts = self.inputs.read(FEEDS_OF[scorecard][0])
         if scorecard == "revenue":
-            daily = _of_clients(revenue.daily_totals(revenue.segmented(facts), sums), runs)
-            return revenue.revenue_ledger(daily, runs, sums)
+            daily = revenue.daily_totals(revenue.post_revenue(with_coarse_dates(facts, runs), sums))
+            return revenue.revenue_ledger(_of_clients(daily, runs), runs)
         if scorecard == "marketing":
-            daily = _of_clients(marketing.daily_totals(facts, sums), runs)
-            enriched = marketing.with_traffic(daily, self.inputs.read("traffic_daily"))
-            return marketing.marketing_ledger(enriched, sums)
+            daily = _of_clients(add_up(marketing.post_marketing(facts, sums), *marketing.DAY), runs)
+            return Ledger.build(marketing.with_traffic(daily, self.inputs.read("traffic_daily")))
         return _of_clients(cohort.cohort_spans(facts, sums), runs)
 
     def spend_mix(self, runs: DataFrame, workbook: Workbook) -> DataFrame:
         """The channel rows of marketing runs."""
-        daily = _of_clients(marketing.channel_totals(self.inputs.read("channel_spend")), runs)
-        return marketing.spend_mix(daily, runs, workbook)
+        spend = marketing.post_channels(with_coarse_dates(self.inputs.read("channel_spend"), runs))
+        daily = add_up(spend, *marketing.DAY, "marketing_channel")
+        return marketing.spend_mix(_of_clients(daily, runs), runs, workbook)
 
     def graded(
         self,
@@ -103,9 +111,8 @@ class Scoring:
 
     def requested_rows(self, spend_mix: bool = True) -> DataFrame:
         """The ``graded`` rows of all requested runs of all scorecards, in one layout."""
-        rows = {name: self.graded(name, self.runs(name), spend_mix) for name in SCORECARDS}
-        rows["cohort"] = rows["cohort"].selectExpr("*", "'all' AS partition")
-        return stack_labelled("tree_name", rows)
+        rows = per_scorecard(self.requested, partial(self.graded, spend_mix=spend_mix))
+        return rows.fillna("all", ["partition"])
 
     def recent_cohorts(self, runs: DataFrame) -> DataFrame:
         """The recent cohorts of the runs' clients."""
@@ -125,6 +132,21 @@ class Scoring:
         return [name for name in numeric if name not in COLUMNS[feed] and name.isidentifier()]
 
 
+def runs_of(runs: DataFrame, scorecard: str) -> DataFrame:
+    """One scorecard's part of a table of runs."""
+    return runs.where(f"tree_name = '{scorecard}'").drop("tree_name")
+
+
+def per_scorecard(
+    runs: DataFrame,
+    build: Callable[[str, DataFrame], DataFrame],
+    scorecards: Sequence[str] = SCORECARDS,
+) -> DataFrame:
+    """Call ``build`` on each scorecard's runs, side by side, and stack the results."""
+    results = together(partial(build, name, runs_of(runs, name)) for name in scorecards)
+    return stack_labelled("tree_name", dict(zip(scorecards, results, strict=True)))
+
+
 def _of_clients(summed: DataFrame, runs: DataFrame) -> DataFrame:
     # Spark moves this join down to the scan if the runs are few enough to broadcast. Otherwise it
     # stays above the aggregation, where no client is large any more.

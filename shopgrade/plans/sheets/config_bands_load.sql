@@ -1,7 +1,8 @@
 WITH cells AS (SELECT unnest([low_interval, high_interval]) AS raw_text FROM config_bands),
 numbers AS ({{cell_numbers}}),
 typed AS (
-    SELECT band_id, url, tab, column_name, l.number AS low_interval, h.number AS high_interval, grade
+    SELECT band_id, url, tab, column_name, l.number AS low_interval, h.number AS high_interval,
+           grade
     FROM config_bands c
     JOIN numbers l ON l.raw_text = c.low_interval
     JOIN numbers h ON h.raw_text = c.high_interval

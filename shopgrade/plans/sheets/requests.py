@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions import cells
 from shopgrade.operators.calendar import BOUNDS, with_windows
-from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.routing import ACCEPTED, REJECTED
-from shopgrade.operators.stacking import stack_labelled
-from shopgrade.plans.scoring import Scoring
+from shopgrade.plans.scoring import Scoring, per_scorecard
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -44,11 +42,6 @@ def comparison_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_calendar(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``calendars``: the date ranges that each requested run is graded on."""
-    calendars = requested_calendars(Scoring.open(spark, input_dir))
+    scoring = Scoring.open(spark, input_dir)
+    calendars = per_scorecard(scoring.requested, scoring.calendar)
     return Outputs(spark, output_dir).publish("calendars", calendars)
-
-
-def requested_calendars(scoring: Scoring) -> DataFrame:
-    """The active windows of all requested runs."""
-    calendars = {name: scoring.calendar(name, scoring.runs(name)) for name in SCORECARDS}
-    return stack_labelled("tree_name", calendars)

@@ -30,7 +30,8 @@ def clean_numeric_text(spark: SparkSession, input_dir: str) -> DataFrame:
 def parse_sheet_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read every date of the sheet, keeping the typed text beside it."""
     sheet = Inputs(spark, input_dir).read("spend_sheet")
-    return sheet.select("row_id", *named(raw_text="order_date", order_date=cells.date("order_date")))
+    dates = named(raw_text="order_date", order_date=cells.date("order_date"))
+    return sheet.select("row_id", *dates)
 
 
 def spend_sheet_upsert(

@@ -47,13 +47,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def temporary_subfolder(self) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"shopgrade-{uuid4().hex}"
-        location = self._at(name)
-        self._files.mkdirs(location)
-        self._files.deleteOnExit(location)
-        return f"{self.path}/{name}"
-
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/shopgrade-{uuid4().hex}")
+        self._own = self._path_type(self.path)
+        self._files.mkdirs(self._own)
+        self._files.deleteOnExit(self._own)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._own, True)
+        self._files.cancelDeleteOnExit(self._own)

@@ -6,6 +6,7 @@ names the folders that make up the table and the loads it contains. Nothing is e
 ``Table.retired_folders`` tells a retention job what is no longer in use.
 """
 
+import dataclasses
 import json
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -29,11 +30,24 @@ class Load(NamedTuple):
     number: int = 0
 
 
+@dataclasses.dataclass(frozen=True)
+class _Commit:
+    partition: str | None
+    order: Sequence[str]
+    file_format: str
+    version: int = 0
+    schema: dict | None = None
+    folders: dict[str, list[str]] = dataclasses.field(default_factory=dict)
+    added: Sequence[str] = ()
+    loads: dict[str, int] = dataclasses.field(default_factory=dict)
+
+
 class Table:
     """A published table, written by one job at a time.
 
     ``partition`` is an expression with few values, such as a month. Merges rewrite only the
     partitions that they touch. ``order`` sorts each file, so that readers can skip row groups.
+    The first commit fixes this layout.
     """
 
     def __init__(
@@ -45,30 +59,27 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self._format = file_format
         self._folder = Folder(spark, path)
-        self._part = partition and f"coalesce(string({partition}), 'none') AS part"
-        self._order = order
         commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        self._state = (
-            json.loads(self._folder.first_line(f"commits/{commits[-1]}"))
+        self._commit = (
+            _Commit(**json.loads(self._folder.first_line(f"commits/{commits[-1]}")))
             if commits
-            else {"version": 0, "folders": {}, "loads": {}}
+            else _Commit(partition, order, file_format)
         )
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
-        return self._state["version"] > 0
+        return self._commit.version > 0
 
     @property
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
-        return sorted(self._state["folders"])
+        return sorted(self._commit.folders)
 
     def last_load(self, source: str) -> int | None:
         """The number of the latest load applied from a source."""
-        return self._state["loads"].get(source)
+        return self._commit.loads.get(source)
 
     def has_applied(self, load: Load) -> bool:
         """Whether the table already contains a load."""
@@ -77,22 +88,19 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the given rows belong to."""
-        if not self._part:
+        if not self._commit.partition:
             return [_WHOLE_TABLE]
-        return [row.part for row in rows.selectExpr(self._part).distinct().collect()]
+        return [row.part for row in self._with_part(rows).select("part").distinct().collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes do not change the result."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        folders = self._state["folders"]
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for name in (folders if partitions is None else set(partitions))
-            for folder in folders.get(name, ())
-        ]
-        schema = StructType.fromJson(self._state["schema"])
-        return self.spark.read.load(paths, self._state["format"], schema)
+        folders = self._commit.folders
+        wanted = folders if partitions is None else set(partitions)
+        return self._read_folders(folder for name in wanted for folder in folders.get(name, ()))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest commit added."""
+        return self._read_folders(self._commit.added)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as published."""
@@ -104,35 +112,47 @@ class Table:
     ) -> None:
         """In one commit: drop the partitions named, add the rows and record the loads."""
         dropped = set(replacing)
-        folders = {k: v for k, v in self._state["folders"].items() if k not in dropped}
-        for name, folder in self._write_files(rows).items():
+        folders = {k: v for k, v in self._commit.folders.items() if k not in dropped}
+        added = self._write_files(rows)
+        for name, folder in added.items():
             folders[name] = [*folders.get(name, ()), folder]
-        state = {
-            "version": self._state["version"] + 1,
-            "format": self._format,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-            "loads": self._state["loads"] | dict(loads),
-        }
-        self._folder.create(f"commits/{state['version']:012d}.json", json.dumps(state))
-        self._state = state
+        commit = dataclasses.replace(
+            self._commit,
+            version=self._commit.version + 1,
+            schema=rows.schema.jsonValue(),
+            folders=folders,
+            added=list(added.values()),
+            loads=self._commit.loads | dict(loads),
+        )
+        self._folder.create(f"commits/{commit.version:012d}.json", json.dumps(vars(commit)))
+        self._commit = commit
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or interrupted writes, which the current table does not use."""
-        used = {f.split("/")[1] for folders in self._state["folders"].values() for f in folders}
+        used = {f.split("/")[1] for folders in self._commit.folders.values() for f in folders}
         retired = [name for name in self._folder.names("data") if name not in used]
         return [f"{self._folder.path}/data/{name}" for name in retired]
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"coalesce(string({self._commit.partition}), 'none') AS part")
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self._folder.path}")
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        schema = StructType.fromJson(self._commit.schema)
+        return self.spark.read.load(paths, self._commit.file_format, schema)
+
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
-        if not self._part:
-            rows.write.save(path, self._format)
+        if not self._commit.partition:
+            rows.write.save(path, self._commit.file_format)
             return {_WHOLE_TABLE: folder}
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        arranged = rows.selectExpr("*", self._part).hint("rebalance", "part")
-        ordered = arranged.sortWithinPartitions("part", *self._order)
-        ordered.write.save(path, self._format, partitionBy="part")
+        arranged = self._with_part(rows).hint("rebalance", "part")
+        ordered = arranged.sortWithinPartitions("part", *self._commit.order)
+        ordered.write.save(path, self._commit.file_format, partitionBy="part")
         written = [name for name in self._folder.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 

@@ -6,14 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrade.sources.folders import Folder
+from shopgrade.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's shared checkpoint folder, for this application only."""
-    return Folder(spark, _shared_folder(spark)).temporary_subfolder()
+    return TemporaryFolder(spark, _shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,9 +21,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table also tells the optimizer its true size, which decides whether it is broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so a stream leaves nothing."""
+    folder = TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -39,6 +47,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

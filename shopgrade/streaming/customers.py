@@ -34,7 +34,7 @@ def stream_cohort_summary(
     figures = {
         **totals(counts),
         **{name: money(total(name)) for name in amounts},
-        **{name: COHORT_METRICS[f"cohort_{name}"].value("sum({})") for name in ("ltr", "ltv")},
+        **{name: COHORT_METRICS[f"cohort_{name}"].value(total) for name in ("ltr", "ltv")},
     }
 
     def apply(batch: DataFrame, load: Load) -> None:

@@ -98,7 +98,7 @@ def crossings(weeks: DataFrame) -> DataFrame:
     """The channels that are material in just one of two consecutive weeks with spend."""
     over = f"OVER (PARTITION BY {', '.join(_WEEK)})"
     return (
-        weeks.selectExpr("*", f"sum(spend) {over} AS total", f"sum(previous_spend) {over} AS before")
+        weeks.select("*", *named(total=f"sum(spend) {over}", before=f"sum(previous_spend) {over}"))
         .where("total > 0 AND before > 0")
         .selectExpr(
             *_WEEK,

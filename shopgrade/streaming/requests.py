@@ -1,20 +1,16 @@
 """Serving scorecard requests as they arrive."""
 
-from contextlib import ExitStack
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgrade.functions.expressions import named
 from shopgrade.operators.grading import score_runs
 from shopgrade.operators.merging import accumulate, append_once
-from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.routing import ACCEPTED, UNFILTERED, route_requests
-from shopgrade.operators.stacking import stack, stack_labelled
-from shopgrade.plans.scoring import RUN, Scoring
-from shopgrade.session import together
+from shopgrade.operators.stacking import stack
+from shopgrade.plans.scoring import RUN, Scoring, per_scorecard
 from shopgrade.sources.inputs import Inputs
-from shopgrade.sources.outputs import Load, Outputs, Table
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.outputs import Load, Outputs
+from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FIGURES = {
@@ -35,38 +31,35 @@ def stream_request_scoring(
     ``unserved_requests`` with the reason. Each batch uses the facts and workbooks of its moment.
     """
     outputs = Outputs(spark, output_dir)
-    scores = outputs.table("served_scores", "tree_name")
+    scores = outputs.table("served_scores", "year(as_of)")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        if not scores.has_applied(load):
-            _serve(Scoring.open(spark, input_dir), batch, load, scores, outputs)
+        if scores.has_applied(load):
+            return
+        scoring = Scoring.open(spark, input_dir)
+        routed = route_requests(batch, scoring.configuration)
+        append_once(outputs.table("unserved_requests"), _unserved(routed), load)
+        asked = routed.where(UNFILTERED).select(
+            *RUN,
+            *named(requests="1L", first_request_id="request_id", last_requested_at="requested_at"),
+        )
+        unscored = asked.select(*RUN).distinct()
+        if scores.exists:
+            unscored = unscored.join(scores.read(), list(RUN), "left_anti")
 
-    requests = Inputs(spark, input_dir).stream("run_requests", pace.files_per_batch)
-    return run_stream("served_scores", requests, apply, scores, outputs, pace)
+        def score(name: str, runs: DataFrame) -> DataFrame:
+            detail = outputs.table(f"served_{name}_detail")
+            append_once(detail, scoring.detail(name, runs), load)
+            return score_runs(runs, detail.read_last_write())
 
+        with staged(unscored) as new_runs:
+            # Committed last, so that a repeated batch finds the same runs new.
+            accumulate(scores, stack([asked, per_scorecard(new_runs, score)]), RUN, _FIGURES, load)
 
-def _serve(scoring: Scoring, batch: DataFrame, load: Load, scores: Table, outputs: Outputs) -> None:
-    with ExitStack() as kept:
-        routed = kept.enter_context(cached(route_requests(batch, scoring.configuration)))
-        served = routed.where(UNFILTERED)
-        unserved = routed.where(f"NOT ({UNFILTERED})").selectExpr(
-            "*", f"if({ACCEPTED}, 'filtered', status) AS reason"
-        )
-        append_once(outputs.table("unserved_requests"), unserved, load)
-        new_runs = served.select(*RUN).distinct()
-        if scores.exists:
-            new_runs = new_runs.join(scores.read(), list(RUN), "left_anti")
+    requests = Inputs(spark, input_dir).stream("run_requests", pace.files_per_batch)
+    return run_stream("served_scores", requests, apply, scores, outputs, pace)
 
-        def score(name: str) -> DataFrame:
-            runs = new_runs.where(f"tree_name = '{name}'").drop("tree_name")
-            detail = kept.enter_context(cached(scoring.detail(name, runs)))
-            append_once(outputs.table(f"served_{name}_detail"), detail, load)
-            return score_runs(runs, detail)
 
-        scored = together(partial(score, name) for name in SCORECARDS)
-        asked = served.selectExpr(
-            *RUN, "1L requests", "request_id first_request_id", "requested_at last_requested_at"
-        )
-        rows = stack([asked, stack_labelled("tree_name", dict(zip(SCORECARDS, scored, strict=True)))])
-        # Last, so that a repeated batch finds the same runs new.
-        accumulate(scores, rows, RUN, _FIGURES, load)
+def _unserved(routed: DataFrame) -> DataFrame:
+    others = routed.where(f"NOT ({UNFILTERED})")
+    return others.selectExpr("*", f"if({ACCEPTED}, 'filtered', status) AS reason")

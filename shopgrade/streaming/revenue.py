@@ -1,5 +1,7 @@
 """Live revenue figures and grades."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import money, total, totals
@@ -7,13 +9,14 @@ from shopgrade.functions.dates import month_of, utc_date
 from shopgrade.functions.expressions import named, record
 from shopgrade.operators.grading import with_grade
 from shopgrade.operators.merging import accumulate, append_once, upsert, without_keys_in
-from shopgrade.operators.metrics import REVENUE_METRICS, with_change
-from shopgrade.operators.revenue import PARTITIONS, segmented
+from shopgrade.operators.metrics import REVENUE_METRICS, additive, with_change
+from shopgrade.operators.revenue import PARTITIONS
 from shopgrade.operators.tabs import BAND_TAB
 from shopgrade.plans.scoring import Scoring
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs
+from shopgrade.sources.schemas import SEGMENT
 from shopgrade.sources.workspace import cached
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -33,7 +36,7 @@ def stream_revenue_daily(
     figures = {
         "order_revenue": money(total("order_revenue")),
         **totals(["num_orders", "num_orders_with_revenue"]),
-        "aov": REVENUE_METRICS["aov"].value("sum({})"),
+        "aov": REVENUE_METRICS["aov"].value(total),
     }
     key = ["client_id", "order_date", "partition"]
 
@@ -44,7 +47,8 @@ def stream_revenue_daily(
         if seen.exists:
             unseen = without_keys_in(unseen, seen.read(seen.partitions_of(batch)), batch.columns)
         with cached(unseen):
-            rows = segmented(unseen.where("order_date IS NOT NULL")).selectExpr("*", PARTITIONS)
+            dated = unseen.where("order_date IS NOT NULL").selectExpr("*", f"{SEGMENT} AS segment")
+            rows = dated.selectExpr("*", PARTITIONS)
             together(
                 [
                     lambda: accumulate(daily, rows, key, figures, load),
@@ -68,7 +72,7 @@ def stream_month_grades(
     so a late row updates both.
     """
     scoring, outputs = Scoring.open(spark, input_dir), Outputs(spark, output_dir)
-    workbook = scoring.workbook("revenue")
+    workbook = replace(scoring.workbook("revenue"), formulas=additive(["order_revenue"]))
     grades = outputs.table("month_grades", "year(month_start)")
     key = ["client_id", "month_start"]
     own = record(month_start=month_of("order_date"), is_own="true")
@@ -88,8 +92,8 @@ def stream_month_grades(
     )
 
     def apply(changed: DataFrame, load: Load) -> None:
-        rows = with_change(changed.where("has_rows").selectExpr("*", "'order_revenue' AS variable"))
+        rows = with_change(changed.where("has_rows").selectExpr("*", "0 AS metric_no"))
         graded = with_grade(rows, workbook, BAND_TAB, "change")
-        upsert(grades, graded.drop("has_rows", "variable", "grade_points"), key)
+        upsert(grades, graded.drop("has_rows", "metric_no", "grade_points"), key)
 
     return run_stream("month_grades", months, apply, grades, outputs, pace)

@@ -7,7 +7,8 @@ WITH shares AS (
     GROUP BY client_id, week, marketing_channel QUALIFY total > 0
 ),
 weeks AS (
-    SELECT client_id, week AS week_start FROM shares INTERSECT SELECT client_id, week + 7 FROM shares
+    SELECT client_id, week AS week_start FROM shares INTERSECT SELECT client_id, week + 7
+    FROM shares
 )
 SELECT client_id, week_start, marketing_channel, sum(if(week = week_start, part, 0)) AS share,
        sum(if(week < week_start, part, 0)) AS previous_share,

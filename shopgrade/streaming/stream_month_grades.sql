@@ -7,7 +7,8 @@ months AS (
 compared AS (
     SELECT m.client_id, m.month_start, m.revenue AS currentvalue,
            coalesce(p.revenue, 0) AS comparison_value,
-           if(comparison_value = 0, 1, (currentvalue - comparison_value) / comparison_value) AS change
+           if(comparison_value = 0, 1, (currentvalue - comparison_value) / comparison_value)
+               AS change
     FROM months m LEFT JOIN months p
         ON p.client_id = m.client_id AND p.month_start + INTERVAL 1 YEAR = m.month_start
 )
