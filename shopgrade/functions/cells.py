@@ -4,6 +4,8 @@ Patterns decide what is readable before any cast runs, because Spark's casts acc
 ``1d`` or ``2024-03-05 junk`` that nobody typed as a value.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Accepted ways to type a number: 12.5%, $1,234.50, and a plain or infinite number.
 _PERCENT = r"\A[0-9]+(\.[0-9]+)?%\z"
 _CURRENCY = r"\A\$(?=.*[0-9])[0-9,]+(\.[0-9]{1,2})?\z"
@@ -35,7 +37,7 @@ def number(cell: str) -> str:
 def amount(cell: str) -> str:
     """A currency or plain cell as money, rounded half away from zero from the typed digits."""
     digits = _bare_number(cell)
-    return f"""if(contains(lower({cell}), 'e'),
+    return f"""if({cell} RLIKE '[eE]',
                   try_cast(try_cast({digits} AS DOUBLE) AS DECIMAL(28, 4)),
                   try_cast({digits} AS DECIMAL(28, 4)))"""
 
@@ -43,7 +45,9 @@ def amount(cell: str) -> str:
 def date(cell: str) -> str:
     """The date that the cell names; null for other text and for days the calendar lacks."""
     text = f"trim({cell})"
-    month = f"find_in_set(lower(left({text}, 3)), '{_MONTHS}')"
+    # Not lower(), whose Unicode tables take every new executor seconds to load.
+    name = f"translate(left({text}, 3), '{ascii_uppercase}', '{ascii_lowercase}')"
+    month = f"find_in_set({name}, '{_MONTHS}')"
     day = f"regexp_extract({text}, r'{_MONTH_NAME}', 1)"
     iso = f"""CASE WHEN {text} RLIKE r'{_DASHED}' THEN {text}
                    WHEN {text} RLIKE r'{_SLASHED}' THEN replace({text}, '/', '-')

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import named
 from shopgrade.models import logistic
-from shopgrade.plans.history.backfill import month_end_runs, month_end_scores
-from shopgrade.plans.scoring import Scoring
+from shopgrade.operators.grading import score_runs
+from shopgrade.plans.history.backfill import month_end_runs
+from shopgrade.plans.scoring import Scoring, runs_of
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
 
@@ -19,17 +20,26 @@ log = logging.getLogger(__name__)
 DROP_POINTS = 5.000001
 HELD_OUT_FROM = datetime.date(2024, 6, 30)
 
-# Scores return to their norm, and the calendar moves them too: the quarter comparison flatters a
-# quarter's last month, and comparisons with an empty year stop flattering after 12 and 24 months.
+_SHORT_WINDOW = "left(date_field, 3) IN ('DoD', 'L3D', 'WoW')"
+_POINTS = {
+    "short_points": f"sum(math_eval) FILTER (WHERE {_SHORT_WINDOW})",
+    "long_points": f"sum(math_eval) FILTER (WHERE NOT {_SHORT_WINDOW})",
+    # Today's month-to-date comparisons are next month's month-over-month ones.
+    "carried_points": (
+        "sum(CASE left(date_field, 3) WHEN 'MTD' THEN math_eval WHEN 'MoM' THEN -math_eval END)"
+    ),
+}
+
+# Luck in the short windows does not last. The calendar matters too: the quarter comparison flatters
+# a quarter's last month, and comparisons with an empty year stop flattering after 12 and 24 months.
 _FEATURES = {
-    "score": "score",
-    "last_move": "score - last_month",
-    "above_norm": "score - norm",
-    "move_a_year_ago": "eleven_months_ago - year_ago",
-    "graded_weight": "graded_weight",
-    "quarter_start": "month(as_of) % 3 = 1",
+    "luck": "least(15, greatest(-15, coalesce(short_points - usual_short_points, 0)))",
+    "volatility": "volatility",
+    "carried": "least(10, greatest(-10, carried_points))",
+    "above_trend": "long_points - usual_long_points",
     "quarter_end": "month(as_of) % 3 = 0",
     "year_end": "month(as_of) = 12",
+    "first_month": "tenure = 0",
     "first_anniversary": "tenure IN (11, 12)",
     "second_anniversary": "tenure IN (23, 24)",
 }
@@ -47,9 +57,8 @@ def score_drop_warning(
     it did on the held-out ones as ``score_drop_quality``.
     """
     scoring, outputs = Scoring.open(spark, input_dir), Outputs(spark, output_dir)
-    history = month_end_scores(scoring, month_end_runs(scoring, ["revenue"]), ["revenue"])
     examples = materialize(
-        with_past(history)
+        score_outlook(scoring)
         .selectExpr("*", f"score - {_over_months('max(score)', 1, 1)} > {DROP_POINTS}D AS dropped")
         .where("dropped IS NOT NULL")
     )
@@ -61,23 +70,23 @@ def score_drop_warning(
     return scored.select("client_id", "as_of", "score", "dropped", "probability")
 
 
-def with_past(history: DataFrame) -> DataFrame:
-    """Add to each month-end revenue score what was known of the client's scores by then."""
+def score_outlook(scoring: Scoring) -> DataFrame:
+    """Every month-end revenue score, with what was known about it at the time."""
+    runs = runs_of(month_end_runs(scoring, ["revenue"]), "revenue")
     month = month_number("as_of")
-    return history.select(
+    return score_runs(runs, scoring.detail("revenue", runs), **_POINTS).select(
         "*",
         *named(
-            last_month=_over_months("max(score)", -1, -1),
-            norm=_over_months("avg(score)", -6, -1),
-            eleven_months_ago=_over_months("max(score)", -11, -11),
-            year_ago=_over_months("max(score)", -12, -12),
-            tenure=f"{month} - min({month}) OVER (PARTITION BY client_id ORDER BY {month})",
+            usual_short_points=_over_months("avg(short_points)", -12, -1),
+            usual_long_points=_over_months("avg(long_points)", -6, -1),
+            volatility=_over_months("stddev(short_points)", -12, 0),
+            tenure=f"{month} - min({month}) OVER (PARTITION BY client_id)",
         ),
     )
 
 
 def warn(months: DataFrame, model: DataFrame) -> DataFrame:
-    """Add a stored model's ``probability`` of a drop to rows of ``with_past``."""
+    """Add a stored model's ``probability`` of a drop to rows of ``score_outlook``."""
     return logistic.with_probability(months, _FEATURES, model)
 
 

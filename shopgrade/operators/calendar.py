@@ -4,7 +4,7 @@ A bound is an anchor day derived from the as-of date, moved by days and then by
 moves keep the day number and stop at the month's end. All bounds are inclusive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,13 @@ from shopgrade.functions.expressions import constant, named, record
 
 BOUNDS = ("start_date", "end_date", "start_date_comparison", "end_date_comparison")
 
-FEW_DATES = 3
+# A range's sum is the difference between the running totals at its two edges.
+EDGES = {
+    "before_current": "date_sub(start_date, 1)",
+    "after_current": "end_date",
+    "before_comparison": "date_sub(start_date_comparison, 1)",
+    "after_comparison": "end_date_comparison",
+}
 
 _ANCHORS = {
     "day": "as_of",
@@ -125,27 +131,3 @@ def with_ranges(runs: DataFrame, weights: Mapping[str, float] | None = None) ->
     return with_windows(runs, weights).selectExpr(
         f"* EXCEPT ({', '.join(BOUNDS)})", f"inline(array({current}, {comparison}))"
     )
-
-
-def with_coarse_dates(facts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Move each ``order_date`` to the last day that lies in exactly the same ranges of the runs.
-
-    A nightly job scores every client as of one date, and days between two of its range edges are
-    interchangeable. Merging them shrinks years of facts to a few dozen rows per series before the
-    first shuffle. With many as-of dates nearly every day is an edge, so nothing is moved.
-    """
-    dates = runs.select("as_of").distinct()
-    if not 0 < len(dates.take(FEW_DATES + 1)) <= FEW_DATES:
-        return facts
-    bounds = "unix_date(date_sub(low, 1)), unix_date(high)"
-    found = with_ranges(dates).selectExpr(f"explode(array({bounds}))").collect()
-    return facts.withColumn("order_date", F.expr(_next_edge(sorted({row[0] for row in found}))))
-
-
-def _next_edge(edges: Sequence[int]) -> str:
-    """A binary search for the first edge on or after ``order_date``; null if there is none."""
-    middle = (len(edges) + 1) // 2
-    pivot = f"date_from_unix_date({edges[middle - 1]})"
-    if len(edges) == 1:
-        return f"if(order_date <= {pivot}, {pivot}, NULL)"
-    return f"if(order_date <= {pivot}, {_next_edge(edges[:middle])}, {_next_edge(edges[middle:])})"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shopgrade.functions import kernels
 from shopgrade.functions.expressions import named
+from shopgrade.operators.skew import with_group_figures
 from shopgrade.sources.workspace import materialize
 
 EDGES_IN_MEMORY = 2_000_000
@@ -22,7 +23,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
     Nodes are unique across clients. The least nodes themselves are left out.
     """
-    nearby = edges.where("node != neighbour").repartitionByRange("client_id", "node")
+    # Range partitioning reads its input twice, first for a sample.
+    nearby = materialize(edges.where("node != neighbour")).repartitionByRange("client_id", "node")
     links = materialize(
         nearby.sortWithinPartitions("client_id").mapInPandas(
             partial(kernels.contract_edges, edges_in_memory),
@@ -37,22 +39,22 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
             for how in ("left_anti", "left_semi")
         )
         while not _tangled(rest).isEmpty():
-            rest = materialize(_small_star(_large_star(rest)))
+            rest = materialize(_small_star(materialize(_large_star(rest))))
         settled = settled.unionByName(rest)
     return settled.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node that it knows."""
-    least = links.groupBy("high").agg(*named(least="min(low)")).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    known = with_group_figures(both_ways, ["node"], "other", lowest=("min", "least(node, other)"))
+    return known.where("other > node").selectExpr("other AS high", "lowest AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its lesser neighbours, at the least of those."""
-    least = links.groupBy("high").agg(*named(least="min(low)"))
-    moved = links.join(least, "high").select(*named(high="if(low = least, high, low)", low="least"))
-    return moved.distinct()
+    known = with_group_figures(links, ["high"], "low", lowest=("min", "low"))
+    return known.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _tangled(links: DataFrame, *keys: str) -> DataFrame:

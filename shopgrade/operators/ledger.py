@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from shopgrade.functions.expressions import named
-from shopgrade.operators.calendar import BOUNDS, with_windows
+from shopgrade.operators.calendar import BOUNDS, EDGES, with_windows
 from shopgrade.operators.postings import Counters
 from shopgrade.operators.workbooks import Workbook
 
@@ -92,17 +92,11 @@ class Ledger:
 
         ``has_facts`` tells whether the series has a row in either range.
         """
-        edges = {
-            "before_current": "date_sub(start_date, 1)",
-            "after_current": "end_date",
-            "before_comparison": "date_sub(start_date_comparison, 1)",
-            "after_comparison": "end_date_comparison",
-        }
         windows = with_windows(runs.repartition(*self.subject), workbook.windows)
         return self.join(windows).selectExpr(
             f"* EXCEPT (entries, first_day, entry_of_day, {', '.join(BOUNDS)})",
-            *(f"{_entry(day)} AS {name}" for name, day in edges.items()),
-            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*map(_position, edges.values())),
+            *(f"{_entry(day)} AS {name}" for name, day in EDGES.items()),
+            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*map(_position, EDGES.values())),
         )
 
     def ticks(self, side: str, measure: str) -> str:

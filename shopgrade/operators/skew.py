@@ -6,23 +6,39 @@ from pyspark.sql import DataFrame
 
 from shopgrade.functions.expressions import named
 
+SALTS = 1_024
 ROWS_PER_SHARD = 2_000
 
 
-def with_shard(
-    rows: DataFrame, group: Sequence[str], identity: str, rows_per_shard: int = ROWS_PER_SHARD
+def with_group_figures(
+    rows: DataFrame, group: Sequence[str], identity: str, **figures: tuple[str, str]
 ) -> DataFrame:
+    """Add aggregates of its whole group to each row, as a window would, but salted.
+
+    Each figure is a function (min, max or sum) and its argument. Rows are spread by ``identity``,
+    and only the partial results of a group ever meet in one task.
+    """
+    keys = [*group, "salt"]
+    whole = f"OVER (PARTITION BY {', '.join(group)})"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({identity}), {SALTS}) AS salt")
+    partial = {name: f"{function}({value})" for name, (function, value) in figures.items()}
+    merged = {name: f"{function}({name}) {whole}" for name, (function, _) in figures.items()}
+    summary = salted.groupBy(*keys).agg(*named(**partial)).select(*keys, *named(**merged))
+    return salted.join(summary, keys).drop("salt")
+
+
+def with_shard(rows: DataFrame, group: Sequence[str], identity: str) -> DataFrame:
     """Add a ``shard`` number that cuts large groups into even pieces; 0 in all other groups."""
-    large = (
-        rows.groupBy(*group)
-        .agg(*named(shards=f"ceil(count(*) / {rows_per_shard})"))
-        .where("shards > 1")
-    )
-    return rows.join(large, list(group), "left").selectExpr(
-        "* EXCEPT (shards)", f"pmod(xxhash64({identity}), coalesce(shards, 1)) AS shard"
+    return with_group_figures(rows, group, identity, group_size=("sum", "1")).selectExpr(
+        "* EXCEPT (group_size)", f"{shard_of(identity, 'group_size')} AS shard"
     )
 
 
+def shard_of(identity: str, group_size: str) -> str:
+    """The shard of a row in a group of the given size."""
+    return f"pmod(xxhash64({identity}), ceil({group_size} / {ROWS_PER_SHARD}))"
+
+
 def copy_to_shards(rows: DataFrame, sharded: DataFrame, group: Sequence[str]) -> DataFrame:
     """Repeat a group's rows for each of its shards, and drop groups that have none."""
     return rows.join(sharded.select(*group, "shard").distinct(), list(group))

@@ -13,6 +13,8 @@ from shopgrade.operators.orders import (
     with_order_number,
     with_shopper,
 )
+from shopgrade.operators.skew import with_group_figures
+from shopgrade.operators.stacking import stack
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
@@ -84,36 +86,30 @@ def link_shoppers(orders: DataFrame) -> DataFrame:
     identity is linked only to the least identity of its account and of its address, so the graph
     has at most two edges per identity, however many share an address.
     """
-    keyed = orders.selectExpr(
-        "*",
-        """struct(
-            client_id,
-            customer_id,
-            nullif(contact_hash, '') AS address,
-            if(customer_id IS NULL AND nullif(contact_hash, '') IS NULL, order_id, NULL) AS loner
-        ) AS identity""",
+    keyed = orders.select(
+        "order_id",
+        *named(
+            order_month=ORDER_MONTH,
+            identity="struct(client_id, customer_id, nullif(contact_hash, '') AS address)",
+        ),
     )
-    identities = materialize(
-        keyed.groupBy("identity").agg(
-            *named(node="min(order_id)", orders="count(*)", first_month=f"min({ORDER_MONTH})")
+    is_anonymous = "identity.customer_id IS NULL AND identity.address IS NULL"
+    nodes = materialize(
+        with_group_figures(keyed, ["identity"], "order_id", least=("min", "order_id")).selectExpr(
+            "order_id", "order_month", "identity.*", f"if({is_anonymous}, order_id, least) AS node"
         )
     )
-    edges = _edges_by(identities, "customer_id").union(_edges_by(identities, "address"))
-    members = identities.join(connected_components(edges), "node", "left").selectExpr(
-        "*", "coalesce(component, node) AS shopper_id"
-    )
-    shoppers = members.groupBy("shopper_id").agg(
-        *named(shopper_orders="sum(orders)", cohort_date="min(first_month)")
-    )
-    return (
-        keyed.join(members.select("identity", "shopper_id"), "identity")
-        .join(shoppers, "shopper_id")
-        .select("order_id", "client_id", "shopper_id", "shopper_orders", "cohort_date")
+    identities = nodes.where("order_id = node")
+    edges = stack(_edges_by(identities, shared) for shared in ("customer_id", "address"))
+    linked = nodes.join(connected_components(edges), "node", "left").selectExpr(
+        "order_id", "client_id", "order_month", "coalesce(component, node) AS shopper_id"
     )
+    figures = {"shopper_orders": ("sum", "1"), "cohort_date": ("min", "order_month")}
+    shoppers = with_group_figures(linked, ["shopper_id"], "order_id", **figures)
+    return shoppers.select("order_id", "client_id", "shopper_id", *figures)
 
 
 def _edges_by(identities: DataFrame, shared: str) -> DataFrame:
-    holders = identities.selectExpr("node", "identity.client_id", f"identity.{shared}").dropna()
-    least = holders.groupBy("client_id", shared).agg(*named(neighbour="min(node)", size="count(*)"))
-    linked = holders.join(least.where("size > 1"), ["client_id", shared])
-    return linked.select("client_id", "node", "neighbour")
+    holders = identities.select("node", "client_id", shared).dropna()
+    edges = with_group_figures(holders, ["client_id", shared], "node", neighbour=("min", "node"))
+    return edges.drop(shared)

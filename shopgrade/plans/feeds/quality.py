@@ -1,6 +1,7 @@
 """Checks on the fact feeds, to run before trusting a score."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopgrade.functions.arithmetic import money, totals
 from shopgrade.functions.dates import month_of, utc_date
@@ -115,7 +116,7 @@ def feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
         days.selectExpr("*", f"date_sub({next_day}, 1) AS before_next")
         .where("before_next IS NULL OR before_next > order_date")
         # One row per feed.
-        .join(ends.hint("broadcast"), "feed")
+        .join(F.broadcast(ends), "feed")
         .selectExpr(
             "feed",
             "client_id",

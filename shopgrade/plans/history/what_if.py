@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.functions.arithmetic import denoised
-from shopgrade.functions.expressions import constant
+from shopgrade.functions.expressions import table_of
 from shopgrade.operators.grading import score_runs, without_vanished
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.stacking import stack
@@ -16,7 +16,7 @@ from shopgrade.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
-_SKIPPED_TYPE = "array<struct<tree_name: string, url: string, problems: array<string>>>"
+_SKIPPED = "tree_name string, url string, problems array<string>"
 
 
 def config_what_if(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def config_what_if(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     published = Outputs(spark, output_dir).publish_all(
         trial_scores=trials,
-        skipped_workbooks=spark.range(1).select(F.inline(constant(skipped, _SKIPPED_TYPE))),
+        skipped_workbooks=table_of(spark, skipped, _SKIPPED),
     )
     return published["trial_scores"]
 
@@ -52,8 +52,7 @@ def _scores_by_workbook(scoring: Scoring, scorecard: str, runs: DataFrame) -> Da
     """All workbooks grade one shared history, so that Spark scans and shuffles the facts once."""
     live = scoring.workbook(scorecard)
     workbooks = [live, *(w for w in scoring.configuration.trials(scorecard) if not w.problems)]
-    sums = sorted({name for workbook in workbooks for name in workbook.sums})
-    history = scoring.history(scorecard, runs, sums)
+    history = scoring.history(scorecard, runs, *workbooks)
     scores = []
     for workbook in workbooks:
         detail = without_vanished(OPERATORS[scorecard].grade(history, runs, workbook))

@@ -1,6 +1,7 @@
 """Reports on advertising."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopgrade.functions.arithmetic import ratio, total, totals
 from shopgrade.functions.dates import week_of
@@ -87,7 +88,8 @@ def place_among_peers(values: DataFrame) -> DataFrame:
     quartiles = ranked.groupBy(*group).agg(*named(**{k: quantile(v) for k, v in QUARTILES.items()}))
     return (
         values.join(ranked, [*group, "value"])
-        .join(quartiles, group)
+        # One row per month and metric.
+        .join(F.broadcast(quartiles), group)
         .selectExpr("client_id", *group, "value", "peers", *QUARTILES, "below / peers share_below")
     )
 

@@ -33,7 +33,7 @@ def revenue_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each configured revenue metric between the two ranges, by segment and overall."""
     scoring = Scoring.open(spark, input_dir)
     runs, workbook = scoring.runs("revenue"), scoring.workbook("revenue")
-    ledger = scoring.history("revenue", runs, workbook.sums)
+    ledger = scoring.history("revenue", runs, workbook)
     rows = revenue.compare(ledger.periods(runs, workbook), workbook, ledger.ticks)
     return rows.select(*_ROW, "partition", *_VALUES)
 
@@ -61,7 +61,7 @@ def cohort_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the size, value and repurchasing of the cohorts in the two ranges."""
     scoring = Scoring.open(spark, input_dir)
     runs, workbook = scoring.runs("cohort"), scoring.workbook("cohort")
-    spans = scoring.history("cohort", runs, workbook.sums)
+    spans = scoring.history("cohort", runs, workbook)
     return cohort.compare(spans, runs, workbook).select(*_ROW, *_VALUES)
 
 
@@ -97,7 +97,7 @@ def fit_marketing_metric_weights(spark: SparkSession, input_dir: str) -> DataFra
 
 def _marketing_metrics(scoring: Scoring) -> DataFrame:
     runs, workbook = scoring.runs("marketing"), scoring.workbook("marketing")
-    return marketing.compare(scoring.history("marketing", runs, workbook.sums), runs, workbook)
+    return marketing.compare(scoring.history("marketing", runs, workbook), runs, workbook)
 
 
 def _per_client(scoring: Scoring, scorecard: str, figures: dict[str, str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three scorecards, bound to the tables of one input folder."""
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from shopgrade.operators import cohort, marketing, revenue
-from shopgrade.operators.calendar import BOUNDS, with_coarse_dates, with_windows
+from shopgrade.operators.calendar import BOUNDS, with_windows
 from shopgrade.operators.grading import without_vanished
 from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
 from shopgrade.operators.stacking import stack_labelled
+from shopgrade.operators.stretches import sum_for_runs
 from shopgrade.operators.workbooks import Configuration, Workbook
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
@@ -73,12 +75,14 @@ class Scoring:
         windows = with_windows(runs, self.workbook(scorecard).windows)
         return windows.select(*runs.columns, "date_field", *BOUNDS)
 
-    def history(self, scorecard: str, runs: DataFrame, sums: list[str]) -> Ledger | DataFrame:
-        """The facts of the runs' clients, reduced to what the scorecard's ``grade`` takes."""
+    def history(self, scorecard: str, runs: DataFrame, *workbooks: Workbook) -> Ledger | DataFrame:
+        """The facts of the runs' clients, reduced to what ``grade`` needs under the workbooks."""
         facts = self.inputs.read(FEEDS_OF[scorecard][0])
+        sums = sorted({name for workbook in workbooks for name in workbook.sums})
         if scorecard == "revenue":
-            daily = revenue.daily_totals(revenue.post_revenue(with_coarse_dates(facts, runs), sums))
-            return revenue.revenue_ledger(_of_clients(daily, runs), runs)
+            windows = ChainMap(*(workbook.windows for workbook in workbooks))
+            daily = sum_for_runs(revenue.post_revenue(facts, sums), runs, windows, "segment")
+            return revenue.revenue_ledger(daily, runs)
         if scorecard == "marketing":
             daily = _of_clients(add_up(marketing.post_marketing(facts, sums), *marketing.DAY), runs)
             return Ledger.build(marketing.with_traffic(daily, self.inputs.read("traffic_daily")))
@@ -86,9 +90,9 @@ class Scoring:
 
     def spend_mix(self, runs: DataFrame, workbook: Workbook) -> DataFrame:
         """The channel rows of marketing runs."""
-        spend = marketing.post_channels(with_coarse_dates(self.inputs.read("channel_spend"), runs))
-        daily = add_up(spend, *marketing.DAY, "marketing_channel")
-        return marketing.spend_mix(_of_clients(daily, runs), runs, workbook)
+        spend = marketing.post_channels(self.inputs.read("channel_spend"))
+        daily = sum_for_runs(spend, runs, workbook.windows, "marketing_channel")
+        return marketing.spend_mix(daily, runs, workbook)
 
     def graded(
         self,
@@ -99,7 +103,7 @@ class Scoring:
     ) -> DataFrame:
         """Scorecard rows, vanished metrics included. Spend-mix rows never affect a score."""
         workbook = workbook or self.workbook(scorecard)
-        history = self.history(scorecard, runs, workbook.sums)
+        history = self.history(scorecard, runs, workbook)
         rows = OPERATORS[scorecard].grade(history, runs, workbook)
         if scorecard == "marketing" and spend_mix:
             return rows.unionByName(self.spend_mix(runs, workbook))

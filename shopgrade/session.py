@@ -9,17 +9,23 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These affect speed and display only; every job gives the same rows on a plain session.
+# These affect speed, memory and display only; every job gives the same rows on a plain session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def start_session(name: str = "shopgrade", settings: Mapping[str, str] | None = None):
+def start_session(
+    name: str = "shopgrade", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The session that jobs run on. The master and resources come from ``spark-submit``."""
     options = SETTINGS | dict(settings or {})
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -1,7 +1,8 @@
 """The comparison calendar."""
 
 from shopgrade.definitions import definition
-from shopgrade.operators.calendar import BOUNDS, with_coarse_dates, with_ranges, with_windows
+from shopgrade.operators.calendar import BOUNDS, WINDOWS, with_ranges, with_windows
+from shopgrade.operators.stretches import move_to_edges, range_edges
 from tests.comparison import assert_matches_sql
 
 # As of Saturday, 31 March 2001: month ends are clamped, and February 2000 loses its leap day.
@@ -49,14 +50,15 @@ def test_every_day_of_a_leap_cycle(spark, tmp_path):
     assert_matches_sql(windows.select("as_of", "date_field", *BOUNDS).toArrow(), sql, tmp_path)
 
 
-def test_coarse_dates_stay_in_the_same_ranges(spark):
+def test_days_moved_to_edges_stay_in_the_same_ranges(spark):
     runs = days_from(spark, "2024-02-29", 2, "as_of")
     facts = days_from(spark, "2020-01-01", 1800, "order_date").selectExpr("*", "order_date AS was")
-    moved = with_coarse_dates(facts, runs).collect()
+    edges = range_edges(runs, dict.fromkeys(WINDOWS, 1))
+    moved = move_to_edges(facts.withColumn("edges", edges.scalar())).collect()
     ranges = with_ranges(runs).select("low", "high").collect()
 
     def ranges_of(date):
         return [date is not None and low <= date <= high for low, high in ranges]
 
     assert all(ranges_of(row.order_date) == ranges_of(row.was) for row in moved)
-    assert len({row.order_date for row in moved}) < 100
+    assert len({row.order_date for row in moved}) < len(moved) / 10

@@ -45,9 +45,10 @@ def test_marketing_weights_keep_their_total(spark):
     assert found == [[6, 2, None], [3, 1, 4], [6, 2, None]]
 
 
-def test_only_large_groups_are_sharded(spark):
+def test_only_large_groups_are_sharded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
     rows = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id % 100) AS owner")
-    sizes = Counter(map(tuple, skew.with_shard(rows, ["owner"], "id", 100).drop("id").collect()))
+    sizes = Counter(map(tuple, skew.with_shard(rows, ["owner"], "id").drop("id").collect()))
     assert sizes.total() == 3000 and max(sizes.values()) < 150
     assert {shard for owner, shard in sizes if owner != -1} == {0}
 

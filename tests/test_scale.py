@@ -6,7 +6,7 @@ import pytest
 
 from shopgrade.definitions import definition
 from shopgrade.jobs import JOBS
-from shopgrade.operators import skew
+from shopgrade.operators import skew, stretches
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.plans.scoring import FEEDS_OF, Scoring
 from shopgrade.sources.workspace import materialize, staged
@@ -50,7 +50,8 @@ def test_scans_read_only_the_measures_of_the_workbook(spark, tmp_path, configure
 @pytest.mark.parametrize("name", ["request_answers", "revenue_scores_as_known"])
 def test_sharded_jobs_without_any_broadcast(spark, awkward, configure, monkeypatch, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew.with_shard, "__defaults__", (1,))
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 1)
+    monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
     assert_matches_sql(JOBS[name](spark, awkward).toArrow(), definition(name), awkward)
 
 
