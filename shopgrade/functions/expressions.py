@@ -13,7 +13,7 @@ def named(**expressions: str) -> list[Column]:
 
 def constant(value: object, data_type: str) -> Column:
     """A nested literal. Text inside it never passes through the SQL parser."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def table_of(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:

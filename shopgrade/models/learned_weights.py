@@ -125,7 +125,7 @@ def _cell_moments(scoring: Scoring, scorecard: str, workbook: Workbook, runs: Da
     metric = f"find_in_set(variable, '{','.join(workbook.formulas)}') - 1"
     window = f"find_in_set(date_field, '{','.join(workbook.windows)}') - 1"
     vectors = (
-        scoring.detail(scorecard, runs, spend_mix=False, workbook=even)
+        scoring.metrics(scorecard, runs, even)
         .groupBy(*runs.columns, *named(cell=f"({metric}) * {len(workbook.windows)} + {window}"))
         .agg(*named(points=total("math_eval")))
         .groupBy(*runs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import named
 from shopgrade.sources.outputs import Load, Table
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.workspace import staged
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,9 +41,9 @@ def merge(
     if not table.exists:
         table.write(changes, loads=loads)
         return
-    with cached(changes):
-        touched = table.partitions_of(changes)
-        table.write(combine(table.read(touched), changes), touched, loads)
+    with staged(changes) as new:
+        touched = table.partitions_of(new)
+        table.write(combine(table.read(touched), new), touched, loads)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:

@@ -8,7 +8,7 @@ from shopgrade.functions.dates import month_of, utc_date
 from shopgrade.functions.expressions import named
 from shopgrade.operators.merging import latest
 from shopgrade.sources.outputs import Load, Table
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.workspace import staged
 
 ORDER_DATE = utc_date("ordered_at")
 ORDER_MONTH = month_of(ORDER_DATE)
@@ -45,7 +45,7 @@ def merge_versions(table: Table, versions: DataFrame, loads: Sequence[Load] = ()
     if not table.exists:
         table.write(latest_versions(versions), loads=loads)
         return
-    with cached(latest_versions(versions)) as changes:
+    with staged(latest_versions(versions)) as changes:
         held = table.read().join(changes.select("order_id"), "order_id", "left_semi")
         touched = table.partitions_of(held.unionByName(changes))
         table.write(latest_versions(table.read(touched).unionByName(changes)), touched, loads)

@@ -11,7 +11,7 @@ from shopgrade.operators.grading import score_runs, without_vanished
 from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.stacking import stack_labelled
-from shopgrade.plans.scoring import FEEDS_OF, RUN, Scoring, per_scorecard
+from shopgrade.plans.scoring import FEEDS_OF, RUN, PerScorecard, Scoring
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
 
@@ -39,11 +39,11 @@ def month_end_score_backfill(
     unfinished = set(history.partitions_of(runs)) - set(history.partitions)
     months = sorted(unfinished | {month.isoformat() for month in rerun})
     steps = [months[i : i + months_per_step] for i in range(0, len(months), months_per_step)]
+    if not steps and not history.exists:
+        steps = [[]]
     for step in steps:
-        scores = month_end_scores(scoring, runs.where(runs.as_of.cast("string").isin(step)))
-        history.write(scores, replacing=step)
-    if not history.exists:
-        history.write(month_end_scores(scoring, runs))
+        due = runs.where(runs.as_of.cast("string").isin(step))
+        history.write(month_end_scores(scoring, due, scoring.detail), replacing=step)
     return history.read()
 
 
@@ -71,20 +71,12 @@ def month_end_runs(scoring: Scoring, scorecards: Sequence[str] = SCORECARDS) ->
     return materialize(stack_labelled("tree_name", runs))
 
 
-def month_end_scores(
-    scoring: Scoring,
-    runs: DataFrame,
-    scorecards: Sequence[str] = SCORECARDS,
-    spend_mix: bool = True,
-) -> DataFrame:
-    """The runs' scores, with the weight that was graded and the number of detail rows."""
-    graded_weight = "sum(weight) FILTER (WHERE math_eval IS NOT NULL)"
-
-    def score(name: str, own: DataFrame) -> DataFrame:
-        detail = scoring.detail(name, own, spend_mix=spend_mix)
-        return score_runs(own, detail, graded_weight=graded_weight)
-
-    scores = per_scorecard(runs, score, scorecards)
+def month_end_scores(scoring: Scoring, runs: DataFrame, rows: PerScorecard) -> DataFrame:
+    """The runs' scores from the given rows, with the weight that was graded and the row count."""
+    graded = "sum(weight) FILTER (WHERE math_eval IS NOT NULL)"
+    scores = scoring.summarize(
+        lambda name, own: score_runs(own, rows(name, own), graded_weight=graded), runs
+    )
     return scores.select(*RUN, "score", "graded_weight", "detail_rows")
 
 

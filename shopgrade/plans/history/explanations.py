@@ -4,62 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import TOLERANCE, denoised, total
 from shopgrade.functions.expressions import named, record
-from shopgrade.operators.grading import without_vanished
-from shopgrade.plans.scoring import RUN, Scoring
+from shopgrade.plans.scoring import Scoring
 
 COSTLIEST_METRICS = 3
 
+_RUN = ["client_id", "as_of"]
+
 
 def score_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name the three metrics that cost each run the most points, and their share of its loss."""
-    return costliest_metrics(_metric_rows(Scoring.open(spark, input_dir)))
+    scoring = Scoring.open(spark, input_dir)
+    return scoring.summarize(lambda name, runs: costliest_metrics(scoring.metrics(name, runs)))
 
 
 def score_change_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the move of each score since the client's previous run among its metrics."""
     scoring = Scoring.open(spark, input_dir)
-    by_date = "OVER (PARTITION BY tree_name, client_id ORDER BY as_of)"
-    neighbours = scoring.requested.selectExpr(
-        "*", f"lag(as_of) {by_date} AS before", f"lead(as_of) {by_date} AS after"
-    )
-    earned = _metric_rows(scoring).groupBy(*RUN, "variable").agg(*named(earned=total("math_eval")))
-    # Every run is the later half of one pair and the earlier half of the next.
-    as_later = record(as_of="as_of", previous_as_of="before", then="0D", now="earned")
-    as_earlier = record(as_of="after", previous_as_of="as_of", then="earned", now="0D")
-    return (
-        earned.join(neighbours, list(RUN))
-        .selectExpr("* EXCEPT (as_of)", f"inline(array({as_later}, {as_earlier}))")
-        .where("as_of IS NOT NULL AND previous_as_of IS NOT NULL")
-        .groupBy(*RUN, "variable", "previous_as_of")
-        .agg(*named(previous_points="sum(`then`)", points="sum(now)"))
-        .selectExpr("*", f"{denoised('points - previous_points')} AS delta")
-    )
+    return scoring.summarize(lambda name, runs: moves_by_metric(scoring.metrics(name, runs), runs))
 
 
 def grade_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the overall grades per metric and window, to spot bands that are too easy or hard."""
-    cell = ["tree_name", "variable", "date_field"]
-    return (
-        _metric_rows(Scoring.open(spark, input_dir))
-        .where("partition = 'all'")
-        .groupBy(*cell, "grade")
-        .agg(
-            *named(
-                runs="count(*)",
-                client_count="count(DISTINCT client_id)",
-                zero_base_runs="count_if(comparison_value = 0)",
-            )
-        )
-        .selectExpr("*", f"runs / sum(runs) OVER (PARTITION BY {', '.join(cell)}) AS share")
-    )
+    scoring = Scoring.open(spark, input_dir)
+    return scoring.summarize(lambda name, runs: count_grades(scoring.metrics(name, runs)))
 
 
-def costliest_metrics(rows: DataFrame) -> DataFrame:
+def costliest_metrics(detail: DataFrame) -> DataFrame:
     """Each run's metrics that fall furthest short of full marks. Ties go by name."""
-    run = f"PARTITION BY {', '.join(RUN)}"
+    run = "PARTITION BY client_id, as_of"
     worst_first = f"OVER ({run} ORDER BY lost_points DESC, variable)"
     return (
-        rows.groupBy(*RUN, "variable")
+        detail.groupBy(*_RUN, "variable")
         .agg(*named(lost_points="sum(100 * weight - coalesce(math_eval, 0))"))
         .where(f"lost_points > {TOLERANCE}")
         .selectExpr(
@@ -70,9 +45,41 @@ def costliest_metrics(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"count_if(is_step_down) {worst_first} AS tier")
         .selectExpr("*", f"row_number() OVER ({run} ORDER BY tier, variable) AS place")
         .where(f"place <= {COSTLIEST_METRICS}")
-        .select(*RUN, "place", "variable", "lost_points", "share_of_loss")
+        .select(*_RUN, "place", "variable", "lost_points", "share_of_loss")
     )
 
 
-def _metric_rows(scoring: Scoring) -> DataFrame:
-    return without_vanished(scoring.requested_rows(spend_mix=False))
+def moves_by_metric(detail: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each metric's points in a run and in the client's run before it."""
+    by_date = "OVER (PARTITION BY client_id ORDER BY as_of)"
+    neighbours = runs.select(
+        "*", *named(before=f"lag(as_of) {by_date}", after=f"lead(as_of) {by_date}")
+    )
+    earned = detail.groupBy(*_RUN, "variable").agg(*named(earned=total("math_eval")))
+    # Every run is the later half of one pair and the earlier half of the next.
+    as_later = record(as_of="as_of", previous_as_of="before", earlier="0D", later="earned")
+    as_earlier = record(as_of="after", previous_as_of="as_of", earlier="earned", later="0D")
+    return (
+        earned.join(neighbours, _RUN)
+        .selectExpr("client_id", "variable", f"inline(array({as_later}, {as_earlier}))")
+        .where("as_of IS NOT NULL AND previous_as_of IS NOT NULL")
+        .groupBy(*_RUN, "variable", "previous_as_of")
+        .agg(*named(previous_points="sum(earlier)", points="sum(later)"))
+        .selectExpr("*", f"{denoised('points - previous_points')} AS delta")
+    )
+
+
+def count_grades(detail: DataFrame) -> DataFrame:
+    """How often each grade was given per metric and window, leaving out single segments."""
+    overall = detail.where("partition = 'all'") if "partition" in detail.columns else detail
+    return (
+        overall.groupBy("variable", "date_field", "grade")
+        .agg(
+            *named(
+                runs="count(*)",
+                client_count="count(DISTINCT client_id)",
+                zero_base_runs="count_if(comparison_value = 0)",
+            )
+        )
+        .selectExpr("*", "runs / sum(runs) OVER (PARTITION BY variable, date_field) AS share")
+    )

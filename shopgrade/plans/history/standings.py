@@ -8,7 +8,6 @@ from shopgrade.functions.expressions import named, record
 from shopgrade.operators.skew import magnitude_bucket, with_running_total
 from shopgrade.plans.history.backfill import month_end_runs, month_end_scores
 from shopgrade.plans.scoring import RUN, Scoring
-from shopgrade.sources.workspace import materialize
 
 SHORTEST_STREAK = 3
 
@@ -18,7 +17,7 @@ _FOLLOWS_LAST_MONTH = f"lag(as_of) {_BY_MONTH} = last_day(add_months(as_of, -1))
 
 def client_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all clients on each scorecard at each month end, beside their place a month before."""
-    return rank_clients(materialize(_score_history(spark, input_dir)))
+    return rank_clients(_score_history(spark, input_dir))
 
 
 def score_decline_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,4 +87,4 @@ def decline_streaks(history: DataFrame) -> DataFrame:
 
 def _score_history(spark: SparkSession, input_dir: str) -> DataFrame:
     scoring = Scoring.open(spark, input_dir)
-    return month_end_scores(scoring, month_end_runs(scoring), spend_mix=False).drop("detail_rows")
+    return month_end_scores(scoring, month_end_runs(scoring), scoring.metrics).drop("detail_rows")

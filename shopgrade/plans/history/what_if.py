@@ -11,7 +11,7 @@ from shopgrade.functions.expressions import table_of
 from shopgrade.operators.grading import score_runs, without_vanished
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.stacking import stack
-from shopgrade.plans.scoring import OPERATORS, RUN, Scoring, per_scorecard
+from shopgrade.plans.scoring import OPERATORS, RUN, Scoring
 from shopgrade.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def config_what_if(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     live_score = f"max(if(is_live, score, NULL)) OVER (PARTITION BY {', '.join(RUN)})"
     trials = (
-        per_scorecard(scoring.requested, partial(_scores_by_workbook, scoring))
+        scoring.summarize(partial(_scores_by_workbook, scoring))
         .selectExpr(*RUN, "url", f"{live_score} AS live_score", "score AS trial_score", "is_live")
         .where("NOT is_live")
         .selectExpr("* EXCEPT (is_live)", f"{denoised('trial_score - live_score')} AS delta")

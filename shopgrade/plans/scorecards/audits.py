@@ -95,8 +95,9 @@ def missing_weight_audit(
 
 def vanished_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the rows that scorecards drop for having fallen to zero, with the weight lost."""
-    vanished = Scoring.open(spark, input_dir).requested_rows().where(VANISHED)
-    return vanished.selectExpr(
+    scoring = Scoring.open(spark, input_dir)
+    vanished = scoring.summarize(lambda name, runs: scoring.graded(name, runs).where(VANISHED))
+    return vanished.fillna("all", ["partition"]).selectExpr(
         *RUN, "variable", "date_field", "partition", "comparison_value", "weight AS lost_weight"
     )
 

@@ -1,7 +1,7 @@
 """The three scorecards, bound to the tables of one input folder."""
 
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property, partial
 from typing import Self
@@ -16,7 +16,7 @@ from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
-from shopgrade.operators.stacking import stack_labelled
+from shopgrade.operators.stacking import stack, stack_labelled
 from shopgrade.operators.stretches import sum_for_runs
 from shopgrade.operators.workbooks import Configuration, Workbook
 from shopgrade.session import together
@@ -35,6 +35,9 @@ FEEDS_OF = {
     "cohort": ("cohort_monthly",),
 }
 
+# Makes a table from a scorecard's name and its runs.
+PerScorecard = Callable[[str, DataFrame], DataFrame]
+
 
 class Scoring:
     """Builds scorecard plans for any set of runs. A run is a client and an ``as_of`` date."""
@@ -94,34 +97,37 @@ class Scoring:
         daily = sum_for_runs(spend, runs, workbook.windows, "marketing_channel")
         return marketing.spend_mix(daily, runs, workbook)
 
-    def graded(
-        self,
-        scorecard: str,
-        runs: DataFrame,
-        spend_mix: bool = True,
-        workbook: Workbook | None = None,
-    ) -> DataFrame:
-        """Scorecard rows, vanished metrics included. Spend-mix rows never affect a score."""
-        workbook = workbook or self.workbook(scorecard)
-        history = self.history(scorecard, runs, workbook)
-        rows = OPERATORS[scorecard].grade(history, runs, workbook)
-        if scorecard == "marketing" and spend_mix:
-            return rows.unionByName(self.spend_mix(runs, workbook))
-        return rows
-
-    def detail(self, scorecard: str, runs: DataFrame, **options) -> DataFrame:
-        """The published rows of a scorecard: those of ``graded`` that have not vanished."""
-        return without_vanished(self.graded(scorecard, runs, **options))
-
-    def requested_rows(self, spend_mix: bool = True) -> DataFrame:
-        """The ``graded`` rows of all requested runs of all scorecards, in one layout."""
-        rows = per_scorecard(self.requested, partial(self.graded, spend_mix=spend_mix))
-        return rows.fillna("all", ["partition"])
+    def graded(self, scorecard: str, runs: DataFrame) -> DataFrame:
+        """All rows of a scorecard, vanished ones included."""
+        workbook = self.workbook(scorecard)
+        parts = [partial(self._grade, scorecard, runs, workbook)]
+        if scorecard == "marketing":
+            parts.append(partial(self.spend_mix, runs, workbook))
+        return stack(together(parts))
+
+    def detail(self, scorecard: str, runs: DataFrame) -> DataFrame:
+        """The published rows of a scorecard."""
+        return without_vanished(self.graded(scorecard, runs))
+
+    def metrics(self, scorecard: str, runs: DataFrame, trial: Workbook | None = None) -> DataFrame:
+        """The detail without the spend mix, which weighs nothing: all that a score needs."""
+        return without_vanished(self._grade(scorecard, runs, trial or self.workbook(scorecard)))
+
+    def summarize(self, summary: PerScorecard, runs: DataFrame | None = None) -> DataFrame:
+        """Compute a summary of each scorecard's runs, by default the requested ones.
+
+        The scorecards run as separate jobs, since one plan for all is slow to re-optimise.
+        """
+        runs = self.requested if runs is None else runs
+        return per_scorecard(runs, lambda name, own: materialize(summary(name, own)))
 
     def recent_cohorts(self, runs: DataFrame) -> DataFrame:
         """The recent cohorts of the runs' clients."""
         return _of_clients(cohort.recent_cohorts(self.inputs.read("cohort_monthly")), runs)
 
+    def _grade(self, scorecard: str, runs: DataFrame, workbook: Workbook) -> DataFrame:
+        return OPERATORS[scorecard].grade(self.history(scorecard, runs, workbook), runs, workbook)
+
     def _load_configuration(self) -> Configuration:
         tables = self.inputs.read_all(["scorecard_routes", "config_weights", "config_bands"])
         return Configuration(*tables.values(), self._extra_measures)
@@ -141,14 +147,10 @@ def runs_of(runs: DataFrame, scorecard: str) -> DataFrame:
     return runs.where(f"tree_name = '{scorecard}'").drop("tree_name")
 
 
-def per_scorecard(
-    runs: DataFrame,
-    build: Callable[[str, DataFrame], DataFrame],
-    scorecards: Sequence[str] = SCORECARDS,
-) -> DataFrame:
+def per_scorecard(runs: DataFrame, build: PerScorecard) -> DataFrame:
     """Call ``build`` on each scorecard's runs, side by side, and stack the results."""
-    results = together(partial(build, name, runs_of(runs, name)) for name in scorecards)
-    return stack_labelled("tree_name", dict(zip(scorecards, results, strict=True)))
+    results = together(partial(build, name, runs_of(runs, name)) for name in SCORECARDS)
+    return stack_labelled("tree_name", dict(zip(SCORECARDS, results, strict=True)))
 
 
 def _of_clients(summed: DataFrame, runs: DataFrame) -> DataFrame:

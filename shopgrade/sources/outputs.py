@@ -8,8 +8,10 @@ names the folders that make up the table and the loads it contains. Nothing is e
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,6 +23,7 @@ from shopgrade.sources.folders import Folder
 from shopgrade.sources.workspace import scratch_folder
 
 _WHOLE_TABLE = "all"
+_COMMIT_FILE = "commits/{:012d}.json"
 
 
 class Load(NamedTuple):
@@ -60,12 +63,7 @@ class Table:
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        self._commit = (
-            _Commit(**json.loads(self._folder.first_line(f"commits/{commits[-1]}")))
-            if commits
-            else _Commit(partition, order, file_format)
-        )
+        self._commit = self._latest_commit() or _Commit(partition, order, file_format)
 
     @property
     def exists(self) -> bool:
@@ -124,7 +122,7 @@ class Table:
             added=list(added.values()),
             loads=self._commit.loads | dict(loads),
         )
-        self._folder.create(f"commits/{commit.version:012d}.json", json.dumps(vars(commit)))
+        self._folder.create(_COMMIT_FILE.format(commit.version), json.dumps(vars(commit)))
         self._commit = commit
 
     def retired_folders(self) -> list[str]:
@@ -133,6 +131,17 @@ class Table:
         retired = [name for name in self._folder.names("data") if name not in used]
         return [f"{self._folder.path}/data/{name}" for name in retired]
 
+    def _latest_commit(self) -> _Commit | None:
+        """Commits are numbered without gaps, so a stream's long log need not be listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_COMMIT_FILE.format(version))
+
+        beyond = next(2**n for n in count() if is_missing(2**n))
+        if version := bisect_left(range(1, beyond), True, key=is_missing):
+            return _Commit(**json.loads(self._folder.first_line(_COMMIT_FILE.format(version))))
+        return None
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"coalesce(string({self._commit.partition}), 'none') AS part")
 

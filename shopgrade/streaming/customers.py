@@ -12,7 +12,7 @@ from shopgrade.operators.stacking import stack
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ACCOUNT = ["client_id", "customer_id"]
@@ -69,7 +69,7 @@ def stream_shopper_state(
             return
         known = stored_orders.read() if stored_orders.exists else batch.where("false")
         rivals = known.join(batch.select("order_id"), "order_id", "left_semi")
-        with cached(stack([batch, rivals])) as versions:
+        with staged(stack([batch, rivals])) as versions:
             accounts = versions.select(*_ACCOUNT).dropna().distinct()
             theirs = stack([versions, known.join(accounts, _ACCOUNT, "left_semi")])
             replace_groups(shoppers, accounts, shopper_summary(theirs))

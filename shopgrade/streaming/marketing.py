@@ -11,7 +11,7 @@ from shopgrade.operators.metrics import MARKETING_METRICS
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
 _WEEK = ("client_id", "week_start")
@@ -87,7 +87,7 @@ def stream_channel_mix_alerts(
     )
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with cached(batch) as changed:
+        with staged(batch) as changed:
             upsert(weeks, changed, key)
             rederive(alerts, weeks, changed.select(*_WEEK).distinct(), crossings)
 

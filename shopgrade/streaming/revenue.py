@@ -17,7 +17,7 @@ from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs
 from shopgrade.sources.schemas import SEGMENT
-from shopgrade.sources.workspace import cached
+from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -43,10 +43,11 @@ def stream_revenue_daily(
     def apply(batch: DataFrame, load: Load) -> None:
         if seen.has_applied(load):
             return
-        unseen = batch.distinct()
+        candidates = batch.distinct()
         if seen.exists:
-            unseen = without_keys_in(unseen, seen.read(seen.partitions_of(batch)), batch.columns)
-        with cached(unseen):
+            known = seen.read(seen.partitions_of(batch))
+            candidates = without_keys_in(candidates, known, batch.columns)
+        with staged(candidates) as unseen:
             dated = unseen.where("order_date IS NOT NULL").selectExpr("*", f"{SEGMENT} AS segment")
             rows = dated.selectExpr("*", PARTITIONS)
             together(

@@ -11,8 +11,6 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -27,7 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

@@ -100,7 +100,7 @@ def test_an_equal_score_or_a_missing_month_ends_a_streak(spark):
 def test_equal_losses_go_by_name(spark):
     earned = {"d": 50 - 1e-12, "c": 50.0, "b": 50 + 1e-12, "z": None, "a": 100.0}
     rows = frame(spark, variable=earned, math_eval=earned.values()).selectExpr(
-        "*", "'revenue' tree_name", "'shop' client_id", "DATE '2024-01-31' as_of", "1D weight"
+        "*", "'shop' AS client_id", "DATE '2024-01-31' AS as_of", "1D AS weight"
     )
     ranked = costliest_metrics(rows).sort("place").collect()
     assert [row.variable for row in ranked] == ["z", "b", "c"]
