@@ -4,6 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -22,8 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command. The result is the exit status: 0, or 1 after a failure."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        sys.stdout.write("".join(f"{name}: {purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

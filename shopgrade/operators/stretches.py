@@ -17,6 +17,10 @@ from shopgrade.operators.postings import add_up
 # A run touches at most 48 months of 12 bytes each, so this many runs stay below 60 MB.
 MOST_RUNS_TO_BROADCAST = 100_000
 
+# Maps are searched entry by entry. Beyond this size it is cheaper to treat every day as an edge.
+_MOST_MONTHS = 120
+_EVERY_DAY = -1
+
 
 def range_edges(runs: DataFrame, windows: Mapping[str, float], *subject: str) -> DataFrame:
     """Each subject's ``edges``, as a map from month end to a bit mask of days.
@@ -38,7 +42,8 @@ def range_edges(runs: DataFrame, windows: Mapping[str, float], *subject: str) ->
 
 def move_to_edges(rows: DataFrame) -> DataFrame:
     """Move each ``order_date`` forward to the next of its row's ``edges``, or to the month end."""
-    ahead = "nullif(shiftright(edges[last_day(order_date)], day(order_date)), 0)"
+    days = f"if(size(edges) <= _MOST_MONTHS, edges[last_day(order_date)], {_EVERY_DAY})"
+    ahead = f"nullif(shiftright({days}, day(order_date)), 0)"
     lowest_bit = "bit_count(~ahead & (ahead - 1))"
     return rows.selectExpr("*", f"{ahead} AS ahead").selectExpr(
         "* EXCEPT (order_date, edges, ahead)",

@@ -129,7 +129,17 @@ def _configuration(random: Random) -> dict[str, list[dict]]:
             book(scorecard, "draft", list(metrics)[-3:], ["MTD PY", "recent_trend"]),
             book(scorecard, "retired", ["misspelt"], ["MTD PY"]),
         ]
-    return combined(*books, workbook("revenue", {}, {}, url="blank"))
+    faulty = workbook(
+        "cohort",
+        {"revenue": "1e9", "cohort_size": "-5%", "cohort_ltv": 1, "": ""},
+        {"MTD PY": 1},
+        url="faulty",
+        variable_scoring={"revenue": {"0": "A", "0.0": "B", "-0": "C", "low": "D", "1": "F"}},
+    )
+    sound = faulty["config_weights"][2]
+    faulty["config_weights"] += [sound | {"weight_rank": rank} for rank in ("-2.9", "first", "inf")]
+    faulty["config_bands"][-1]["high_interval"] = "and up"
+    return combined(*books, faulty, workbook("revenue", {}, {}, url="blank"))
 
 
 def _requests(random: Random) -> list[dict]:

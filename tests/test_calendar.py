@@ -62,3 +62,9 @@ def test_days_moved_to_edges_stay_in_the_same_ranges(spark):
 
     assert all(ranges_of(row.order_date) == ranges_of(row.was) for row in moved)
     assert len({row.order_date for row in moved}) < len(moved) / 10
+
+
+def test_days_stay_put_when_runs_span_decades(spark):
+    edges = range_edges(days_from(spark, "2000-01-01", 4000, "as_of"), {})
+    facts = days_from(spark, "2024-01-01", 60, "order_date")
+    assert move_to_edges(facts.withColumn("edges", edges.scalar())).collect() == facts.collect()

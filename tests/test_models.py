@@ -155,6 +155,17 @@ def test_peer_groups_are_tight_and_place_new_clients(spark, data_dir, output):
     assert peers.place_clients(grouped.drop("peer_group"), model).collect() == grouped.collect()
 
 
+def test_five_kinds_of_client_are_told_apart(spark, tmp_path):
+    facts = [
+        {"client_id": f"{kind}-{n}", "marketing_spend": 100 * kind + n, "order_revenue": 1000}
+        for kind, n in product(range(5), range(4))
+    ]
+    folder = write_tables(tmp_path, marketing_facts=[*facts, facts[5], {"client_id": "0-idle"}])
+    rows = peers.client_peer_groups(spark, folder).collect()
+    assert len({(row.client_id[0], row.peer_group) for row in rows}) == 5
+    assert {row.peer_group for row in rows} == set(range(5))
+
+
 def test_few_distinct_clients_get_a_group_each(spark, tmp_path):
     spends = {"a": 5, "twin of a": 5, "b": 9, "idle": None}
     facts = [{"client_id": k, "marketing_spend": v, "order_revenue": 10} for k, v in spends.items()]
@@ -201,6 +212,24 @@ def test_score_drops_are_predicted_for_later_months(spark, data_dir):
             assert row.dropped == (row.score - scores[following] > 5.000001)
 
 
+def test_a_lucky_last_day_foretells_a_drop(spark, tmp_path):
+    random = Random(9)
+    month_ends = pd.date_range("2023-01-01", periods=24, freq="ME").date
+    facts = [
+        {"client_id": client, "order_date": end - datetime.timedelta(back), "order_revenue": sold}
+        for client, end in product("abcdefgh", month_ends)
+        for back, sold in [(1, 100), (0, random.choice([50, 150])), (0, None)]
+        if (client, end.month) != ("a", 9)
+    ]
+    bands = {"order_revenue": {"-inf": "F", 0: "A"}}
+    configuration = workbook("revenue", {"order_revenue": 1}, {"DoD PD": 1}, variable_scoring=bands)
+    folder = write_tables(tmp_path, revenue_facts=[*facts, {"order_revenue": 1}], **configuration)
+    scored = score_drop_warning(spark, folder).toPandas()
+    # June to November, less the month that one client lacks and the month before it.
+    assert len(scored) == 8 * 6 - 2
+    assert area_under_roc(scored, "dropped") > 0.7
+
+
 def test_learning_finds_the_metric_that_foretells_growth(spark, tmp_path):
     """Each shop's revenue follows its own steady trend, while its discounts are noise."""
     random = Random(8)

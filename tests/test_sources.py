@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from shopgrade.plans.feeds.quality import flagged_rows
 from shopgrade.sources.exports import load_export, write_export
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -44,6 +45,17 @@ def test_a_sheet_can_be_a_csv_download(spark, tmp_path):
     assert Inputs(spark, str(tmp_path)).read("scorecard_routes").collect() == [(1, "a,b", "")]
 
 
+def test_flagged_rows_carry_all_their_reasons(spark, tmp_path):
+    sound = {"order_date": "2020-01-01", "visits": 1, "total_purchasers": 1}
+    flawed = sound | {"visits": -1, "loaded_at": "2020-01-05"}
+    folder = write_tables(tmp_path, traffic_daily=[sound, flawed, flawed, {}])
+    flagged = flagged_rows(Inputs(spark, folder).read("traffic_daily"), "traffic_daily")
+    assert sorted(flagged.select("copies", "reasons").collect()) == [
+        (1, ["undated", "null_measure"]),
+        (2, ["repeated", "negative", "late"]),
+    ]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     outputs = Outputs(spark, output)
     outputs.publish("numbers", spark.range(3))
