@@ -42,7 +42,7 @@ def range_edges(runs: DataFrame, windows: Mapping[str, float], *subject: str) ->
 
 def move_to_edges(rows: DataFrame) -> DataFrame:
     """Move each ``order_date`` forward to the next of its row's ``edges``, or to the month end."""
-    days = f"if(size(edges) <= _MOST_MONTHS, edges[last_day(order_date)], {_EVERY_DAY})"
+    days = f"if(size(edges) <= {_MOST_MONTHS}, edges[last_day(order_date)], {_EVERY_DAY})"
     ahead = f"nullif(shiftright({days}, day(order_date)), 0)"
     lowest_bit = "bit_count(~ahead & (ahead - 1))"
     return rows.selectExpr("*", f"{ahead} AS ahead").selectExpr(
