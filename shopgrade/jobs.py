@@ -57,7 +57,9 @@ from shopgrade.plans.scorecards.answers import request_answers
 from shopgrade.plans.scorecards.audits import (
     data_availability,
     missing_weight_audit,
+    ungraded_metrics,
     vanished_metrics,
+    window_coverage,
 )
 from shopgrade.plans.scorecards.batch import (
     cohort_scorecard,
@@ -106,6 +108,8 @@ JOBS = {
         data_availability,
         missing_weight_audit,
         vanished_metrics,
+        ungraded_metrics,
+        window_coverage,
         filtered_revenue_scorecard,
         filtered_marketing_scorecard,
         filtered_revenue_daily,

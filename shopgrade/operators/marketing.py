@@ -24,7 +24,7 @@ SPEND_MIX_PREFIX = "spend_mix_"
 DAY = ("client_id", "order_date")
 DAILY_MEASURES = MEASURES["marketing_facts"] + MEASURES["traffic_daily"]
 
-# The answer to a filtered request whose slice has no ad spend; readers match on this text.
+# The answer to a filtered request whose slice has no ad spend.
 NO_DATA_MESSAGE = "Marketing data not found for the selected filters. No conclusions needed from this tree. Conclude ignoring this tree"
 
 DETAIL_COLUMNS = (

@@ -49,7 +49,7 @@ def config_what_if(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def _scores_by_workbook(scoring: Scoring, scorecard: str, runs: DataFrame) -> DataFrame:
-    """All workbooks grade one shared history, so that Spark scans and shuffles the facts once."""
+    """All workbooks grade one shared history, so that Spark can reuse its scan and shuffle."""
     live = scoring.workbook(scorecard)
     workbooks = [live, *(w for w in scoring.configuration.trials(scorecard) if not w.problems)]
     history = scoring.history(scorecard, runs, *workbooks)

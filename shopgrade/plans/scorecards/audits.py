@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import money, total
 from shopgrade.functions.expressions import named
+from shopgrade.functions.grades import NOT_GRADED
 from shopgrade.operators import revenue
-from shopgrade.operators.calendar import with_ranges
+from shopgrade.operators.calendar import BOUNDS, with_ranges
 from shopgrade.operators.grading import VANISHED
 from shopgrade.operators.ledger import CLIENT, Ledger
-from shopgrade.plans.scoring import RUN, Scoring
+from shopgrade.operators.marketing import DAY
+from shopgrade.operators.metrics import SIDES
+from shopgrade.operators.postings import add_up, post
+from shopgrade.operators.stacking import stack, stack_labelled
+from shopgrade.plans.scoring import FEEDS_OF, RUN, Scoring
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.schemas import MEASURES, SEGMENT
@@ -102,5 +107,49 @@ def vanished_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def ungraded_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sum up, per metric, the rows and weight that earn nothing because no band grades them.
+
+    The range of their changes shows how far the metric's bands would have to be extended.
+    """
+    scoring = Scoring.open(spark, input_dir)
+
+    def summary(scorecard: str, runs: DataFrame) -> DataFrame:
+        rows = scoring.metrics(scorecard, runs).selectExpr(
+            "*", f"math_eval IS NULL OR grade = '{NOT_GRADED}' AS is_ungraded"
+        )
+        figures = {
+            "ungraded_rows": "count(*)",
+            "ungraded_weight": "sum(weight)",
+            "least_change": "min(change)",
+            "greatest_change": "max(change)",
+        }
+        ungraded = {name: f"{text} FILTER (WHERE is_ungraded)" for name, text in figures.items()}
+        return rows.groupBy("variable").agg(*named(detail_rows="count(*)", **ungraded))
+
+    return scoring.summarize(summary).where("ungraded_rows > 0")
+
+
+def window_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the days with facts in both ranges of each revenue and marketing run's windows.
+
+    A change between ranges that are unequally covered says more about the feed than the shop.
+    """
+    scoring = Scoring.open(spark, input_dir)
+
+    def coverage(scorecard: str) -> DataFrame:
+        runs = scoring.runs(scorecard)
+        postings = post(scoring.inputs.read(FEEDS_OF[scorecard][0]), DAY, [])
+        ledger = Ledger.build(add_up(stack([postings, runs.select("client_id")]), *DAY))
+        figures = {}
+        for side, (start, end) in zip(SIDES, (BOUNDS[:2], BOUNDS[2:]), strict=True):
+            figures[f"{side}_days"] = f"datediff({end}, {start}) + 1"
+            figures[f"{side}_days_present"] = ledger.days_between(start, end)
+        windows = ledger.join(scoring.calendar(scorecard, runs))
+        return windows.select(*runs.columns, "date_field", *named(**figures))
+
+    return stack_labelled("tree_name", {name: coverage(name) for name in ("revenue", "marketing")})
+
+
 def _date_span(first: str, last: str) -> dict[str, str]:
     return {"first_date": f"min({first})", "last_date": f"max({last})"}

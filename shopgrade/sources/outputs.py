@@ -126,7 +126,7 @@ class Table:
         self._commit = commit
 
     def retired_folders(self) -> list[str]:
-        """Folders of replaced or interrupted writes, which the current table does not use."""
+        """Folders of replaced or interrupted writes. Ask only while no job is writing."""
         used = {f.split("/")[1] for folders in self._commit.folders.values() for f in folders}
         retired = [name for name in self._folder.names("data") if name not in used]
         return [f"{self._folder.path}/data/{name}" for name in retired]
