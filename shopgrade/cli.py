@@ -1,4 +1,4 @@
-"""The command line: run a job, load warehouse exports, or export a published table."""
+"""The command line: run a job, load facts or a workbook, or export a published table."""
 
 import argparse
 import datetime
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shopgrade.jobs import JOBS
+from shopgrade.plans.sheets.downloads import import_workbook
 from shopgrade.session import start_session
 from shopgrade.sources.exports import load_export, write_export
 from shopgrade.sources.outputs import Outputs
@@ -59,6 +60,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     load_export(Outputs(spark, options.output), options.feed, options.input, options.format)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    import_workbook(Outputs(spark, options.output), options.input, options.url)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     table = Outputs(spark, options.input).table(options.table)
     write_export(table.read(), options.output, options.format)
@@ -90,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=["csv", "json"], default="csv")
     load.set_defaults(action=_load)
 
+    workbook = commands.add_parser("workbook", parents=[folders], help="import a workbook's tabs")
+    workbook.add_argument("url", help="the name by which routes refer to the workbook")
+    workbook.set_defaults(action=_import)
+
     export = commands.add_parser("export", parents=[folders], help="copy a table to plain files")
     export.add_argument("table")
     export.add_argument("--format", choices=["csv", "json", "parquet"], default="csv")

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from shopgrade.cli import main
 from shopgrade.plans.feeds.quality import flagged_rows
+from shopgrade.plans.scoring import Scoring
 from shopgrade.sources.exports import load_export, write_export
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -45,6 +47,25 @@ def test_a_sheet_can_be_a_csv_download(spark, tmp_path):
     assert Inputs(spark, str(tmp_path)).read("scorecard_routes").collect() == [(1, "a,b", "")]
 
 
+def test_a_workbook_is_imported_tab_by_tab_and_replaces_its_old_rows(spark, tmp_path):
+    tabs, folder = tmp_path / "tabs", str(tmp_path)
+    tabs.mkdir()
+    (tmp_path / "scorecard_routes.csv").write_text("route_id,super_agent,url\n1,revenue,live\n")
+    (tabs / "variable_rankings.csv").write_text("rank,column_name,weight,note\n1,aov,25%,\n")
+    (tabs / "data_partitions_rankings.csv").write_text("partition,weight,rank\nNew One-Off,1,2\n")
+    bands = tabs / "variable_scoring.csv"
+    bands.write_text('column_name,low_interval,high_interval,grade\naov,"$1,000",inf,A\n')
+    for url in ("live", "draft", "live"):
+        assert main(["workbook", url, "--input", str(tabs), "--output", folder]) == 0
+
+    workbook = Scoring.open(spark, folder).workbook("revenue")
+    assert (workbook.metrics, workbook.segments) == ((("aov", 0.25, 1),), (("New One-Off", 1, 2),))
+    assert workbook.bands == {("variable_scoring", "aov"): [(1000, "A")]}
+    assert Inputs(spark, folder).read("config_weights").select("weight_id").distinct().count() == 4
+    bands.write_text("column_name,grade\n")
+    assert main(["workbook", "live", "--input", str(tabs), "--output", folder]) == 1
+
+
 def test_flagged_rows_carry_all_their_reasons(spark, tmp_path):
     sound = {"order_date": "2020-01-01", "visits": 1, "total_purchasers": 1}
     flawed = sound | {"visits": -1, "loaded_at": "2020-01-05"}
