@@ -9,15 +9,16 @@ names the folders that make up the table and the loads it contains. Nothing is e
 import dataclasses
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopgrade.operators.stacking import stack
 from shopgrade.session import together
 from shopgrade.sources.folders import Folder
 from shopgrade.sources.workspace import scratch_folder
@@ -25,6 +26,9 @@ from shopgrade.sources.workspace import scratch_folder
 _WHOLE_TABLE = "all"
 _COMMIT_FILE = "commits/{:012d}.json"
 
+# The partition and the folder of each set of files written.
+_Written = list[tuple[str, str]]
+
 
 class Load(NamedTuple):
     """One delivery of changes. The loads of a source are applied in order of their numbers."""
@@ -105,32 +109,47 @@ class Table:
         self.write(rows, replacing=self.partitions)
         return self.read()
 
+    def replace_in_parts(self, parts: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+        """Like ``replace``, for parts that are built and written side by side."""
+
+        def write_part(build: Callable[[], DataFrame]) -> tuple[DataFrame, _Written]:
+            rows = build()
+            return self.spark.read.schema(rows.schema).parquet(), self._write_files(rows)
+
+        layouts, written = zip(*together(partial(write_part, part) for part in parts), strict=True)
+        self._record(list(chain(*written)), stack(layouts).schema, self.partitions, ())
+        return self.read()
+
     def write(
         self, rows: DataFrame, replacing: Iterable[str] = (), loads: Iterable[Load] = ()
     ) -> None:
         """In one commit: drop the partitions named, add the rows and record the loads."""
+        self._record(self._write_files(rows), rows.schema, replacing, loads)
+
+    def retired_folders(self) -> list[str]:
+        """Folders of replaced or interrupted writes. Ask only while no job is writing."""
+        used = {f.split("/")[1] for folders in self._commit.folders.values() for f in folders}
+        retired = [name for name in self._folder.names("data") if name not in used]
+        return [f"{self._folder.path}/data/{name}" for name in retired]
+
+    def _record(
+        self, written: _Written, schema: StructType, replacing: Iterable[str], loads: Iterable[Load]
+    ) -> None:
         dropped = set(replacing)
         folders = {k: v for k, v in self._commit.folders.items() if k not in dropped}
-        added = self._write_files(rows)
-        for name, folder in added.items():
+        for name, folder in written:
             folders[name] = [*folders.get(name, ()), folder]
         commit = dataclasses.replace(
             self._commit,
             version=self._commit.version + 1,
-            schema=rows.schema.jsonValue(),
+            schema=schema.jsonValue(),
             folders=folders,
-            added=list(added.values()),
+            added=[folder for _, folder in written],
             loads=self._commit.loads | dict(loads),
         )
         self._folder.create(_COMMIT_FILE.format(commit.version), json.dumps(vars(commit)))
         self._commit = commit
 
-    def retired_folders(self) -> list[str]:
-        """Folders of replaced or interrupted writes. Ask only while no job is writing."""
-        used = {f.split("/")[1] for folders in self._commit.folders.values() for f in folders}
-        retired = [name for name in self._folder.names("data") if name not in used]
-        return [f"{self._folder.path}/data/{name}" for name in retired]
-
     def _latest_commit(self) -> _Commit | None:
         """Commits are numbered without gaps, so a stream's long log need not be listed."""
 
@@ -152,18 +171,18 @@ class Table:
         schema = StructType.fromJson(self._commit.schema)
         return self.spark.read.load(paths, self._commit.file_format, schema)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame) -> _Written:
         folder = f"data/{uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if not self._commit.partition:
             rows.write.save(path, self._commit.file_format)
-            return {_WHOLE_TABLE: folder}
+            return [(_WHOLE_TABLE, folder)]
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         arranged = self._with_part(rows).hint("rebalance", "part")
         ordered = arranged.sortWithinPartitions("part", *self._commit.order)
         ordered.write.save(path, self._commit.file_format, partitionBy="part")
         written = [name for name in self._folder.names(folder) if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+        return [(name.removeprefix("part="), f"{folder}/{name}") for name in written]
 
 
 class Outputs:
