@@ -6,18 +6,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from shopgrade.sources.schemas import COLUMNS
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view on each input table."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in COLUMNS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return database
 
 
