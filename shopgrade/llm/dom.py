@@ -31,14 +31,15 @@ _ENDED_BY = {
     "p": _BLOCKS - _IN_LINE,
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Words by which a class, id or role says that an element is page furniture.
-_FURNITURE = frozenset(
-    """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+# Words by which a class, id or role says that an element is page furniture, or the page's body.
+_ADVERTS = frozenset("ad ads adsense advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE = _ADVERTS.union(
+    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup related replies reply search share sharing
+    side sidebar signup social subscribe toolbar topbar widget""".split()
 )
+_BODY = frozenset("article content entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element's surroundings or topic.
 _DESCRIPTIVE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 
@@ -60,6 +61,7 @@ class Tag(NamedTuple):
     hidden: bool = False
     furniture: bool = False
     header: bool = False
+    body: bool = False
     role: str = ""
 
 
@@ -153,11 +155,14 @@ def _read_tag(source: str) -> Tag:
     names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
     words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))}
     unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", ""))
+    role = given.get("role", name)
+    advert = name not in _BLOCKS and words & _ADVERTS
     return Tag(
         name,
         label=f"{name} {re.sub('[0-9]+', '0', names)}".strip(),
-        hidden=name not in ("html", "body") and ("hidden" in given or bool(unseen)),
+        hidden=name not in ("html", "body") and bool("hidden" in given or unseen or advert),
         furniture=name in _LANDMARKS or (name not in HEADINGS and bool(words & _FURNITURE)),
         header=name == "header" or "header" in words,
-        role=given.get("role", name),
+        body=role in ("article", "main") or bool(words & _BODY),
+        role=role,
     )

@@ -1,8 +1,9 @@
 """Choosing the main text of one page, given what its site says about each node."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from shopgrade.llm.dom import PARAGRAPHS, Page
+from shopgrade.llm.dom import HEADINGS, PARAGRAPHS, Block, Page
 
 # Per node: its number of styles, and the importance of its presentation and of its content.
 SiteTree = Mapping[int, Sequence[float]]
@@ -12,6 +13,7 @@ ATTENUATION = 0.9
 
 _UNSEEN = (0, 1.0, 1.0)
 _MOSTLY_LINKS = 0.6
+_CONTAINERS = ("div", "section")
 
 
 def main_text(page: Page, tree: SiteTree, threshold: float) -> str:
@@ -31,38 +33,43 @@ def main_text(page: Page, tree: SiteTree, threshold: float) -> str:
         return ""
     floor = threshold * content[max(content, key=weights.__getitem__)]
     noisy = [importance < floor for importance in _branch_importance(page, tree, content)]
-    main = _main_branch(page, [0 if n else w for n, w in zip(noisy, weights, strict=True)])
+    weights = [0 if is_noise else weight for is_noise, weight in zip(noisy, weights, strict=True)]
+    main, appendices = _main_branch(page, weights)
     declared = page.elements[main].tag.role == "article"
 
     kept = [False] * len(page.elements)
     for index, (parent, _, tag) in enumerate(page.elements):
         # A heading or list of the article may well read the same on every page.
-        plain = declared and tag.label == tag.name and tag.name not in ("div", "section")
-        kept[index] = index == main or (kept[parent] and (plain or not noisy[index]))
+        plain = main > 0 and tag.label == tag.name and tag.name not in _CONTAINERS
+        foreign = index in appendices or (declared and tag.role == "article")
+        dropped = foreign or (noisy[index] and not plain)
+        kept[index] = index == main or (kept[parent] and not dropped)
     return " ".join(
-        text
-        for element, text, linked in blocks
-        if kept[element] and not _is_menu(page.elements[element].tag.name, linked / len(text))
+        block.text
+        for block in blocks
+        if kept[block.element]
+        and not (_is_menu_entry(page, block) and (noisy[block.element] or not declared))
     )
 
 
-def _is_menu(name: str, linked_share: float) -> bool:
-    return linked_share > _MOSTLY_LINKS and (name == "li" or name not in PARAGRAPHS)
+def _is_menu_entry(page: Page, block: Block) -> bool:
+    name = page.elements[block.element].tag.name
+    return block.linked > _MOSTLY_LINKS * len(block.text) and name not in PARAGRAPHS - {"li"}
 
 
 def _furniture(page: Page) -> list[bool]:
     """The elements that markup rules out, unless they merely wrap the page's body."""
     lengths = [0] * len(page.elements)
-    for element, text, _ in page.blocks:
-        lengths[element] += len(text)
+    for element, text, linked in page.blocks:
+        lengths[element] += len(text) - linked
     lengths = _branch_sums(page, lengths)
     titles = _branch_sums(page, [e.tag.name == "h1" or e.tag.role == "main" for e in page.elements])
     out, in_body = [False], [False]
     for index, (parent, _, tag) in enumerate(page.elements[1:], 1):
+        in_body.append(in_body[parent] or tag.body)
         wrapper = titles[index] > 0 and 2 * lengths[index] > lengths[0]
-        marked = tag.furniture or (tag.header and not in_body[parent])
-        out.append(out[parent] or tag.hidden or (marked and not wrapper))
-        in_body.append(in_body[parent] or tag.role in ("article", "main"))
+        marked = (tag.furniture and not wrapper) or (tag.header and not in_body[index])
+        out.append(out[parent] or tag.hidden or marked)
     return out
 
 
@@ -84,31 +91,57 @@ def _branch_importance(page: Page, tree: SiteTree, content: dict[int, float]) ->
     return highest
 
 
-def _main_branch(page: Page, own: list[float]) -> int:
-    """The declared article; failing that, the branch around the densest text and its title."""
+def _main_branch(page: Page, own: list[float]) -> tuple[int, set[int]]:
+    """The declared article; failing that, the branch around the densest text and its title.
+
+    Also gives the containers in that branch that follow the text and are built differently, as a
+    list of comments is.
+    """
     elements, weight = page.elements, _branch_sums(page, own)
-    titles = _branch_sums(page, [e.tag.name == "h1" and w > 0 for e, w in zip(elements, weight)])
-    scope = 0
-    for role in ("main", "article"):
-        declared = [i for i, e in enumerate(elements) if e.tag.role == role and weight[i] > 0]
-        best = max(declared, key=lambda i: (titles[i] > 0, weight[i]), default=scope)
-        if titles[best] or not titles[scope] or 2 * weight[best] >= weight[scope]:
-            scope = best
+    is_title = [e.tag.name == "h1" and w > 0 for e, w in zip(elements, weight, strict=True)]
+    titles = _branch_sums(page, is_title)
+    scope = _declared_body(page, weight, titles)
     if elements[scope].tag.role == "article":
-        return scope
+        return scope, set()
 
-    held = [0.0] * len(elements)
+    held, children = {scope: own[scope]}, defaultdict(list)
     for index, (parent, _, tag) in enumerate(elements):
-        held[parent if tag.name in PARAGRAPHS else index] += own[index]
-    inside = {scope}
-    for index, element in enumerate(elements):
-        if element.parent in inside:
-            inside.add(index)
-    main = max(sorted(inside), key=held.__getitem__)
-    measure, enough = (titles, 1) if titles[scope] else (weight, weight[scope] * 2 / 3)
-    while measure[main] < enough:
-        main = elements[main].parent
-    return main
+        if parent in held:
+            held[index] = 0.0
+            held[parent if tag.name in PARAGRAPHS else index] += own[index]
+            children[parent] += [index] * (weight[index] > 0)
+
+    def is_fragment(index: int) -> bool:
+        parent, _, tag = elements[index]
+        siblings = [elements[other].tag for other in children[parent] if other != index]
+        if tag.label not in ("div", "td") and any(other.label == tag.label for other in siblings):
+            return True
+        if titles[scope]:
+            return not titles[index]
+        is_headed = elements[children[parent][0]].tag.name in HEADINGS
+        return is_headed or 2 * weight[index] < weight[scope]
+
+    main, appendices = max(held, key=held.__getitem__), set()
+    while main != scope and is_fragment(main):
+        body, main = main, elements[main].parent
+        for later in children[main]:
+            tag = elements[later].tag
+            unlike = tag.label != elements[body].tag.label and 2 * held[later] < weight[later]
+            if later > body and tag.name in _CONTAINERS and unlike:
+                appendices.add(later)
+    return main, appendices
+
+
+def _declared_body(page: Page, weight: list[float], titles: list[float]) -> int:
+    """The innermost of page, main part and article; a mere teaser is not the article."""
+    scope = 0
+    for role in ("main", "article"):
+        declared = [i for i, e in enumerate(page.elements) if e.tag.role == role and weight[i] > 0]
+        best = max(declared, key=lambda i: (titles[i] > 0, weight[i], i), default=scope)
+        unrivalled = len(declared) == 1 and not titles[scope]
+        if titles[best] or unrivalled or 2 * weight[best] >= weight[scope]:
+            scope = best
+    return scope
 
 
 def _branch_sums(page: Page, values: Sequence[float]) -> list[float]:
