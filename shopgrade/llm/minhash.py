@@ -32,8 +32,9 @@ class MinHash(NamedTuple):
     def least_matches(self) -> list[tuple[int, int]]:
         """After each batch: the hashes compared, and the matches that a pair needs to go on.
 
-        The prior of the similarity is uniform. Signatures keep one byte per hash, so two different
-        minima also match one time in 256.
+        The prior leans towards similarity by one mismatch, which makes the posterior also bound the
+        misses of pairs right at the threshold. Signatures keep one byte per hash, so two different
+        minima match one time in 256.
         """
         length = self.bands * self.rows
         ends = [*range(self.batch, length, self.batch), length]
@@ -43,7 +44,7 @@ class MinHash(NamedTuple):
         needed = []
         for compared in ends:
             matches = np.arange(compared + 1)[:, None]
-            log_likelihood = matches * np.log(match) + (compared - matches) * np.log1p(-match)
+            log_likelihood = matches * np.log(match) + (compared - matches - 1) * np.log1p(-match)
             likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
             posterior = likelihood[:, reaches].sum(axis=1) / likelihood.sum(axis=1)
             needed.append((compared, int((posterior < self.miss_probability / len(ends)).sum())))
