@@ -46,7 +46,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_sample_data_matches_the_definition(spark, data_dir):
     folder = data_dir / "sf0.001"
-    assert_matches_sql(document_perplexity(spark, folder).toArrow(), DOCUMENT_PERPLEXITY_SQL, folder)
+    scores = document_perplexity(spark, folder)
+    assert_matches_sql(scores.toArrow(), DOCUMENT_PERPLEXITY_SQL, folder)
 
 
 @pytest.mark.parametrize("values", [[], [0], [2**64 - 1, 1, 256, 2**40]])

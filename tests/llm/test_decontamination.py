@@ -23,7 +23,7 @@ def overlap(spark, texts, benchmark):
 
 def test_spans_and_verdicts_worked_out_by_hand(spark):
     item = prose(1, 13)
-    benchmark = [(10, item), (9, f"{item} more"), (9, item), (2, "Two, words"), (3, None), (4, "?!")]
+    benchmark = [(10, item), (9, f"{item} more"), (9, item), (2, "Two, words")]
     texts = [
         f"{prose(2, 247)} {item.upper().replace(' ', ' -- ')}",
         f"{item} {prose(2, 248)}",
@@ -34,7 +34,7 @@ def test_spans_and_verdicts_worked_out_by_hand(spark):
         {"doc_id": None, "text": item},
         {"doc_id": 5, "text": None},
     ]
-    found = overlap(spark, texts, [*benchmark, (None, "nameless")])
+    found = overlap(spark, texts, [*benchmark, (3, None), (4, "?!"), (None, "nameless")])
     assert {i: tuple(row)[1:] for i, row in found.items()} == {
         0: (260, [(247, 260)], 13, ["10", "9"], True),
         1: (261, [(0, 13)], 13, ["10", "9"], False),

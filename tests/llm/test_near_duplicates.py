@@ -14,7 +14,7 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, edited, prose, table, write
 
 
-def test_borderline_groups_in_small_tiles_without_broadcasts(spark, tmp_path, monkeypatch, configure):
+def test_borderline_groups_in_small_unbroadcast_tiles(spark, tmp_path, monkeypatch, configure):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     draw, base, stream = random.Random(3), prose(1, 100), prose(2, 400).split()
@@ -32,7 +32,8 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_handled(spark):
     exactly, short, long = prose(1, 104).split(), prose(2, 104).split(), prose(3, 150_000)
     texts = [" ".join(words) for words in (exactly, exactly[:84], short, short[:83])]
     texts += [long, edited(long, 0, 70_000), long[: len(long) // 2] + prose(4, 75_000), None, None]
-    docs = documents(spark, [*texts, {"doc_id": None, "text": "x"}, {"doc_id": 2, "text": texts[2]}])
+    odd_ids = [{"doc_id": None, "text": "x"}, {"doc_id": 2, "text": texts[2]}]
+    docs = documents(spark, texts + odd_ids)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert by_id(kept.select("doc_id")).keys() == {0, 2, 3, 4, 6, 7, 8}
@@ -44,7 +45,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_sample_data_matches_the_definition(spark, data_dir):
     folder = data_dir / "sf0.001"
-    assert_matches_sql(duplicate_documents(spark, folder).toArrow(), DUPLICATE_DOCUMENTS_SQL, folder)
+    classes = duplicate_documents(spark, folder)
+    assert_matches_sql(classes.toArrow(), DUPLICATE_DOCUMENTS_SQL, folder)
 
 
 def test_pruning_misses_no_more_pairs_than_allowed():

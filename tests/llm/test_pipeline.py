@@ -19,7 +19,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     first = clean[0]["text"]
     unwanted = [None, "", "1 2 3", first, edited(first, 50), f"{prose(99, 20)} " * 5_000]
     odd_ids = [clean[1] | {"doc_id": 1}, {"doc_id": None, "text": prose(77, 50)}]
-    docs, folder = documents(spark, clean + unwanted + odd_ids), write(tmp_path, benchmark=BENCHMARK)
+    docs = documents(spark, clean + unwanted + odd_ids)
+    folder = write(tmp_path, benchmark=BENCHMARK)
     columns, left = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

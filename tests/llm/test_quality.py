@@ -12,7 +12,8 @@ ONE_ROUND = CoTraining(rounds=1)
 
 
 def labels(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, quality int").coalesce(1))
+    known = spark.createDataFrame(rows, "doc_id long, quality int")
+    return with_clashing_columns(known.coalesce(1))
 
 
 def junk(seed):

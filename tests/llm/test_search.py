@@ -43,7 +43,8 @@ def test_an_empty_corpus_gives_no_rows(spark):
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     vectors = {0: [0.5, -0.01], 1: [1, 1, 1], 2: [], 3: [1.0] * 5000, 4: [-1000]}
     vectors |= {20: None, 5: [1, None], 6: [float("nan"), 1], 40: [1, float("-inf")]}
-    rows = {"vec_id": list(vectors), "embedding": pa.array(vectors.values(), pa.list_(pa.float32()))}
+    floats = pa.array(vectors.values(), pa.list_(pa.float32()))
+    rows = {"vec_id": list(vectors), "embedding": floats}
     found = nearest_embeddings(spark, write(tmp_path, embeddings=pa.table(rows))).collect()
     assert sorted(found) == [(0, 1, 1, 1984), (0, 2, 3, 1984), (0, 3, 2, 0), (0, 4, 4, -2_048_000)]
 

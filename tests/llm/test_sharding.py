@@ -6,6 +6,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shopgrade.llm import sharding
 from shopgrade.llm.queries import document_shards
@@ -20,7 +21,7 @@ def assert_even_and_gapless(rows, shards):
 
 def test_a_bucket_is_permuted_by_fisher_yates(spark):
     rows = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "'' AS text")
-    order = [row.doc_id for row in rows.selectExpr("*", "xxhash64(7, doc_id) h").sort("h").collect()]
+    order = [row.doc_id for row in rows.sort(F.expr("xxhash64(7, doc_id)")).collect()]
     draws = rows.selectExpr("doc_id", "pmod(xxhash64(7, 0L, doc_id), doc_id + 1)").collect()
     for step, drawn in sorted(draws):
         order[step], order[drawn] = order[drawn], order[step]
@@ -59,7 +60,8 @@ def test_odd_texts_without_any_python(spark, tmp_path, capsys):
     sharded = document_shards(spark, write(tmp_path, documents=table(texts)))
     found = by_id(sharded)
     assert [found[i].size for i in range(4)] == [16, 16, 18, 2_000_016]
-    assert [found[i].text_crc32 for i in range(4)] == [None, *(crc32(t.encode()) for t in texts[1:])]
+    checksums = [crc32(text.encode()) for text in texts[1:]]
+    assert [found[i].text_crc32 for i in range(4)] == [None, *checksums]
     assert_even_and_gapless(found.values(), 40)
     sharded.explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)

@@ -1,5 +1,6 @@
 """The article of a page survives, and the rest of the site does not. All pages are made up."""
 
+from collections import Counter
 from html import unescape
 from math import log
 
@@ -44,7 +45,7 @@ def unmarked(number):
             f"</article><section id=comments><article>{BODY}</article></section>",
             "Head Text one two x y z",
         ),
-        (f"<form><div class='page sidebar-left'><h1>Head</h1><p>{BODY}</div></form>", f"Head {BODY}"),
+        (f"<form><div class='sidebar-left'><h1>Head</h1><p>{BODY}</div></form>", f"Head {BODY}"),
         (
             "<div><a href=/>Home</a> | <a href=/b>Blog</a></div>"
             f"<div><p>{BODY} <a href=x>link</a></p></div><div>Small print</div>",
@@ -66,7 +67,7 @@ def unmarked(number):
             "Head Text",
         ),
         (
-            "<table><tr><td><a href=/>Home</a><td><h1>Head</h1>Some text<br>and more<td>Box</table>",
+            "<table><tr><td><a href=/>Home</a><td><h1>Head</h1>Some text<br>and more<td>Box",
             "Head Some text and more",
         ),
         ("<article><p>See<ul><li><a href=x>this</a></ul><article>Nice!</article>", "See this"),
@@ -98,7 +99,7 @@ def test_the_site_reveals_its_template_and_odd_rows_survive(spark, broadcast_nod
     rows += [(7, "http://mirror/", copy)] * 3 + [(None, None, copy), (8, "", None), (9, "x", "")]
     expected += [(7, "Same everywhere")] * 3 + [(None, "Same everywhere"), (8, ""), (9, "")]
     found = extract_main_text(pages(spark, rows).coalesce(2), broadcast_nodes=broadcast_nodes)
-    assert sorted(((r.page_id, r.text) for r in found.collect()), key=str) == sorted(expected, key=str)
+    assert Counter((row.page_id, row.text) for row in found.collect()) == Counter(expected)
 
 
 def test_no_pages_give_no_rows(spark):
