@@ -1,7 +1,11 @@
-"""Keeping the daily revenue table and the table of current orders up to date, load by load."""
+"""Keeping the daily revenue table and the table of current orders up to date, load by load.
+
+Both jobs read only the files that they have not merged yet, whatever times the rows carry.
+"""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,7 @@ from shopgrade.functions.arithmetic import money
 from shopgrade.functions.dates import month_of
 from shopgrade.operators.merging import accumulate
 from shopgrade.operators.orders import NOT_CANCELLED, ORDER_MONTH, merge_versions
+from shopgrade.sources.deliveries import Delivery, deliveries, files_of
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.schemas import COLUMNS, MEASURES, MONEY
@@ -29,19 +34,18 @@ def revenue_daily_merge(
     output_dir: str | None = None,
     cuts: Sequence[datetime.datetime] = LOAD_CUTS,
 ) -> DataFrame:
-    """Add the revenue facts loaded since the last run to ``revenue_daily``, and return it.
+    """Add the revenue files delivered since the last run to ``revenue_daily``, and return it.
 
-    The table records the ``loaded_at`` up to which it is complete. A stopped run resumes from
-    there, and a repeated one finds nothing to do.
+    ``revenue_daily_files`` lists the files that the table contains. New ones are applied in loads
+    cut by ``loaded_at``. A stopped run resumes after its last load, and a repeated one finds
+    nothing to do. Rows add up, so a merged file must not be changed or delivered under a new name.
     """
-    facts = Inputs(spark, input_dir).read("revenue_facts")
-    table = Outputs(spark, output_dir).table("revenue_daily", month_of("order_date"))
-    end = (facts.selectExpr("unix_micros(max(loaded_at))").first()[0] or 0) + 1
-    for until in sorted({end, *(min(_micros(cut), end) for cut in cuts)}):
-        rows = facts.where(f"loaded_at < timestamp_micros({until})")
-        if (since := table.last_load("revenue_facts")) is not None:
-            rows = rows.where(f"loaded_at >= timestamp_micros({since})")
-        merge_revenue_load(table, rows, Load("revenue_facts", until))
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    table = outputs.table("revenue_daily", month_of("order_date"))
+    for delivery in deliveries(outputs, "revenue_daily", files_of(inputs.read("revenue_facts"))):
+        facts = inputs.read_files("revenue_facts", delivery.paths)
+        for rows, load in _loads(table, delivery, facts, "loaded_at", cuts):
+            merge_revenue_load(table, rows, load)
     return table.read()
 
 
@@ -64,24 +68,29 @@ def current_orders_merge(
 ) -> DataFrame:
     """Merge the order change feed into ``orders``, and return the orders that are not cancelled.
 
-    The feed is cut into loads by ``updated_at``. Versions can arrive weeks late, so a load is
-    recorded with its row count and applied again whenever it has grown.
+    New and changed files are applied in loads cut by ``updated_at``, and listed in
+    ``orders_files``. Merging a version twice, or an old one late, changes nothing.
     """
-    versions = Inputs(spark, input_dir).read("shop_orders")
-    table = Outputs(spark, output_dir).table("orders", ORDER_MONTH)
-    cases = " ".join(
-        f"WHEN updated_at < timestamp_micros({_micros(cut)}) THEN 'before {cut.isoformat()}'"
-        for cut in sorted(cuts)
-    )
-    period = f"CASE {cases} WHEN true THEN 'after {max(cuts, default=_EPOCH).isoformat()}' END"
-    sizes = versions.selectExpr(f"{period} AS period").groupBy("period").count()
-    loads = [Load(*row) for row in sizes.collect()] or [Load("empty feed")]
-    # Largest first, so that the later merges rewrite as little as possible.
-    for load in sorted(loads, key=lambda load: -load.number):
-        if not table.has_applied(load):
-            merge_versions(table, versions.where(f"{period} = '{load.source}'"), [load])
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    table, files = outputs.table("orders", ORDER_MONTH), files_of(inputs.read("shop_orders"))
+    for delivery in deliveries(outputs, "orders", files, repeatable=True):
+        versions = inputs.read_files("shop_orders", delivery.paths)
+        for rows, load in _loads(table, delivery, versions, "updated_at", cuts):
+            merge_versions(table, rows, [load])
     return table.read().where(NOT_CANCELLED)
 
 
-def _micros(instant: datetime.datetime) -> int:
-    return (instant - _EPOCH) // datetime.timedelta(microseconds=1)
+def _loads(
+    table: Table, delivery: Delivery, rows: DataFrame, time: str, cuts: Sequence[datetime.datetime]
+) -> Iterator[tuple[DataFrame, Load]]:
+    """The parts of a delivery that the table lacks. The last one completes the delivery."""
+    progress = f"delivery {delivery.number} before"
+    done = table.last_load(progress)
+    micros = {(cut - _EPOCH) // datetime.timedelta(microseconds=1) for cut in cuts}
+    ahead = sorted(cut for cut in micros if done is None or cut > done)
+    for since, until in pairwise([done, *ahead, None]):
+        later = "true" if since is None else f"{time} >= timestamp_micros({since})"
+        if until is None:
+            yield rows.where(f"{later} OR {time} IS NULL"), delivery.load
+        elif not (part := rows.where(f"{later} AND {time} < timestamp_micros({until})")).isEmpty():
+            yield part, Load(progress, until)

@@ -1,6 +1,6 @@
 """The input folder: fact feeds, orders, hand-kept sheets and configuration."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.session import together
 from shopgrade.sources.folders import Folder
 from shopgrade.sources.outputs import Table
-from shopgrade.sources.schemas import FEEDS, conform, ddl
+from shopgrade.sources.schemas import FEEDS, SchemaError, conform, ddl
+from shopgrade.sources.streams import checked_stream
 
 _SHEETS = ("scorecard_routes", "config_weights", "config_bands", "spend_sheet")
 
@@ -39,32 +40,38 @@ class Inputs:
         tables = together(partial(self.read, name) for name in names)
         return dict(zip(names, tables, strict=True))
 
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        return conform(self._open(name, paths), name) if paths else self.read(name).limit(0)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(ddl(name))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path matches a single file as well as a folder of files.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        """A Parquet table as a stream of its files, present and future. Other forms are refused."""
+        path, form = self._locate(name)
+        if form != "parquet":
+            raise SchemaError(f"{path} cannot be streamed; deliver Parquet files to {name}.parquet")
+        return checked_stream(self.spark, self.folder, name, files_per_batch)
 
-    def _open(self, name: str) -> DataFrame:
+    def _locate(self, name: str) -> tuple[str, str]:
         folder = Folder(self.spark, self.folder)
-        path = f"{folder.path}/{name}"
-        if folder.has(f"{name}.parquet"):
-            return self.spark.read.parquet(f"{path}.parquet")
-        if folder.has(f"{name}.json"):
-            return self.spark.read.json(f"{path}.json", ddl(name), mode="FAILFAST")
-        if name in _SHEETS and folder.has(f"{name}.csv"):
-            sheet = self.spark.read.csv(
-                f"{path}.csv",
-                ddl(name),
-                header=True,
-                enforceSchema=False,
-                multiLine=True,
-                escape='"',
-                mode="FAILFAST",
-            )
-            return sheet.fillna("")
+        for form in ("parquet", "json", "csv") if name in _SHEETS else ("parquet", "json"):
+            if folder.has(f"{name}.{form}"):
+                return f"{folder.path}/{name}.{form}", form
         if folder.has(f"{name}/commits"):
-            return Table(self.spark, path).read()
+            return f"{folder.path}/{name}", "published"
         raise FileNotFoundError(f"{folder.path} has no table named {name}")
+
+    def _open(self, name: str, files: Sequence[str] = ()) -> DataFrame:
+        path, form = self._locate(name)
+        reader, paths = self.spark.read, list(files) or [path]
+        if form == "published":
+            table = Table(self.spark, path).read()
+            return reader.schema(table.schema).parquet(*files) if files else table
+        if any(f"/{name}.{form}/" in file for file in files):
+            # Keeps the columns that a partitioned table holds in the names of its subfolders.
+            reader = reader.option("basePath", path)
+        if form == "parquet":
+            return reader.parquet(*paths)
+        if form == "json":
+            return reader.json(paths, ddl(name), mode="FAILFAST")
+        dialect = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+        return reader.csv(paths, ddl(name), mode="FAILFAST", **dialect).fillna("")

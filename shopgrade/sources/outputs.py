@@ -15,7 +15,8 @@ from itertools import chain, count
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopgrade.operators.stacking import stack
@@ -79,6 +80,11 @@ class Table:
         """The names of the stored partitions."""
         return sorted(self._commit.folders)
 
+    @property
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to, in a partitioned table."""
+        return F.expr(f"coalesce(string({self._commit.partition}), 'none')")
+
     def last_load(self, source: str) -> int | None:
         """The number of the latest load applied from a source."""
         return self._commit.loads.get(source)
@@ -127,10 +133,13 @@ class Table:
         self._record(self._write_files(rows), rows.schema, replacing, loads)
 
     def retired_folders(self) -> list[str]:
-        """Folders of replaced or interrupted writes. Ask only while no job is writing."""
-        used = {f.split("/")[1] for folders in self._commit.folders.values() for f in folders}
-        retired = [name for name in self._folder.names("data") if name not in used]
-        return [f"{self._folder.path}/data/{name}" for name in retired]
+        """Folders of replaced partitions or interrupted writes. Ask only while no job writes."""
+        used = set(chain(*self._commit.folders.values()))
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        stored = []
+        for write in (f"data/{name}" for name in self._folder.names("data")):
+            stored += dict(self._partitions_in(write)).values() if write in partly_used else [write]
+        return [f"{self._folder.path}/{folder}" for folder in stored if folder not in used]
 
     def _record(
         self, written: _Written, schema: StructType, replacing: Iterable[str], loads: Iterable[Load]
@@ -162,7 +171,7 @@ class Table:
         return None
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"coalesce(string({self._commit.partition}), 'none') AS part")
+        return rows.withColumn("part", self.partition_name)
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         if not self.exists:
@@ -181,6 +190,9 @@ class Table:
         arranged = self._with_part(rows).hint("rebalance", "part")
         ordered = arranged.sortWithinPartitions("part", *self._commit.order)
         ordered.write.save(path, self._commit.file_format, partitionBy="part")
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> _Written:
         written = [name for name in self._folder.names(folder) if name.startswith("part=")]
         return [(name.removeprefix("part="), f"{folder}/{name}") for name in written]
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from shopgrade.sources.outputs import Load, Outputs, Table
+from shopgrade.sources.streams import schema_problem
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ def run_stream(
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        if problem := schema_problem(failure):
+            raise problem from failure
+        raise
     finally:
         query.stop()
     if not result.exists:
