@@ -12,6 +12,7 @@ cohort_values AS (
     FROM (
         SELECT run_id, date_field, is_current,
                sum(c)::DOUBLE AS clients_of_cohort,
+               coalesce(sum(n), 0)::DOUBLE AS customer_order_number,
                sum(r)::DOUBLE AS revenue,
                sum(s)::DOUBLE AS marketing_spend,
                sum(s)::DOUBLE AS cohort_total_marketing_spend,

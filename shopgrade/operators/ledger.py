@@ -5,7 +5,9 @@ the runs makes that quadratic. A ledger instead holds, in one row per series, th
 after each day. Any range is then two lookups, whatever its length.
 
 Facts are summed per day before they get here, in a shuffle that spreads a large client over all
-its days. A ledger row is therefore bounded by the calendar, not by the size of the client.
+its days. A ledger row therefore follows the days that a series has, not the size of the client.
+Its index from days to entries is paged, and long runs of pages without an entry share one, so a
+mistyped year does not blow it up.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +17,16 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from shopgrade.functions.expressions import named
-from shopgrade.operators.calendar import BOUNDS, EDGES, with_windows
+from shopgrade.operators.calendar import EDGES, with_windows
 from shopgrade.operators.postings import Counters
 from shopgrade.operators.workbooks import Workbook
 
 CLIENT = ("client_id",)
 
+_PAGE_BITS = 10
+_PAGE_DAYS = 2**_PAGE_BITS
+_INDEX = "entries, first_day, page_of, entry_of_day"
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -48,12 +54,8 @@ class Ledger:
         )
         entry = f"struct(undated, order_date, days_to_next, {', '.join(counters.columns)})"
         entries = running.groupBy(*series).agg(*named(entries=f"sort_array(collect_list({entry}))"))
-        # An entry stands for every day up to the next one. The undated entry, last, for none.
-        covered = "array_repeat(i, coalesce(entry.days_to_next, if(entry.undated, 0, 1)))"
-        rows = entries.selectExpr(
+        rows = _with_index(entries).selectExpr(
             "*",
-            "entries[0].order_date AS first_day",
-            f"flatten(transform(entries, (entry, i) -> {covered})) AS entry_of_day",
             *(
                 f"{counters.ticks(name, 'element_at(entries, -1).{0}')} AS lifetime_{name}"
                 for name in counters.measures
@@ -93,10 +95,16 @@ class Ledger:
         ``has_facts`` tells whether the series has a row in either range.
         """
         windows = with_windows(runs.repartition(*self.subject), workbook.windows)
-        return self.join(windows).selectExpr(
-            f"* EXCEPT (entries, first_day, entry_of_day, {', '.join(BOUNDS)})",
-            *(f"{_entry(day)} AS {name}" for name, day in EDGES.items()),
-            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*map(_position, EDGES.values())),
+        return self.look_up(self.join(windows))
+
+    @staticmethod
+    def look_up(windows: DataFrame) -> DataFrame:
+        """The ``periods`` of ledger rows that have been given the bounds of a window."""
+        positions = {f"at_{name}": _position(day) for name, day in EDGES.items()}
+        return windows.select("*", *named(**positions)).selectExpr(
+            f"* EXCEPT ({_INDEX}, {', '.join(positions)})",
+            *(f"get(entries, at_{name}) AS {name}" for name in EDGES),
+            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*positions),
         )
 
     def ticks(self, side: str, measure: str) -> str:
@@ -104,9 +112,32 @@ class Ledger:
         return self.counters.ticks(measure, _gain(f"before_{side}", f"after_{side}"))
 
 
+def _with_index(series: DataFrame) -> DataFrame:
+    """Keep the pages with an entry and the page after each, which stands for all up to the next."""
+    offset = "datediff(entry.order_date, first_day)"
+    page = f"shiftright({offset}, {_PAGE_BITS})"
+    skipped = f"greatest(shiftright({offset} + entry.days_to_next, {_PAGE_BITS}) - {page} - 2, 0)"
+    # An entry stands for every day up to the next one. The undated entry, last, for none.
+    days = f"coalesce(entry.days_to_next - {_PAGE_DAYS} * {skipped}, if(entry.undated, 0, 1))"
+    used = f"array_compact(array_distinct(transform(entries, entry -> {page})))"
+    return series.selectExpr(
+        "*",
+        "entries[0].order_date AS first_day",
+        f"array_distinct(flatten(transform({used}, page -> array(page, page + 1)))) AS pages",
+    ).selectExpr(
+        "* EXCEPT (pages)",
+        "flatten(transform(pages, (page, i) ->"
+        " array_repeat(i, coalesce(get(pages, i + 1) - page, 1)))) AS page_of",
+        f"flatten(transform(entries, (entry, i) -> array_repeat(i, {days}))) AS entry_of_day",
+    )
+
+
 def _position(day: str) -> str:
     """The number of the last entry on or before a day; null before the series' first day."""
-    return f"get(entry_of_day, least(datediff({day}, first_day), size(entry_of_day) - 1))"
+    offset = f"datediff({day}, first_day)"
+    page = f"get(page_of, least(shiftright({offset}, {_PAGE_BITS}), size(page_of) - 1))"
+    slot = f"coalesce({page}, -1) * {_PAGE_DAYS} + ({offset} & {_PAGE_DAYS - 1})"
+    return f"get(entry_of_day, least({slot}, size(entry_of_day) - 1))"
 
 
 def _entry(day: str) -> str:

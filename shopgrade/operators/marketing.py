@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopgrade.functions import grades
-from shopgrade.functions.arithmetic import ratio
-from shopgrade.functions.expressions import constant, named
+from shopgrade.functions.arithmetic import ratio, totals
+from shopgrade.functions.expressions import constant, named, record
+from shopgrade.operators.calendar import BOUNDS
 from shopgrade.operators.grading import with_grade
 from shopgrade.operators.ledger import CLIENT, Ledger
-from shopgrade.operators.metrics import compare_metrics, with_change
-from shopgrade.operators.postings import TICKS_PER_UNIT, add_up, post
+from shopgrade.operators.metrics import SIDES, compare_metrics, with_change
+from shopgrade.operators.postings import TICKS_PER_UNIT, Counters, add_up, post
 from shopgrade.operators.tabs import CHANGE_BAND_TAB, LEVEL_BAND_TAB
 from shopgrade.operators.weights import SUBSCRIBER_MEASURE, fit_marketing_metrics
 from shopgrade.operators.workbooks import Workbook
@@ -21,6 +23,9 @@ MATERIAL_SHARE = 0.07
 
 SPEND_MIX_PREFIX = "spend_mix_"
 
+# As many as a long has bits.
+_CHANNEL_SHARDS = 64
+
 DAY = ("client_id", "order_date")
 DAILY_MEASURES = MEASURES["marketing_facts"] + MEASURES["traffic_daily"]
 
@@ -82,16 +87,14 @@ def with_blended_grade(rows: DataFrame, workbook: Workbook) -> DataFrame:
 
 
 def with_weight(rows: DataFrame, workbook: Workbook) -> DataFrame:
-    """Weigh metric rows, dropping those of removed metrics and unlisted long-term windows.
+    """Weigh metric rows. Removed metrics and unlisted long-term windows get a null weight.
 
     A long-term metric takes its window weights from its own list instead of the common one.
     """
     by_metric = [workbook.long_term.get(name, workbook.windows) for name in workbook.formulas]
     grid = [[weights.get(window) for window in workbook.windows] for weights in by_metric]
-    return (
-        rows.withColumn("grid", constant(grid, "array<array<double>>"))
-        .selectExpr("*", "metric_weights[metric_no] * grid[metric_no][window_no] AS weight")
-        .where("weight IS NOT NULL")
+    return rows.withColumn("grid", constant(grid, "array<array<double>>")).selectExpr(
+        "*", "metric_weights[metric_no] * grid[metric_no][window_no] AS weight"
     )
 
 
@@ -99,7 +102,7 @@ def grade(ledger: Ledger, runs: DataFrame, workbook: Workbook) -> DataFrame:
     """The graded metric rows of every run, vanished metrics included."""
     rows = compare(ledger.transform(fit_marketing_metrics, workbook), runs, workbook)
     return (
-        with_blended_grade(with_weight(rows, workbook), workbook)
+        with_blended_grade(with_weight(rows, workbook).where("weight IS NOT NULL"), workbook)
         .selectExpr("*", "'all' AS partition", "weight * points AS math_eval")
         .select(*runs.columns, *DETAIL_COLUMNS)
     )
@@ -108,24 +111,51 @@ def grade(ledger: Ledger, runs: DataFrame, workbook: Workbook) -> DataFrame:
 def spend_mix(
     channel_daily: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str] = CLIENT
 ) -> DataFrame:
-    """Each material channel's share of spend in both ranges, as ungraded, weightless rows."""
-    ledger = Ledger.build(channel_daily.repartition(*subject), subject, "marketing_channel")
-    periods = ledger.periods(runs, workbook).where("has_facts")
+    """Each material channel's share of spend in both ranges, as ungraded, weightless rows.
+
+    Channel names are free text, so a client may have any number. They are divided into shards, and
+    each shard is sent the client's total spend in every range, which is a series of its own.
+    """
+    shard = [*subject, "channel_shard"]
+    daily = channel_daily.selectExpr(
+        "*", f"hash(marketing_channel) & {_CHANNEL_SHARDS - 1} AS channel_shard"
+    )
+    ledger = Ledger.build(daily.repartition(*shard), shard, "marketing_channel")
+    totals = _total_spend(daily, runs, workbook, subject)
+    periods = ledger.look_up(ledger.join(totals))
 
     def share(side: str) -> str:
-        spend = ledger.ticks(side, "marketing_spend")
-        everything = f"sum({spend}) OVER (PARTITION BY {', '.join(runs.columns)}, window_no)"
-        return ratio(f"{spend} / {TICKS_PER_UNIT}", f"{everything} / {TICKS_PER_UNIT}")
+        return ratio(f"{ledger.ticks(side, 'marketing_spend')} / {TICKS_PER_UNIT}", f"{side}_total")
 
+    # Generated columns keep later filters from being pushed down, with a copy of every lookup.
+    both = record(currentvalue=share("current"), comparison_value=share("comparison"))
     shares = periods.selectExpr(
         *runs.columns,
         f"concat('{SPEND_MIX_PREFIX}', marketing_channel) AS variable",
         "date_field",
-        f"{share('current')} AS currentvalue",
-        f"{share('comparison')} AS comparison_value",
+        f"inline(array({both}))",
     )
     material = shares.where(f"greatest(currentvalue, comparison_value) >= {MATERIAL_SHARE}D")
     ungraded = dict.fromkeys(["change_grade", "absolute_grade", "grade"], f"'{grades.NOT_GRADED}'")
     return with_change(material).select(
         "*", *named(**ungraded, partition="'all'", weight="0D", math_eval="0D")
     )
+
+
+def _total_spend(
+    daily: DataFrame, runs: DataFrame, workbook: Workbook, subject: Sequence[str]
+) -> DataFrame:
+    """All channels' spend per run and window, once for each channel shard that the subject has."""
+    figures = totals(Counters(daily).columns) | {"shards": "bit_or(shiftleft(1L, channel_shard))"}
+    days = daily.groupBy(*subject, "order_date").agg(*named(**figures))
+    in_use = F.expr(f"bit_or(shards) OVER (PARTITION BY {', '.join(subject)})")
+    listed = F.expr(f"filter(sequence(0, {_CHANNEL_SHARDS - 1}), i -> getbit(shards, i) = 1)")
+    ledger = Ledger.build(days.withColumn("shards", in_use), subject, "shards")
+    ledger = ledger.transform(lambda rows: rows.withColumn("shards", listed))
+    return ledger.periods(runs, workbook).selectExpr(
+        *runs.columns,
+        "date_field",
+        *BOUNDS,
+        *(f"{ledger.ticks(s, 'marketing_spend')} / {TICKS_PER_UNIT} AS {s}_total" for s in SIDES),
+        "explode(shards) AS channel_shard",
+    )

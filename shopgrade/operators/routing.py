@@ -20,8 +20,8 @@ def route_requests(requests: DataFrame, configuration: Configuration) -> DataFra
     Cohort facts have no dimensions, so filters on a cohort request are ignored.
     """
     routes = {
-        name: {"url": urls[0], "problem": _route_problem(configuration, name)}
-        for name, urls in configuration.urls.items()
+        name: {"url": url, "problem": _route_problem(configuration, name)}
+        for name, url in configuration.live_urls.items()
     }
     known_column = f"coalesce(entry.column_name IN {DIMENSIONS}, false)"
     return (

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import named
 from shopgrade.operators.calendar import EDGES, with_windows
 from shopgrade.operators.postings import add_up
@@ -41,8 +42,12 @@ def range_edges(runs: DataFrame, windows: Mapping[str, float], *subject: str) ->
 
 
 def move_to_edges(rows: DataFrame) -> DataFrame:
-    """Move each ``order_date`` forward to the next of its row's ``edges``, or to the month end."""
-    days = f"if(size(edges) <= {_MOST_MONTHS}, edges[last_day(order_date)], {_EVERY_DAY})"
+    """Move each ``order_date`` forward to the next of its row's ``edges``, or to the month end.
+
+    A row with null edges stays on its day.
+    """
+    usable = f"size(edges) BETWEEN 0 AND {_MOST_MONTHS}"
+    days = f"if({usable}, edges[last_day(order_date)], {_EVERY_DAY})"
     ahead = f"nullif(shiftright({days}, day(order_date)), 0)"
     lowest_bit = "bit_count(~ahead & (ahead - 1))"
     return rows.selectExpr("*", f"{ahead} AS ahead").selectExpr(
@@ -57,12 +62,26 @@ def sum_for_runs(
     """The postings of the runs' clients, summed per client, series and stretch of days.
 
     Few runs are broadcast, so that the scan drops other clients and uses each client's own edges.
-    With more, all clients share one set of edges and are selected after summing.
+    With more, all clients share one set of edges and are selected after summing. That set
+    covers the ten years around the typical run, so a few mistyped dates cannot spoil it for all.
     """
     keys = ["client_id", series, "order_date"]
     if runs.count() <= MOST_RUNS_TO_BROADCAST:
         edges = range_edges(runs, windows, "client_id")
         return add_up(move_to_edges(postings.join(F.broadcast(edges), "client_id")), *keys)
-    shared = range_edges(runs, windows).scalar()
-    summed = add_up(move_to_edges(postings.withColumn("edges", shared)), *keys)
+    typical = runs.selectExpr(f"approx_percentile({month_number('as_of')}, 0.5)").first()[0]
+    near = f"abs({month_number('{0}')} - {typical}) < {_MOST_MONTHS // 2}"
+    edges = range_edges(runs, windows).selectExpr(
+        f"map_filter(edges, (month_end, days) -> {near.format('month_end')})"
+    )
+    shared = F.when(F.expr(near.format("order_date")), edges.scalar())
+    return of_clients(add_up(move_to_edges(postings.withColumn("edges", shared)), *keys), runs)
+
+
+def of_clients(summed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of an aggregate that belong to the runs' clients.
+
+    Spark moves this join down to the scan if the runs are few enough to broadcast. Otherwise it
+    stays above the aggregation, where no client is large any more.
+    """
     return summed.join(runs.select("client_id"), "client_id", "left_semi")

@@ -1,23 +1,26 @@
 """Workbooks: the metrics, windows, weights and bands that configure a scorecard.
 
-Configuration is typed by hand and does not grow with the data. It is validated in Spark, checked
-for size and then held as job parameters. That lets a plan read only the measures its workbook
-needs and carry weights as constants instead of joining them to every result row.
+Configuration is typed by hand and does not grow with the data. The workbooks that a job uses are
+picked and validated in Spark, checked for size and then held as job parameters. That lets a plan
+read only the measures it needs and carry weights as constants instead of joining them to every row.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from shopgrade.operators import tabs
 from shopgrade.operators.calendar import WINDOWS
-from shopgrade.operators.metrics import METRICS, Metric, additive, sums_needed
+from shopgrade.operators.metrics import METRICS, SCORECARDS, Metric, additive, sums_needed
 from shopgrade.session import together
 
-# The most rows that a configuration table may have, which bounds the constants in a plan.
+# The most rows that the workbooks in use may have in one table, which bounds a plan's constants.
 MAX_CONFIGURATION_ROWS = 200_000
 
 
@@ -57,12 +60,19 @@ class Workbook:
         """The sums that the workbook's metrics are made of."""
         return sums_needed(self.formulas.values())
 
+    @property
+    def digest(self) -> str:
+        """A fingerprint of the settings, whatever the order of their rows."""
+        bands = sorted(self.bands.items())
+        settings = [self.metrics, self.windows, self.segments, self.long_term, bands]
+        return sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
+
 
 class Configuration:
-    """All routes and workbooks.
+    """The routes, and the workbooks that they name.
 
-    ``extra_measures`` names a scorecard's numeric fact columns beyond the declared ones. It is
-    asked only when a workbook lists a metric that is not built in.
+    ``extra_measures`` names a scorecard's numeric fact columns. It is asked only when
+    a workbook lists a metric that is not built in.
     """
 
     def __init__(
@@ -72,28 +82,40 @@ class Configuration:
         bands: DataFrame,
         extra_measures: Callable[[str], Sequence[str]] = lambda scorecard: (),
     ):
-        typed = (routes, tabs.typed_weights(weights), tabs.typed_bands(bands))
-        route_rows, self._weights, self._bands = together(partial(_fetch, t) for t in typed)
+        # Hand-kept tables are too small to repay a shuffle.
+        self._routes, self._weights, self._bands = (t.coalesce(1) for t in (routes, weights, bands))
         self._extra_measures = extra_measures
-        self.urls: dict[str, list[str]] = {}
-        for route in sorted(route_rows, key=lambda row: row.route_id):
-            known = self.urls.setdefault(route.super_agent, [])
-            if route.url not in known:
-                known.append(route.url)
+        first_routes = self._routes.groupBy("super_agent").agg(F.min_by("url", "route_id"))
+        self.live_urls: dict[str, str] = dict(_fetch(first_routes))
+        routed = [(name, self.live_urls[name]) for name in SCORECARDS if name in self.live_urls]
+        self._live = dict(zip(dict(routed), self._open(routed), strict=True))
 
     def live(self, scorecard: str) -> Workbook:
         """The workbook named by the scorecard's first route."""
-        if scorecard not in self.urls:
-            return Workbook(problems=("no_route",))
-        return self._workbook(scorecard, self.urls[scorecard][0])
+        return self._live.get(scorecard, Workbook(problems=("no_route",)))
 
     def trials(self, scorecard: str) -> list[Workbook]:
         """The other workbooks routed to the scorecard: drafts and retired ones."""
-        return [self._workbook(scorecard, url) for url in self.urls.get(scorecard, [])[1:]]
+        return [workbook for name, workbook in self._trials if name == scorecard]
+
+    @cached_property
+    def _trials(self) -> list[tuple[str, Workbook]]:
+        routes = self._routes.where(f"super_agent IN {SCORECARDS}").select("super_agent", "url")
+        others = sorted(set(_fetch(routes.distinct())) - self.live_urls.items())
+        return [(name, book) for (name, _), book in zip(others, self._open(others), strict=True)]
+
+    def _open(self, routes: Sequence[tuple[str, str]]) -> list[Workbook]:
+        wanted = F.col("url").isin([url for _, url in routes])
+        weights, bands = together(
+            [
+                lambda: _fetch(tabs.typed_weights(self._weights.where(wanted))),
+                lambda: _fetch(tabs.typed_bands(self._bands.where(wanted))),
+            ]
+        )
+        return [self._workbook(scorecard, url, weights, bands) for scorecard, url in routes]
 
-    def _workbook(self, scorecard: str, url: str) -> Workbook:
-        weights = [row for row in self._weights if row.url == url]
-        bands = [row for row in self._bands if row.url == url]
+    def _workbook(self, scorecard: str, url: str, weights: list[Row], bands: list[Row]) -> Workbook:
+        weights, bands = ([row for row in rows if row.url == url] for rows in (weights, bands))
         listed = {row.column_name for row in weights if row.tab == tabs.METRIC_TAB}
         known = METRICS[scorecard]
         if listed - known.keys():
@@ -129,7 +151,7 @@ class Configuration:
 def _fetch(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_CONFIGURATION_ROWS + 1)
     if len(rows) > MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"a configuration table has more than {MAX_CONFIGURATION_ROWS} rows")
+        raise ValueError(f"the configuration in use has more than {MAX_CONFIGURATION_ROWS} rows")
     return rows
 
 

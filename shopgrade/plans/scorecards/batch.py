@@ -4,8 +4,8 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopgrade.functions.expressions import named
 from shopgrade.operators import cohort
 from shopgrade.operators.grading import score_runs
 from shopgrade.operators.routing import REJECTED
@@ -30,7 +30,7 @@ def scorecard_batch(
     requested = scoring.requested
 
     def score(name: str, runs: DataFrame) -> DataFrame:
-        scores = score_runs(runs, _publish_detail(scoring, name, runs, outputs))
+        scores = _scores(scoring, name, runs, _publish_detail(scoring, name, runs, outputs))
         return scores.selectExpr("*", f"{len(scoring.workbook(name).windows)}L AS windows")
 
     def publish_the_rest() -> None:
@@ -41,7 +41,9 @@ def scorecard_batch(
         )
 
     scores, _ = together([lambda: per_scorecard(requested, score), publish_the_rest])
-    return outputs.publish("scores", scores)
+    published = outputs.publish("scores", scores)
+    _warn_about_segments(published)
+    return published.drop("unweighted_rows")
 
 
 def revenue_scorecard(
@@ -103,7 +105,9 @@ def _run_scorecard(
             *alongside,
         ]
     )
-    outputs.publish(f"{name}_scores", score_runs(runs, detail))
+    scores = outputs.publish(f"{name}_scores", _scores(scoring, name, runs, detail))
+    if name == "revenue":
+        _warn_about_segments(scores)
     return detail
 
 
@@ -111,19 +115,21 @@ def _publish_detail(scoring: Scoring, name: str, runs: DataFrame, outputs: Outpu
     workbook = scoring.workbook(name)
     if workbook.problems:
         log.warning("%s requests are rejected: %s", name, ", ".join(workbook.problems))
-    detail = outputs.publish(f"{name}_detail", scoring.detail(name, runs))
-    if name == "revenue":
-        _warn_about_segments(detail, ["all", *(segment.name for segment in workbook.segments)])
-    return detail
+    return outputs.publish(f"{name}_detail", scoring.detail(name, runs))
+
+
+def _scores(scoring: Scoring, name: str, runs: DataFrame, detail: DataFrame) -> DataFrame:
+    """Each run's score, and how many of its rows belong to segments without a weight."""
+    weighted = ["all", *(segment.name for segment in scoring.workbook(name).segments)]
+    unweighted = ~F.col("partition").isin(weighted) if name == "revenue" else F.lit(False)
+    flagged = detail.withColumn("unweighted", unweighted)
+    return score_runs(runs, flagged, unweighted_rows="count_if(unweighted)")
 
 
-def _warn_about_segments(detail: DataFrame, weighted: list[str]) -> None:
-    unweighted = detail.where(~detail.partition.isin(weighted))
-    found = unweighted.agg(*named(rows="count(*)", example="min(partition)")).first()
-    if found.rows:
+def _warn_about_segments(scores: DataFrame) -> None:
+    if run := scores.where("unweighted_rows > 0").first():
         log.warning(
-            "%d revenue rows belong to segments without a weight, such as %r; "
+            "some clients, such as %r, have revenue in segments without a weight; "
             "missing_weight_audit lists them",
-            found.rows,
-            found.example,
+            run.client_id,
         )

@@ -17,7 +17,8 @@ known_metrics(tree_name, names) AS (VALUES
         'clients_of_cohort', 'revenue', 'marketing_spend', 'cohort_size', 'cohort_subscribers',
         'cohort_one_off', 'cohort_initial_revenue', 'cohort_supplemental_revenue',
         'cohort_total_supplemental_orders', 'cohort_total_marketing_spend', 'cohort_ltr',
-        'cohort_ltv', 'cohort_total_AOV', 'cohort_supp_AOV', 'cohort_repur_rate'])
+        'cohort_ltv', 'cohort_total_AOV', 'cohort_supp_AOV', 'cohort_repur_rate',
+        'customer_order_number'])
 ),
 workbooks AS (
     SELECT tree_name, url, is_live,
