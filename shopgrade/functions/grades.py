@@ -18,17 +18,12 @@ GRADE_POINTS = {
 }
 FAILING = "F"
 NOT_GRADED = "NG"
+LEAST_PASSING_POINTS = GRADE_POINTS["D-"]
 
 # Shares of a blended grade that come from a metric's level and from its change.
 LEVEL_SHARE, CHANGE_SHARE = 0.8, 0.2
 
 
-def points(letter: str) -> str:
-    """What a letter is worth; null for a missing or unknown one."""
-    cases = " ".join(f"WHEN '{name}' THEN {worth}D" for name, worth in GRADE_POINTS.items())
-    return f"CASE {letter} {cases} END"
-
-
 def blend(level_points: str, change_points: str) -> str:
     """The points of a metric graded on both level and change. A missing grade earns nothing."""
     return (

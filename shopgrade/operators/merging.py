@@ -13,6 +13,15 @@ from shopgrade.functions.expressions import named
 from shopgrade.sources.outputs import Load, Table
 from shopgrade.sources.workspace import staged
 
+# Into how many buckets a table is divided whose changes are scattered. Choose enough that a
+# typical change leaves most of them alone.
+BUCKETS = 32
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> str:
+    """A partition expression that spreads keys evenly."""
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the other table."""
@@ -31,6 +40,18 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return newest.selectExpr(*keys, "newest.*")
 
 
+def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, a ``fingerprint`` of its rows that any addition, removal or correction changes."""
+    # Hashing skips nulls, so each value comes with a flag that keeps it in its place.
+    hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    halves = "sum(shiftright(hash, 32)), sum(shiftright(shiftleft(hash, 32), 32))"
+    return (
+        rows.selectExpr(*keys, f"xxhash64({hashed}) AS hash")
+        .groupBy(*keys)
+        .agg(*named(fingerprint=f"xxhash64(count(*), {halves})"))
+    )
+
+
 def merge(
     table: Table,
     changes: DataFrame,
@@ -46,9 +67,11 @@ def merge(
         table.write(combine(table.read(touched), new), touched, loads)
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], loads: Sequence[Load] = ()
+) -> None:
     """Insert the changes in place of stored rows with the same keys. Safe to repeat."""
-    merge(table, changes, lambda old, new: without_keys_in(old, new, keys).unionByName(new))
+    merge(table, changes, lambda old, new: without_keys_in(old, new, keys).unionByName(new), loads)
 
 
 def accumulate(

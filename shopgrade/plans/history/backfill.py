@@ -5,12 +5,16 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrade.functions.grades import FAILING, NOT_GRADED
+from shopgrade.functions.arithmetic import total
+from shopgrade.functions.expressions import named
+from shopgrade.functions.grades import LEAST_PASSING_POINTS
 from shopgrade.operators import marketing
-from shopgrade.operators.grading import score_runs, without_vanished
+from shopgrade.operators.calendar import with_windows
+from shopgrade.operators.grading import VANISHED, score_runs
 from shopgrade.operators.ledger import Ledger
-from shopgrade.operators.metrics import SCORECARDS
-from shopgrade.operators.stacking import stack_labelled
+from shopgrade.operators.metrics import SCORECARDS, compare_metrics
+from shopgrade.operators.stacking import stack, stack_labelled
+from shopgrade.operators.weights import fit_marketing_metrics
 from shopgrade.plans.scoring import FEEDS_OF, RUN, PerScorecard, Scoring
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
@@ -18,6 +22,7 @@ from shopgrade.sources.workspace import materialize
 # Each step scans the facts once, whatever its size, so steps are large unless told otherwise.
 MONTHS_PER_STEP = 48
 
+_MAIN_FEEDS = tuple(feeds[0] for feeds in FEEDS_OF.values())
 _DATED_BY = {"revenue": "order_date", "marketing": "order_date", "cohort": "activity_month"}
 
 
@@ -30,36 +35,75 @@ def month_end_score_backfill(
 ) -> DataFrame:
     """Score every client on every scorecard at the end of each month in which it has facts.
 
-    Publishes ``score_history`` by ``as_of``, committing after each step. Month ends that are
-    already there are kept, unless listed in ``rerun``, so a stopped job resumes where it was.
+    Publishes ``score_history`` by ``as_of``, committing after each step. Each score is stored with
+    a fingerprint of its client's facts and its workbook, and is computed again only if that has
+    changed or its month is listed in ``rerun``. So a stopped job resumes where it was, and a later
+    one gives what a first run would.
     """
     scoring = Scoring.open(spark, input_dir)
     history = Outputs(spark, output_dir).table("score_history", "as_of")
-    runs = month_end_runs(scoring)
-    unfinished = set(history.partitions_of(runs)) - set(history.partitions)
-    months = sorted(unfinished | {month.isoformat() for month in rerun})
+    monthly = materialize(scoring.monthly_fingerprints())
+    dated = monthly.where(f"feed IN {_MAIN_FEEDS} AND as_of IS NOT NULL")
+    due = scoring.with_fingerprint(dated.select(*RUN), monthly)
+    kept, outdated = [], []
+    if history.exists:
+        stored = history.read()
+        kept = [stored.where(~stored.as_of.isin(*rerun)).join(due, due.columns, "left_semi")]
+        outdated = [stored.join(due, list(RUN), "left_anti")]
+        due = due.join(*kept, due.columns, "left_anti")
+    due = materialize(due)
+
+    work = stack([due, *outdated]).select("tree_name", history.partition_name).distinct().collect()
+    months = sorted({month for _, month in work})
     steps = [months[i : i + months_per_step] for i in range(0, len(months), months_per_step)]
     if not steps and not history.exists:
         steps = [[]]
     for step in steps:
-        due = runs.where(runs.as_of.cast("string").isin(step))
-        history.write(month_end_scores(scoring, due, scoring.detail), replacing=step)
-    return history.read()
+        in_step = history.partition_name.isin(step)
+        scorecards = {name for name, month in work if month in step} or SCORECARDS
+        scores = month_end_scores(scoring, due.where(in_step), scoring.detail, scorecards)
+        history.write(stack([scores, *kept]).where(in_step), replacing=step)
+    return history.read().drop("fingerprint")
 
 
 def daily_marketing_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every client's marketing on each of its days, with the weight that is failing."""
+    """Score every client's marketing on each of its days, with the weight that is failing.
+
+    The runs are the ledger's own days, so the facts are read once. A client's four quarters of the
+    year are graded in different tasks.
+    """
     scoring = Scoring.open(spark, input_dir)
-    runs = _runs_from_facts(scoring, "marketing", "order_date")
-    failing = f"sum(weight) FILTER (WHERE grade IN ('{FAILING}', '{NOT_GRADED}'))"
     workbook = scoring.workbook("marketing")
-    feeds = scoring.inputs.read("marketing_facts"), scoring.inputs.read("traffic_daily")
+    feeds = scoring.inputs.read_all(["marketing_facts", "traffic_daily"]).values()
+    ledger = Ledger.build(marketing.daily_postings(*feeds, workbook.sums))
+    quarters = "transform(sequence(1, 4), q -> filter(entries.order_date, day -> quarter(day) = q))"
     # Each day becomes over a hundred graded rows, so tasks sized by their input would be too few.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    daily = marketing.daily_postings(*feeds, workbook.sums).repartition(tasks, "client_id")
-    detail = without_vanished(marketing.grade(Ledger.build(daily), runs, workbook))
-    return score_runs(runs, detail, total_weight="sum(weight)", failing_weight=failing).selectExpr(
-        "* EXCEPT (detail_rows)", "detail_rows AS metric_rows"
+    days = (
+        fit_marketing_metrics(ledger.rows, workbook)
+        .selectExpr("*", f"posexplode({quarters}) AS (quarter, days)")
+        .repartition(tasks, "client_id", "quarter")
+        .selectExpr("*", "explode(days) AS as_of")
+    )
+    if not (workbook.windows and workbook.formulas):
+        zeros = named(score="0D", total_weight="0D", failing_weight="0D", metric_rows="0L")
+        return days.where(str(not workbook.problems)).select("client_id", "as_of", *zeros)
+
+    periods = ledger.look_up(with_windows(days, workbook.windows))
+    rows = compare_metrics(periods, workbook.formulas, ledger.ticks)
+    return (
+        marketing.with_blended_grade(marketing.with_weight(rows, workbook), workbook)
+        .selectExpr("*", f"if(has_facts AND NOT ({VANISHED}), weight, NULL) AS counted")
+        .groupBy("client_id", "quarter", "as_of")
+        .agg(
+            *named(
+                score=total("counted * points"),
+                total_weight=total("counted"),
+                failing_weight=total(f"if(points < {LEAST_PASSING_POINTS}D, counted, NULL)"),
+                metric_rows="count(counted)",
+            )
+        )
+        .drop("quarter")
     )
 
 
@@ -71,13 +115,15 @@ def month_end_runs(scoring: Scoring, scorecards: Sequence[str] = SCORECARDS) ->
     return materialize(stack_labelled("tree_name", runs))
 
 
-def month_end_scores(scoring: Scoring, runs: DataFrame, rows: PerScorecard) -> DataFrame:
+def month_end_scores(
+    scoring: Scoring, runs: DataFrame, rows: PerScorecard, scorecards: Collection[str] = SCORECARDS
+) -> DataFrame:
     """The runs' scores from the given rows, with the weight that was graded and the row count."""
     graded = "sum(weight) FILTER (WHERE math_eval IS NOT NULL)"
     scores = scoring.summarize(
-        lambda name, own: score_runs(own, rows(name, own), graded_weight=graded), runs
+        lambda name, own: score_runs(own, rows(name, own), graded_weight=graded), runs, scorecards
     )
-    return scores.select(*RUN, "score", "graded_weight", "detail_rows")
+    return scores.select(*runs.columns, "score", "graded_weight", "detail_rows")
 
 
 def _runs_from_facts(scoring: Scoring, scorecard: str, as_of: str) -> DataFrame:

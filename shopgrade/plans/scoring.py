@@ -1,27 +1,31 @@
 """The three scorecards, bound to the tables of one input folder."""
 
 from collections import ChainMap
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shopgrade.functions.expressions import constant, named
 from shopgrade.operators import cohort, marketing, revenue
 from shopgrade.operators.calendar import BOUNDS, with_windows
 from shopgrade.operators.grading import without_vanished
 from shopgrade.operators.ledger import Ledger
+from shopgrade.operators.merging import fingerprints
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
 from shopgrade.operators.stacking import stack, stack_labelled
-from shopgrade.operators.stretches import sum_for_runs
+from shopgrade.operators.stretches import of_clients, sum_for_runs
+from shopgrade.operators.weights import SUBSCRIBER_MEASURE
 from shopgrade.operators.workbooks import Configuration, Workbook
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
-from shopgrade.sources.schemas import COLUMNS
+from shopgrade.sources.schemas import MEASURES
 from shopgrade.sources.workspace import materialize
 
 RUN = ("tree_name", "client_id", "as_of")
@@ -35,6 +39,18 @@ FEEDS_OF = {
     "cohort": ("cohort_monthly",),
 }
 
+# The columns of each feed that matter to a score besides the workbook's sums, its date first.
+_GRADED_BY = {
+    "revenue_facts": ("order_date", "customer_type", "target_type"),
+    "marketing_facts": ("order_date", SUBSCRIBER_MEASURE),
+    "channel_spend": ("order_date", "marketing_channel", "marketing_spend"),
+    "traffic_daily": ("order_date",),
+    "cohort_monthly": (
+        *("activity_month", "cohort_date", "customer_order_number", "client_type_lifetime"),
+        *MEASURES["cohort_monthly"],
+    ),
+}
+
 # Makes a table from a scorecard's name and its runs.
 PerScorecard = Callable[[str, DataFrame], DataFrame]
 
@@ -87,9 +103,9 @@ class Scoring:
             daily = sum_for_runs(revenue.post_revenue(facts, sums), runs, windows, "segment")
             return revenue.revenue_ledger(daily, runs)
         if scorecard == "marketing":
-            daily = _of_clients(add_up(marketing.post_marketing(facts, sums), *marketing.DAY), runs)
+            daily = of_clients(add_up(marketing.post_marketing(facts, sums), *marketing.DAY), runs)
             return Ledger.build(marketing.with_traffic(daily, self.inputs.read("traffic_daily")))
-        return _of_clients(cohort.cohort_spans(facts, sums), runs)
+        return of_clients(cohort.cohort_spans(facts, sums), runs)
 
     def spend_mix(self, runs: DataFrame, workbook: Workbook) -> DataFrame:
         """The channel rows of marketing runs."""
@@ -113,17 +129,47 @@ class Scoring:
         """The detail without the spend mix, which weighs nothing: all that a score needs."""
         return without_vanished(self._grade(scorecard, runs, trial or self.workbook(scorecard)))
 
-    def summarize(self, summary: PerScorecard, runs: DataFrame | None = None) -> DataFrame:
+    def summarize(
+        self,
+        summary: PerScorecard,
+        runs: DataFrame | None = None,
+        scorecards: Collection[str] = SCORECARDS,
+    ) -> DataFrame:
         """Compute a summary of each scorecard's runs, by default the requested ones.
 
         The scorecards run as separate jobs, since one plan for all is slow to re-optimise.
         """
         runs = self.requested if runs is None else runs
-        return per_scorecard(runs, lambda name, own: materialize(summary(name, own)))
+        return per_scorecard(runs, lambda name, own: materialize(summary(name, own)), scorecards)
 
     def recent_cohorts(self, runs: DataFrame) -> DataFrame:
         """The recent cohorts of the runs' clients."""
-        return _of_clients(cohort.recent_cohorts(self.inputs.read("cohort_monthly")), runs)
+        return of_clients(cohort.recent_cohorts(self.inputs.read("cohort_monthly")), runs)
+
+    def monthly_fingerprints(self) -> DataFrame:
+        """A fingerprint of the facts that count, per scorecard, ``feed``, client and month end."""
+        tables, months = self.inputs.read_all(_GRADED_BY), {}
+        for scorecard, feeds in FEEDS_OF.items():
+            for feed in feeds:
+                used = {*_GRADED_BY[feed], *self.workbook(scorecard).sums}
+                facts = tables[feed].select(
+                    *named(tree_name=f"'{scorecard}'", as_of=f"last_day({_GRADED_BY[feed][0]})"),
+                    "client_id",
+                    *sorted(used.intersection(tables[feed].columns)),
+                )
+                months[feed] = fingerprints(facts, *RUN)
+        return stack_labelled("feed", months)
+
+    def with_fingerprint(self, runs: DataFrame, monthly: DataFrame) -> DataFrame:
+        """Add a ``fingerprint`` of each run's workbook and of all facts of its client.
+
+        All of its ``monthly_fingerprints`` count, because weights are fitted on the whole history.
+        """
+        owner = ["tree_name", "client_id"]
+        digests = {name: self.workbook(name).digest for name in SCORECARDS}
+        workbook = constant(digests, "map<string, string>")[F.col("tree_name")]
+        with_facts = runs.join(fingerprints(monthly, *owner), owner, "left")
+        return with_facts.withColumn("fingerprint", F.xxhash64(workbook, "fingerprint"))
 
     def _grade(self, scorecard: str, runs: DataFrame, workbook: Workbook) -> DataFrame:
         return OPERATORS[scorecard].grade(self.history(scorecard, runs, workbook), runs, workbook)
@@ -139,7 +185,7 @@ class Scoring:
         except FileNotFoundError:
             return []
         numeric = (field.name for field in schema if isinstance(field.dataType, NumericType))
-        return [name for name in numeric if name not in COLUMNS[feed] and name.isidentifier()]
+        return [name for name in numeric if name.isidentifier()]
 
 
 def runs_of(runs: DataFrame, scorecard: str) -> DataFrame:
@@ -147,13 +193,9 @@ def runs_of(runs: DataFrame, scorecard: str) -> DataFrame:
     return runs.where(f"tree_name = '{scorecard}'").drop("tree_name")
 
 
-def per_scorecard(runs: DataFrame, build: PerScorecard) -> DataFrame:
+def per_scorecard(
+    runs: DataFrame, build: PerScorecard, scorecards: Collection[str] = SCORECARDS
+) -> DataFrame:
     """Call ``build`` on each scorecard's runs, side by side, and stack the results."""
-    results = together(partial(build, name, runs_of(runs, name)) for name in SCORECARDS)
-    return stack_labelled("tree_name", dict(zip(SCORECARDS, results, strict=True)))
-
-
-def _of_clients(summed: DataFrame, runs: DataFrame) -> DataFrame:
-    # Spark moves this join down to the scan if the runs are few enough to broadcast. Otherwise it
-    # stays above the aggregation, where no client is large any more.
-    return summed.join(runs.select("client_id"), "client_id", "left_semi")
+    results = together(partial(build, name, runs_of(runs, name)) for name in scorecards)
+    return stack_labelled("tree_name", dict(zip(scorecards, results, strict=True)))

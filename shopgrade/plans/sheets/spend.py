@@ -6,10 +6,10 @@ from shopgrade.functions import cells
 from shopgrade.functions.arithmetic import totals
 from shopgrade.functions.dates import quarter_of
 from shopgrade.functions.expressions import named
-from shopgrade.operators.merging import latest, merge
-from shopgrade.session import together
+from shopgrade.operators.merging import fingerprints, latest
+from shopgrade.operators.stacking import stack
 from shopgrade.sources.inputs import Inputs
-from shopgrade.sources.outputs import Outputs, Table
+from shopgrade.sources.outputs import Load, Outputs
 from shopgrade.sources.workspace import materialize
 
 KEY = ("client_id", "order_date", "marketing_channel")
@@ -40,21 +40,21 @@ def spend_sheet_upsert(
     """Build daily channel spend from the feed, then let the sheet's latest entries override it.
 
     Publishes ``channel_daily``, where ``origin`` tells what the sheet did to a row, and
-    ``rejected_sheet_rows`` with the reason for each.
+    ``rejected_sheet_rows`` with the reason for each. Feed and entries are committed together, and
+    only for the quarters in which either has changed, so running it again changes nothing.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     target = outputs.table("channel_daily", quarter_of("order_date"))
-    feed = (
-        inputs.read("channel_spend")
-        .where("order_date IS NOT NULL AND marketing_channel IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*named(**totals(["marketing_spend"])))
-        .selectExpr("*", "'feed' AS origin", "bigint(NULL) AS row_id")
-    )
-    _, entries = together(
-        [lambda: target.replace(feed), lambda: _valid_entries(inputs.read("spend_sheet"), outputs)]
-    )
-    apply_entries(target, entries)
+    feed = inputs.read("channel_spend").select(*KEY, "marketing_spend").dropna(subset=KEY)
+    entries = latest_entries(_valid_entries(inputs.read("spend_sheet"), outputs))
+    sources = stack([feed, entries]).withColumn("quarter", target.partition_name)
+    states = dict(fingerprints(sources, "quarter").collect())
+    stored = {quarter: target.last_load(quarter) for quarter in target.partitions}
+    changed = [quarter for quarter in states | stored if states.get(quarter) != stored.get(quarter)]
+    if changed or not target.exists:
+        due = target.partition_name.isin(changed)
+        rows = override(feed.where(due), entries.where(due))
+        target.write(rows, replacing=changed, loads=[Load(*state) for state in states.items()])
     return target.read()
 
 
@@ -78,15 +78,25 @@ def check_entries(sheet: DataFrame) -> DataFrame:
     )
 
 
-def apply_entries(target: Table, entries: DataFrame) -> None:
-    """Upsert the latest valid entry of each key into daily channel spend. Safe to repeat."""
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The ``amount`` and ``row_id`` of the latest valid entry for each key."""
     typed = entries.selectExpr(
         "client_id", "day AS order_date", "marketing_channel", "amount", "row_id", "edited_at"
     )
-    winners = latest(typed, KEY, "struct(edited_at, row_id)").selectExpr(
-        *KEY, "amount AS marketing_spend", "'inserted' AS origin", "row_id"
+    return latest(typed, KEY, "struct(edited_at, row_id)").drop("edited_at")
+
+
+def override(feed: DataFrame, entries: DataFrame) -> DataFrame:
+    """The feed's spend per key, replaced or added to by ``latest_entries``."""
+    daily = feed.groupBy(*KEY).agg(*named(**totals(["marketing_spend"])))
+    return daily.join(entries, list(KEY), "full").selectExpr(
+        *KEY,
+        "coalesce(amount, marketing_spend) AS marketing_spend",
+        """CASE WHEN row_id IS NULL THEN 'feed'
+                WHEN marketing_spend IS NULL THEN 'inserted'
+                ELSE 'replaced' END AS origin""",
+        "row_id",
     )
-    merge(target, winners, _override)
 
 
 def _valid_entries(sheet: DataFrame, outputs: Outputs) -> DataFrame:
@@ -94,15 +104,3 @@ def _valid_entries(sheet: DataFrame, outputs: Outputs) -> DataFrame:
     rejected = checked.where("reason IS NOT NULL").drop("day", "amount")
     outputs.publish("rejected_sheet_rows", rejected)
     return checked.where("reason IS NULL")
-
-
-def _override(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    typed = winners.selectExpr(*KEY, "marketing_spend AS typed_spend", "row_id AS typed_row")
-    return stored.join(typed, list(KEY), "full").selectExpr(
-        *KEY,
-        "coalesce(typed_spend, marketing_spend) AS marketing_spend",
-        """CASE WHEN typed_row IS NULL THEN origin
-                WHEN origin IN ('feed', 'replaced') THEN 'replaced'
-                ELSE 'inserted' END AS origin""",
-        "coalesce(typed_row, row_id) AS row_id",
-    )

@@ -6,12 +6,20 @@ from shopgrade.functions.arithmetic import money, total, totals
 from shopgrade.functions.dates import month_of, utc_date
 from shopgrade.functions.expressions import named
 from shopgrade.operators import orders
-from shopgrade.operators.merging import accumulate, append_once, replace_groups
+from shopgrade.operators.merging import (
+    BUCKETS,
+    accumulate,
+    append_once,
+    bucket_of,
+    rederive,
+    replace_groups,
+    upsert,
+)
 from shopgrade.operators.metrics import COHORT_METRICS, COHORT_SUMS
 from shopgrade.operators.stacking import stack
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
-from shopgrade.sources.outputs import Load, Outputs
+from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -53,28 +61,34 @@ def stream_cohort_summary(
 
 
 def stream_shopper_state(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``shoppers``: each account's cohort, type and net revenue, from order changes.
 
-    ``live_orders`` holds the newest version of every order. A change recomputes the account that
-    has the order and the one that had it, and removes an account that has no order left.
+    ``live_orders`` holds the newest version of every order in buckets of order ids, and
+    ``account_orders`` the same in buckets of accounts. A change recomputes the account that has the
+    order and the one that had it, and reads and rewrites only their buckets.
     """
-    outputs = Outputs(spark, output_dir)
-    stored_orders = outputs.table("live_orders", orders.ORDER_MONTH)
-    shoppers = outputs.table("shoppers")
+    outputs, by_account = Outputs(spark, output_dir), bucket_of(_ACCOUNT, buckets)
+    live_orders = outputs.table("live_orders", bucket_of(["order_id"], buckets))
+    account_orders = outputs.table("account_orders", by_account)
+    shoppers = outputs.table("shoppers", by_account)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        if stored_orders.has_applied(load):
+        if live_orders.has_applied(load):
             return
-        known = stored_orders.read() if stored_orders.exists else batch.where("false")
-        rivals = known.join(batch.select("order_id"), "order_id", "left_semi")
-        with staged(stack([batch, rivals])) as versions:
+        ids = batch.select("order_id")
+        with staged(stack([batch, *_stored(live_orders, ids)])) as versions:
             accounts = versions.select(*_ACCOUNT).dropna().distinct()
-            theirs = stack([versions, known.join(accounts, _ACCOUNT, "left_semi")])
-            replace_groups(shoppers, accounts, shopper_summary(theirs))
-        # Last, so that a repeated batch still finds the accounts that its orders came from.
-        orders.merge_versions(stored_orders, batch, [load])
+            newest = orders.latest_versions(stack([versions, *_stored(account_orders, accounts)]))
+            replace_groups(account_orders, accounts, newest.where("customer_id IS NOT NULL"))
+            rederive(shoppers, account_orders, accounts, shopper_summary)
+            # Last, so that a repeated batch still finds the accounts that its orders came from.
+            upsert(live_orders, orders.latest_versions(versions), ["order_id"], [load])
 
     changes = Inputs(spark, input_dir).stream("shop_orders", pace.files_per_batch)
     return run_stream("shoppers", changes, apply, shoppers, outputs, pace)
@@ -98,3 +112,10 @@ def shopper_summary(versions: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _stored(table: Table, keys: DataFrame) -> list[DataFrame]:
+    """The table's rows with the given keys, if it exists."""
+    if not table.exists:
+        return []
+    return [table.read(table.partitions_of(keys)).join(keys, keys.columns, "left_semi")]
