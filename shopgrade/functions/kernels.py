@@ -47,22 +47,8 @@ def summed_cells(
     yield pd.DataFrame({"cell": cells, "value": summed[cells]})
 
 
-def month_equations(months: int, clients: pd.DataFrame) -> np.ndarray:
-    """The clients' part of the normal equations for month effects, with the right side last.
-
-    Each client's own level is eliminated by measuring its months against its own mean.
-    """
-    counts = clients["positions"].map(len).to_numpy()
-    cells = np.repeat(np.arange(len(clients)), counts), np.concatenate(clients["positions"].array)
-    present, logs = np.zeros((2, len(clients), months))
-    present[cells], logs[cells] = 1, np.concatenate(clients["logs"].array)
-    shares = present / counts[:, None]
-    left = np.diag(present.sum(axis=0)) - shares.T @ present
-    return np.column_stack([left, logs.sum(axis=0) - shares.T @ logs.sum(axis=1)])
-
-
 def second_moments(cells: int, examples: pd.DataFrame) -> np.ndarray:
-    """Sums of products of (cell points..., outcome, 1), for training and for held-out examples."""
+    """Sums of products of (cell points..., outcome, 1) over some examples."""
     counts = examples["cells"].map(len).to_numpy()
     rows = np.repeat(np.arange(len(examples)), counts)
     values = np.zeros((len(examples), cells + 2))
@@ -72,8 +58,7 @@ def second_moments(cells: int, examples: pd.DataFrame) -> np.ndarray:
         np.concatenate(examples["points"].array),
     )
     values[:, -2], values[:, -1] = examples["outcome"], 1
-    held_out = examples["held_out"].to_numpy()
-    return np.stack([part.T @ part for part in (values[~held_out], values[held_out])])
+    return values.T @ values
 
 
 def bootstrap_ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,9 @@ from shopgrade.functions.arithmetic import ratio, totals
 from shopgrade.functions.dates import quarter_of
 from shopgrade.functions.expressions import named
 from shopgrade.operators.marketing import DAY, MATERIAL_SHARE
+from shopgrade.operators.skew import with_group_figures
 from shopgrade.sources.inputs import Inputs
+from shopgrade.sources.workspace import materialize
 
 FEWEST_DAYS = 30
 
@@ -98,32 +100,35 @@ def _daily(inputs: Inputs, *measures: str) -> DataFrame:
 
 
 def _channel_days(inputs: Inputs) -> DataFrame:
-    """A row per client, day and material channel; a day's other spend has a null channel."""
+    """A row per client, day and material channel; a day without any has a null channel.
+
+    Channels are summed by name first and joined back by name, so a client's many names never meet.
+    """
     over_client = "OVER (PARTITION BY client_id)"
-    own = "sum(marketing_spend) OVER (PARTITION BY client_id, marketing_channel)"
-    everything = f"sum(marketing_spend) {over_client}"
-    is_material = f"{everything} > 0 AND {own} >= {everything} * {MATERIAL_SHARE}"
-    days = _daily(inputs, "new_customers").selectExpr(
-        "*",
-        f"count(*) {over_client} AS days",
-        f"datediff(max(order_date) {over_client}, order_date) AS days_ago",
+    days = materialize(
+        _daily(inputs, "new_customers")
+        .selectExpr(
+            "*",
+            f"count(*) {over_client} AS days",
+            f"datediff(max(order_date) {over_client}, order_date) AS days_ago",
+        )
+        .where(f"days >= {FEWEST_DAYS}")
     )
-    channels = (
+    spend = materialize(
         inputs.read("channel_spend")
         .where("marketing_channel IS NOT NULL")
         .groupBy(*DAY, "marketing_channel")
         .agg(*named(**totals(["marketing_spend"])))
+        .join(days, list(DAY), "left_semi")
     )
-    return (
-        days.where(f"days >= {FEWEST_DAYS}")
-        .join(channels, list(DAY), "left")
-        .selectExpr("*", f"{is_material} AS is_material")
-        .selectExpr(
-            "client_id",
-            "days_ago",
-            "new_customers",
-            "if(is_material, marketing_channel, NULL) AS marketing_channel",
-            "if(is_material, double(greatest(marketing_spend, 0)), 0D) AS spend",
-        )
-        .distinct()
+    channel = ["client_id", "marketing_channel"]
+    channels = spend.groupBy(*channel).agg(*named(own="sum(marketing_spend)"))
+    shares = with_group_figures(channels, channel[:1], channel[1], everything=("sum", "own"))
+    material = shares.where(f"everything > 0 AND own >= everything * {MATERIAL_SHARE}")
+    return days.join(spend.join(material, channel, "left_semi"), list(DAY), "left").selectExpr(
+        "client_id",
+        "days_ago",
+        "new_customers",
+        "marketing_channel",
+        "double(greatest(marketing_spend, 0)) AS spend",
     )

@@ -4,13 +4,14 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shopgrade.functions import kernels
 from shopgrade.functions.arithmetic import total
 from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import named, table_of
 from shopgrade.models.matrices import sum_over_rows
+from shopgrade.operators.grading import score_runs
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.tabs import METRIC_TAB, WINDOW_TAB
 from shopgrade.operators.workbooks import Workbook
@@ -26,6 +27,7 @@ HELD_OUT_MONTHS = 6
 # How strongly weights are pulled back to the hand-set ones, in correlation per nat of divergence.
 _CAUTION = 0.02
 _STEPS = 500
+_NO_VARIANCE = 1e-9
 
 _PROPOSAL = """tree_name string, tab string, name string, hand_weight double, learned_weight double,
     training_examples bigint, held_out_examples bigint,
@@ -40,7 +42,8 @@ def learned_metric_weights(
     Growth is measured against the same quarter a year earlier. There is a row per scorecard and
     metric or window; weights are shares of their tab. Each row also gives the correlation of score
     and growth over the latest six month ends, which are held out, under the hand-set and under the
-    learned weights. Published as ``proposed_weights``.
+    learned weights as they would score if pasted into the workbook, whose long-term tab stays as it
+    is. Published as ``proposed_weights``.
     """
     scoring = Scoring.open(spark, input_dir)
     runs, outcomes = together(
@@ -87,21 +90,24 @@ def _propose(scoring: Scoring, scorecard: str, examples: DataFrame) -> list[dict
     if not (workbook.metrics and workbook.windows):
         return []
     runs = runs_of(examples, scorecard)
-    training, held_out = _cell_moments(scoring, scorecard, workbook, runs)
-
+    moments = _cell_moments(scoring, scorecard, workbook, runs.where("NOT held_out"))
     hand = _shares([m.weight for m in workbook.metrics]), _shares(list(workbook.windows.values()))
-    learned = _climb(_covariance(training), *hand)
-    hand_cells = [
-        metric.weight * workbook.long_term.get(metric.name, workbook.windows).get(window, 0)
-        for metric in workbook.metrics
-        for window in workbook.windows
-    ]
+    learned = _climb(_covariance(moments), workbook, *hand)
+    proposal = replace(
+        workbook,
+        metrics=tuple(m._replace(weight=w) for m, w in zip(workbook.metrics, learned[0].tolist())),
+        windows=dict(zip(workbook.windows, learned[1].tolist(), strict=True)),
+    )
+    before, after = together(
+        partial(_try_out, scoring, scorecard, trial, runs.where("held_out"))
+        for trial in (workbook, proposal)
+    )
     summary = {
         "tree_name": scorecard,
-        "training_examples": int(training[-1, -1]),
-        "held_out_examples": int(held_out[-1, -1]),
-        "hand_correlation": _correlation(_covariance(held_out), np.array(hand_cells))[0],
-        "learned_correlation": _correlation(_covariance(held_out), np.outer(*learned).ravel())[0],
+        "training_examples": int(moments[-1, -1]),
+        "held_out_examples": after.examples,
+        "hand_correlation": before.correlation,
+        "learned_correlation": after.correlation,
     }
     tabs = {METRIC_TAB: workbook.formulas, WINDOW_TAB: workbook.windows}
     return [
@@ -111,6 +117,15 @@ def _propose(scoring: Scoring, scorecard: str, examples: DataFrame) -> list[dict
     ]
 
 
+def _try_out(scoring: Scoring, scorecard: str, workbook: Workbook, runs: DataFrame) -> Row:
+    """The number of runs, and how their scores under a workbook correlate with their outcomes."""
+    scores = score_runs(runs, scoring.metrics(scorecard, runs, workbook))
+    varies = f"least(var_pop(score), var_pop(outcome)) >= {_NO_VARIANCE}"
+    correlation = "covar_pop(score, outcome) / sqrt(var_pop(score) * var_pop(outcome))"
+    figures = named(examples="count(*)", correlation=f"if({varies}, {correlation}, NULL)")
+    return scores.agg(*figures).first()
+
+
 def _cell_moments(scoring: Scoring, scorecard: str, workbook: Workbook, runs: DataFrame):
     """A score is linear in the points of its (metric, window) cells, so their moments suffice.
 
@@ -130,10 +145,10 @@ def _cell_moments(scoring: Scoring, scorecard: str, workbook: Workbook, runs: Da
         .agg(*named(points=total("math_eval")))
         .groupBy(*runs.columns)
         .agg(*named(vector="collect_list(struct(cell, points))"))
-        .selectExpr("outcome", "held_out", "vector.cell AS cells", "vector.points")
+        .selectExpr("outcome", "vector.cell AS cells", "vector.points")
     )
     cells = len(workbook.metrics) * len(workbook.windows)
-    return sum_over_rows(vectors, partial(kernels.second_moments, cells), (2, cells + 2, cells + 2))
+    return sum_over_rows(vectors, partial(kernels.second_moments, cells), (cells + 2, cells + 2))
 
 
 def _shares(weights: list[float]) -> np.ndarray:
@@ -146,24 +161,33 @@ def _covariance(moments: np.ndarray) -> np.ndarray:
     return (means - np.outer(means[-1], means[-1]))[:-1, :-1]
 
 
-def _correlation(covariance: np.ndarray, cells: np.ndarray) -> tuple[float | None, np.ndarray]:
-    """The correlation of score and outcome under some cell weights, and its gradient."""
+def _gradient(covariance: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How the correlation of score and outcome changes with each cell's weight."""
     with_score, with_outcome = covariance[:-1, :-1] @ cells, covariance[:-1, -1]
     score_variance, outcome_variance = cells @ with_score, covariance[-1, -1]
-    if min(score_variance, outcome_variance) < 1e-9:
-        return None, np.zeros_like(cells)
-    scale, shared = np.sqrt(score_variance * outcome_variance), cells @ with_outcome
-    return shared / scale, (with_outcome - shared / score_variance * with_score) / scale
+    if min(score_variance, outcome_variance) < _NO_VARIANCE:
+        return np.zeros_like(cells)
+    explained = cells @ with_outcome / score_variance * with_score
+    return (with_outcome - explained) / np.sqrt(score_variance * outcome_variance)
 
 
-def _climb(covariance: np.ndarray, hand_metrics: np.ndarray, hand_windows: np.ndarray):
-    """Exponentiated gradient ascent, which keeps both sets of weights positive shares."""
+def _climb(
+    covariance: np.ndarray, workbook: Workbook, hand_metrics: np.ndarray, hand_windows: np.ndarray
+):
+    """Exponentiated gradient ascent, which keeps both sets of weights positive shares.
+
+    A long-term metric keeps its own window weights, so only the others move the common ones.
+    """
+    lists = [workbook.long_term.get(name, {}) for name in workbook.formulas]
+    fixed = np.array([[own.get(window, 0) for window in workbook.windows] for own in lists])
+    is_common = np.array([not own for own in lists])
     metrics, windows = hand_metrics, hand_windows
     for _ in range(_STEPS):
-        _, gradient = _correlation(covariance, np.outer(metrics, windows).ravel())
-        gradient = gradient.reshape(len(metrics), len(windows))
+        grid = fixed + np.outer(is_common, windows)
+        gradient = _gradient(covariance, (metrics[:, None] * grid).ravel()).reshape(grid.shape)
+        by_metric, by_window = (gradient * grid).sum(axis=1), metrics * is_common @ gradient
         metrics, windows = (
-            _shares(metrics * np.exp(gradient @ windows) * (hand_metrics / metrics) ** _CAUTION),
-            _shares(windows * np.exp(metrics @ gradient) * (hand_windows / windows) ** _CAUTION),
+            _shares(metrics * np.exp(by_metric) * (hand_metrics / metrics) ** _CAUTION),
+            _shares(windows * np.exp(by_window) * (hand_windows / windows) ** _CAUTION),
         )
     return metrics, windows

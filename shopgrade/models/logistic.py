@@ -39,9 +39,9 @@ def fit(examples: DataFrame, features: Mapping[str, str], label: str) -> DataFra
 
 
 def with_probability(rows: DataFrame, features: Mapping[str, str], model: DataFrame) -> DataFrame:
-    """Add the ``probability`` that a stored model gives each row."""
+    """Add the ``probability`` that a stored model gives each row, from the features it uses."""
     stored = model.first()
-    terms = [f"{stored.coefficients[name]!r}D * {_filled(x)}" for name, x in features.items()]
+    terms = [f"{slope!r}D * {_filled(features[x])}" for x, slope in stored.coefficients.items()]
     log_odds = " + ".join([f"{stored.intercept!r}D", *terms])
     return rows.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
 

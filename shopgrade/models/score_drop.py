@@ -2,8 +2,13 @@
 
 import datetime
 import logging
+from collections import ChainMap
+from collections.abc import Mapping
+from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import named
@@ -11,6 +16,7 @@ from shopgrade.models import logistic
 from shopgrade.operators.grading import score_runs
 from shopgrade.plans.history.backfill import month_end_runs
 from shopgrade.plans.scoring import Scoring, runs_of
+from shopgrade.session import together
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
 
@@ -19,6 +25,7 @@ log = logging.getLogger(__name__)
 # Five points, and a margin that keeps rounding from turning exactly five into a drop.
 DROP_POINTS = 5.000001
 HELD_OUT_FROM = datetime.date(2024, 6, 30)
+VALIDATION_MONTHS = 9
 
 _SHORT_WINDOW = "left(date_field, 3) IN ('DoD', 'L3D', 'WoW')"
 _POINTS = {
@@ -32,17 +39,21 @@ _POINTS = {
 
 # Luck in the short windows does not last. The calendar matters too: the quarter comparison flatters
 # a quarter's last month, and comparisons with an empty year stop flattering after 12 and 24 months.
-_FEATURES = {
-    "luck": "least(15, greatest(-15, coalesce(short_points - usual_short_points, 0)))",
-    "volatility": "volatility",
-    "carried": "least(10, greatest(-10, carried_points))",
-    "above_trend": "long_points - usual_long_points",
-    "quarter_end": "month(as_of) % 3 = 0",
-    "year_end": "month(as_of) = 12",
-    "first_month": "tenure = 0",
-    "first_anniversary": "tenure IN (11, 12)",
-    "second_anniversary": "tenure IN (23, 24)",
-}
+_LUCK = {"luck": "least(15, greatest(-15, coalesce(short_points - usual_short_points, 0)))"}
+_OPTIONAL_GROUPS = (
+    {
+        "volatility": "volatility",
+        "carried": "least(10, greatest(-10, carried_points))",
+        "above_trend": "long_points - usual_long_points",
+    },
+    {"quarter_end": "month(as_of) % 3 = 0", "year_end": "month(as_of) = 12"},
+    {
+        "first_month": "tenure = 0",
+        "first_anniversary": "tenure IN (11, 12)",
+        "second_anniversary": "tenure IN (23, 24)",
+    },
+)
+_FEATURES = ChainMap(_LUCK, *_OPTIONAL_GROUPS)
 
 
 def score_drop_warning(
@@ -53,8 +64,8 @@ def score_drop_warning(
 ) -> DataFrame:
     """Give each held-out month end the chance that next month's score is five points lower.
 
-    The model learns from the earlier month ends. It is published as ``score_drop_model``, and how
-    it did on the held-out ones as ``score_drop_quality``.
+    The model and its features are learned from the earlier month ends alone. It is published as
+    ``score_drop_model``, and how it did on the held-out ones as ``score_drop_quality``.
     """
     scoring, outputs = Scoring.open(spark, input_dir), Outputs(spark, output_dir)
     examples = materialize(
@@ -63,7 +74,7 @@ def score_drop_warning(
         .where("dropped IS NOT NULL")
     )
     training = examples.where(examples.as_of < held_out_from)
-    model = outputs.publish("score_drop_model", logistic.fit(training, _FEATURES, "dropped"))
+    model = outputs.publish("score_drop_model", learn(training, held_out_from))
     scored = warn(examples.where(examples.as_of >= held_out_from), model)
     report = outputs.publish("score_drop_quality", logistic.quality(scored, "dropped"))
     log.info("score drop model: %s", report.first())
@@ -85,6 +96,24 @@ def score_outlook(scoring: Scoring) -> DataFrame:
     )
 
 
+def learn(training: DataFrame, end: datetime.date) -> DataFrame:
+    """Fit the groups of features that best predict the last training months from those before."""
+    is_late = F.col("as_of") >= F.add_months(F.lit(end), -VALIDATION_MONTHS)
+
+    def merit(features: Mapping[str, str]) -> float:
+        model = logistic.fit(training.where(~is_late), features, "dropped")
+        validated = logistic.quality(warn(training.where(is_late), model), "dropped")
+        return validated.first().area_under_roc or 0.0
+
+    candidates = [
+        ChainMap(_LUCK, *groups)
+        for count in range(len(_OPTIONAL_GROUPS) + 1)
+        for groups in combinations(_OPTIONAL_GROUPS, count)
+    ]
+    merits = together(partial(merit, features) for features in candidates)
+    return logistic.fit(training, candidates[merits.index(max(merits))], "dropped")
+
+
 def warn(months: DataFrame, model: DataFrame) -> DataFrame:
     """Add a stored model's ``probability`` of a drop to rows of ``score_outlook``."""
     return logistic.with_probability(months, _FEATURES, model)

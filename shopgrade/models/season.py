@@ -1,27 +1,26 @@
 """Separating market-wide seasonality from each client's own level."""
 
-from functools import partial
-
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopgrade.functions import kernels
 from shopgrade.functions.arithmetic import ratio
+from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import constant, named
-from shopgrade.models.matrices import sum_over_rows
 from shopgrade.plans.reports.revenue import with_month
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.workspace import materialize
 
-# Two centuries. It bounds the one dense matrix here, which has a row and a column per month.
-MAX_MONTHS = 2_400
+# The fit ends when no month's mean log residual is larger.
+_PRECISION = 1e-12
 
 
 def market_season_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit daily revenue = client level x market index of the month, by least squares in logs.
 
     Plain monthly averages would move whenever a large client joins or leaves. Here the client
-    levels are eliminated in Spark, which leaves one equation per month to solve exactly.
+    levels are eliminated in Spark, and the months' equations are solved by conjugate gradients,
+    with one aggregation per step. Only vectors with a number per month leave the cluster.
     """
     trading_days = "bit_count(bit_or(shiftleft(1L, day(order_date))))"
     monthly = materialize(
@@ -30,37 +29,46 @@ def market_season_index(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(*named(daily_revenue=ratio("sum(order_revenue)", trading_days)))
         .where("daily_revenue > 0")
     )
-    index = constant(_market_index(monthly), "map<string, double>")
+    month = F.expr(month_number("month_start"))
+    first, last = monthly.agg(F.min(month), F.max(month)).fillna(0).first()
+    index = np.exp(_log_index(monthly, month - first, last - first + 1))
     level = "exp(avg(ln(daily_revenue / market_index)) OVER (PARTITION BY client_id))"
     return (
-        monthly.withColumn("market_index", index[monthly.month_start.cast("string")])
+        monthly.withColumn("market_index", constant(index.tolist(), "array<double>")[month - first])
         .selectExpr("* EXCEPT (market_index)", f"{level} AS client_level", "market_index")
         .selectExpr("*", "daily_revenue / (client_level * market_index) AS relative")
     )
 
 
-def _market_index(monthly: DataFrame) -> dict[str, float]:
-    found = monthly.selectExpr("string(month_start)").distinct().take(MAX_MONTHS + 1)
-    if len(found) > MAX_MONTHS:
-        raise ValueError(f"revenue is spread over more than {MAX_MONTHS} months; check its dates")
-    months = sorted(row[0] for row in found)
-    positions = constant({month: i for i, month in enumerate(months)}, "map<string, int>")
-    clients = (
-        monthly.withColumn("position", positions[monthly.month_start.cast("string")])
-        .groupBy("client_id")
-        .agg(*named(months="collect_list(struct(position, ln(daily_revenue) AS log))"))
-        .selectExpr("months.position AS positions", "months.log AS logs")
-    )
-    size = len(months)
-    equations = sum_over_rows(clients, partial(kernels.month_equations, size), (size, size + 1))
-    left, right = equations[:, :-1], equations[:, -1]
-    # Each set of linked months is free to shift; adding a block of ones pins its logs to sum to 0.
-    logs = np.linalg.solve(left + _linked(left != 0), right)
-    return dict(zip(months, np.exp(logs).tolist(), strict=True))
+def _log_index(monthly: DataFrame, position: Column, months: int) -> np.ndarray:
+    """Started from 0, the steps never shift a set of linked months, so its logs sum to 0."""
+    entry = F.struct(position.alias("month"), F.log("daily_revenue").alias("log"))
+    clients = materialize(monthly.groupBy("client_id").agg(F.collect_list(entry).alias("own")))
+
+    def summed(values: str, vector: np.ndarray) -> np.ndarray:
+        """Per month, the sum of each client's value there less the client's own mean."""
+        given = clients.withColumn("vector", constant(vector.tolist(), "array<double>"))
+        mean = "aggregate(values, 0D, (total, value) -> total + value) / size(values)"
+        deviations = given.selectExpr("own.month", f"{values} AS values").selectExpr(
+            "month", "values", f"{mean} AS mean"
+        )
+        rows = deviations.selectExpr("inline(arrays_zip(month, values))", "mean")
+        return _per_month(rows, "sum(values - mean)", months)
+
+    counts = _per_month(clients.selectExpr("inline(own)"), "count(*)", months)
+    logs = np.zeros(months)
+    residual = direction = summed("own.log", logs)
+    while (np.abs(residual) > _PRECISION * counts).any():
+        effect = summed("transform(own.month, month -> vector[month])", direction)
+        squared = residual @ residual
+        step = squared / (direction @ effect)
+        logs, residual = logs + step * direction, residual - step * effect
+        direction = residual + residual @ residual / squared * direction
+    return logs
 
 
-def _linked(neighbours: np.ndarray) -> np.ndarray:
-    reach = np.sign(neighbours + np.eye(len(neighbours)))
-    for _ in range(len(neighbours).bit_length()):
-        reach = np.sign(reach @ reach)
-    return reach
+def _per_month(rows: DataFrame, aggregate: str, months: int) -> np.ndarray:
+    vector = np.zeros(months)
+    for month, value in rows.groupBy("month").agg(F.expr(aggregate)).collect():
+        vector[month] = value
+    return vector
