@@ -1,4 +1,4 @@
-"""The command line: run a job, load facts or a workbook, or export a published table."""
+"""The command line: run a job, load facts, requests or a workbook, or export a table."""
 
 import argparse
 import datetime
@@ -14,6 +14,7 @@ from shopgrade.plans.sheets.downloads import import_workbook
 from shopgrade.session import start_session
 from shopgrade.sources.exports import load_export, write_export
 from shopgrade.sources.outputs import Outputs
+from shopgrade.sources.request_sheets import load_requests
 from shopgrade.sources.schemas import FEEDS
 from shopgrade.streaming.runner import CATCH_UP, Pace
 
@@ -60,6 +61,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     load_export(Outputs(spark, options.output), options.feed, options.input, options.format)
 
 
+def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
+    load_requests(Outputs(spark, options.output), options.input)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_workbook(Outputs(spark, options.output), options.input, options.url)
 
@@ -95,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=["csv", "json"], default="csv")
     load.set_defaults(action=_load)
 
+    requests = commands.add_parser("requests", parents=[folders], help="add downloaded requests")
+    requests.set_defaults(action=_load_requests)
+
     workbook = commands.add_parser("workbook", parents=[folders], help="import a workbook's tabs")
     workbook.add_argument("url", help="the name by which routes refer to the workbook")
     workbook.set_defaults(action=_import)

@@ -53,6 +53,7 @@ from shopgrade.plans.reports.sketches import (
     approx_distinct_purchasers,
     approx_order_value_quantiles,
 )
+from shopgrade.plans.reports.subscribers import subscriber_churn
 from shopgrade.plans.scorecards.answers import request_answers
 from shopgrade.plans.scorecards.audits import (
     data_availability,
@@ -76,6 +77,7 @@ from shopgrade.plans.scorecards.filtered import (
     filtered_revenue_scorecard,
     marketing_no_data,
 )
+from shopgrade.plans.scorecards.publication import results_publish
 from shopgrade.plans.scorecards.stages import (
     channel_spend_mix,
     cohort_period_metrics,
@@ -105,6 +107,7 @@ JOBS = {
         cohort_scorecard,
         recent_cohort_matrix,
         request_answers,
+        results_publish,
         data_availability,
         missing_weight_audit,
         vanished_metrics,
@@ -156,6 +159,7 @@ JOBS = {
         cohort_triangle_projection,
         cohort_payback,
         repeat_order_funnel,
+        subscriber_churn,
         rolling_marketing_kpis,
         peer_benchmarks,
         channel_adstock,

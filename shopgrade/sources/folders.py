@@ -54,12 +54,29 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named folder, which is removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/shopgrade-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "shopgrade"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         self._own = self._path_type(self.path)
         self._files.mkdirs(self._own)
         self._files.deleteOnExit(self._own)
 
+    def copy(self, name: str, new_name: str) -> str:
+        """Copy a small file within the folder, and return its new name."""
+        files, util = self._files, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        util.copy(files, self._at(name), files, self._at(new_name), False, files.getConf())
+        return new_name
+
+    def move(self, name: str, path: str) -> None:
+        """Make one of the folder's files the content of a path on the same file system, at once."""
+        target = self._path_type(path)
+        mode = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = SparkSession.active().sparkContext._gateway.new_array(mode, 1)
+        options[0] = mode.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        self._files.mkdirs(target.getParent())
+        context.rename(self._at(name), target, options)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._own, True)
