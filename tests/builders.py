@@ -60,6 +60,11 @@ def deliver(folder: Path | str, name: str, rows: Iterable[Mapping] | pa.Table) -
     pq.write_table(content, files / f"part-{len(list(files.iterdir())):03d}.parquet")
 
 
+def rewrite(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
+    """Give a table's first file other rows."""
+    pq.write_table(table(name, rows), Path(folder) / f"{name}.parquet" / "part-000.parquet")
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """An input folder with the given rows, and all other tables empty."""
     for name in COLUMNS:

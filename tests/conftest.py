@@ -11,6 +11,9 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests run thousands of tiny plans once each, which never repays the optimizing compiler.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseSerialGC -Xmn256m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

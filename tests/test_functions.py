@@ -9,6 +9,9 @@ import pyarrow as pa
 from shopgrade.functions import cells, grades
 from shopgrade.functions.arithmetic import ratio, relative_change
 from shopgrade.functions.dates import utc_date
+from shopgrade.operators.marketing import with_blended_grade
+from shopgrade.operators.tabs import CHANGE_BAND_TAB, LEVEL_BAND_TAB
+from shopgrade.operators.workbooks import Band, Workbook
 from tests.builders import day, instant
 
 
@@ -80,7 +83,11 @@ def test_every_blend_gets_the_letter_of_exact_arithmetic(spark):
         reached = [name for name, points in grades.GRADE_POINTS.items() if earned >= points]
         return reached[0] if reached else "F" if earned else "NG"
 
-    levels, changes = zip(*product([*grades.GRADE_POINTS, "E", None], repeat=2), strict=True)
-    blended = grades.letter(grades.blend(grades.points("level"), grades.points("change")))
-    letters = evaluate(spark, blended, level=levels, change=changes)
-    assert letters == list(map(exact, levels, changes))
+    letters = [None, "E", *grades.GRADE_POINTS]
+    ladder = [Band(low, letter) for low, letter in enumerate(letters) if letter]
+    bands = {(tab, "mer"): ladder for tab in (LEVEL_BAND_TAB, CHANGE_BAND_TAB)}
+    pairs = list(product(range(len(letters)), repeat=2))
+    values = [{"metric_no": 0, "currentvalue": level, "change": change} for level, change in pairs]
+    rows = spark.createDataFrame(pa.Table.from_pylist(values))
+    graded = with_blended_grade(rows, Workbook(formulas={"mer": None}, bands=bands)).collect()
+    assert [row.grade for row in graded] == [exact(letters[a], letters[b]) for a, b in pairs]

@@ -1,5 +1,9 @@
-"""Jobs that maintain a table: repeating them or stopping them must do no harm."""
+"""Jobs that maintain a table: later runs follow the inputs, and stops and repeats do no harm."""
 
+import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
@@ -7,16 +11,39 @@ from shopgrade.definitions import definition
 from shopgrade.plans.feeds.merges import current_orders_merge, revenue_daily_merge
 from shopgrade.plans.history.backfill import month_end_score_backfill
 from shopgrade.plans.history.refresh import refresh_scores
+from shopgrade.plans.scorecards.publication import results_publish
 from shopgrade.plans.scoring import Scoring
-from shopgrade.plans.sheets.spend import apply_entries, check_entries, spend_sheet_upsert
-from shopgrade.sources.inputs import Inputs
+from shopgrade.plans.sheets.spend import spend_sheet_upsert
+from shopgrade.sources.deliveries import RewrittenFileError
 from shopgrade.sources.outputs import Outputs
 from tests import examples
 from tests.awkward import awkward_tables
-from tests.builders import day, deliver, instant, stopped_before_commit, write_tables
+from tests.builders import (
+    day,
+    deliver,
+    instant,
+    rewrite,
+    stopped_before_commit,
+    workbook,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 
 
+def sales_workbook(weight=1):
+    bands = {"order_revenue": {"-inf": "F", 0: "B", 1: "A+"}}
+    return workbook("revenue", {"order_revenue": weight}, {"DoD PD": 1}, variable_scoring=bands)
+
+
+def sale(date, amount, client="shop"):
+    return {"client_id": client, "order_date": date, "order_revenue": amount}
+
+
+def refresh(spark, folder, output):
+    scoring = Scoring.open(spark, folder)
+    return refresh_scores(scoring, scoring.requested, Outputs(spark, output))
+
+
 def test_revenue_merge_resumes_even_with_other_cuts(spark, awkward, output):
     with stopped_before_commit("revenue_daily", skip=1):
         revenue_daily_merge(spark, awkward, output, [instant("2023-01-01")])
@@ -36,6 +63,27 @@ def test_a_late_revenue_row_rewrites_only_its_month(spark, tmp_path, output):
     assert len(before & set(after.inputFiles())) == 2
 
 
+def test_revenue_files_count_once_whatever_their_load_times(spark, tmp_path, output):
+    def loaded(amount, time):
+        return sale("2024-01-05", amount) | {"loaded_at": time}
+
+    def merged():
+        rows = revenue_daily_merge(spark, folder, output)
+        return rows.select("order_revenue", "source_rows").collect()
+
+    first = [loaded(1, "2024-01-06"), loaded(2, "2999-01-01")]
+    folder = write_tables(tmp_path / "in put", revenue_facts=first)
+    assert merged() == [(3, 2)]
+    deliver(folder, "revenue_facts", [loaded(1, "2024-01-06"), loaded(40, "2023-01-01")])
+    with stopped_before_commit("revenue_daily"):
+        merged()
+    deliver(folder, "revenue_facts", [loaded(500, "2024-01-06")])
+    assert merged() == merged() == [(544, 5)]
+    rewrite(folder, "revenue_facts", first[:1])
+    with pytest.raises(RewrittenFileError, match="part-000"):
+        merged()
+
+
 def test_order_versions_merge_in_any_order(spark, tmp_path, output):
     versions = awkward_tables()["shop_orders"]
     folder = write_tables(tmp_path, shop_orders=versions[::2])
@@ -47,29 +95,85 @@ def test_order_versions_merge_in_any_order(spark, tmp_path, output):
     assert set(current_orders_merge(spark, folder, output).inputFiles()) == set(merged.inputFiles())
 
 
+def test_smaller_and_equal_loads_of_orders_are_applied(spark, tmp_path, output):
+    def cancelled(order_id):
+        return {"order_id": order_id, "order_status": "cancelled", "updated_at": "2024-01-01"}
+
+    def standing(folder):
+        return sorted(row.order_id for row in current_orders_merge(spark, folder, output).collect())
+
+    first = write_tables(tmp_path / "a", shop_orders=[{"order_id": i} for i in (1, 2, 3)])
+    second = write_tables(tmp_path / "b", shop_orders=[cancelled(1), {"order_id": 4}])
+    assert (standing(first), standing(second)) == ([1, 2, 3], [2, 3, 4])
+    rewrite(second, "shop_orders", [cancelled(2), {"order_id": 1}])
+    assert standing(second) == standing(first) == [3, 4]
+
+
 def test_applying_the_spend_sheet_again_changes_nothing(spark, awkward, output):
-    spend_sheet_upsert(spark, awkward, output)
-    outputs = Outputs(spark, output)
-    target = outputs.table("channel_daily")
-    entries = check_entries(Inputs(spark, awkward).read("spend_sheet"))
-    apply_entries(target, entries.where("reason IS NULL"))
-    assert_matches_sql(target.read().toArrow(), definition("spend_sheet_upsert"), awkward)
-    reasons = {row.reason for row in outputs.table("rejected_sheet_rows").read().collect()}
+    first, again = (spend_sheet_upsert(spark, awkward, output) for _ in range(2))
+    assert set(again.inputFiles()) == set(first.inputFiles())
+    assert_matches_sql(again.toArrow(), definition("spend_sheet_upsert"), awkward)
+    rejected = Outputs(spark, output).table("rejected_sheet_rows").read()
+    reasons = {row.reason for row in rejected.collect()}
     assert reasons == {"no_client", "no_channel", "bad_date", "bad_amount", "amount_too_large"}
 
 
+def test_feed_and_sheet_are_committed_together_and_only_where_changed(spark, tmp_path, output):
+    def spend(date, amount):
+        return {"order_date": date, "marketing_channel": "radio", "marketing_spend": str(amount)}
+
+    def published():
+        rows = Outputs(spark, output).table("channel_daily").read().sort("order_date")
+        return rows.select("marketing_spend", "origin").collect()
+
+    feed = [spend("2024-01-05", 1), spend("2024-04-05", 2)]
+    sheet = [spend("1/5/2024", 10), spend("7/5/2024", 30)]
+    folder = write_tables(tmp_path, channel_spend=feed, spend_sheet=sheet)
+    before = set(spend_sheet_upsert(spark, folder, output).inputFiles())
+    deliver(folder, "channel_spend", [spend("2024-04-05", 3)])
+    rewrite(folder, "spend_sheet", sheet[:1])
+    for name in ("rejected_sheet_rows", "channel_daily"):
+        with stopped_before_commit(name):
+            spend_sheet_upsert(spark, folder, output)
+        assert published() == [(10, "replaced"), (2, "feed"), (30, "inserted")]
+    (untouched,) = before & set(spend_sheet_upsert(spark, folder, output).inputFiles())
+    assert published() == [(10, "replaced"), (5, "feed")] and "2024-01-01" in untouched
+    assert len(list(Path(output).glob("channel_daily/commits/*.json"))) == 2
+
+
 def test_backfill_resumes_and_reruns_single_months(spark, tmp_path, output):
-    facts = [{"order_date": date, "order_revenue": 10} for date in ("2024-01-31", "2024-02-29")]
+    facts = [sale("2024-01-31", 10), sale("2024-02-29", 10)]
     folder = write_tables(tmp_path, revenue_facts=facts, **examples.CONFIGURATION)
     with stopped_before_commit("score_history", skip=1):
         month_end_score_backfill(spark, folder, output, months_per_step=1)
     (january,) = Outputs(spark, output).table("score_history").read().inputFiles()
-    assert month_end_score_backfill(spark, folder, output).count() == 2
+    resumed = month_end_score_backfill(spark, folder, output)
+    assert resumed.count() == 2
 
-    deliver(folder, "revenue_facts", [{"order_date": "2024-02-28", "order_revenue": 10}])
     history = month_end_score_backfill(spark, folder, output, rerun=[day("2024-02-29")])
     assert_matches_sql(history.toArrow(), definition("month_end_score_backfill"), folder)
-    assert january in history.inputFiles()
+    assert set(history.inputFiles()) & set(resumed.inputFiles()) == {january}
+
+
+def test_backfill_follows_clients_facts_and_workbooks(spark, tmp_path, output):
+    def history():
+        rows = month_end_score_backfill(spark, folder, output)
+        return {(r.client_id, r.as_of.month): r.score for r in rows.collect()}, {*rows.inputFiles()}
+
+    facts = [sale("2024-01-31", 10), sale("2024-06-30", 1, "quiet")]
+    mistyped = sale("2024-02-29", 1, "typo")
+    folder = write_tables(tmp_path, revenue_facts=[*facts, mistyped], **sales_workbook())
+    scores, first_files = history()
+    assert scores == {("shop", 1): 100, ("typo", 2): 100, ("quiet", 6): 100}
+
+    deliver(folder, "revenue_facts", [sale("2024-01-30", 20), sale("2024-01-31", 5, "new")])
+    rewrite(folder, "revenue_facts", [*facts, sale("2024-03-31", 1, "typo")])
+    scores, files = history()
+    assert scores == {("shop", 1): 50, ("new", 1): 100, ("typo", 3): 100, ("quiet", 6): 100}
+    assert len(files & first_files) == 1 and history() == (scores, files)
+
+    rewrite(folder, "config_weights", sales_workbook(weight=2)["config_weights"])
+    assert history()[0] == {run: 2 * score for run, score in scores.items()}
 
 
 def test_refresh_rescores_only_clients_with_new_rows(spark, tmp_path, output):
@@ -81,26 +185,48 @@ def test_refresh_rescores_only_clients_with_new_rows(spark, tmp_path, output):
         run_requests=[examples.request("revenue", client_id=name) for name in ("shop", "quiet")],
     )
     outputs = Outputs(spark, output)
-
-    def refresh():
-        scoring = Scoring.open(spark, folder)
-        return refresh_scores(scoring, scoring.requested, outputs)
-
-    refresh()
+    refresh(spark, folder, output)
+    before = set(outputs.table("current_revenue_detail").read().inputFiles())
     # This correction takes today's new customers down to 0, so their two rows vanish.
     deliver(folder, "revenue_facts", [sales[0] | {"order_revenue": -120}])
     with stopped_before_commit("current_scores"):
-        refresh()
-    refreshed = refresh()
+        refresh(spark, folder, output)
+    refreshed = refresh(spark, folder, output)
 
     quiet, shop = refreshed.sort("client_id").collect()
     assert quiet.score == quiet.first_score == shop.first_score == approx(examples.REVENUE_SCORE)
     assert shop.score == approx(25)
     detail = outputs.table("current_revenue_detail").read()
     assert dict(detail.groupBy("client_id").count().collect()) == {"quiet": 6, "shop": 4}
-    assert set(refresh().inputFiles()) == set(refreshed.inputFiles())
-
-
-def test_an_unpublished_table_cannot_be_read(spark, output):
-    with pytest.raises(FileNotFoundError):
-        Outputs(spark, output).table("scores").read()
+    assert len(before & set(detail.inputFiles())) == 1
+    assert set(refresh(spark, folder, output).inputFiles()) == set(refreshed.inputFiles())
+
+
+def test_refresh_sees_a_corrected_row_and_an_edited_workbook(spark, tmp_path, output):
+    facts, requests = [sale(examples.YESTERDAY, 10)], [examples.request("revenue")]
+    tables = {"revenue_facts": [*facts, sale(examples.TODAY, 5)], "run_requests": requests}
+    folder = write_tables(tmp_path, **tables, **sales_workbook())
+    assert refresh(spark, folder, output).first().score == 50
+    rewrite(folder, "revenue_facts", [*facts, sale(examples.TODAY, 15)])
+    assert refresh(spark, folder, output).first().score == 85
+    rewrite(folder, "config_weights", sales_workbook(weight=2)["config_weights"])
+    assert refresh(spark, folder, output).select("score", "first_score").collect() == [(170, 50)]
+
+
+def test_other_tools_read_each_current_result_once(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "input", **examples.SHOP)
+    results_publish(spark, folder, output)
+    rewrite(folder, "run_requests", examples.SHOP["run_requests"][:2])
+    results_publish(spark, folder, output)
+
+    lines = "".join(map(Path.read_text, Path(output).glob("answers/*.json"))).splitlines()
+    scores = sorted((answer["request_id"], answer["score"]) for answer in map(json.loads, lines))
+    assert scores == [(1, approx(examples.REVENUE_SCORE)), (2, approx(examples.MARKETING_SCORE))]
+    records = {path.name: path for path in Path(output).iterdir() if path.name != "answers"}
+    assert {name: len(pq.read_table(path)) for name, path in records.items()} == {
+        "revenue_detail": 6,
+        "marketing_detail": 5,
+        "cohort_detail": 0,
+        "calendar": 3,
+        "matrix": 0,
+    }

@@ -12,8 +12,9 @@ from pytest import approx
 from shopgrade.models import advertising, peers, repeat_purchase
 from shopgrade.models.forecast import revenue_forecast
 from shopgrade.models.learned_weights import learned_metric_weights
-from shopgrade.models.score_drop import score_drop_warning
+from shopgrade.models.score_drop import learn, score_drop_warning
 from shopgrade.models.season import market_season_index
+from shopgrade.plans.history.backfill import month_end_score_backfill
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
 from tests.builders import day, workbook, write_tables
@@ -114,6 +115,21 @@ def test_each_linked_set_of_months_is_centred_on_its_own(spark, tmp_path):
     ]
 
 
+def test_the_season_index_takes_any_number_of_months(spark, tmp_path):
+    random = Random(4)
+    facts = [
+        {"client_id": client, "order_date": datetime.date(1800 + month // 12, month % 12 + 1, 1)}
+        | {"order_revenue": random.randrange(1, 100)}
+        for client, months in {"old": range(3000), "young": range(2000, 3600)}.items()
+        for month in months
+    ]
+    fit = market_season_index(spark, write_tables(tmp_path, revenue_facts=facts)).toPandas()
+    assert len(fit) == len(facts)
+    for key in ("client_id", "month_start"):
+        assert np.log(fit.relative).groupby(fit[key]).mean().abs().max() < 1e-9
+    assert np.log(fit.groupby("month_start").market_index.first()).mean() == approx(0, abs=1e-9)
+
+
 def test_forecast_beats_the_baseline(spark, data_dir, output):
     days = revenue_forecast(spark, str(data_dir / "sf0.1"), output).dropna().toPandas()
     forecast, baseline = (
@@ -230,6 +246,46 @@ def test_a_lucky_last_day_foretells_a_drop(spark, tmp_path):
     assert area_under_roc(scored, "dropped") > 0.7
 
 
+def test_features_are_chosen_on_the_last_training_months(spark):
+    """Quarter ends always bring a drop. First months did too, but only in the early months."""
+    training = spark.range(0, 480, 1, 1).selectExpr(
+        "last_day(add_months(DATE'2022-01-01', int(id % 24))) AS as_of",
+        "id % 5 AS tenure",
+        "id % 3 = 2 OR if(id % 24 < 15, id % 5 = 0, id % 5 = 1) AS dropped",
+        *(f"0D AS {name}_points" for name in "short usual_short long usual_long carried".split()),
+        "0D AS volatility",
+    )
+    model = learn(training, day("2024-01-31")).first()
+    assert model.coefficients.keys() == {"luck", "quarter_end", "year_end"}
+
+
+def test_proposed_weights_give_the_reported_correlation_beside_a_long_term_tab(spark, tmp_path):
+    random, ends = Random(6), pd.date_range("2022-01-01", periods=30, freq="ME").date
+    sold = {client: [random.randrange(50, 150) for _ in ends] for client in "abcde"}
+    facts = [
+        {"client_id": client, "order_date": end, "order_revenue": amount}
+        | {"marketing_spend": random.randrange(10, 50), "new_customers": random.randrange(1, 9)}
+        for client, amounts in sold.items()
+        for end, amount in zip(ends, amounts, strict=True)
+    ]
+
+    def folder(name, metrics, windows):
+        bands = {"change_variable_scoring": dict.fromkeys(metrics, {"-inf": "F", 0: "A+"})}
+        book = workbook("marketing", metrics, windows, long_term={("cpa", "MTD PM"): 3}, **bands)
+        return write_tables(tmp_path / name, revenue_facts=facts, marketing_facts=facts, **book)
+
+    by_hand = folder("by hand", {"mer": 1, "cpa": 1}, {"MTD PM": 2, "MTD PY": 2})
+    proposal = learned_metric_weights(spark, by_hand).toPandas()
+    tabs = [dict(zip(t.name, t.learned_weight, strict=True)) for _, t in proposal.groupby("tab")]
+    scores = month_end_score_backfill(spark, folder("pasted", *reversed(tabs))).collect()
+    score = {(row.client_id, row.as_of): row.score for row in scores}
+    pairs = []
+    for (client, amounts), month in product(sold.items(), range(21, 27)):
+        later, earlier = sum(amounts[month + 1 : month + 4]), sum(amounts[month - 11 : month - 8])
+        pairs.append((score[client, ends[month]], (later - earlier) / (later + earlier)))
+    assert proposal.learned_correlation[0] == approx(np.corrcoef(pairs, rowvar=False)[0, 1])
+
+
 def test_learning_finds_the_metric_that_foretells_growth(spark, tmp_path):
     """Each shop's revenue follows its own steady trend, while its discounts are noise."""
     random = Random(8)

@@ -1,18 +1,29 @@
 """Properties of the plans that matter on a cluster."""
 
+import datetime
 import re
+from collections import Counter
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopgrade.definitions import definition
 from shopgrade.jobs import JOBS
-from shopgrade.operators import skew, stretches
+from shopgrade.operators import skew, stretches, workbooks
+from shopgrade.operators.ledger import Ledger
+from shopgrade.operators.marketing import DAY, post_channels, spend_mix
 from shopgrade.operators.metrics import SCORECARDS
+from shopgrade.operators.postings import post
+from shopgrade.operators.slices import blocks_of_cells
+from shopgrade.operators.workbooks import Workbook
+from shopgrade.plans.scorecards.filtered import RevenueSlices
 from shopgrade.plans.scoring import FEEDS_OF, Scoring
+from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.workspace import materialize, staged
-from tests.builders import write_tables
+from tests.builders import deliver, write_tables
 from tests.comparison import assert_matches_sql
-from tests.examples import SHOP
+from tests.examples import SHOP, records
 
 # HotSpot interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -23,6 +34,12 @@ def explained(rows, capsys, mode="simple"):
     return capsys.readouterr().out
 
 
+def executed(rows, capsys):
+    """The plan that ran, in which a shuffle that is read twice appears once."""
+    rows.collect()
+    return explained(rows, capsys).partition("Initial Plan")[0]
+
+
 @pytest.mark.parametrize("scorecard", SCORECARDS)
 def test_a_full_workbook_needs_one_scan_per_feed_and_stays_compiled(
     spark, awkward, configure, capsys, scorecard
@@ -30,11 +47,10 @@ def test_a_full_workbook_needs_one_scan_per_feed_and_stays_compiled(
     configure("spark.sql.maxMetadataStringLength", 2000)
     scoring = Scoring.open(spark, awkward)
     detail = scoring.detail(scorecard, scoring.runs(scorecard))
-    plan = explained(detail, capsys)
+    plan = executed(detail, capsys)
     assert {plan.count(f"{feed}.parquet") for feed in FEEDS_OF[scorecard]} == {1}
     assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
 
-    detail.collect()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(detail, capsys, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
@@ -47,6 +63,78 @@ def test_scans_read_only_the_measures_of_the_workbook(spark, tmp_path, configure
     assert "order_refund" in scan and "total_costs" not in scan and "storefront" not in scan
 
 
+def test_daily_scores_scan_the_facts_once(spark, awkward, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    plan = explained(JOBS["daily_marketing_scores"](spark, awkward), capsys)
+    assert plan.count("marketing_facts.parquet") == 1
+
+
+def test_only_requesting_clients_and_requested_shapes_become_blocks(spark, tmp_path, capsys):
+    cell = {"country": "US", "storefront": "web", "product_line": "tea"}
+    facts = [cell, cell | {"client_id": "other"}]
+    scoring = Scoring.open(spark, write_tables(tmp_path, **SHOP | {"revenue_facts": facts}))
+    blocks = blocks_of_cells(scoring.inputs.read("revenue_facts"), RevenueSlices(scoring).requests)
+    assert [(r.client_id, *filter(None, r.block)) for r in blocks.collect()] == [("shop", "US")]
+    shuffle_of_cells = r"hashpartitioning\(client_id#\d+, cell"
+    assert "LeftSemi" in re.split(shuffle_of_cells, executed(blocks, capsys))[1]
+
+
+def test_mistyped_years_keep_a_ledger_small_and_exact(spark, tmp_path):
+    random, last = Random(3), datetime.date.max.toordinal()
+    ordinals = {1, 1024, 1025, 3073, last, *(738_000 + random.randrange(9000) for _ in range(8))}
+    sales = {datetime.date.fromordinal(n): 2**i for i, n in enumerate(ordinals)}
+    facts = records("order_date order_revenue", *sales.items(), (None, 7))
+    rows = Inputs(spark, write_tables(tmp_path, revenue_facts=facts)).read("revenue_facts")
+    ledger = Ledger.build(post(rows, DAY, ["order_revenue"]))
+    assert ledger.rows.selectExpr("size(page_of) + size(entry_of_day)").first()[0] < 25_000
+
+    steps = (-5000, -1, 0, 1, 1024, 5000)
+    probes = {min(max(n + step, 1), last) for n in ordinals for step in steps}
+    days = [datetime.date.fromordinal(n) for n in probes]
+    asked = ledger.rows.withColumn("day", F.explode(F.lit([str(day) for day in days])))
+    found = asked.selectExpr("day", ledger.sum_through("order_revenue", "date(day)")).collect()
+    assert dict(found) == {str(day): sum(v for d, v in sales.items() if d <= day) for day in days}
+
+
+def test_a_client_with_very_many_channels_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spend = spark.range(0, 100_010, 1, 2).selectExpr(
+        "'shop' AS client_id",
+        "DATE'2024-03-15' AS order_date",
+        "string(id) AS marketing_channel",
+        "if(id < 10, 90000L, 1L) AS marketing_spend",
+    )
+    run = spark.sql("SELECT 'shop' AS client_id, DATE'2024-03-15' AS as_of")
+    mix = spend_mix(post_channels(spend), run, Workbook(windows={"DoD PD": 1}))
+    found = mix.selectExpr("variable", "currentvalue", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(f"spend_mix_{i}", 0.09) for i in range(10)]
+    assert len({row.task for row in found}) > 1
+
+
+def test_unused_workbooks_may_have_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_CONFIGURATION_ROWS", 100)
+    folder = write_tables(tmp_path, **SHOP)
+    deliver(folder, "scorecard_routes", [{"route_id": 9, "super_agent": "revenue", "url": "old"}])
+    deliver(folder, "config_bands", [{"url": url} for url in ("old", "unrouted")] * 200)
+    configuration = Scoring.open(spark, folder).configuration
+    assert not configuration.live("revenue").problems
+    with pytest.raises(ValueError, match="more than 100 rows"):
+        configuration.trials("revenue")
+
+
+def test_mistyped_run_dates_do_not_stop_days_from_merging(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
+    runs = spark.range(0, 500, 1, 1).selectExpr(
+        "'shop' AS client_id", "make_date(int(if(id < 200, 3000 + id, 2024)), 3, 15) AS as_of"
+    )
+    facts = spark.range(0, 20, 1, 1).selectExpr(
+        "'shop' AS client_id", "make_date(if(id < 10, 2024, 3000), 3, int(id) + 1) AS order_date"
+    )
+    postings = post(facts, [*DAY, "'all' AS segment"], [])
+    summed = stretches.sum_for_runs(postings, runs, {"DoD PD": 1}, "segment").collect()
+    assert Counter(row.order_date.year for row in summed) == {2024: 1, 3000: 10}
+
+
 @pytest.mark.parametrize("name", ["request_answers", "revenue_scores_as_known"])
 def test_sharded_jobs_without_any_broadcast(spark, awkward, configure, monkeypatch, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -10,8 +10,11 @@ from shopgrade.cli import main
 from shopgrade.plans.feeds.quality import flagged_rows
 from shopgrade.plans.scoring import Scoring
 from shopgrade.sources.exports import load_export, write_export
+from shopgrade.sources.folders import TemporaryFolder
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
+from shopgrade.sources.plain_files import publish_files
+from shopgrade.sources.request_sheets import load_requests
 from shopgrade.sources.schemas import COLUMNS, SchemaError, conform
 from tests.builders import day, instant, stopped_before_commit, write_tables
 
@@ -87,6 +90,70 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     assert len(outputs.table("numbers").retired_folders()) == 2
 
 
+def test_a_replaced_partition_is_retired_while_its_neighbours_live(spark, output):
+    numbers = Outputs(spark, output).table("numbers", "id % 2")
+    numbers.write(spark.range(4))
+    numbers.write(spark.range(1), replacing=["0"])
+    (retired,) = numbers.retired_folders()
+    assert retired.endswith("/part=0")
+    assert not any(retired in file for file in numbers.read().inputFiles())
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_plain_files_hold_only_the_latest_rows_even_after_a_stop(spark, output, file_format):
+    def publish(rows):
+        publish_files(spark, output, {"numbers": (rows, file_format)})
+
+    publish(spark.range(0, 30, 1, 3))
+    move = TemporaryFolder.move
+
+    def failing(folder, name, path):
+        if "current-00001" in path:
+            raise OSError("simulated stop")
+        move(folder, name, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(TemporaryFolder, "move", failing)
+        publish(spark.range(100, 140, 1, 4))
+    publish(spark.range(7, 9, 1, 1))
+    found = spark.read.load(f"{output}/numbers", file_format, "id long", header=True)
+    assert sorted(row.id for row in found.collect()) == [7, 8]
+
+
+def test_requests_are_loaded_from_downloads_as_typed_and_once(spark, tmp_path, output):
+    folder, outputs = tmp_path / "downloads", Outputs(spark, output)
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "tree_name,note,input_date,client_id\nrevenue,x, 3/5 ,007\n,,,\n,,,\n"
+    )
+    # All filters but the first are corrupted on purpose.
+    (folder / "b.csv").write_text(
+        "client_id,input_date,tree_name,filters\n"
+        '"a,""b""\n茶",,,"[null,{""column_name"":""country"",""allowed"":[""US"",null]}]"\n'
+        'c,,,country = US\nd,,,"[{""column_name"":""country"",""allowed"":""US""}]"\ne,,,[]}\n'
+    )
+    with stopped_before_commit("run_requests"):
+        load_requests(outputs, folder)
+    (folder / "c.csv").write_text("client_id,input_date,tree_name\nlater,,\n")
+    load_requests(outputs, folder)
+    assert main(["requests", "--input", str(folder), "--output", output]) == 0
+
+    requests = Inputs(spark, output).read("run_requests").collect()
+    assert len({row.request_id for row in requests}) == len(requests)
+    assert sorted(row[1:5] for row in requests) == [
+        ("", "", "", None),
+        ("", "", "", None),
+        ("007", " 3/5 ", "revenue", None),
+        ('a,"b"\n茶', "", "", [None, ("country", ["US", None])]),
+        ("later", "", "", None),
+    ]
+    refused = outputs.table("unreadable_run_requests").read().select("client_id", "reason")
+    assert dict(refused.collect()) == dict.fromkeys("cde", "bad_filters") and refused.count() == 3
+    (folder / "d.csv").write_text("client_id,tree_name\nshop,revenue\n")
+    with pytest.raises(SchemaError, match="d.csv lacks required columns: input_date"):
+        load_requests(outputs, folder)
+
+
 def test_the_second_of_two_concurrent_writers_fails(spark, output):
     first, second = (Outputs(spark, output).table("numbers") for _ in range(2))
     first.replace(spark.range(3))
