@@ -22,7 +22,6 @@ from shopgrade.sources.workspace import materialize
 # Each step scans the facts once, whatever its size, so steps are large unless told otherwise.
 MONTHS_PER_STEP = 48
 
-_MAIN_FEEDS = tuple(feeds[0] for feeds in FEEDS_OF.values())
 _DATED_BY = {"revenue": "order_date", "marketing": "order_date", "cohort": "activity_month"}
 
 
@@ -43,7 +42,8 @@ def month_end_score_backfill(
     scoring = Scoring.open(spark, input_dir)
     history = Outputs(spark, output_dir).table("score_history", "as_of")
     monthly = materialize(scoring.monthly_fingerprints())
-    dated = monthly.where(f"feed IN {_MAIN_FEEDS} AND as_of IS NOT NULL")
+    main_feeds = [FEEDS_OF[name][0] for name in SCORECARDS if not scoring.workbook(name).problems]
+    dated = monthly.where(monthly.feed.isin(main_feeds)).where("as_of IS NOT NULL")
     due = scoring.with_fingerprint(dated.select(*RUN), monthly)
     kept, outdated = [], []
     if history.exists:
