@@ -71,7 +71,9 @@ def score_quality(
 
 def document_views(docs: DataFrame) -> DataFrame:
     """The two feature vectors of each document."""
-    needed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang", "source", "n_chars")
+    needed = docs.selectExpr(
+        "bigint(doc_id) AS doc_id", "text", "lang", "source", "try_cast(n_chars AS long) AS n_chars"
+    )
     columns = "doc_id long, blank boolean, content binary, metadata binary"
     return needed.mapInArrow(describe, columns)
 
