@@ -13,7 +13,7 @@ from shopgrade.llm.language import drop_unidentified, fit_languages
 from shopgrade.llm.mixing import take_copies
 from shopgrade.llm.near_duplicates import drop_near_duplicates
 from shopgrade.llm.queries import SHARDS, mix_decisions, read_table
-from shopgrade.llm.sharding import shuffle_into_shards
+from shopgrade.llm.sharding import shuffle_into_shards, write_shards
 from shopgrade.sources.workspace import materialize
 
 
@@ -53,7 +53,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
+    return materialize(_through_all_stages(spark, sf_dir))
+
+
+def write(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Like ``run``, but write the result to a new folder, with a subfolder per shard."""
+    write_shards(_through_all_stages(spark, sf_dir), output_dir)
+
+
+def _through_all_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
