@@ -21,6 +21,8 @@ RECORD_OVERHEAD = 16
 
 _COPIES_PER_TASK = 10_000
 _TASKS_PER_SUM = 1_024
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": f"{_MICROSECONDS}XXX", "timestampNTZFormat": _MICROSECONDS}
 
 
 def record_size(text: Column | str = "text") -> Column:
@@ -43,8 +45,8 @@ def shuffle_into_shards(
     stays within both ``bucket_rows`` and ``bucket_bytes``.
 
     Every row gets a slot of its own: equal texts, repeated rows and rows with a null ``doc_id``
-    are scattered independently. All columns pass through, except that ones named ``shard`` or
-    ``slot`` are replaced. No rows give no rows.
+    are scattered independently. If ids repeat, numbering the copies takes one more shuffle. All
+    columns pass through, but ones named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -54,15 +56,24 @@ def shuffle_into_shards(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(buckets, max(pieces(total_bytes, TASK_BYTES), partitions))
 
-    scattered = (
-        _with_tickets(rows.drop("shard", "slot"), seed)
-        .withColumn("bucket", F.expr(f"pmod(ticket, {buckets})"))
-        .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
-    )
-    arrival = "row_number() OVER (PARTITION BY task ORDER BY bucket, ticket, tie) - 1"
+    records, unique = rows.drop("shard", "slot"), is_key(rows, "doc_id")
+    key = F.col("doc_id") if unique else F.md5(F.to_json(F.struct("*"), _EXACT_TIMES))
+    records = records.select(key.alias("key"), F.struct("*").alias("record"))
+
+    def scattered(keyed: DataFrame) -> DataFrame:
+        numbered = keyed.withColumn("copy", F.lit(0)) if unique else _numbered_copies(keyed)
+        return (
+            numbered.withColumn("ticket", F.xxhash64(F.lit(seed), "key", "copy"))
+            .withColumn("bucket", F.expr(f"pmod(ticket, {buckets})"))
+            .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
+        )
+
+    offsets = _rows_before(scattered(records.select("key")))
+    arrival = "row_number() OVER (PARTITION BY task ORDER BY bucket, ticket, key, copy) - 1"
     placed = (
-        scattered.repartitionById(tasks, "task")
-        .join(_rows_before(scattered).repartitionById(tasks, "task"), "task")
+        scattered(records)
+        .repartitionById(tasks, "task")
+        .join(offsets.repartitionById(tasks, "task"), "task")
         .selectExpr("*", f"before + {arrival} AS at")
         .selectExpr(
             "*",
@@ -101,29 +112,13 @@ def _fisher_yates(seed: int, index: str, length: str) -> str:
     return f"aggregate({steps}, 0L, (here, step) -> {moved})"
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Each row as a ``record``, with a random ``ticket`` and a ``tie`` to order equal tickets."""
-    records = rows.select(F.struct("*").alias("record"))
-    if is_key(rows, "doc_id"):
-        identity = "record.doc_id"
-    else:
-        records, identity = _numbered_copies(records), "digest, copy"
-    return records.selectExpr(
-        "record", f"xxhash64({seed}, {identity}) AS ticket", f"hash({identity}) AS tie"
-    )
-
-
-def _numbered_copies(records: DataFrame) -> DataFrame:
-    """Number the copies of each record; those of a very frequent one are made by many tasks."""
-    runs = (
-        records.groupBy("record")
-        .count()
-        .selectExpr("*", "md5(to_json(record)) AS digest")
-        .selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_TASK})) AS first")
-    )
-    runs = runs.where("first = 0").union(runs.where("first > 0").repartition("digest", "first"))
+def _numbered_copies(keyed: DataFrame) -> DataFrame:
+    """Number the copies of each row; those of a very frequent one are made by many tasks."""
+    counted = keyed.groupBy(*keyed.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_TASK})) AS first")
+    runs = runs.where("first = 0").union(runs.where("first > 0").repartition("key", "first"))
     last = f"least(first + {_COPIES_PER_TASK}, count) - 1"
-    return runs.selectExpr("record", "digest", f"explode(sequence(first, {last})) AS copy")
+    return runs.selectExpr(*keyed.columns, f"explode(sequence(first, {last})) AS copy")
 
 
 def _rows_before(scattered: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from shopgrade.sources.workspace import materialize
@@ -36,6 +37,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == 30
 
 
+def test_the_shards_are_written_as_plain_files(spark, tmp_path):
+    docs = table({"text": prose(i, 50), "lang": "en"} for i in range(10))
+    folder = write(tmp_path, documents=docs, benchmark=BENCHMARK)
+    corpus_pipeline.write(spark, folder, str(tmp_path / "shards"))
+    written = pq.read_table(tmp_path / "shards")
+    assert len(written) == len(written["shard"].unique()) == 15
+    assert set(written["text"].to_pylist()) == set(docs["text"].to_pylist())
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     folder = write(tmp_path, documents=table([]), benchmark=BENCHMARK)
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -21,7 +21,7 @@ def assert_even_and_gapless(rows, shards):
 
 def test_a_bucket_is_permuted_by_fisher_yates(spark):
     rows = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "'' AS text")
-    order = [row.doc_id for row in rows.sort(F.expr("xxhash64(7, doc_id)")).collect()]
+    order = [row.doc_id for row in rows.sort(F.expr("xxhash64(7, doc_id, 0)")).collect()]
     draws = rows.selectExpr("doc_id", "pmod(xxhash64(7, 0L, doc_id), doc_id + 1)").collect()
     for step, drawn in sorted(draws):
         order[step], order[drawn] = order[drawn], order[step]
