@@ -34,7 +34,7 @@ class _Model(NamedTuple):
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     penalty: float = 0.4,
     chunk_bytes: int = CHUNK_BYTES,
@@ -42,7 +42,7 @@ def backoff_scores(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``.
 
-    The counts are those of all of ``reference``. Without one they are those of all the *other*
+    The counts are those of all of ``training``. Without it they are those of all the *other*
     documents, since a text would otherwise find each of its n-grams in itself. Words end at ASCII
     white space, with A to Z lower-cased. The first words of a text use the context that they have,
     without penalty. An unknown word takes one more penalty and scores as if it had been seen once.
@@ -51,9 +51,9 @@ def backoff_scores(
     out, and rows that share one count once. Other columns are ignored, and no documents give no
     rows. Memory follows ``chunk_bytes``, or the longest text if that is longer.
     """
-    texts = _texts(docs, counted=reference is None, scored=True)
-    if reference is not None:
-        texts = texts.union(_texts(reference, counted=True, scored=False))
+    texts = _texts(docs, counted=training is None, scored=True)
+    if training is not None:
+        texts = texts.union(_texts(training, counted=True, scored=False))
     size = texts.agg(F.expr(f"sum(coalesce(octet_length(text), 0L) + {ROW_BYTES})")).first()[0] or 0
     chunks = max(pieces(size, chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     model = _Model(order, penalty, min(max(size.bit_length() + _SPARE_BITS, 52), 63))

@@ -67,7 +67,7 @@ def _furniture(page: Page) -> list[bool]:
     out, in_body = [False], [False]
     for index, (parent, _, tag) in enumerate(page.elements[1:], 1):
         in_body.append(in_body[parent] or tag.body)
-        wrapper = titles[index] > 0 and 2 * lengths[index] > lengths[0]
+        wrapper = titles[index] > 0 and (tag.body or 2 * lengths[index] > lengths[0])
         marked = (tag.furniture and not wrapper) or (tag.header and not in_body[index])
         out.append(out[parent] or tag.hidden or marked)
     return out

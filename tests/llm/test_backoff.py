@@ -14,10 +14,10 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, prose, table, write
 
 
-def test_scores_against_a_reference_worked_out_by_hand(spark):
-    reference = documents(spark, ["a b c a b d", "b c"])
+def test_scores_under_another_corpus_worked_out_by_hand(spark):
+    training = documents(spark, ["a b c a b d", "b c"])
     rows = ["A b c", "d b c", "c b", "a z", None, {"doc_id": 0, "text": "A b c"}, {"doc_id": None}]
-    found = by_id(backoff_scores(documents(spark, rows), reference))
+    found = by_id(backoff_scores(documents(spark, rows), training))
     expected = {
         0: 2 / 8 * 2 / 2 * 1 / 2,
         1: 1 / 8 * (0.4 * 3 / 8) * (0.4 * 2 / 3),

@@ -71,6 +71,7 @@ def unmarked(number):
             "Head Some text and more",
         ),
         ("<article><p>See<ul><li><a href=x>this</a></ul><article>Nice!</article>", "See this"),
+        (f"<div class='post sponsored'><h1>Head</h1></div><div id=comments>{BODY}", "Head"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>" + "word " * 500_000, "word " * 499_999 + "word"),
         ("<nav>only a menu</nav>", ""),
