@@ -52,8 +52,10 @@ def deliveries(
     rows twice is ``repeatable``, and refused otherwise. ``check`` may refuse new files by raising,
     and nothing is logged then. A table that does not exist yet gets a delivery even of no files.
     """
-    log = outputs.table(f"{name}_files", "delivery")
-    number = (outputs.table(name).last_load(_COMPLETED) or 0) + 1
+    target, log = outputs.table(name), outputs.table(f"{name}_files", "delivery")
+    if target.exists and not (log.exists or repeatable):
+        raise FileNotFoundError(f"{name}_files is missing, so files might be added to {name} twice")
+    number = (target.last_load(_COMPLETED) or 0) + 1
     if log.has_applied(Load(_COMPLETED, number)):
         yield Delivery(number, _paths(log.read([str(number)])))
         number += 1

@@ -84,6 +84,12 @@ def test_revenue_files_count_once_whatever_their_load_times(spark, tmp_path, out
         merged()
 
 
+def test_totals_without_their_list_of_files_are_not_added_to(spark, awkward, output):
+    Outputs(spark, output).publish("revenue_daily", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="revenue_daily_files is missing"):
+        revenue_daily_merge(spark, awkward, output)
+
+
 def test_order_versions_merge_in_any_order(spark, tmp_path, output):
     versions = awkward_tables()["shop_orders"]
     folder = write_tables(tmp_path, shop_orders=versions[::2])
@@ -230,3 +236,8 @@ def test_other_tools_read_each_current_result_once(spark, tmp_path, output):
         "calendar": 3,
         "matrix": 0,
     }
+
+
+def test_an_unpublished_table_cannot_be_read(spark, output):
+    with pytest.raises(FileNotFoundError):
+        Outputs(spark, output).table("scores").read()
