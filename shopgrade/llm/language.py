@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 ORDER = 3
 MAX_TRAINING_BYTES = 16 << 20
 
-_WINDOW = 1 << 21
+_WINDOW = 1 << 19
 _LETTER = r"\pL"
 _SPACE = ord(" ")
 _FOLDED = bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)).lower()
