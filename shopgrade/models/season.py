@@ -12,7 +12,7 @@ from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.workspace import materialize
 
 # The fit ends when no month's mean log residual is larger.
-_PRECISION = 1e-12
+_PRECISION = 1e-11
 
 
 def market_season_index(spark: SparkSession, input_dir: str) -> DataFrame:
