@@ -42,6 +42,7 @@ _FURNITURE = _ADVERTS.union(
 _BODY = frozenset("article content entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element's surroundings or topic.
 _DESCRIPTIVE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+_SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
@@ -53,10 +54,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Tag(NamedTuple):
-    """What a tag says. Its ``label`` is its name and presentation attributes, without numbers."""
+    """What a tag says. Its ``label`` is its name and attributes, without serial numbers."""
 
     name: str
     label: str = ""
+    classes: str = ""
     closes: bool = False
     hidden: bool = False
     furniture: bool = False
@@ -159,7 +161,8 @@ def _read_tag(source: str) -> Tag:
     advert = name not in _BLOCKS and words & _ADVERTS
     return Tag(
         name,
-        label=f"{name} {re.sub('[0-9]+', '0', names)}".strip(),
+        label=f"{name} {_SERIAL_NUMBER.sub('0', names)}".strip(),
+        classes=given.get("class", ""),
         hidden=name not in ("html", "body") and bool("hidden" in given or unseen or advert),
         furniture=name in _LANDMARKS or (name not in HEADINGS and bool(words & _FURNITURE)),
         header=name == "header" or "header" in words,

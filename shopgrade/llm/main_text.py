@@ -111,10 +111,13 @@ def _main_branch(page: Page, own: list[float]) -> tuple[int, set[int]]:
             held[parent if tag.name in PARAGRAPHS else index] += own[index]
             children[parent] += [index] * (weight[index] > 0)
 
+    def look(index: int) -> tuple[str, str]:
+        return elements[index].tag.name, elements[index].tag.classes
+
     def is_fragment(index: int) -> bool:
         parent, _, tag = elements[index]
-        siblings = [elements[other].tag for other in children[parent] if other != index]
-        if tag.label not in ("div", "td") and any(other.label == tag.label for other in siblings):
+        has_twin = sum(look(other) == look(index) for other in children[parent]) > 1
+        if has_twin and (tag.classes or tag.name not in ("div", "td")):
             return True
         if titles[scope]:
             return not titles[index]
@@ -125,9 +128,8 @@ def _main_branch(page: Page, own: list[float]) -> tuple[int, set[int]]:
     while main != scope and is_fragment(main):
         body, main = main, elements[main].parent
         for later in children[main]:
-            tag = elements[later].tag
-            unlike = tag.label != elements[body].tag.label and 2 * held[later] < weight[later]
-            if later > body and tag.name in _CONTAINERS and unlike:
+            unlike = look(later) != look(body) and 2 * held[later] < weight[later]
+            if later > body and elements[later].tag.name in _CONTAINERS and unlike:
                 appendices.add(later)
     return main, appendices
 

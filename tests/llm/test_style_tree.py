@@ -72,6 +72,7 @@ def unmarked(number):
         ),
         ("<article><p>See<ul><li><a href=x>this</a></ul><article>Nice!</article>", "See this"),
         (f"<div class='post sponsored'><h1>Head</h1></div><div id=comments>{BODY}", "Head"),
+        ("<div class=c1>Box</div><div class=c2><h1>Head</h1><p>Text</div>", "Head Text"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>" + "word " * 500_000, "word " * 499_999 + "word"),
         ("<nav>only a menu</nav>", ""),
