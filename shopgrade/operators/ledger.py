@@ -16,7 +16,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from shopgrade.functions.expressions import named
+from shopgrade.functions.expressions import named, record
 from shopgrade.operators.calendar import EDGES, with_windows
 from shopgrade.operators.postings import Counters
 from shopgrade.operators.workbooks import Workbook
@@ -101,7 +101,8 @@ class Ledger:
     def look_up(windows: DataFrame) -> DataFrame:
         """The ``periods`` of ledger rows that have been given the bounds of a window."""
         positions = {f"at_{name}": _position(day) for name, day in EDGES.items()}
-        return windows.select("*", *named(**positions)).selectExpr(
+        # Generated columns are computed once; plain ones would be copied into every later filter.
+        return windows.selectExpr("*", f"inline(array({record(**positions)}))").selectExpr(
             f"* EXCEPT ({_INDEX}, {', '.join(positions)})",
             *(f"get(entries, at_{name}) AS {name}" for name in EDGES),
             "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*positions),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions import grades
 from shopgrade.functions.arithmetic import ratio, totals
-from shopgrade.functions.expressions import constant, named, record
+from shopgrade.functions.expressions import constant, named
 from shopgrade.operators.calendar import BOUNDS
 from shopgrade.operators.grading import with_grade
 from shopgrade.operators.ledger import CLIENT, Ledger
@@ -121,19 +121,17 @@ def spend_mix(
         "*", f"hash(marketing_channel) & {_CHANNEL_SHARDS - 1} AS channel_shard"
     )
     ledger = Ledger.build(daily.repartition(*shard), shard, "marketing_channel")
-    totals = _total_spend(daily, runs, workbook, subject)
-    periods = ledger.look_up(ledger.join(totals))
+    periods = ledger.look_up(ledger.join(_total_spend(daily, runs, workbook, subject)))
 
     def share(side: str) -> str:
         return ratio(f"{ledger.ticks(side, 'marketing_spend')} / {TICKS_PER_UNIT}", f"{side}_total")
 
-    # Generated columns keep later filters from being pushed down, with a copy of every lookup.
-    both = record(currentvalue=share("current"), comparison_value=share("comparison"))
     shares = periods.selectExpr(
         *runs.columns,
         f"concat('{SPEND_MIX_PREFIX}', marketing_channel) AS variable",
         "date_field",
-        f"inline(array({both}))",
+        f"{share('current')} AS currentvalue",
+        f"{share('comparison')} AS comparison_value",
     )
     material = shares.where(f"greatest(currentvalue, comparison_value) >= {MATERIAL_SHARE}D")
     ungraded = dict.fromkeys(["change_grade", "absolute_grade", "grade"], f"'{grades.NOT_GRADED}'")

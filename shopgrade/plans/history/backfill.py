@@ -89,12 +89,14 @@ def daily_marketing_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         zeros = named(score="0D", total_weight="0D", failing_weight="0D", metric_rows="0L")
         return days.where(str(not workbook.problems)).select("client_id", "as_of", *zeros)
 
+    # The first window stays even without facts, so that every day keeps a row.
     periods = ledger.look_up(with_windows(days, workbook.windows))
+    periods = periods.where("has_facts OR window_no = 0")
     rows = compare_metrics(periods, workbook.formulas, ledger.ticks)
     return (
         marketing.with_blended_grade(marketing.with_weight(rows, workbook), workbook)
         .selectExpr("*", f"if(has_facts AND NOT ({VANISHED}), weight, NULL) AS counted")
-        .groupBy("client_id", "quarter", "as_of")
+        .groupBy("client_id", "as_of")
         .agg(
             *named(
                 score=total("counted * points"),
@@ -103,7 +105,6 @@ def daily_marketing_scores(spark: SparkSession, input_dir: str) -> DataFrame:
                 metric_rows="count(counted)",
             )
         )
-        .drop("quarter")
     )
 
 

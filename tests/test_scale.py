@@ -40,6 +40,11 @@ def executed(rows, capsys):
     return explained(rows, capsys).partition("Initial Plan")[0]
 
 
+def longest_method(rows, capsys):
+    rows.collect()
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, capsys, "codegen"))))
+
+
 @pytest.mark.parametrize("scorecard", SCORECARDS)
 def test_a_full_workbook_needs_one_scan_per_feed_and_stays_compiled(
     spark, awkward, configure, capsys, scorecard
@@ -50,9 +55,7 @@ def test_a_full_workbook_needs_one_scan_per_feed_and_stays_compiled(
     plan = executed(detail, capsys)
     assert {plan.count(f"{feed}.parquet") for feed in FEEDS_OF[scorecard]} == {1}
     assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
-
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(detail, capsys, "codegen"))
-    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+    assert longest_method(detail, capsys) < LONGEST_COMPILED_METHOD
 
 
 def test_scans_read_only_the_measures_of_the_workbook(spark, tmp_path, configure, capsys):
@@ -63,10 +66,11 @@ def test_scans_read_only_the_measures_of_the_workbook(spark, tmp_path, configure
     assert "order_refund" in scan and "total_costs" not in scan and "storefront" not in scan
 
 
-def test_daily_scores_scan_the_facts_once(spark, awkward, configure, capsys):
+def test_daily_scores_scan_the_facts_once_and_stay_compiled(spark, awkward, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 2000)
-    plan = explained(JOBS["daily_marketing_scores"](spark, awkward), capsys)
-    assert plan.count("marketing_facts.parquet") == 1
+    scores = JOBS["daily_marketing_scores"](spark, awkward)
+    assert explained(scores, capsys).count("marketing_facts.parquet") == 1
+    assert longest_method(scores, capsys) < LONGEST_COMPILED_METHOD
 
 
 def test_only_requesting_clients_and_requested_shapes_become_blocks(spark, tmp_path, capsys):
