@@ -95,18 +95,13 @@ class Ledger:
         ``has_facts`` tells whether the series has a row in either range.
         """
         windows = with_windows(runs.repartition(*self.subject), workbook.windows)
-        return self.look_up(self.join(windows))
+        return _at_positions(self.join(windows).select("*", *named(**_positions())))
 
     @staticmethod
     def look_up(windows: DataFrame) -> DataFrame:
         """The ``periods`` of ledger rows that have been given the bounds of a window."""
-        positions = {f"at_{name}": _position(day) for name, day in EDGES.items()}
-        # Generated columns are computed once; plain ones would be copied into every later filter.
-        return windows.selectExpr("*", f"inline(array({record(**positions)}))").selectExpr(
-            f"* EXCEPT ({_INDEX}, {', '.join(positions)})",
-            *(f"get(entries, at_{name}) AS {name}" for name in EDGES),
-            "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*positions),
-        )
+        # Generated columns are computed once; plain ones would be copied into filters on the sums.
+        return _at_positions(windows.selectExpr("*", f"inline(array({record(**_positions())}))"))
 
     def ticks(self, side: str, measure: str) -> str:
         """A measure's sum over the 'current' or 'comparison' range of a row of ``periods``."""
@@ -133,6 +128,18 @@ def _with_index(series: DataFrame) -> DataFrame:
     )
 
 
+def _positions() -> dict[str, str]:
+    return {f"at_{name}": _position(day) for name, day in EDGES.items()}
+
+
+def _at_positions(windows: DataFrame) -> DataFrame:
+    return windows.selectExpr(
+        f"* EXCEPT ({_INDEX}, {', '.join(_positions())})",
+        *(f"get(entries, at_{name}) AS {name}" for name in EDGES),
+        "NOT ({} <=> {} AND {} <=> {}) AS has_facts".format(*_positions()),
+    )
+
+
 def _position(day: str) -> str:
     """The number of the last entry on or before a day; null before the series' first day."""
     offset = f"datediff({day}, first_day)"

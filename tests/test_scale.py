@@ -102,6 +102,7 @@ def test_mistyped_years_keep_a_ledger_small_and_exact(spark, tmp_path):
 
 def test_a_client_with_very_many_channels_is_spread_over_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
     spend = spark.range(0, 100_010, 1, 2).selectExpr(
         "'shop' AS client_id",
         "DATE'2024-03-15' AS order_date",
@@ -112,7 +113,7 @@ def test_a_client_with_very_many_channels_is_spread_over_tasks(spark, configure)
     mix = spend_mix(post_channels(spend), run, Workbook(windows={"DoD PD": 1}))
     found = mix.selectExpr("variable", "currentvalue", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in found) == [(f"spend_mix_{i}", 0.09) for i in range(10)]
-    assert len({row.task for row in found}) > 1
+    assert len({row.task for row in found}) > 4
 
 
 def test_unused_workbooks_may_have_any_size(spark, tmp_path, monkeypatch):
