@@ -10,6 +10,7 @@ from shopgrade.llm.minhash import MinHash
 from shopgrade.llm.near_duplicates import duplicate_classes
 from shopgrade.llm.quality import score_quality
 from shopgrade.llm.style_tree import extract_main_text
+from shopgrade.sources.workspace import scratch_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -59,12 +60,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document its shard and slot in a random order, with a checksum of its text."""
-    records = read_table(spark, folder, "documents").select(
-        "doc_id", sharding.record_size().alias("size"), F.crc32("text").alias("text_crc32")
-    )
-    return sharding.shuffle_into_shards(records, SHARDS, size=F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    """Shuffle all documents into shard files, and list the place and checksum of each as stored."""
+    sharded = sharding.shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS)
+    return sharding.write_shards(sharded, f"{scratch_folder(spark)}/shards").select(
+        "doc_id",
+        sharding.record_size().alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -90,10 +90,14 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(sharded: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write a new folder with a subfolder per shard, whose files in name order follow the slots."""
+def write_shards(sharded: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a new folder with a subfolder per shard, and return the rows as they are stored.
+
+    The files of a shard, in the order of their names, follow the slots.
+    """
     ordered = sharded.sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").format(file_format).save(path)
+    ordered.write.save(path, file_format, partitionBy="shard")
+    return sharded.sparkSession.read.load(path, file_format, sharded.schema)
 
 
 def _fisher_yates(seed: int, index: str, length: str) -> str:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shopgrade.llm import sharding
-from shopgrade.llm.queries import document_shards
+from shopgrade.llm.queries import document_shards, read_table
 from tests.llm.corpus import by_id, documents, table, write
 
 
@@ -64,8 +64,17 @@ def test_odd_texts_without_any_python(spark, tmp_path, capsys):
     assert [found[i].text_crc32 for i in range(4)] == [None, *checksums]
     assert_even_and_gapless(found.values(), 40)
     sharded.explain()
+    sharding.shuffle_into_shards(read_table(spark, tmp_path, "documents"), 40).explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)
 
 
-def test_no_rows_give_no_rows(spark):
+def test_written_shards_give_back_every_row(spark, tmp_path):
+    docs = documents(spark, [None, "", "two\nlines", "é", {"doc_id": 3, "text": "é"}])
+    stored = sharding.write_shards(sharding.shuffle_into_shards(docs, 2), str(tmp_path / "shards"))
+    assert Counter(stored.drop("shard", "slot").collect()) == Counter(docs.collect())
+    assert_even_and_gapless(stored.collect(), 2)
+
+
+def test_no_rows_give_no_rows(spark, tmp_path):
     assert sharding.shuffle_into_shards(documents(spark, []), 3).collect() == []
+    assert document_shards(spark, write(tmp_path, documents=table([]))).collect() == []
