@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 ORDER = 3
 MAX_TRAINING_BYTES = 16 << 20
 
+# Prose costs about 2 bits a byte, strange words in a known script up to 15, unseen bytes over 20.
+MAX_BITS_PER_BYTE = 16.0
+
 _WINDOW = 1 << 19
 _LETTER = r"\pL"
 _SPACE = ord(" ")
@@ -88,15 +91,23 @@ def identify(model: LanguageModel, text: Column | str = "text") -> Column:
     return F.arrow_udf(predict, "lang_pred string, score double, bits double")(text)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` is in one of the model's languages with at least that score.
+def drop_unidentified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+) -> DataFrame:
+    """The rows whose ``text`` is in one of the model's languages with at least ``min_score``.
 
+    The score only compares the languages with each other, so one of them wins even a text in a
+    script that none has seen. Such a text goes because its code exceeds ``max_bits_per_byte``.
     A model without languages has no grounds to reject more than the texts without a letter.
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(_LETTER))
     found = identify(model)
-    return docs.where(found["bits"].isNotNull() & (found["score"] >= min_score))
+    familiar = found["bits"] <= F.octet_length("text") * float(max_bits_per_byte)
+    return docs.where(familiar & (found["score"] >= min_score))
 
 
 def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
