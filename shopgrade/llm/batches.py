@@ -19,6 +19,8 @@ def slices(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets(lengths + ROW_BYTES)[:-1] // size)):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would keep this memory all through the stages that need none.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
