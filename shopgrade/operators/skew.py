@@ -16,15 +16,21 @@ def with_group_figures(
     """Add aggregates of its whole group to each row, as a window would, but salted.
 
     Each figure is a function (min, max or sum) and its argument. Rows are spread by ``identity``,
-    and only the partial results of a group ever meet in one task.
+    and only the partial results of a group, combined on the way, ever meet in one task.
     """
     keys = [*group, "salt"]
-    whole = f"OVER (PARTITION BY {', '.join(group)})"
     salted = rows.selectExpr("*", f"pmod(xxhash64({identity}), {SALTS}) AS salt")
     partial = {name: f"{function}({value})" for name, (function, value) in figures.items()}
-    merged = {name: f"{function}({name}) {whole}" for name, (function, _) in figures.items()}
-    summary = salted.groupBy(*keys).agg(*named(**partial)).select(*keys, *named(**merged))
-    return salted.join(summary, keys).drop("salt")
+    merged = {name: f"{function}({name})" for name, (function, _) in figures.items()}
+    summary = (
+        salted.groupBy(*keys)
+        .agg(*named(**partial))
+        .groupBy(*group)
+        .agg(*named(**merged, salts="collect_list(salt)"))
+        .selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
+    )
+    # The optimizer knows the summary's size only before the explode, so it must not broadcast it.
+    return salted.join(summary.hint("merge"), keys).drop("salt")
 
 
 def with_shard(rows: DataFrame, group: Sequence[str], identity: str) -> DataFrame:
