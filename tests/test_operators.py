@@ -53,6 +53,16 @@ def test_only_large_groups_are_sharded(spark, monkeypatch):
     assert {shard for owner, shard in sizes if owner != -1} == {0}
 
 
+def test_salted_group_figures_equal_those_of_a_window(spark):
+    rows = spark.range(6000).selectExpr(
+        "id % 5000 AS id", "if(id < 2000, -1, id % 7) AS owner", "nullif(id % 7, 0) * id AS value"
+    )
+    figures = {name: (name, "value") for name in ("min", "max", "sum")}
+    salted = skew.with_group_figures(rows, ["owner"], "id", **figures)
+    plain = rows.selectExpr("*", *(f"{f}(value) OVER (PARTITION BY owner) AS {f}" for f in figures))
+    assert Counter(salted.select(plain.columns).collect()) == Counter(plain.collect())
+
+
 def test_split_running_totals_equal_plain_ones(spark):
     random = Random(1)
     values = [random.choice([0.0, 1.0, random.gauss(0, 1) ** 9]) for _ in range(300)]
