@@ -14,13 +14,15 @@ import xxhash
 # Element names by their part in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "figcaption", "caption"}
-_LANDMARKS = frozenset("nav aside footer form dialog menu button select svg video audio".split())
+_IN_LINE = frozenset("button select datalist svg canvas object video audio".split())
+_LANDMARKS = _IN_LINE.union("nav aside footer form dialog menu".split())
 _BLOCKS = (PARAGRAPHS | _LANDMARKS).union(
     "address article center details div dl fieldset figure header hgroup main ol section".split(),
-    "summary table tbody td tfoot th thead tr ul".split(),
+    "legend summary table tbody td tfoot th thead tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_IN_LINE = frozenset("button select svg video audio".split())
+# Some sites put the whole page in a form, and a menu or header that is left open swallows the rest.
+_FRAMES = frozenset("form nav header".split())
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -43,10 +45,13 @@ _BODY = frozenset("article content entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element's surroundings or topic.
 _DESCRIPTIVE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 _TOKEN = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
-    | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]) .*? (?:</\1\b[^>]*>?|\Z)
+    r"""<(?: !-- (?: -?> | .*?(?:--!?>|\Z) ) | [!?][^>]*>?
+    | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+      (?: (?:[^>]*["'\s])?/> | .*? (?:</\1\b[^>]*>?|\Z) )
     | (/?[a-z] (?: [^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | = )*+ ) >? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
@@ -60,8 +65,10 @@ class Tag(NamedTuple):
     label: str = ""
     classes: str = ""
     closes: bool = False
+    block: bool = False
     hidden: bool = False
     furniture: bool = False
+    frame: bool = False
     header: bool = False
     body: bool = False
     role: str = ""
@@ -94,16 +101,19 @@ class Page:
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
+        self._interrupted: dict[int, tuple[list[str], int, bool]] = {}
 
         tokens = _TOKEN.split(html)
         for text, source in zip(tokens[::3], [*tokens[2::3], None], strict=True):
             if text:
-                self._pieces.append(unescape(text))
+                self._pieces.append(_decoded(text))
                 self._linked += self._in_link and len(self._pieces[-1].strip())
             if source:
                 if source not in known_tags:
                     known_tags[source] = _read_tag(source)
                 self._take(known_tags[source])
+        while self._interrupted:
+            self._close()
         self._end_block()
 
     def _take(self, tag: Tag) -> None:
@@ -114,13 +124,20 @@ class Page:
         elif tag.closes:
             while self._open_names[tag.name] and self._close() != tag.name:
                 pass
-        elif tag.name in _BLOCKS or tag.hidden or self._open_names[tag.name]:
+            if tag.name == "p":
+                self._end_block()
+        elif tag.block or tag.name in _IN_LINE or tag.hidden or self._open_names[tag.name]:
             self._start(tag)
 
     def _start(self, tag: Tag) -> None:
         while tag.name in _ENDED_BY.get(self.elements[self._open[-1]].tag.name, ()):
             self._close()
-        self._end_block()
+        if tag.block:
+            self._end_block()
+        else:
+            # An icon or hidden span does not break the line, so the text goes on after it.
+            self._interrupted[len(self.elements)] = self._pieces, self._linked, self._in_link
+            self._pieces, self._linked = [], 0
         parent = self._open[-1]
         # Pages differ in their number of paragraphs, so those of one parent share a node.
         self._siblings[parent, tag.label] += tag.name not in PARAGRAPHS and tag.name != "tr"
@@ -131,9 +148,10 @@ class Page:
 
     def _close(self) -> str:
         self._end_block()
-        name = self.elements[self._open.pop()].tag.name
+        element = self._open.pop()
+        name = self.elements[element].tag.name
         self._open_names[name] -= 1
-        self._in_link = False
+        self._pieces, self._linked, self._in_link = self._interrupted.pop(element, ([], 0, False))
         return name
 
     def _end_block(self) -> None:
@@ -148,6 +166,10 @@ def fingerprint(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
 
 
+def _decoded(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _read_tag(source: str) -> Tag:
     (name, *_), *rest = _ATTRIBUTE.findall(source)
     name = name.lower()
@@ -156,6 +178,9 @@ def _read_tag(source: str) -> Tag:
     given = {key.lower(): "".join(values) for key, *values in rest}
     names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
     words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))}
+    # A custom element, such as <cookie-banner>, says by its name what others say by their class.
+    custom = set(name.split("-")) if "-" in name else set()
+    words |= custom
     unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", ""))
     role = given.get("role", name)
     advert = name not in _BLOCKS and words & _ADVERTS
@@ -163,8 +188,10 @@ def _read_tag(source: str) -> Tag:
         name,
         label=f"{name} {_SERIAL_NUMBER.sub('0', names)}".strip(),
         classes=given.get("class", ""),
+        block=(name in _BLOCKS and name not in _IN_LINE) or bool(custom & _FURNITURE),
         hidden=name not in ("html", "body") and bool("hidden" in given or unseen or advert),
         furniture=name in _LANDMARKS or (name not in HEADINGS and bool(words & _FURNITURE)),
+        frame=name in _FRAMES or "layout" in words,
         header=name == "header" or "header" in words,
         body=role in ("article", "main") or bool(words & _BODY),
         role=role,

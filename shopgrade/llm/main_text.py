@@ -58,18 +58,24 @@ def _is_menu_entry(page: Page, block: Block) -> bool:
 
 
 def _furniture(page: Page) -> list[bool]:
-    """The elements that markup rules out, unless they merely wrap the page's body."""
+    """The elements that markup rules out, unless they merely wrap the page's body.
+
+    The body shows by its title or, inside a frame, by a declared part with most of the page's text.
+    """
     lengths = [0] * len(page.elements)
     for element, text, linked in page.blocks:
         lengths[element] += len(text) - linked
     lengths = _branch_sums(page, lengths)
     titles = _branch_sums(page, [e.tag.name == "h1" or e.tag.role == "main" for e in page.elements])
+    bulky = [2 * length > lengths[0] for length in lengths]
+    declared = (e.tag.body and not e.tag.furniture for e in page.elements)
+    bodies = _branch_sums(page, [all(signs) for signs in zip(declared, bulky, strict=True)])
     out, in_body = [False], [False]
     for index, (parent, _, tag) in enumerate(page.elements[1:], 1):
         in_body.append(in_body[parent] or tag.body)
-        wrapper = titles[index] > 0 and (tag.body or 2 * lengths[index] > lengths[0])
+        wrapper = titles[index] > 0 and (tag.body or bulky[index])
         marked = (tag.furniture and not wrapper) or (tag.header and not in_body[index])
-        out.append(out[parent] or tag.hidden or marked)
+        out.append(out[parent] or tag.hidden or (marked and not (tag.frame and bodies[index])))
     return out
 
 

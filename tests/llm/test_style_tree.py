@@ -73,6 +73,18 @@ def unmarked(number):
         ("<article><p>See<ul><li><a href=x>this</a></ul><article>Nice!</article>", "See this"),
         (f"<div class='post sponsored'><h1>Head</h1></div><div id=comments>{BODY}", "Head"),
         ("<div class=c1>Box</div><div class=c2><h1>Head</h1><p>Text</div>", "Head Text"),
+        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#0;", "\ufffd A \ufffd"),
+        ("<p>a <!-->b <!--->c <!-- no --!>d", "a b c d"),
+        ('<p>a <svg><title/></svg><iframe src="x" />b<script src=//x/>no</script>', "a b"),
+        ("<p>un<span hidden>no</span>broken<svg><path/></svg>, too", "unbroken, too"),
+        ("<p>kept<span hidden>never closed", "kept"),
+        ("<div><a href=/><svg></svg>Home</a></div><p>Text", "Text"),
+        ("<article>one</p>two", "one two"),
+        ("<article>Text<cookie-banner>OK?</cookie-banner><canvas>No canvas</canvas>", "Text"),
+        (f"<form><nav>Menu</nav><div class=content><h2>Head</h2><p>{BODY}", f"Head {BODY}"),
+        (f"<div class='layout sidebar-left'><article><p>{BODY}</article><aside>Side", BODY),
+        (f"<header>Site<nav><a href=/>Home</a><article><p>{BODY}</article>", BODY),
+        (f"<nav>Menu</nav><section id=comments><article>{BODY}</article></section>", ""),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>" + "word " * 500_000, "word " * 499_999 + "word"),
         ("<nav>only a menu</nav>", ""),
