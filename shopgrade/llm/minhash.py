@@ -115,19 +115,28 @@ def confirm(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     share, whole = Fraction(str(threshold)).as_integer_ratio()
     for rows in whole_groups(batches, "tile"):
         ids, parties = rows["doc_id"].to_pylist(), rows["party"].to_pylist()
-        data, bounds = flatten(rows["shingles"])
-        sets = np.split(data.copy().view(np.uint64), bounds[1:-1] // 8)
+        sets = _unpacked(rows["shingles"])
         row_of, links = {doc: row for row, doc in enumerate(ids)}, []
         for start, end in pairwise(run_bounds(rows["tile"].to_numpy()).tolist()):
             merged: dict[int, int] = {}
             for a, partners in enumerate(rows["partners"][start:end].to_pylist(), start):
                 for b in map(row_of.get, partners):
                     ours, theirs = _root(merged, parties[a]), _root(merged, parties[b])
-                    if ours != theirs and _similar(sets[a], sets[b], share, whole):
+                    if ours == theirs:
+                        continue
+                    common, union = _overlap(sets[a], sets[b])
+                    if whole * common >= share * union:
                         merged[theirs] = ours
-                        links.append((parties[b], parties[a]))
-        node, neighbour = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"node": node, "neighbour": neighbour})
+                        links.append((parties[b], parties[a], common, union))
+        node, neighbour, common, union = np.array(links, np.int64).reshape(-1, 4).T
+        distance = 1 - common / union
+        yield pa.record_batch({"node": node, "neighbour": neighbour, "distance": distance})
+
+
+def distances(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """Row by row, the Jaccard distance between two columns of non-empty ``full_sets``."""
+    overlaps = map(_overlap, _unpacked(ours), _unpacked(theirs))
+    return pa.array([1 - common / union for common, union in overlaps], pa.float64())
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -156,9 +165,15 @@ def _sequential_test(
     return a[order], b[order]
 
 
-def _similar(ours: np.ndarray, theirs: np.ndarray, share: int, whole: int) -> bool:
+def _unpacked(sets: pa.Array) -> list[np.ndarray]:
+    data, bounds = flatten(sets)
+    return np.split(data.copy().view(np.uint64), bounds[1:-1] // 8)
+
+
+def _overlap(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and of the union."""
     common = int(np.count_nonzero(ours.take(ours.searchsorted(theirs), mode="clip") == theirs))
-    return whole * common >= share * (len(ours) + len(theirs) - common)
+    return common, len(ours) + len(theirs) - common
 
 
 def _root(merged: dict[int, int], party: int) -> int:

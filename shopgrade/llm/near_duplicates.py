@@ -9,8 +9,9 @@ Classes need connections, not every link, so a large group of copies costs linea
 
 1. Documents with equal sets are collapsed into one.
 2. Each document is checked against one central document, its hub, and joins the hub's party.
-3. The candidate pairs that still lie in different parties are all checked. Buckets are cut into
-   tiles of bounded size for that, and pairs inside a bucket's largest party are never formed.
+3. Two large parties are left alone if the distance between their hubs proves that no link exists.
+4. The other candidate pairs that lie in different parties are all checked. Buckets are cut into
+   tiles of bounded size for that, and pairs inside a large party are never formed.
 """
 
 from collections.abc import Callable
@@ -30,6 +31,7 @@ BLOCK_DOCUMENTS = 256
 
 # A document takes one place in a block for each so many shingles, which bounds a tile's bytes.
 _SHINGLES_PER_PLACE = 4_096
+_ROUNDING = 1e-9
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -60,14 +62,18 @@ def duplicate_classes(
         members = store(_shared_buckets(distinct, settings, store))
         candidates = store(members.groupBy("doc_id").agg(*named(centrality="sum(bucket_size)")))
         candidates = broadcast_if_small(candidates)
-        sets = docs.join(candidates, "doc_id", "left_semi").mapInArrow(
-            partial(minhash.full_sets, settings), "doc_id long, shingles binary"
+        sets = store(
+            docs.join(candidates, "doc_id", "left_semi").mapInArrow(
+                partial(minhash.full_sets, settings), "doc_id long, shingles binary"
+            )
         )
         signatures = distinct.select("doc_id", "signature").join(candidates, "doc_id", "left_semi")
-        verified = partial(_links, settings, store(signatures), store(sets))
+        verified = partial(_links, settings, store(signatures), sets)
 
         spokes = store(verified(_hub_tiles(members, candidates, block_documents, store)))
-        bridges = verified(_remaining_tiles(members, spokes, block_documents, store))
+        campers, camps = _camps(members, spokes, block_documents, store)
+        meetings = store(_meetings(camps, sets, settings.threshold, store))
+        bridges = verified(_meeting_tiles(campers, meetings))
         links = spokes.unionByName(bridges).selectExpr("'' AS client_id", "node", "neighbour")
         components = store(connected_components(links).withColumnRenamed("node", "original"))
         return materialize(
@@ -141,40 +147,72 @@ def _hub_tiles(members: DataFrame, candidates: DataFrame, block: int, store: Sto
     )
 
 
-def _remaining_tiles(members: DataFrame, spokes: DataFrame, block: int, store: Store) -> DataFrame:
-    """Cover every pair in a bucket that has a document outside the bucket's largest party.
+def _camps(
+    members: DataFrame, spokes: DataFrame, block: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Divide each bucket of several parties into camps: one per large party, one for all others.
 
-    The outsiders fill the first blocks of a bucket and meet every block; the largest party fills
-    the other blocks and meets only the outsiders.
+    Gives the members with their ``camp``, and the camps. That of a large party has its ``hub``,
+    and the greatest distance of a member from it as its ``radius``.
     """
-    hubs = broadcast_if_small(spokes.selectExpr("node AS doc_id", "neighbour AS hub"))
-    members = members.join(hubs, "doc_id", "left").withColumn("party", F.coalesce("hub", "doc_id"))
-    divided = (
-        members.groupBy("bucket", "party")
-        .agg(*named(places="sum(places)"))
-        .groupBy("bucket")
-        .agg(*named(largest="max(struct(places, party))", places="sum(places)"))
-        .where("places > largest.places")
+    joined = spokes.selectExpr("node AS doc_id", "neighbour", "distance")
+    members = members.join(broadcast_if_small(joined), "doc_id", "left").withColumn(
+        "party", F.coalesce("neighbour", "doc_id")
+    )
+    parties = store(
+        members.groupBy("bucket", "bucket_size", "party")
+        .agg(*named(size="count(*)", places="sum(places)", radius="coalesce(max(distance), 0)"))
+        .where("size < bucket_size")
+        .selectExpr("*", f"if(2 * places > {block}, party, NULL) AS hub")
+        .withColumn("camp", F.xxhash64("bucket", "hub"))
+    )
+    camps = parties.groupBy("bucket", "camp", "hub").agg(
+        *named(blocks=f"ceil(sum(places) / {block})", radius="max(radius)")
+    )
+    homes = broadcast_if_small(parties.select("bucket", "party", "camp"))
+    return members.join(homes, ["bucket", "party"]), store(camps)
+
+
+def _meetings(camps: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """Give each camp the camps of its bucket that it may have a link to; a mixed one meets itself.
+
+    Jaccard distance is a metric, so members of two camps are at least as far apart as their hubs
+    less both radii.
+    """
+
+    def other(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"other_{c}" for c in rows.columns if c != "bucket"})
+
+    pairs = camps.join(other(camps), "bucket").where("camp != other_camp OR hub IS NULL")
+    rivals = store(pairs.select("hub", "other_hub").dropna().distinct())
+    if not rivals.isEmpty():
+        hubs = sets.withColumnRenamed("doc_id", "hub")
+        hubs = store(hubs.join(broadcast_if_small(rivals), "hub", "left_semi"))
+        gap = F.arrow_udf(minhash.distances, "double")("shingles", "other_shingles").alias("gap")
+        gaps = rivals.join(hubs, "hub").join(other(hubs), "other_hub").select(*rivals.columns, gap)
+        pairs = pairs.join(broadcast_if_small(store(gaps)), rivals.columns, "left").where(
+            f"coalesce(gap, 0) <= radius + other_radius + {1 - threshold + _ROUNDING}D"
+        )
+    return pairs.select("camp", "blocks", "other_camp", "other_blocks")
+
+
+def _meeting_tiles(campers: DataFrame, meetings: DataFrame) -> DataFrame:
+    """A tile for each block of a camp with each block of a camp that it meets."""
+    seated = (
+        campers.join(broadcast_if_small(meetings), "camp")
+        .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS other_block")
         .selectExpr(
-            "bucket",
-            "largest.party AS largest_party",
-            f"ceil(largest.places / {block}) AS inner_blocks",
-            f"ceil((places - largest.places) / {block}) AS outer_blocks",
+            "*",
+            "xxhash64(camp, pmod(xxhash64(doc_id), blocks)) AS own",
+            "xxhash64(other_camp, other_block) AS other",
         )
     )
-    inside = "party = largest_party"
-    seated = members.join(broadcast_if_small(store(divided)), "bucket").selectExpr(
-        "*",
-        f"if({inside}, outer_blocks + pmod(xxhash64(doc_id), inner_blocks),"
-        " pmod(xxhash64(doc_id), outer_blocks)) AS own",
-        f"explode(sequence(0, outer_blocks + if({inside}, 0, inner_blocks) - 1)) AS other",
-    )
     return seated.select(
         "doc_id",
         "party",
         "band",
         *named(
-            tile="xxhash64(bucket, least(own, other), greatest(own, other))",
+            tile="xxhash64(least(own, other), greatest(own, other))",
             probe="own <= other",
             target="own >= other",
         ),
@@ -195,5 +233,5 @@ def _links(
         "tile long, doc_id long, party long, partners array<long>",
     )
     return by_tile(survivors, sets).mapInArrow(
-        partial(minhash.confirm, settings.threshold), "node long, neighbour long"
+        partial(minhash.confirm, settings.threshold), "node long, neighbour long, distance double"
     )

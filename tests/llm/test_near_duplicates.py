@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from shopgrade.llm import frames, minhash
+from shopgrade.llm import frames, minhash, near_duplicates
 from shopgrade.llm.definitions import DUPLICATE_DOCUMENTS_SQL
 from shopgrade.llm.minhash import MinHash
 from shopgrade.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -28,6 +28,29 @@ def test_borderline_groups_in_small_unbroadcast_tiles(spark, tmp_path, monkeypat
     assert_matches_sql(found.toArrow(), DUPLICATE_DOCUMENTS_SQL, folder)
 
 
+def test_two_large_groups_that_share_buckets_cost_linear_work(spark, monkeypatch):
+    seats, links = [], near_duplicates._links
+
+    def counting(settings, signatures, sets, tiles):
+        seats.append(tiles.count())
+        return links(settings, signatures, sets, tiles)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    texts = [f"{prose(1, 250)} {prose(2 + i % 2, 50)} stamp{i}" for i in range(1_000)]
+    found = duplicate_classes(documents(spark, texts), block_documents=16).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i % 2 for i in range(1_000)}
+    assert sum(seats) < 3 * len(texts)
+
+
+def test_one_link_at_their_rims_joins_two_large_groups(spark):
+    stream = prose(1, 130).split()
+    left, left_rim, right_rim, right = (" ".join(stream[at : at + 100]) for at in (0, 6, 16, 22))
+    texts = [f"{text} stamp{i}" for text in (left, right) for i in range(60)]
+    docs = documents(spark, [*texts, left_rim, right_rim])
+    found = duplicate_classes(docs, MinHash(bands=120, rows=2), block_documents=16)
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_are_handled(spark):
     exactly, short, long = prose(1, 104).split(), prose(2, 104).split(), prose(3, 150_000)
     texts = [" ".join(words) for words in (exactly, exactly[:84], short, short[:83])]
