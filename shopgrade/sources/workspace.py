@@ -1,8 +1,9 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def staged_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Like ``staged``, as a bucketed table, which Spark groups by the keys without a shuffle."""
+    spark, name = rows.sparkSession, f"shopgrade_staged_{uuid4().hex}"
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    try:
+        rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{folder.path}/rows")
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.discard()
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
