@@ -1,7 +1,8 @@
 """DataFrame helpers that the operators share."""
 
+import logging
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,32 @@ from shopgrade.sources.workspace import materialize, staged
 
 BROADCAST_ROWS = 500_000
 
+Store = Callable[[DataFrame], DataFrame]
+
+log = logging.getLogger(__name__)
+
 
 @contextmanager
-def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch() -> Iterator[Store]:
     """Gives a function that stores tables in the shared folder until the block ends."""
     with ExitStack() as tables:
         yield lambda rows: tables.enter_context(staged(rows))
 
 
+@contextmanager
+def relay(
+    stage: Callable[[DataFrame], AbstractContextManager[DataFrame]] = staged,
+) -> Iterator[Store]:
+    """Like ``scratch``, but each table is released as soon as the next one has been written."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(stage(rows))
+
+        yield store
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS``.
 
@@ -33,9 +52,15 @@ def is_key(rows: DataFrame, column: str) -> bool:
 
 
 def one_row_per_id(rows: DataFrame, column: str = "doc_id") -> DataFrame:
-    """Leave out rows without an id, and of those that share one keep the greatest as JSON."""
+    """Leave out rows without an id, and of those that share one keep the greatest as JSON.
+
+    A warning says how many rows go.
+    """
     if is_key(rows, column):
         return rows
+    total, numbered, ids = rows.agg(F.count("*"), F.count(column), F.count_distinct(column)).first()
+    message = "leaving out %d rows without a %s, and %d that repeat one"
+    log.warning(message, total - numbered, column, numbered - ids)
     whole = rows.select(F.col(column).alias("id"), F.struct("*").alias("row"))
     chosen = whole.where("id IS NOT NULL").groupBy("id").agg(F.max_by("row", F.to_json("row")))
     return chosen.toDF("id", "row").select("row.*")
@@ -67,3 +92,8 @@ def sample_texts(rows: DataFrame, max_bytes: int, seed: int = 0) -> DataFrame:
 def pieces(total: int, size: int) -> int:
     """How many pieces of a given size hold a total; at least one."""
     return max(1, -(-total // size))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

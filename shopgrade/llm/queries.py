@@ -1,16 +1,19 @@
 """Each operator applied to a whole table of an input folder, with its production parameters."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrade.llm import language, mixing, search, secrets, sharding
+from shopgrade.llm import language, mixing, search, secrets, sharding, vector_codes
 from shopgrade.llm.backoff import backoff_scores
 from shopgrade.llm.decontamination import contamination
+from shopgrade.llm.frames import broadcast_if_small
 from shopgrade.llm.minhash import MinHash
 from shopgrade.llm.near_duplicates import duplicate_classes
 from shopgrade.llm.quality import score_quality
 from shopgrade.llm.style_tree import extract_main_text
-from shopgrade.sources.workspace import scratch_folder
+from shopgrade.sources.workspace import materialize, scratch_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -120,3 +123,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to four bytes, and give what it and its label lose by that."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = vector_codes.integer_vectors(embeddings, "vec_id", "embedding", 1024, ["label"])
+    codebooks = vector_codes.fit_codebooks(vectors, parts=4, entries=256, rounds=4)
+    codes = materialize(vector_codes.encode(vectors, codebooks))
+    labels = codes.groupBy(codes.label.alias("summed")).agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.ravel()))
+    return codes.join(broadcast_if_small(materialize(labels)), F.expr("label <=> summed")).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
