@@ -40,13 +40,20 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return newest.selectExpr(*keys, "newest.*")
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """A hash of some columns. Hashing skips nulls, so a flag keeps each value in its place."""
+    return "xxhash64(" + ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns) + ")"
+
+
 def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key, a ``fingerprint`` of its rows that any addition, removal or correction changes."""
-    # Hashing skips nulls, so each value comes with a flag that keeps it in its place.
-    hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    """Per key, a ``fingerprint`` of its rows that any addition, removal or correction changes.
+
+    The keys play no part in it, so keys with the same rows have the same fingerprint.
+    """
+    values = [name for name in rows.columns if name not in keys]
     halves = "sum(shiftright(hash, 32)), sum(shiftright(shiftleft(hash, 32), 32))"
     return (
-        rows.selectExpr(*keys, f"xxhash64({hashed}) AS hash")
+        rows.selectExpr(*keys, f"{row_hash(values)} AS hash")
         .groupBy(*keys)
         .agg(*named(fingerprint=f"xxhash64(count(*), {halves})"))
     )
@@ -95,14 +102,16 @@ def append_once(table: Table, rows: DataFrame, load: Load) -> None:
         table.write(rows, loads=[load])
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
+def replace_groups(
+    table: Table, groups: DataFrame, rows: DataFrame, loads: Sequence[Load] = ()
+) -> None:
     """Make ``rows`` the only rows of the given groups; a group without any disappears."""
     if not table.exists:
-        table.write(rows)
+        table.write(rows, loads=loads)
         return
     touched = table.partitions_of(groups)
     others = without_keys_in(table.read(touched), groups, groups.columns)
-    table.write(others.unionByName(rows), touched)
+    table.write(others.unionByName(rows), touched, loads)
 
 
 def rederive(

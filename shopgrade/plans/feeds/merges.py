@@ -13,7 +13,7 @@ from shopgrade.functions.arithmetic import money
 from shopgrade.functions.dates import month_of
 from shopgrade.operators.merging import accumulate
 from shopgrade.operators.orders import NOT_CANCELLED, ORDER_MONTH, merge_versions
-from shopgrade.sources.deliveries import Delivery, deliveries, files_of
+from shopgrade.sources.deliveries import Delivery, deliveries
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.schemas import COLUMNS, MEASURES, MONEY
@@ -38,11 +38,12 @@ def revenue_daily_merge(
 
     ``revenue_daily_files`` lists the files that the table contains. New ones are applied in loads
     cut by ``loaded_at``. A stopped run resumes after its last load, and a repeated one finds
-    nothing to do. Rows add up, so a merged file must not be changed or delivered under a new name.
+    nothing to do. Files are known by their content, so they may be moved, renamed or copied anew;
+    but rows add up, so a merged file whose content has changed is refused.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("revenue_daily", month_of("order_date"))
-    for delivery in deliveries(outputs, "revenue_daily", files_of(inputs.read("revenue_facts"))):
+    for delivery in deliveries(outputs, "revenue_daily", *inputs.files("revenue_facts")):
         facts = inputs.read_files("revenue_facts", delivery.paths)
         for rows, load in _loads(table, delivery, facts, "loaded_at", cuts):
             merge_revenue_load(table, rows, load)
@@ -72,8 +73,8 @@ def current_orders_merge(
     ``orders_files``. Merging a version twice, or an old one late, changes nothing.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    table, files = outputs.table("orders", ORDER_MONTH), files_of(inputs.read("shop_orders"))
-    for delivery in deliveries(outputs, "orders", files, repeatable=True):
+    table = outputs.table("orders", ORDER_MONTH)
+    for delivery in deliveries(outputs, "orders", *inputs.files("shop_orders"), repeatable=True):
         versions = inputs.read_files("shop_orders", delivery.paths)
         for rows, load in _loads(table, delivery, versions, "updated_at", cuts):
             merge_versions(table, rows, [load])
@@ -84,8 +85,7 @@ def _loads(
     table: Table, delivery: Delivery, rows: DataFrame, time: str, cuts: Sequence[datetime.datetime]
 ) -> Iterator[tuple[DataFrame, Load]]:
     """The parts of a delivery that the table lacks. The last one completes the delivery."""
-    progress = f"delivery {delivery.number} before"
-    done = table.last_load(progress)
+    done = table.last_load(delivery.progress)
     micros = {(cut - _EPOCH) // datetime.timedelta(microseconds=1) for cut in cuts}
     ahead = sorted(cut for cut in micros if done is None or cut > done)
     for since, until in pairwise([done, *ahead, None]):
@@ -93,4 +93,4 @@ def _loads(
         if until is None:
             yield rows.where(f"{later} OR {time} IS NULL"), delivery.load
         elif not (part := rows.where(f"{later} AND {time} < timestamp_micros({until})")).isEmpty():
-            yield part, Load(progress, until)
+            yield part, Load(delivery.progress, until)

@@ -1,54 +1,122 @@
-"""Reading CSV files whose columns are found by their header."""
+"""Reading CSV files whose columns are found by their header, without changing a cell.
+
+A file's records may end with LF, CRLF or CR, as long as they all end as its header does.
+"""
 
 import csv
+import io
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopgrade.functions.expressions import named
+from shopgrade.operators.stacking import stack
+from shopgrade.sources.files import verbatim, with_source
 from shopgrade.sources.schemas import SchemaError
 
 UNREADABLE = "unreadable_record"
 READING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE, "timeZone": "UTC"}
 
-# The files that have each header.
-Layouts = Mapping[tuple[str, ...], list[str]]
+# Readers and published tables add columns of these names.
+_RESERVED = (UNREADABLE, "source_file", "part")
+_MAX_HEADER_LINES = 1_000
+
+
+class Layout(NamedTuple):
+    """The cells of a file's header, and what ends its records."""
+
+    header: tuple[str, ...]
+    line_end: str = "\n"
+
+
+# The files that have each layout.
+Layouts = Mapping[Layout, list[str]]
 
 
 def csv_layouts(spark: SparkSession, paths: Sequence[str]) -> Layouts:
-    """Group files by their header, which tasks read. A file without any line has no header."""
-    lines = spark.read.text(list(paths)).where("_metadata.file_block_start = 0")
+    """Group files by their first line, which tasks read. An empty file has no layout."""
+    lines = _lines(spark, paths).where("_metadata.file_block_start = 0")
+    first_line = r"regexp_extract(min_by(value, line) || '\n', '^[^\r]*(\r\n?)?', 0)"
     groups = (
         with_source(lines.selectExpr("value", "monotonically_increasing_id() AS line"))
         .groupBy("source_file")
-        .agg(*named(header="min_by(value, line)"))
-        .groupBy("header")
+        .agg(*named(start=first_line))
+        .groupBy("start")
         .agg(*named(files="collect_list(source_file)"))
     )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for header, files in groups.collect():
-        names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
-        layouts.setdefault(tuple(names), []).extend(files)
+    layouts: dict[Layout, list[str]] = {}
+    for start, files in groups.collect():
+        ends_inside_a_cell = start.count('"') % 2
+        for file in files:
+            layout = _layout(_opening(spark, file) if ends_inside_a_cell else start)
+            layouts.setdefault(layout, []).append(file)
+    return layouts
+
+
+def download_layouts(spark: SparkSession, paths: Sequence[str]) -> Layouts:
+    """Like ``csv_layouts``, but an empty file is a failed download and raises ``SchemaError``."""
+    layouts = csv_layouts(spark, paths)
+    if sum(map(len, layouts.values())) < len(paths):
+        raise SchemaError(f"{min(set(paths).difference(*layouts.values()))} has no header")
     return layouts
 
 
 def require_columns(layouts: Layouts, required: Collection[str]) -> None:
     """Raise ``SchemaError``, naming a file, unless all layouts have the columns."""
-    for header, files in layouts.items():
-        if missing := [name for name in required if name not in header]:
+    for layout, files in layouts.items():
+        if missing := [name for name in required if name not in layout.header]:
             raise SchemaError(f"{min(files)} lacks required columns: {', '.join(missing)}")
 
 
-def read_csv(spark: SparkSession, layouts: Layouts, types: StructType) -> list[DataFrame]:
-    """The records of each layout, since Spark matches CSV columns by position."""
+def read_csv(spark: SparkSession, layouts: Layouts, types: StructType) -> DataFrame:
+    """The records of all files, with the declared columns and any others as text.
+
+    Spark matches CSV columns by position, so each layout is read on its own. Naming its line end
+    stops the reader from translating the line breaks inside cells.
+    """
     # With a null marker that no field contains, only unquoted empty fields are read as null.
-    dialect = {"header": True, "multiLine": True, "escape": '"', "nullValue": uuid4().hex}
-    return [
-        with_source(spark.read.load(files, "csv", schema_of(header, types), **dialect, **READING))
-        for header, files in layouts.items()
-    ]
+    dialect = {"header": True, "multiLine": True, "escape": '"', "nullValue": uuid4().hex} | READING
+    parts = [spark.read.csv([], schema_of(types.names, types))]
+    for (header, line_end), files in layouts.items():
+        schema = schema_of(column_names(header, types.names), types)
+        parts.append(spark.read.load(verbatim(files), "csv", schema, lineSep=line_end, **dialect))
+    return stack(map(with_source, parts))
+
+
+def read_cells(spark: SparkSession, layouts: Layouts, names: Sequence[str]) -> DataFrame:
+    """The named cells of a sheet's rows as typed, their ``source_file`` and their ``line`` order.
+
+    A cell that its file or row lacks is empty. A row with more cells than the header cannot be
+    trusted, so it has its raw text as ``unreadable_record``.
+    """
+    types = StructType([StructField(name, StringType()) for name in names])
+    cells = [f"coalesce(`{name}`, '') AS `{name}`" for name in names]
+    commas = f"""regexp_count(regexp_replace({UNREADABLE}, '"[^"]*"', ''), ',')"""
+
+    def rows(layout: Layout, own: Layouts) -> DataFrame:
+        return read_csv(spark, own, types).selectExpr(
+            *cells,
+            f"if({commas} >= {len(layout.header)}, {UNREADABLE}, NULL) AS {UNREADABLE}",
+            "source_file",
+            "monotonically_increasing_id() AS line",
+        )
+
+    return stack([rows(Layout(()), {}), *(rows(key, {key: layouts[key]}) for key in layouts)])
+
+
+def column_names(header: Sequence[str], declared: Collection[str]) -> list[str]:
+    """Distinct names for a header's columns. A blank or repeated one is named by its position."""
+    names, taken = [], {name.lower() for name in (*declared, *_RESERVED)}
+    for position, name in enumerate(header, start=1):
+        if name not in declared or name in names:
+            while not name.strip() or name.lower() in taken:
+                name = f"{name.strip() or 'column'}_{position}"
+            taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def schema_of(names: Collection[str], types: StructType) -> StructType:
@@ -60,7 +128,16 @@ def schema_of(names: Collection[str], types: StructType) -> StructType:
     return schema
 
 
-def with_source(records: DataFrame) -> DataFrame:
-    """Add the path of each record's ``source_file``."""
-    path = "url_decode(replace(input_file_name(), '+', '%2B'))"
-    return records.selectExpr("*", f"{path} AS source_file")
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(verbatim(paths), lineSep="\n")
+
+
+def _opening(spark: SparkSession, path: str) -> str:
+    return "".join(f"{row.value}\n" for row in _lines(spark, [path]).take(_MAX_HEADER_LINES))
+
+
+def _layout(start: str) -> Layout:
+    text = io.StringIO(start.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    header = next(csv.reader(text))
+    record = text.getvalue()[: text.tell()]
+    return Layout(tuple(header), record[len(record.rstrip("\r\n")) :])

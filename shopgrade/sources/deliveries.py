@@ -1,21 +1,30 @@
 """Telling the input files that a table already contains from those that it does not.
 
+A file is known by its name within the input folder and a digest of its content, so moving, renaming
+or copying the input anew changes nothing. Its path, size and time only spare reading it again.
+
 The files that are new at one run form a *delivery*. It is logged, in a table beside the target,
 before any of it is applied, and the commit that completes it records its number. A run after a stop
-therefore finds exactly the files that the stopped run was working on.
+therefore finds exactly the files that the stopped run had begun to apply, wherever they are now.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from shopgrade.sources.outputs import Load, Outputs, Table
+from shopgrade.functions.expressions import named
+from shopgrade.operators.stacking import stack
+from shopgrade.sources.files import digests, listing
+from shopgrade.sources.outputs import Load, Outputs
 from shopgrade.sources.workspace import staged
 
 _COMPLETED = "deliveries"
-_FILE = ["path", "length", "modificationTime"]
+_STAMP = ["source_file", "name", "length", "modified_at"]
+_IDENTITY = ["name", "digest"]
+
+# The delivery under which the log notes a known file's new path or time.
+_SIGHTINGS = 0
 
 
 class RewrittenFileError(ValueError):
@@ -23,62 +32,101 @@ class RewrittenFileError(ValueError):
 
 
 class Delivery(NamedTuple):
-    """Files to apply. The last commit that applies them must record ``load``."""
+    """Files to apply. The last commit that does so records ``load``, earlier ones ``progress``."""
 
     number: int
-    paths: tuple[str, ...]
+    paths: tuple[str, ...] = ()
 
     @property
     def load(self) -> Load:
         """The mark of this delivery in a table's commits."""
         return Load(_COMPLETED, self.number)
 
-
-def files_of(rows: DataFrame) -> list[str]:
-    """The paths of the files behind a table."""
-    return sorted(map(unquote, rows.inputFiles()))
+    @property
+    def progress(self) -> str:
+        """The source of the loads that apply only a part of this delivery."""
+        return f"delivery {self.number} before"
 
 
 def deliveries(
-    outputs: Outputs,
-    name: str,
-    paths: Sequence[str],
-    repeatable: bool = False,
-    check: Callable[[tuple[str, ...]], object] = lambda paths: None,
+    outputs: Outputs, name: str, folder: str, paths: Sequence[str], repeatable: bool = False
 ) -> Iterator[Delivery]:
-    """What the named table still lacks of some files: an unfinished delivery, then a new one.
+    """What the named table lacks of a folder's files: an unfinished delivery, then a new one.
 
-    A file is known by its path, size and time. One that has changed is delivered again if applying
-    rows twice is ``repeatable``, and refused otherwise. ``check`` may refuse new files by raising,
-    and nothing is logged then. A table that does not exist yet gets a delivery even of no files.
+    Equal files that lie side by side each count. A file whose content has changed is delivered
+    again if applying rows twice is ``repeatable``, and refused otherwise. A table that does not
+    exist yet gets a delivery even of no files.
     """
     target, log = outputs.table(name), outputs.table(f"{name}_files", "delivery")
     if target.exists and not (log.exists or repeatable):
         raise FileNotFoundError(f"{name}_files is missing, so files might be added to {name} twice")
-    number = (target.last_load(_COMPLETED) or 0) + 1
-    if log.has_applied(Load(_COMPLETED, number)):
-        yield Delivery(number, _paths(log.read([str(number)])))
-        number += 1
-
-    files = outputs.spark.read.load(list(paths), "binaryFile").select(*_FILE)
-    with staged(files.join(log.read(), _FILE, "left_anti") if log.exists else files) as unseen:
-        delivery = Delivery(number, _paths(unseen))
-        if log.exists and not delivery.paths:
-            return
+    due = Delivery((target.last_load(_COMPLETED) or 0) + 1)
+    begun = target.last_load(due.progress) is not None
+    number = due.number + begun
+
+    files = listing(outputs.spark, folder, paths)
+    nothing = files.limit(0).selectExpr("*", "'' AS digest", "0 AS delivery")
+    logged = log.read().where(f"delivery < {number}") if log.exists else nothing
+    unread = _paths(files.join(logged, _STAMP, "left_anti"))
+    if target.exists and not (unread or begun):
+        return
+
+    with staged(_classified(_with_digests(files, logged, unread), logged)) as present:
+        if begun:
+            yield _found_again(due, present, logged, repeatable)
         if log.exists and not repeatable:
-            _refuse_rewritten(unseen, log, name)
-        check(delivery.paths)
-        log.write(unseen.selectExpr("*", f"{number} AS delivery"), loads=[delivery.load])
-    yield delivery
+            _refuse_rewritten(present, logged, name)
+        delivery = Delivery(number, _paths(present.where("is_new")))
+        entries = present.where("was_read").selectExpr(
+            *_STAMP, "digest", f"if(is_new, {number}, {_SIGHTINGS}) AS delivery"
+        )
+        log.write(entries, replacing=[str(number)])
+    if delivery.paths or not target.exists:
+        yield delivery
+
+
+def _with_digests(files: DataFrame, logged: DataFrame, unread: Sequence[str]) -> DataFrame:
+    # Subfolders such as client_id=7 hold a value of every row, so they are part of the content.
+    values = "array_join(regexp_extract_all(name, '([^/]*=[^/]*/)'), '')"
+    read = files.join(digests(files.sparkSession, unread), "source_file")
+    remembered = files.join(logged.select(*_STAMP, "digest"), _STAMP)
+    return stack(
+        [
+            read.selectExpr(*_STAMP, f"{values} || digest AS digest", "true AS was_read"),
+            remembered.selectExpr("*", "false AS was_read"),
+        ]
+    )
+
+
+def _classified(files: DataFrame, logged: DataFrame) -> DataFrame:
+    """A file ``is_new`` if the folder holds more copies of its content than were ever applied."""
+    known = logged.select(*_IDENTITY).distinct().selectExpr("*", "true AS is_known")
+    applied = logged.groupBy("digest").agg(*named(applied=f"count_if(delivery != {_SIGHTINGS})"))
+    copy = "row_number() OVER (PARTITION BY digest ORDER BY is_known DESC, name)"
+    return (
+        files.join(known, _IDENTITY, "left")
+        .join(applied, "digest", "left")
+        .fillna({"is_known": False, "applied": 0})
+        .selectExpr("*", f"{copy} AS copy")
+        .selectExpr("*", "NOT is_known AND copy > applied AS is_new")
+    )
+
+
+def _found_again(due: Delivery, present: DataFrame, logged: DataFrame, partly: bool) -> Delivery:
+    wanted = logged.where(f"delivery = {due.number}")
+    paths = _paths(present.join(wanted.groupBy("digest").count(), "digest").where("copy <= count"))
+    if len(paths) < wanted.count() and not partly:
+        raise FileNotFoundError(f"delivery {due.number} is half applied, but some files are gone")
+    return due._replace(paths=paths)
 
 
 def _paths(files: DataFrame) -> tuple[str, ...]:
-    return tuple(sorted(row.path for row in files.select("path").collect()))
+    return tuple(sorted(row.source_file for row in files.select("source_file").collect()))
 
 
-def _refuse_rewritten(unseen: DataFrame, log: Table, name: str) -> None:
-    if file := unseen.join(log.read(), "path", "left_semi").first():
+def _refuse_rewritten(present: DataFrame, logged: DataFrame, name: str) -> None:
+    if file := present.where("is_new").join(logged, "name", "left_semi").first():
         raise RewrittenFileError(
-            f"{file.path} has changed since it was added to {name}; deliver corrections as new"
-            " files, or build the table again in a new output folder"
+            f"{file.source_file} has changed since it was added to {name}; deliver corrections as"
+            " new files, or build the table again in a new output folder"
         )

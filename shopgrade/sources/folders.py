@@ -15,6 +15,10 @@ class Folder:
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._path_type(self.path).getFileSystem(settings)
 
+    def depth(self) -> int:
+        """How many names its absolute path has."""
+        return self._files.makeQualified(self._path_type(self.path)).depth()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._at(name))

@@ -1,12 +1,14 @@
 """The input folder: fact feeds, orders, hand-kept sheets and configuration."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.session import together
+from shopgrade.sources.files import files_of, verbatim
 from shopgrade.sources.folders import Folder
 from shopgrade.sources.outputs import Table
 from shopgrade.sources.schemas import FEEDS, SchemaError, conform, ddl
@@ -40,6 +42,14 @@ class Inputs:
         tables = together(partial(self.read, name) for name in names)
         return dict(zip(names, tables, strict=True))
 
+    def with_table(self, name: str, rows: DataFrame) -> Self:
+        """The same inputs, with the given rows in place of one table."""
+        return replace(self, _opened=self._opened | {name: conform(rows, name)})
+
+    def files(self, name: str) -> tuple[str, list[str]]:
+        """Where a table lies, and the paths of its files."""
+        return self._locate(name)[0], files_of(self.read(name))
+
     def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
         """The rows in some of a table's files."""
         return conform(self._open(name, paths), name) if paths else self.read(name).limit(0)
@@ -62,10 +72,10 @@ class Inputs:
 
     def _open(self, name: str, files: Sequence[str] = ()) -> DataFrame:
         path, form = self._locate(name)
-        reader, paths = self.spark.read, list(files) or [path]
+        reader, paths = self.spark.read, verbatim(files) or [path]
         if form == "published":
             table = Table(self.spark, path).read()
-            return reader.schema(table.schema).parquet(*files) if files else table
+            return reader.schema(table.schema).parquet(*paths) if files else table
         if any(f"/{name}.{form}/" in file for file in files):
             # Keeps the columns that a partitioned table holds in the names of its subfolders.
             reader = reader.option("basePath", path)

@@ -1,71 +1,181 @@
-"""Loading scorecard requests from CSV downloads of the hand-kept request tab."""
+"""Keeping the table of scorecard requests in step with CSV downloads of hand-kept tabs.
 
-from functools import cache
+A download is one version of a tab. Loading it replaces that tab's earlier version, row by row:
+
+* ``run_requests`` holds the current requests, each with its ``request_tab``.
+* ``removed_requests`` holds those that a later version no longer had.
+* ``request_tabs`` lists every loaded version with a digest of its cells.
+* ``unreadable_run_requests`` holds the rows of the current versions that were set aside.
+
+``run_requests`` is committed last, and that commit completes the load. What a stopped load wrote to
+the other tables is overwritten by the next, which takes the same number.
+"""
+
+import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shopgrade.functions.expressions import table_of
-from shopgrade.operators.merging import append_once
+from shopgrade.functions.expressions import constant, table_of
+from shopgrade.operators.matching import match_rows
+from shopgrade.operators.merging import BUCKETS, bucket_of, fingerprints, replace_groups
 from shopgrade.operators.stacking import stack
+from shopgrade.session import together
 from shopgrade.sources import csv_files
 from shopgrade.sources.csv_files import UNREADABLE
-from shopgrade.sources.deliveries import deliveries, files_of
-from shopgrade.sources.outputs import Outputs, Table
+from shopgrade.sources.files import files_under, listing
+from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.schemas import COLUMNS
 from shopgrade.sources.workspace import staged
 
 REQUIRED = ("client_id", "input_date", "tree_name")
 
 _CELLS = [*REQUIRED, "filters"]
-_RECORD = [*_CELLS, UNREADABLE, "source_file"]
+_MATCHED_ON = ["request_tab", "cells_digest"]
+_STORED = [*COLUMNS["run_requests"], *_MATCHED_ON, "added_in"]
+_LOADS, _IDS = "downloads", "request ids"
 
+log = logging.getLogger(__name__)
 
-def load_requests(outputs: Outputs, folder: str) -> DataFrame:
-    """Append the downloads in a folder that are new to ``run_requests``, and return the table.
+
+def load_requests(outputs: Outputs, folder: str, tab: str | None = None) -> DataFrame:
+    """Bring ``run_requests`` up to date with the downloads in a folder, and return the table.
+
+    Each file ``<tab>.csv`` or subfolder ``<tab>`` is a download, unless ``tab`` names the one tab
+    that all files belong to. Rows that its earlier version had keep their ids, and no id is ever
+    used again. Tabs without a download stay. A download under an unknown name whose cells were
+    loaded before adds nothing: it is a copy, or the tab's new name if the old one is gone.
 
     Columns are found by their header. A download needs ``client_id``, ``input_date`` and
     ``tree_name``, or nothing is loaded, and may have ``filters`` as JSON. Cells stay as typed, and
-    every row becomes a request with an id of its own, however empty or repeated. Rows that cannot
-    be split into cells, or whose filters cannot be read, go to ``unreadable_run_requests``.
+    every row is a request, however empty or repeated. Rows with too many cells or unreadable
+    filters are set aside.
     """
-    spark = outputs.spark
-    requests, quarantine = outputs.table("run_requests"), outputs.table("unreadable_run_requests")
-    nothing = table_of(spark, [], ", ".join(f"{name} string" for name in _RECORD))
+    spark, number = outputs.spark, latest_load(outputs) + 1
+    paths = files_under(spark, folder)
+    layouts = csv_files.download_layouts(spark, paths)
+    csv_files.require_columns(layouts, REQUIRED)
+
+    named_as = F.lit(tab) if tab else F.regexp_replace("name", r"(?i)/.*|\.csv$", "")
+    files = listing(spark, folder, paths).select("source_file", named_as.alias("request_tab"))
+    cells = csv_files.read_cells(spark, layouts, _CELLS).join(files, "source_file")
+    highest_id = _requests(outputs).last_load(_IDS) or 0
+    with staged(_as_requests(cells, highest_id + 1, number)) as rows:
+        digests = fingerprints(rows.select(*_MATCHED_ON), "request_tab")
+        tabs = files.select("request_tab").distinct().join(digests, "request_tab", "left")
+        downloaded = dict(tabs.fillna(0).collect())
+        replaced = _replaced_tabs(outputs, downloaded, number)
+        if replaced or not _requests(outputs).exists:
+            _log_versions(outputs, downloaded, replaced, number)
+            _apply(outputs, rows.where(F.col("request_tab").isin(*replaced)), replaced, number)
+    return _requests(outputs).read()
+
+
+def latest_load(outputs: Outputs) -> int:
+    """The number of the last load that changed the requests; 0 before the first."""
+    return _requests(outputs).last_load(_LOADS) or 0
+
+
+def changes_since(outputs: Outputs, load: int) -> DataFrame:
+    """The requests as of a load and as of now, with their ``change``: kept, added or removed."""
+    later_loads = map(str, range(load + 1, latest_load(outputs) + 1))
+    removed = _removed(outputs).read(later_loads).where(f"added_in <= {load}")
+    current = _requests(outputs).read()
+    return stack(
+        [
+            current.selectExpr(*_STORED, f"if(added_in > {load}, 'added', 'kept') AS change"),
+            removed.selectExpr(*_STORED, "'removed' AS change"),
+        ]
+    )
 
-    @cache
-    def records_in(paths: tuple[str, ...]) -> DataFrame:
-        layouts = csv_files.csv_layouts(spark, paths)
-        csv_files.require_columns(layouts, REQUIRED)
-        records = stack([nothing, *csv_files.read_csv(spark, layouts, StructType())])
-        return records.select(*_RECORD).fillna("", _CELLS)
 
-    files = files_of(spark.read.text(str(folder)))
-    for delivery in deliveries(outputs, "run_requests", files, check=records_in):
-        with staged(_as_requests(records_in(delivery.paths), _next_id(requests))) as rows:
-            refused = rows.where("reason IS NOT NULL").select(*_RECORD, "reason")
-            append_once(quarantine, refused, delivery.load)
-            loaded = rows.where("reason IS NULL").withColumn("filters", F.col("parsed.filters"))
-            append_once(requests, loaded.select(*COLUMNS["run_requests"]), delivery.load)
-    return requests.read()
+def _requests(outputs: Outputs) -> Table:
+    return outputs.table("run_requests", bucket_of(["request_tab"], BUCKETS))
 
 
-def _next_id(requests: Table) -> int:
-    highest = requests.read().agg(F.max("request_id")).first()[0] if requests.exists else None
-    return (highest or 0) + 1
+def _removed(outputs: Outputs) -> Table:
+    return outputs.table("removed_requests", "removed_in")
 
 
-def _as_requests(records: DataFrame, first_id: int) -> DataFrame:
+def _versions(outputs: Outputs) -> Table:
+    return outputs.table("request_tabs", "load")
+
+
+def _as_requests(cells: DataFrame, first_id: int, load: int) -> DataFrame:
     # As a field of a record, a list that fits only in part is reported instead of half read.
     wrapped = """'{"filters":' || if(trim(filters) = '', 'null', filters) || ',"whole":true}'"""
     fields = f"filters {COLUMNS['run_requests']['filters']}, whole boolean, {UNREADABLE} string"
     parsed = F.from_json(F.expr(wrapped), fields, csv_files.READING)
-    return records.withColumn("parsed", parsed).selectExpr(
+    return cells.withColumn("parsed", parsed).selectExpr(
         "*",
+        f"sha2(to_json(array({', '.join(_CELLS)}, {UNREADABLE})), 256) AS cells_digest",
         f"{first_id} + monotonically_increasing_id() AS request_id",
         "current_timestamp() AS requested_at",
+        f"{load} AS added_in",
         f"""CASE WHEN {UNREADABLE} IS NOT NULL THEN 'malformed'
                  WHEN parsed.{UNREADABLE} IS NOT NULL OR parsed.whole IS NULL THEN 'bad_filters'
                  END AS reason""",
     )
+
+
+def _replaced_tabs(outputs: Outputs, downloaded: Mapping[str, int], load: int) -> dict[str, str]:
+    """For each download that has to be loaded, the name of the tab that it replaces."""
+    current, repeated = {}, set()
+    if _versions(outputs).exists:
+        versions = _versions(outputs).read().where(f"load < {load}")
+        newest = versions.groupBy("request_tab").agg(F.max_by("digest", "load"))
+        current = dict(newest.dropna().collect())
+        again = versions.where(versions.digest.isin(*downloaded.values())).select("digest")
+        repeated = {row.digest for row in again.distinct().collect()}
+
+    gone = {digest: tab for tab, digest in sorted(current.items()) if tab not in downloaded}
+    replaced = {}
+    for tab, digest in sorted(downloaded.items()):
+        if digest == current.get(tab):
+            continue
+        if tab in current or digest not in repeated:
+            replaced[tab] = tab
+        elif digest in gone:
+            replaced[tab] = gone.pop(digest)
+        else:
+            log.info("skipping %s, which is a copy of an earlier download", tab)
+    return replaced
+
+
+def _log_versions(
+    outputs: Outputs, downloaded: Mapping[str, int], replaced: Mapping[str, str], load: int
+) -> None:
+    """The former name of a renamed tab gets a version without a digest."""
+    digests = dict.fromkeys(replaced.values()) | {tab: downloaded[tab] for tab in replaced}
+    rows = [{"request_tab": tab, "digest": digest, "load": load} for tab, digest in digests.items()]
+    versions = table_of(outputs.spark, rows, "request_tab string, digest long, load int")
+    _versions(outputs).write(versions, replacing=[str(load)])
+
+
+def _apply(outputs: Outputs, rows: DataFrame, replaced: Mapping[str, str], load: int) -> None:
+    requests = _requests(outputs)
+    names = [{"request_tab": tab} for tab in {*replaced, *replaced.values()}]
+    tabs = table_of(outputs.spark, names, "request_tab string")
+    readable = rows.where("reason IS NULL").withColumn("filters", F.col("parsed.filters"))
+    new = readable.select(*_STORED)
+    old = new.limit(0)
+    if requests.exists:
+        successors = constant({was: tab for tab, was in replaced.items()}, "map<string, string>")
+        stored = requests.read(requests.partitions_of(tabs))
+        old = stored.withColumn("request_tab", successors[stored.request_tab])
+        old = old.where("request_tab IS NOT NULL").select(*_STORED)
+
+    refused = rows.where("reason IS NOT NULL")
+    refused = refused.select("request_tab", *_CELLS, UNREADABLE, "source_file", "reason")
+    with staged(match_rows(old, new, _MATCHED_ON, "request_id")) as matched:
+        removed = matched.where("change = 'removed'").selectExpr(*_STORED, f"{load} AS removed_in")
+        highest_id, *_ = together(
+            [
+                lambda: matched.agg(F.max("request_id")).first()[0] or 0,
+                lambda: _removed(outputs).write(removed, replacing=[str(load)]),
+                lambda: replace_groups(outputs.table("unreadable_run_requests"), tabs, refused),
+            ]
+        )
+        loads = [Load(_LOADS, load), Load(_IDS, max(highest_id, requests.last_load(_IDS) or 0))]
+        replace_groups(requests, tabs, matched.where("change != 'removed'").drop("change"), loads)

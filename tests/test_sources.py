@@ -1,6 +1,8 @@
 """Input checks, published tables and the export loader."""
 
 import json
+import random
+import shutil
 from collections import Counter
 from decimal import Decimal
 
@@ -10,6 +12,7 @@ from shopgrade.cli import main
 from shopgrade.plans.feeds.quality import flagged_rows
 from shopgrade.plans.scoring import Scoring
 from shopgrade.sources.exports import load_export, write_export
+from shopgrade.sources.files import digests
 from shopgrade.sources.folders import TemporaryFolder
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
@@ -174,8 +177,9 @@ def test_exports_round_trip_exactly_and_load_once(spark, tmp_path, output, file_
     original = Inputs(spark, write_tables(tmp_path, channel_spend=rows)).read("channel_spend")
     folder = tmp_path / "daily exports+1"
     write_export(original, folder, file_format)
-    for _ in range(2):
-        loaded = load_export(Outputs(spark, output), "channel_spend", folder, file_format)
+    recopied = shutil.copytree(folder, tmp_path / "elsewhere", copy_function=shutil.copy)
+    for exports in (folder, folder, recopied):
+        loaded = load_export(Outputs(spark, output), "channel_spend", exports, file_format)
         assert contents(loaded) == contents(original)
     assert Inputs(spark, output).read("channel_spend").count() == len(rows)
 
@@ -205,6 +209,24 @@ def test_csv_files_may_differ_in_layout_and_bad_records_are_set_aside(spark, tmp
         load_export(outputs, "traffic_daily", folder, "csv")
 
 
+def test_a_windows_export_keeps_line_breaks_and_unnamed_columns(spark, tmp_path, output):
+    row = 'shop,,"a\r\nb",1,1,2024-03-06 01:00:00,x,y'
+    (export := tmp_path / "export.csv").write_bytes(f"{HEADER},,visits\r\n{row}\r\n".encode())
+    loaded = load_export(Outputs(spark, output), "traffic_daily", export, "csv")
+    assert loaded.select("storefront", "column_7", "visits_8").collect() == [("a\r\nb", "x", "y")]
+
+
+def test_a_digest_follows_the_bytes_however_a_file_is_split(spark, tmp_path, configure):
+    content = random.Random(0).randbytes(100_000)
+    files = {"a": content, "b": content, "c": content[:50_000] + b"x" + content[50_001:]}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    paths = [str(tmp_path / name) for name in files]
+    a, b, c = whole = sorted(digests(spark, paths).collect())
+    configure("spark.sql.files.maxPartitionBytes", 9_973)
+    assert sorted(digests(spark, paths).collect()) == whole and a.digest == b.digest != c.digest
+
+
 def test_json_files_keep_extra_keys_and_need_every_column(spark, tmp_path, output):
     folder, outputs = tmp_path / "exports", Outputs(spark, output)
     folder.mkdir()
