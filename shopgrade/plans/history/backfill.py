@@ -15,6 +15,7 @@ from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.metrics import SCORECARDS, compare_metrics
 from shopgrade.operators.stacking import stack, stack_labelled
 from shopgrade.operators.weights import fit_marketing_metrics
+from shopgrade.plans.history.staleness import monthly_fingerprints, with_fingerprint
 from shopgrade.plans.scoring import FEEDS_OF, RUN, PerScorecard, Scoring
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.workspace import materialize
@@ -35,23 +36,22 @@ def month_end_score_backfill(
     """Score every client on every scorecard at the end of each month in which it has facts.
 
     Publishes ``score_history`` by ``as_of``, committing after each step. Each score is stored with
-    a fingerprint of its client's facts and its workbook, and is computed again only if that has
-    changed or its month is listed in ``rerun``. So a stopped job resumes where it was, and a later
-    one gives what a first run would.
+    a fingerprint of what it depends on, and is computed again only if that has changed or its month
+    is listed in ``rerun``. So a stopped job resumes where it was, and a later one gives what a first
+    run would, but scores only the runs that new facts reach.
     """
     scoring = Scoring.open(spark, input_dir)
     history = Outputs(spark, output_dir).table("score_history", "as_of")
-    monthly = materialize(scoring.monthly_fingerprints())
+    monthly = monthly_fingerprints(scoring)
     main_feeds = [FEEDS_OF[name][0] for name in SCORECARDS if not scoring.workbook(name).problems]
     dated = monthly.where(monthly.feed.isin(main_feeds)).where("as_of IS NOT NULL")
-    due = scoring.with_fingerprint(dated.select(*RUN), monthly)
+    due = materialize(with_fingerprint(scoring, dated.select(*RUN).distinct(), monthly))
     kept, outdated = [], []
     if history.exists:
         stored = history.read()
         kept = [stored.where(~stored.as_of.isin(*rerun)).join(due, due.columns, "left_semi")]
         outdated = [stored.join(due, list(RUN), "left_anti")]
-        due = due.join(*kept, due.columns, "left_anti")
-    due = materialize(due)
+        due = materialize(due.join(*kept, due.columns, "left_anti"))
 
     work = stack([due, *outdated]).select("tree_name", history.partition_name).distinct().collect()
     months = sorted({month for _, month in work})

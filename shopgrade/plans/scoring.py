@@ -7,25 +7,20 @@ from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shopgrade.functions.expressions import constant, named
 from shopgrade.operators import cohort, marketing, revenue
 from shopgrade.operators.calendar import BOUNDS, with_windows
 from shopgrade.operators.grading import without_vanished
 from shopgrade.operators.ledger import Ledger
-from shopgrade.operators.merging import fingerprints
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
 from shopgrade.operators.stacking import stack, stack_labelled
 from shopgrade.operators.stretches import of_clients, sum_for_runs
-from shopgrade.operators.weights import SUBSCRIBER_MEASURE
 from shopgrade.operators.workbooks import Configuration, Workbook
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
-from shopgrade.sources.schemas import MEASURES
 from shopgrade.sources.workspace import materialize
 
 RUN = ("tree_name", "client_id", "as_of")
@@ -39,18 +34,6 @@ FEEDS_OF = {
     "cohort": ("cohort_monthly",),
 }
 
-# The columns of each feed that matter to a score besides the workbook's sums, its date first.
-_GRADED_BY = {
-    "revenue_facts": ("order_date", "customer_type", "target_type"),
-    "marketing_facts": ("order_date", SUBSCRIBER_MEASURE),
-    "channel_spend": ("order_date", "marketing_channel", "marketing_spend"),
-    "traffic_daily": ("order_date",),
-    "cohort_monthly": (
-        *("activity_month", "cohort_date", "customer_order_number", "client_type_lifetime"),
-        *MEASURES["cohort_monthly"],
-    ),
-}
-
 # Makes a table from a scorecard's name and its runs.
 PerScorecard = Callable[[str, DataFrame], DataFrame]
 
@@ -146,31 +129,6 @@ class Scoring:
         """The recent cohorts of the runs' clients."""
         return of_clients(cohort.recent_cohorts(self.inputs.read("cohort_monthly")), runs)
 
-    def monthly_fingerprints(self) -> DataFrame:
-        """A fingerprint of the facts that count, per scorecard, ``feed``, client and month end."""
-        tables, months = self.inputs.read_all(_GRADED_BY), {}
-        for scorecard, feeds in FEEDS_OF.items():
-            for feed in feeds:
-                used = {*_GRADED_BY[feed], *self.workbook(scorecard).sums}
-                facts = tables[feed].select(
-                    *named(tree_name=f"'{scorecard}'", as_of=f"last_day({_GRADED_BY[feed][0]})"),
-                    "client_id",
-                    *sorted(used.intersection(tables[feed].columns)),
-                )
-                months[feed] = fingerprints(facts, *RUN)
-        return stack_labelled("feed", months)
-
-    def with_fingerprint(self, runs: DataFrame, monthly: DataFrame) -> DataFrame:
-        """Add a ``fingerprint`` of each run's workbook and of all facts of its client.
-
-        All of its ``monthly_fingerprints`` count, because weights are fitted on the whole history.
-        """
-        owner = ["tree_name", "client_id"]
-        digests = {name: self.workbook(name).digest for name in SCORECARDS}
-        workbook = constant(digests, "map<string, string>")[F.col("tree_name")]
-        with_facts = runs.join(fingerprints(monthly, *owner), owner, "left")
-        return with_facts.withColumn("fingerprint", F.xxhash64(workbook, "fingerprint"))
-
     def _grade(self, scorecard: str, runs: DataFrame, workbook: Workbook) -> DataFrame:
         return OPERATORS[scorecard].grade(self.history(scorecard, runs, workbook), runs, workbook)
 

@@ -1,6 +1,7 @@
 """Jobs that maintain a table: later runs follow the inputs, and stops and repeats do no harm."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pytest import approx
 
 from shopgrade.definitions import definition
 from shopgrade.plans.feeds.merges import current_orders_merge, revenue_daily_merge
+from shopgrade.plans.history import staleness
 from shopgrade.plans.history.backfill import month_end_score_backfill
 from shopgrade.plans.history.refresh import refresh_scores
 from shopgrade.plans.scorecards.publication import results_publish
@@ -19,6 +21,7 @@ from shopgrade.sources.outputs import Outputs
 from tests import examples
 from tests.awkward import awkward_tables
 from tests.builders import (
+    combined,
     day,
     deliver,
     instant,
@@ -84,6 +87,25 @@ def test_revenue_files_count_once_whatever_their_load_times(spark, tmp_path, out
         merged()
 
 
+def test_moved_recopied_and_renamed_revenue_files_count_once(spark, tmp_path, output):
+    def merged(folder):
+        return revenue_daily_merge(spark, str(folder), output).first().order_revenue
+
+    facts = [sale("2024-01-05", 1), sale("2024-01-05", 2) | {"loaded_at": "2999-01-01"}]
+    first = write_tables(tmp_path / "first", revenue_facts=facts)
+    with stopped_before_commit("revenue_daily", skip=1):
+        merged(first)
+    moved = Path(shutil.move(first, tmp_path / "deeper" / "moved"))
+    assert merged(moved) == 3
+    rewrite(moved, "revenue_facts", facts)
+    assert merged(moved) == 3
+    file = moved / "revenue_facts.parquet" / "part-000.parquet"
+    renamed = file.rename(file.with_stem("renamed"))
+    assert merged(moved) == 3
+    shutil.copy(renamed, file.with_stem("truly repeated"))
+    assert merged(moved) == merged(moved) == 6
+
+
 def test_totals_without_their_list_of_files_are_not_added_to(spark, awkward, output):
     Outputs(spark, output).publish("revenue_daily", spark.range(1))
     with pytest.raises(FileNotFoundError, match="revenue_daily_files is missing"):
@@ -182,6 +204,60 @@ def test_backfill_follows_clients_facts_and_workbooks(spark, tmp_path, output):
     assert history()[0] == {run: 2 * score for run, score in scores.items()}
 
 
+def test_backfill_rescores_only_what_a_new_row_reaches(spark, tmp_path, output):
+    def rescored_months(*new_rows):
+        before = set(Outputs(spark, output).table("score_history").read().inputFiles())
+        deliver(folder, "revenue_facts", new_rows)
+        history = month_end_score_backfill(spark, folder, output)
+        assert_matches_sql(history.toArrow(), definition("month_end_score_backfill"), folder)
+        return {day(Path(f).parent.name[-10:]).month for f in {*history.inputFiles()} - before}
+
+    new, returning = ({"customer_type": c, "target_type": "One-Off"} for c in ("New", "Returning"))
+    book = workbook(
+        "revenue",
+        {"order_revenue": 1},
+        {"MTD PM": 1},
+        {"New One-Off": 0.5, "Returning One-Off": 0.5},
+        variable_scoring={"order_revenue": {"-inf": "F", 0: "B", 1: "A+"}},
+    )
+    facts = [sale(f"2024-0{month}-05", 10) | new for month in (1, 2, 3, 4)]
+    folder = write_tables(tmp_path, revenue_facts=facts, **book)
+    month_end_score_backfill(spark, folder, output)
+    assert rescored_months(sale("2024-04-20", 30) | new) == {4}
+    assert rescored_months(sale("2024-01-20", 30) | new) == {1, 2}
+    assert rescored_months(sale("2024-04-21", 1) | returning) == {1, 2, 3, 4}
+
+
+def test_distant_facts_change_a_fingerprint_only_through_fitted_weights(spark, tmp_path):
+    def run_fingerprints():
+        scoring = Scoring.open(spark, folder)
+        monthly = staleness.monthly_fingerprints(scoring)
+        runs = staleness.with_fingerprint(scoring, scoring.requested, monthly)
+        return set(runs.drop("as_of").collect())
+
+    clients = ("first refund", "cancelled refund", "more refunds", "subscriber", "visited")
+    requests = [examples.request(s, client_id=c) for s in ("revenue", "marketing") for c in clients]
+    refunds = [sale(examples.TODAY, 1, client) | {"order_refund": "0.5"} for client in clients[1:3]]
+    books = combined(
+        workbook("revenue", {"order_refund": 1}, {"DoD PD": 1}),
+        workbook("marketing", {"cts": 1, "cvr": 1}, {"DoD PD": 1}),
+    )
+    folder = write_tables(tmp_path, run_requests=requests, revenue_facts=refunds, **books)
+    before = run_fingerprints()
+    undated = zip(clients, ("0.5", "-0.5", "7"), strict=False)
+    deliver(folder, "revenue_facts", [{"client_id": c, "order_refund": r} for c, r in undated])
+    won = {"order_date": "2010-01-01", "new_customers_subscribers": 1}
+    deliver(folder, "marketing_facts", [won | {"client_id": "subscriber"}])
+    visits = [("visited", examples.TODAY), ("more refunds", "2010-01-01")]
+    deliver(folder, "traffic_daily", [sale(date, 0, client) for client, date in visits])
+    assert {run[:2] for run in run_fingerprints() - before} == {
+        ("revenue", "first refund"),
+        ("revenue", "cancelled refund"),
+        ("marketing", "subscriber"),
+        ("marketing", "visited"),
+    }
+
+
 def test_refresh_rescores_only_clients_with_new_rows(spark, tmp_path, output):
     sales = examples.FACTS["revenue_facts"]
     folder = write_tables(
