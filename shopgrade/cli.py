@@ -1,4 +1,4 @@
-"""The command line: run a job, load facts, requests or a workbook, or export a table."""
+"""The command line: run a job, load facts, requests or workbooks, or export a table."""
 
 import argparse
 import datetime
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shopgrade.jobs import JOBS
-from shopgrade.plans.sheets.downloads import import_workbook
+from shopgrade.plans.sheets.downloads import import_workbook, load_workbooks
+from shopgrade.plans.sheets.request_refresh import refresh_requests
 from shopgrade.session import start_session
 from shopgrade.sources.exports import load_export, write_export
 from shopgrade.sources.outputs import Outputs
@@ -62,7 +63,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_requests(Outputs(spark, options.output), options.input)
+    load_requests(Outputs(spark, options.output), options.input, options.tab)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes = refresh_requests(spark, options.input, options.downloads, options.output)
+    counts = changes.groupBy().sum("kept", "added", "removed").fillna(0).first()
+    log.info("%d requests kept, %d added, %d removed", *counts)
+
+
+def _load_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs = Outputs(spark, options.output)
+    rows = load_workbooks(outputs, options.input)
+    outputs.publish("workbook_problems", rows.where("problem IS NOT NULL"))
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,9 +113,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=["csv", "json"], default="csv")
     load.set_defaults(action=_load)
 
-    requests = commands.add_parser("requests", parents=[folders], help="add downloaded requests")
+    requests = commands.add_parser("requests", parents=[folders], help="load request downloads")
+    requests.add_argument("--tab", help="the tab that the input replaces, whatever its file name")
     requests.set_defaults(action=_load_requests)
 
+    refresh = commands.add_parser("refresh", parents=[folders], help="load requests and rescore")
+    refresh.add_argument("--downloads", required=True, help="folder of request downloads")
+    refresh.set_defaults(action=_refresh)
+
+    workbooks = commands.add_parser("workbooks", parents=[folders], help="load routes and tabs")
+    workbooks.set_defaults(action=_load_workbooks)
+
     workbook = commands.add_parser("workbook", parents=[folders], help="import a workbook's tabs")
     workbook.add_argument("url", help="the name by which routes refer to the workbook")
     workbook.set_defaults(action=_import)

@@ -1,60 +1,202 @@
-"""Importing a workbook that was downloaded as one CSV file per tab."""
+"""Loading the routing tab and the scorecard workbooks from CSV downloads of their tabs.
+
+Columns are found by their header, and others are ignored. Cells stay as typed, and repeated and
+empty rows stay. If any download lacks a column of its tab or has a row with too many cells, nothing
+is loaded and ``SchemaError`` names the file. Loading the same downloads again gives the same rows.
+"""
+
+import logging
+from collections.abc import Mapping
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrade.functions.expressions import table_of
+from shopgrade.functions.expressions import constant, table_of
 from shopgrade.operators import tabs
 from shopgrade.operators.merging import replace_groups
-from shopgrade.operators.stacking import stack
-from shopgrade.sources.folders import Folder
+from shopgrade.operators.stacking import stack_labelled
+from shopgrade.sources import csv_files
+from shopgrade.sources.csv_files import UNREADABLE
+from shopgrade.sources.files import files_under, listing
 from shopgrade.sources.outputs import Outputs
-from shopgrade.sources.schemas import COLUMNS, SchemaError, ddl
+from shopgrade.sources.schemas import COLUMNS, SchemaError
+from shopgrade.sources.workspace import staged
 
-_BAND_HEADER = ("column_name", "low_interval", "high_interval", "grade")
+ROUTES, WEIGHTS, BANDS = "scorecard_routes", "config_weights", "config_bands"
+ROUTING_TAB = "production_agents"
 
-# The tabs that go into each configuration table, and the header that each tab must have.
+# The columns that the tabs of each table have, unless ``_NARROWER`` lists fewer.
 _HEADERS = {
-    "config_weights": {
-        tabs.METRIC_TAB: ("column_name", "weight", "rank"),
-        tabs.WINDOW_TAB: ("date_field", "weight", "rank"),
-        tabs.SEGMENT_TAB: ("partition", "weight", "rank"),
-        tabs.LONG_TERM_TAB: ("column_name", "date_field", "weight", "rank"),
-    },
-    "config_bands": {
-        tabs.BAND_TAB: _BAND_HEADER,
-        tabs.CHANGE_BAND_TAB: _BAND_HEADER,
-        tabs.LEVEL_BAND_TAB: _BAND_HEADER,
-    },
+    WEIGHTS: ("column_name", "date_field", "weight", "rank"),
+    BANDS: ("column_name", "low_interval", "high_interval", "grade"),
+    ROUTES: ("super_agent", "url"),
 }
+_NARROWER = {
+    tabs.METRIC_TAB: ("column_name", "weight", "rank"),
+    tabs.WINDOW_TAB: ("date_field", "weight", "rank"),
+    tabs.SEGMENT_TAB: ("partition", "weight", "rank"),
+}
+_HEADED = {"weight_rank": "rank", "segment": "partition"}
 
+_TABLE_OF = dict.fromkeys([*_NARROWER, tabs.LONG_TERM_TAB], WEIGHTS) | dict.fromkeys(
+    [tabs.BAND_TAB, tabs.CHANGE_BAND_TAB, tabs.LEVEL_BAND_TAB], BANDS
+)
+
+_RANKINGS = (tabs.METRIC_TAB, tabs.WINDOW_TAB)
+TABS_READ_BY = {
+    "revenue": (*_RANKINGS, tabs.SEGMENT_TAB, tabs.BAND_TAB),
+    "marketing": (*_RANKINGS, tabs.LONG_TERM_TAB, tabs.CHANGE_BAND_TAB, tabs.LEVEL_BAND_TAB),
+    "cohort": (*_RANKINGS, tabs.BAND_TAB),
+}
+
+log = logging.getLogger(__name__)
 
-def import_workbook(outputs: Outputs, folder: str, url: str) -> None:
-    """Make the files ``<tab>.csv`` of a folder the workbook's rows in the configuration tables.
 
-    Cells stay as typed. A tab that the workbook's scorecard does not use may be absent.
+class _Tab(NamedTuple):
+    """A tab of a workbook. The routing tab belongs to none."""
+
+    workbook: str | None
+    tab: str
+
+
+def load_workbooks(outputs: Outputs, folder: str) -> DataFrame:
+    """Replace the tabs of which a folder holds downloads, and return all ``loaded_rows``.
+
+    The folder holds ``production_agents.csv`` and ``url=<percent-encoded url>/<tab>.csv``, or only
+    some of them. A tab of an unknown name is loaded if it has the columns of weights or bands.
+    Publishes the three configuration tables, ``workbook_tabs``, and ``missing_tabs`` with those
+    that a live workbook lacks although its scorecard reads them.
     """
-    spark, files = outputs.spark, Folder(outputs.spark, folder)
-    if not files.has(f"{tabs.METRIC_TAB}.csv"):
-        raise FileNotFoundError(f"{files.path} holds no {tabs.METRIC_TAB}.csv")
-    tables = {name: _rows(spark, files, url, name) for name in _HEADERS}
-    for name, rows in tables.items():
-        replace_groups(outputs.table(name), table_of(spark, [{"url": url}], "url string"), rows)
-
-
-def _rows(spark: SparkSession, files: Folder, url: str, table: str) -> DataFrame:
-    row_id, *_ = COLUMNS[table]
-    parts = [table_of(spark, [], ddl(table))]
-    for tab, header in _HEADERS[table].items():
-        if files.has(f"{tab}.csv"):
-            labels = {"url": F.lit(url), "tab": F.lit(tab)}
-            labels[row_id] = F.xxhash64(*labels.values(), F.monotonically_increasing_id())
-            parts.append(_read_tab(spark, f"{files.path}/{tab}.csv", header).withColumns(labels))
-    return stack(parts).fillna("")
-
-
-def _read_tab(spark: SparkSession, path: str, header: tuple[str, ...]) -> DataFrame:
-    cells = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    if missing := [name for name in header if name not in cells.columns]:
-        raise SchemaError(f"{path} lacks required columns: {', '.join(missing)}")
-    return cells.select(*header).withColumnsRenamed({"rank": "weight_rank", "partition": "segment"})
+    downloads = {}
+    for path, name in _tab_files(outputs.spark, folder).items():
+        workbook, _, tab = name.rpartition("/")
+        if workbook.startswith("url=") and "/" not in workbook:
+            downloads[path] = _Tab(unquote(workbook.removeprefix("url=")), unquote(tab))
+        elif name == ROUTING_TAB:
+            downloads[path] = _Tab(None, tab)
+    if not downloads:
+        raise FileNotFoundError(f"{folder} holds no {ROUTING_TAB}.csv and no url=*/<tab>.csv")
+    _load(outputs, downloads, replacing=["url", "tab"])
+    for scorecard, url, tab in outputs.publish("missing_tabs", missing_tabs(outputs)).collect():
+        log.warning("the live %s workbook %s lacks the tab %s", scorecard, url, tab)
+    return loaded_rows(outputs)
+
+
+def import_workbook(outputs: Outputs, folder: str, url: str) -> None:
+    """Make the files ``<tab>.csv`` of a folder the only tabs of one workbook."""
+    names = _tab_files(outputs.spark, folder)
+    if tabs.METRIC_TAB not in names.values():
+        raise FileNotFoundError(f"{folder} holds no {tabs.METRIC_TAB}.csv")
+    downloads = {path: _Tab(url, name) for path, name in names.items() if "/" not in name}
+    _load(outputs, downloads, replacing=["url"])
+
+
+def loaded_rows(outputs: Outputs) -> DataFrame:
+    """Each row of the configuration tables: where it was typed, its ``cells`` and its problem."""
+    listed = {}
+    for table, validate in {WEIGHTS: tabs.typed_weights, BANDS: tabs.typed_bands}.items():
+        row_id, *columns = COLUMNS[table]
+        rows = outputs.table(table).read()
+        narrower = constant(_NARROWER, "map<string, array<string>>")[rows.tab]
+        typed = ", ".join(f"'{_HEADED.get(name, name)}', {name}" for name in columns)
+        listed[table] = (
+            rows.withColumn("header", F.coalesce(narrower, F.lit(list(_HEADERS[table]))))
+            .join(validate(rows).select(row_id, "problem"), row_id)
+            .selectExpr("*", f"transform(header, name -> map({typed})[name]) AS cells")
+        )
+    listed[ROUTES] = (
+        outputs.table(ROUTES)
+        .read()
+        .selectExpr("*", f"'{ROUTING_TAB}' AS tab", "array(super_agent, url) AS cells")
+    )
+    return stack_labelled("source", listed).select(
+        "source", "url", "tab", "row_no", "cells", "problem"
+    )
+
+
+def missing_tabs(outputs: Outputs) -> DataFrame:
+    """The tabs that a scorecard reads but its live workbook lacks. An empty tab is not missing."""
+    needed = constant(TABS_READ_BY, "map<string, array<string>>")[F.col("tree_name")]
+    routes = outputs.table(ROUTES).read().withColumnRenamed("super_agent", "tree_name")
+    return (
+        routes.groupBy("tree_name")
+        .agg(F.min_by("url", "route_id").alias("url"))
+        .withColumn("tab", F.explode(needed))
+        .join(outputs.table("workbook_tabs").read(), ["url", "tab"], "left_anti")
+        .select("tree_name", "url", "tab")
+    )
+
+
+def _tab_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of a folder's CSV files, with their names within it less the ending."""
+    paths = [path for path in files_under(spark, folder) if path.endswith(".csv")]
+    names = dict(listing(spark, folder, paths).select("source_file", "name").collect())
+    if len(names) < len(paths):
+        raise SchemaError(f"{min(paths - names.keys())} has no header")
+    return {path: name.removesuffix(".csv") for path, name in names.items()}
+
+
+def _load(outputs: Outputs, downloads: Mapping[str, _Tab], replacing: list[str]) -> None:
+    """Routes are committed last, so a new workbook goes live only once all of it is there."""
+    spark = outputs.spark
+    layouts = csv_files.csv_layouts(spark, list(downloads))
+    files = _described(spark, downloads, layouts)
+    loaded = files.where(f"source != '{ROUTES}'").selectExpr("workbook AS url", "tab")
+    with staged(_rows(files, layouts)) as rows:
+        if row := rows.where(f"{UNREADABLE} IS NOT NULL").first():
+            raise SchemaError(f"row {row.row_no} of {row.source_file} has too many cells")
+        for table in (WEIGHTS, BANDS):
+            replace_groups(outputs.table(table), loaded.select(*replacing), _shaped(rows, table))
+        replace_groups(outputs.table("workbook_tabs"), loaded.select(*replacing), loaded)
+        if _Tab(None, ROUTING_TAB) in downloads.values() or not outputs.table(ROUTES).exists:
+            outputs.publish(ROUTES, _shaped(rows, ROUTES))
+
+
+def _described(
+    spark: SparkSession, downloads: Mapping[str, _Tab], layouts: csv_files.Layouts
+) -> DataFrame:
+    """Per file: its tab, the ``source`` table that it feeds, and the ``header`` that it needs."""
+    described = []
+    for layout, paths in layouts.items():
+        fitting = (table for table in (WEIGHTS, BANDS) if {*_HEADERS[table]} <= {*layout.header})
+        by_header = next(fitting, None)
+        for path in paths:
+            download = downloads[path]
+            table = ROUTES if download.workbook is None else _TABLE_OF.get(download.tab, by_header)
+            if table is None:
+                log.info("skipping %s, which holds neither weights nor bands", path)
+                continue
+            header = _NARROWER.get(download.tab, _HEADERS[table])
+            csv_files.require_columns({layout: [path]}, header)
+            role = {"source_file": path, "source": table, "header": header}
+            described.append(download._asdict() | role)
+    texts = ", ".join(f"{name} string" for name in (*_Tab._fields, "source_file", "source"))
+    return table_of(spark, described, f"{texts}, header array<string>")
+
+
+def _rows(files: DataFrame, layouts: csv_files.Layouts) -> DataFrame:
+    """The rows of all downloads, numbered per file, with the ``cells`` of their tab by header."""
+    names = sorted(set().union(*_HEADERS.values(), *_NARROWER.values()))
+    typed = ", ".join(f"'{name}', `{name}`" for name in names)
+    useful = {layout: paths for layout, paths in layouts.items() if {*names} & {*layout.header}}
+    rows = csv_files.read_cells(files.sparkSession, useful, names).join(files, "source_file")
+    return rows.selectExpr(
+        *files.columns,
+        UNREADABLE,
+        "row_number() OVER (PARTITION BY source_file ORDER BY line) AS row_no",
+        f"map_filter(map({typed}), (name, cell) -> array_contains(header, name)) AS cells",
+    )
+
+
+def _shaped(rows: DataFrame, table: str) -> DataFrame:
+    """One table's rows in its own columns, and ``row_no``. A cell that a tab lacks is empty."""
+    row_id, *columns = COLUMNS[table]
+    values = {name: f"coalesce(cells['{_HEADED.get(name, name)}'], '')" for name in columns}
+    if table == ROUTES:
+        values[row_id] = "bigint(row_no)"
+    else:
+        values |= {row_id: "xxhash64(workbook, tab, row_no)", "url": "workbook", "tab": "tab"}
+    own = rows.where(f"source = '{table}'")
+    return own.selectExpr(*(f"{values[name]} AS {name}" for name in COLUMNS[table]), "row_no")
