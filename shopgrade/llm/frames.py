@@ -4,13 +4,19 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrade.operators.skew import SALTS
 from shopgrade.sources.workspace import materialize, staged
 
 BROADCAST_ROWS = 500_000
 
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 Store = Callable[[DataFrame], DataFrame]
 
 log = logging.getLogger(__name__)
@@ -37,6 +43,19 @@ def relay(
         yield store
 
 
+@contextmanager
+def frugal_disk(spark: SparkSession) -> Iterator[None]:
+    """In this block, shuffle files go as soon as their query ends, and tables are packed tight."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
+    try:
+        for name, value in _FRUGAL.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS``.
 
@@ -45,6 +64,23 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, identity: str) -> DataFrame:
+    """An inner join that spreads the rows of a hot key over tasks by their ``identity``.
+
+    The other side is repeated only for the salts that its key really has.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({identity}), {SALTS}) AS salt")
+    repeated = other.join(salted.select(key, "salt").distinct(), key)
+    return salted.join(repeated, [key, "salt"]).drop("salt")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, identity: str) -> DataFrame:
+    """An inner join with a stored table of narrow rows: broadcast if it is small, else salted."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return salted_join(rows, stored, key, identity)
+
+
 def is_key(rows: DataFrame, column: str) -> bool:
     """Whether a column is never null and never repeats."""
     counted = rows.select(F.col(column).alias("id")).groupBy("id").count()
@@ -69,24 +105,32 @@ def one_row_per_id(rows: DataFrame, column: str = "doc_id") -> DataFrame:
 def sample_texts(rows: DataFrame, max_bytes: int, seed: int = 0) -> DataFrame:
     """A repeatable sample of (``label``, ``text``) that gives each label an equal share of bytes.
 
-    Texts are taken whole, in the order of their hashes, while they fit. The first of a label is
-    taken even if it does not. Hashes are counted on a logarithmic scale, so that a few hundred
-    levels per label find the cut at any corpus size.
+    Distinct texts are taken whole, in the order of their hashes, while they fit; copies count once.
+    Texts over a sixteenth of the share wait until the shorter ones are in, so none blocks the rest.
+    A label whose texts all exceed the share gets one of its shortest. Hashes are first counted on a
+    logarithmic scale, so that a few hundred levels per label find the cut at any corpus size.
     """
-    level = f"floor(16 * log2(shiftrightunsigned(xxhash64({seed}, text), 2) + 1))"
-    levelled = rows.where("text != ''").selectExpr("label", "text", f"{level} AS level")
-    levels = materialize(
-        levelled.groupBy("label", "level").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    )
-    share = max_bytes // max(levels.select("label").distinct().count(), 1)
-    cuts = (
-        levels.selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY level) AS taken")
-        .where(f"taken <= {share} OR taken = bytes")
-        .groupBy("label")
-        .agg(F.max("level").alias("cut"))
-    )
-    sample = levelled.join(broadcast_if_small(materialize(cuts)), "label").where("level <= cut")
-    return sample.select("label", "text")
+    draw = f"shiftrightunsigned(xxhash64({seed}, text), 2) AS draw"
+    drawn = rows.where("text != ''").selectExpr("label", "text", draw)
+    with scratch() as store:
+        texts = store(drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct())
+        share = max(max_bytes // max(texts.select("label").distinct().count(), 1), 1)
+        bulk = f"greatest(ceil(log2(16D * size / {share})), 0)"
+        levelled = texts.selectExpr("*", f"1024 * {bulk} + floor(16 * log2(draw + 1)) AS level")
+        levels = store(
+            levelled.groupBy("label", "level")
+            .agg(F.sum("size").alias("bytes"))
+            .selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY level) - bytes AS used")
+            .where(f"used < {share}")
+        )
+        taken = "used + sum(size) OVER (PARTITION BY label, level ORDER BY draw)"
+        chosen = materialize(
+            levelled.join(broadcast_if_small(levels), ["label", "level"])
+            .selectExpr("label", "draw", f"{taken} <= greatest({share}, size) AS fits")
+            .where("fits")
+        )
+    sample = drawn.join(broadcast_if_small(chosen), ["label", "draw"], "left_semi")
+    return sample.select("label", "text").distinct()
 
 
 def pieces(total: int, size: int) -> int:

@@ -57,7 +57,8 @@ def fit_languages(
     """Learn a context tree per ``lang`` from ``text``; rows that lack either teach nothing.
 
     The model is fitted on a sample of whole texts of ``max_training_bytes``, shared equally among
-    the languages. That bounds its size, as every byte adds at most one node per level.
+    the languages. That bounds its size, as every byte adds at most one node per level. Copies of a
+    text count once. Other columns are ignored, and no examples give a model without languages.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
@@ -81,7 +82,8 @@ def identify(model: LanguageModel, text: Column | str = "text") -> Column:
 
     A text that is null or has no letter is ``und`` with score 0 and null bits, and so is every
     text under a model without languages. A tie goes to the first language by code point. Every
-    row is judged by its text alone, repeated or not.
+    row is judged by its text alone, repeated or not, and no rows give no rows. A text of any length
+    is coded whole, a window at a time.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,27 @@ _SHORT_WORD = 48
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """The words of several texts in order. Text i has words ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        return _hashes(self.data, self.starts, self.ends)
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
     def positions(self) -> np.ndarray:
         """The place of each word in its text, from 0."""
-        return np.arange(len(self.hashes)) - np.repeat(self.bounds[:-1], self.counts())
+        return np.arange(len(self.starts)) - np.repeat(self.bounds[:-1], self.counts())
 
     def grams(self, longest: int) -> list[np.ndarray]:
         """For n = 1 to ``longest``, the hash of the n words that end at each word.
@@ -63,7 +69,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     joined[edges] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(data, starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, edges))
+    return Words(data, starts, ends, np.searchsorted(starts, edges))
 
 
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shopgrade.llm import frames
 from shopgrade.llm.batches import slices, whole_groups
@@ -56,3 +57,26 @@ def test_a_sample_fills_but_never_exceeds_each_labels_share(spark):
     sample = frames.sample_texts(labelled, 15_000).collect()
     size = {label: sum(len(r.text) for r in sample if r.label == label) for label, _ in sample}
     assert 4_000 < size.pop("common") <= 5_000 and size == {"rare": 3, "long": 9000}
+
+
+def test_a_sample_keeps_its_bound_under_any_repetition(spark):
+    texts = documents(spark, [prose(i, 10) for i in range(300)] + ["x" * 4_990]).select("text")
+    drawn = texts.where("length(text) < 200").sort(F.expr("xxhash64(0, text) >>> 2"))
+    first, _, third = (row.text for row in drawn.take(3))
+    copies = spark.range(40_000).select(F.when(F.expr("id % 2 = 0"), first).otherwise(third))
+    plain, repeated = (
+        sorted(row.text for row in frames.sample_texts(labelled, 5_000).collect())
+        for labelled in (t.withColumn("label", F.lit(0)) for t in (texts, texts.union(copies)))
+    )
+    assert plain == repeated and {first, third} < set(plain)
+    assert 4_900 < sum(map(len, plain)) <= 5_000
+
+
+def test_a_salted_join_spreads_a_hot_key(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3_000).selectExpr("id", "if(id < 10, id, 0) AS key")
+    other = spark.range(8).selectExpr("id % 4 AS key", "id AS value")
+    joined = frames.salted_join(rows, other, "key", "id")
+    assert sorted(joined.collect()) == sorted(rows.join(other, "key").collect())
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2_400
