@@ -2,34 +2,30 @@
 
 A word scores the relative frequency of the longest n-gram ending in it that the corpus has, times a
 fixed penalty for each longer one that it lacks (Brants et al., "Large Language Models in Machine
-Translation", 2007). Documents are exploded into n-grams chunk by chunk, joined to the count tables
-by hash, and their words' scores are summed. Nothing is broadcast and no count is pruned.
+Translation", 2007). For each length in turn, the documents are exploded into n-grams, and these are
+joined to their count table, partitioned by hash. The words' scores are then summed per document.
+
+All keys are exact. A unigram's key is its word, and a longer n-gram's is the pair of ids that the
+previous count table gave its first and last n - 1 words. Texts are split once, in the scan, and are
+never shuffled. Nothing is broadcast, and every count that can affect a score is kept.
 """
 
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopgrade.llm import ngram_counts
-from shopgrade.llm.batches import ROW_BYTES, owners, tally
-from shopgrade.llm.frames import one_row_per_id, pieces
-from shopgrade.llm.words import Words, split_words
-
-CHUNK_BYTES = 4 << 20
-
-# Hashes are this many bits longer than it takes to number the corpus's bytes, so that at any size
-# an n-gram is mistaken for another about once in ten million times.
-_SPARE_BITS = 22
+from shopgrade.llm import ngram_blocks
+from shopgrade.llm.frames import frugal_disk, one_row_per_id, pieces, scratch, shuffle_partitions
+from shopgrade.llm.ngram_counts import PASSES, join_counts
+from shopgrade.operators.stacking import stack
+from shopgrade.sources.workspace import materialize, staged
 
-
-class _Model(NamedTuple):
-    order: int
-    penalty: float
-    hash_bits: int
+BLOCK_BYTES = 4 << 20
+WORDS_PER_PARTITION = 1_000_000
 
 
 def backoff_scores(
@@ -37,8 +33,8 @@ def backoff_scores(
     training: DataFrame | None = None,
     order: int = 3,
     penalty: float = 0.4,
-    chunk_bytes: int = CHUNK_BYTES,
-    max_fan_in: int = ngram_counts.MAX_FAN_IN,
+    block_bytes: int = BLOCK_BYTES,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``.
 
@@ -49,23 +45,37 @@ def backoff_scores(
 
     A null or blank text has no words, score 0 and a null perplexity. Rows without an id are left
     out, and rows that share one count once. Other columns are ignored, and no documents give no
-    rows. Memory follows ``chunk_bytes``, or the longest text if that is longer.
+    rows. Memory follows ``block_bytes``, or the longest text if that is longer. More ``passes``
+    need less shuffle space. Neither changes the result.
     """
     texts = _texts(docs, counted=training is None, scored=True)
     if training is not None:
         texts = texts.union(_texts(training, counted=True, scored=False))
-    size = texts.agg(F.expr(f"sum(coalesce(octet_length(text), 0L) + {ROW_BYTES})")).first()[0] or 0
-    chunks = max(pieces(size, chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    model = _Model(order, penalty, min(max(size.bit_length() + _SPARE_BITS, 52), 63))
 
-    chunked = texts.selectExpr("*", f"pmod(xxhash64(doc_id), {chunks}) AS chunk").groupBy("chunk")
-    exploded = chunked.applyInArrow(lambda chunk: _explode(model, chunk), ngram_counts.BLOCKS)
-    totals = ngram_counts.join_totals(exploded, chunks, model.hash_bits, max_fan_in)
-    scores = chunked.cogroup(totals.groupBy("owner")).applyInArrow(
-        lambda chunk, answers: _score(model, chunk, answers),
-        "doc_id long, n_words long, n_backoffs long, log10_score double",
-    )
-    return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
+    with frugal_disk(docs.sparkSession), scratch() as store:
+        schema = from_arrow_schema(ngram_blocks.SPLIT)
+        split = store(texts.mapInArrow(partial(ngram_blocks.split, block_bytes), schema))
+        documents = split.where("ref IS NULL").select(*ngram_blocks.DOCUMENT)
+        unigrams = split.where("ref IS NOT NULL").select(*ngram_blocks.UNIGRAM)
+        words, counted = split.agg(F.sum(F.array_size("words")), F.sum("count")).first()
+        tasks = max(pieces(words or 0, WORDS_PER_PARTITION), shuffle_partitions(docs))
+        per_block = partial(_per_block, documents, tasks)
+
+        # What a document alone has once, no other document has.
+        joined = partial(join_counts, least=1 + (training is None), passes=passes, store=store)
+        found = [joined(unigrams)]
+        for n in range(2, order + 1):
+            columns = "head long, tail long, ref long, count int"
+            with staged(per_block(found[-1], partial(ngram_blocks.explode, n), columns)) as grams:
+                found.append(joined(grams))
+
+        scores = per_block(
+            stack(rows.selectExpr("ref", "total", f"{n} AS n") for n, rows in enumerate(found, 1)),
+            partial(ngram_blocks.score, order, penalty, counted or 0),
+            "doc_id long, n_words long, n_backoffs long, log10_score double",
+        )
+        perplexity = F.expr("pow(10, -try_divide(log10_score, n_words))")
+        return materialize(scores.withColumn("perplexity", perplexity))
 
 
 def _texts(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
@@ -73,57 +83,14 @@ def _texts(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
     return texts.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
 
 
-def _grams(model: _Model, words: Words) -> np.ndarray:
-    """Row n has the n-gram that ends at each word. The empty n-gram of row 0 counts all words."""
-    grams = np.stack([np.zeros_like(words.hashes), *words.grams(model.order)])
-    grams >>= 64 - model.hash_bits
-    return grams
-
-
-def _complete(model: _Model, words: Words) -> np.ndarray:
-    """Which entries of ``_grams`` do not reach back beyond the start of their text."""
-    return words.positions() + 1 >= np.arange(model.order + 1)[:, None]
-
-
-def _explode(model: _Model, chunk: pa.Table) -> pa.Table:
-    """The distinct n-grams of a chunk, with their counts in the texts that are counted."""
-    words = split_words(chunk["text"])
-    grams, complete = _grams(model, words), _complete(model, words)
-    hashes, counts = tally(grams[complete])
-    idle, surplus = tally(grams[complete & np.repeat(~chunk["counted"].to_numpy(), words.counts())])
-    counts[np.searchsorted(hashes, idle)] -= surplus
-    return pa.Table.from_pylist([ngram_counts.block(chunk["chunk"][0].as_py(), hashes, counts)])
-
-
-def _score(model: _Model, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    words = split_words(chunk["text"])
-    counts = _counts_elsewhere(model, words, chunk, ngram_counts.totals_in_order(answers))
-    longest, ratio = np.zeros(len(words.hashes), int), 1 / np.maximum(counts[0], 1)
-    for n in range(1, model.order + 1):
-        seen = counts[n] > 0
-        context = counts[0] if n == 1 else np.roll(counts[n - 1], 1)
-        longest[seen], ratio[seen] = n, counts[n, seen] / np.maximum(context, counts[n])[seen]
-    backoffs = np.minimum(words.positions() + 1, model.order) - longest
-    per_document = partial(np.bincount, owners(words.bounds), minlength=len(chunk))
-    log_scores = np.log10(ratio) + backoffs * np.log10(model.penalty)
-    scores = {
-        "doc_id": chunk["doc_id"],
-        "n_words": words.counts(),
-        "n_backoffs": per_document(backoffs).astype(np.int64),
-        "log10_score": per_document(log_scores).astype(float),
-    }
-    return pa.table(scores).filter(chunk["scored"])
-
-
-def _counts_elsewhere(model: _Model, words: Words, chunk: pa.Table, totals: np.ndarray):
-    """For each entry of ``_grams``, its total less what its own document added to that."""
-    complete = _complete(model, words)
-    rows = np.unique(_grams(model, words)[complete], return_inverse=True)[1]
-    documents, counted = owners(words.bounds), chunk["counted"].to_numpy()
-    counts = np.zeros(complete.shape, np.int64)
-    for n, own in enumerate(np.split(rows, complete.sum(axis=1).cumsum()[:-1])):
-        document = documents[complete[n]]
-        pairs = document * len(totals) + own
-        _, pair, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
-        counts[n, complete[n]] = totals[own] - repeats[pair] * counted[document]
-    return counts
+def _per_block(
+    documents: DataFrame,
+    tasks: int,
+    found: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """Bring the documents of each block together with what was found of its n-grams."""
+    addressed = found.selectExpr("*", f"ref >> {ngram_blocks.SLOT_BITS} AS block")
+    own, others = (t.repartition(tasks, "block").groupBy("block") for t in (documents, addressed))
+    return own.cogroup(others).applyInArrow(lambda rows, grams: work(rows, grams), columns)

@@ -1,122 +1,46 @@
-"""Joining exploded n-grams to their corpus-wide counts, through tables partitioned by hash.
+"""Count tables of n-grams, and their join with the exploded n-grams of a corpus."""
 
-A corpus has an n-gram for every word and order, so the relations here are several times its size,
-and a shuffled row per n-gram would cost more in framing than in content. Rows therefore travel in
-blocks: the (hash, count) rows that one owner has in one range of hashes, sorted and compressed.
-
-A group holds one range of the count table. It sums the blocks' counts per hash and joins the sums
-back to each block. As every owner sends an n-gram once, a frequent n-gram is no heavier than a rare
-one. With more owners than one group may hear from, the table is built in levels, each of which
-sums a bounded number of owners and passes a narrower range on.
-"""
-
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from shopgrade.llm.batches import offsets, run_bounds
-from shopgrade.llm.frames import pieces
-
-MAX_FAN_IN = 512
-
-BLOCKS = "owner long, hashes binary, counts binary"
-_RANGED_BLOCKS = "owner long, part long, hashes binary, counts binary"
-_TOTALS = "owner long, part long, totals binary"
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, so that unused high bytes cost nothing."""
-    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
-    writer = zstandard.ZstdCompressor(1).compressobj(size=planes.size)
-    block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    packed = [writer.compress(plane.tobytes()) + writer.flush(block) for plane in planes]
-    return b"".join(packed) + writer.flush()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view(np.uint64)
-
-
-def block(owner: int, hashes: np.ndarray, counts: np.ndarray) -> dict:
-    """A row of ``BLOCKS``, from sorted distinct hashes."""
-    gaps = np.diff(hashes, prepend=np.uint64(0))
-    return {"owner": owner, "hashes": pack(gaps), "counts": pack(counts)}
-
-
-def totals_in_order(answers: pa.Table) -> np.ndarray:
-    """One owner's rows of ``join_totals`` as the total of each hash in its block."""
-    parts = map(unpack, answers.sort_by("part")["totals"].to_pylist())
-    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
-
-
-def join_totals(
-    blocks: DataFrame, owners: int, hash_bits: int, max_fan_in: int = MAX_FAN_IN
-) -> DataFrame:
-    """For the block of each ``owner`` (from 0), the ``totals`` of its hashes, ``part`` by part."""
-    if max_fan_in < 2:
-        raise ValueError("max_fan_in must be at least 2")
-    levels = next(n for n in range(1, 64) if max_fan_in**n >= owners)
-    fan = next(n for n in range(1, max_fan_in + 1) if n**levels >= owners)
-
-    def answered(asking: DataFrame, level: int) -> DataFrame:
-        width = pieces(1 << hash_bits, fan**levels) * fan ** (levels - level)
-        grouped = (
-            asking.mapInArrow(partial(_split, width), _RANGED_BLOCKS)
-            .selectExpr("*", f"owner div {fan} AS team")
-            .groupBy("team", "part")
-        )
-        if level == levels:
-            return grouped.applyInArrow(_join_own_sums, _TOTALS)
-        finer = answered(grouped.applyInArrow(_pass_on, BLOCKS), level + 1)
-        finer = finer.selectExpr("*", f"part div {fan} AS wider").groupBy("owner", "wider")
-        return grouped.cogroup(finer).applyInArrow(_join_passed_totals, _TOTALS)
-
-    return answered(blocks, 1)
-
+from shopgrade.functions.expressions import named
+from shopgrade.llm.frames import Store, pieces, shuffle_partitions
+from shopgrade.operators.stacking import stack
 
-def _split(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for owner, hashes, counts in zip(*batch.columns, strict=True):
-            hashes, counts = unpack(hashes.as_py()).cumsum(), unpack(counts.as_py())
-            parts = hashes // width
-            rows = [
-                block(owner.as_py(), hashes[a:b], counts[a:b]) | {"part": int(parts[a])}
-                for a, b in pairwise(run_bounds(parts))
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows).select(["owner", "part", "hashes", "counts"])
+PASSES = 3
+ROWS_PER_PARTITION = 500_000
+# More rows than fill this many partitions take more passes.
+MAX_PARTITIONS = 200_000
 
 
-def _count_table(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct hashes of some blocks, their summed counts, and each block's rows among them."""
-    hashes = [unpack(data).cumsum() for data in blocks["hashes"].to_pylist()]
-    counts = np.concatenate([unpack(data) for data in blocks["counts"].to_pylist()])
-    distinct, rows = np.unique(np.concatenate(hashes), return_inverse=True)
-    ends = offsets([len(own) for own in hashes])[1:-1]
-    return distinct, np.bincount(rows, counts), np.split(rows, ends)
+def count_table(grams: DataFrame, least: int) -> DataFrame:
+    """The ``total`` of each n-gram that has at least so many, and its first ``ref`` as its ``id``.
 
+    ``grams`` has a unique ``ref`` and a ``count`` per row; its other columns are the n-gram.
+    """
+    totals = grams.groupBy(*_key(grams)).agg(*named(id="min(ref)", total="sum(count)"))
+    return totals.where(f"total >= {least}")
 
-def _pass_on(blocks: pa.Table) -> pa.Table:
-    hashes, sums, _ = _count_table(blocks)
-    return pa.Table.from_pylist([block(blocks["team"][0].as_py(), hashes, sums)])
 
+def join_counts(stored: DataFrame, least: int, passes: int, store: Store) -> DataFrame:
+    """The ``ref``, ``id`` and ``total`` of the rows whose n-gram is in their ``count_table``.
 
-def _join_own_sums(blocks: pa.Table) -> pa.Table:
-    _, sums, rows = _count_table(blocks)
-    return _joined(blocks, rows, sums)
+    Each pass takes one range of hashes, which bounds the shuffle files. Its rows are partitioned
+    once, and that serves both the count table and the join. An n-gram has at most one row per block
+    of text, so not even a word that makes up a third of the corpus is a hot key.
+    """
+    key, partitions = _key(stored), pieces(stored.count(), ROWS_PER_PARTITION)
+    passes = min(max(passes, pieces(partitions, MAX_PARTITIONS)), partitions)
+    tasks = max(pieces(partitions, passes), shuffle_partitions(stored))
 
+    def joined(hash_range: int) -> DataFrame:
+        in_range = f"pmod(xxhash64({', '.join(key)}), {passes}) = {hash_range}"
+        grams = stored.where(in_range).repartition(tasks, *key)
+        counts = count_table(grams, least).hint("shuffle_hash")
+        # With the same columns on both sides, Spark runs the shuffle only once.
+        return store(grams.join(counts, key).drop(*key)).drop("count")
 
-def _join_passed_totals(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    return _joined(blocks, _count_table(blocks)[2], totals_in_order(answers))
+    return stack(map(joined, range(passes)))
 
 
-def _joined(blocks: pa.Table, rows: list[np.ndarray], totals: np.ndarray) -> pa.Table:
-    packed = pa.array([pack(totals[own]) for own in rows])
-    return blocks.select(["owner", "part"]).append_column("totals", packed)
+def _key(grams: DataFrame) -> list[str]:
+    return grams.drop("ref", "count").columns

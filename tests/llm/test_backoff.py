@@ -2,14 +2,13 @@
 
 from math import log10
 
-import numpy as np
-import pytest
 from pytest import approx
 
+from shopgrade.llm import ngram_counts
 from shopgrade.llm.backoff import backoff_scores
 from shopgrade.llm.definitions import DOCUMENT_PERPLEXITY_SQL
-from shopgrade.llm.ngram_counts import pack, unpack
 from shopgrade.llm.queries import document_perplexity
+from shopgrade.sources.workspace import materialize
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, prose, table, write
 
@@ -32,10 +31,13 @@ def test_scores_under_another_corpus_worked_out_by_hand(spark):
     assert (found[0].perplexity, found[4].perplexity) == (approx(2), None)
 
 
-def test_count_tables_of_several_levels_with_odd_texts(spark, tmp_path):
+def test_small_blocks_and_several_passes_with_odd_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "ROWS_PER_PARTITION", 300)
     texts = [f"{prose(i % 7, 10)} the {prose(i, 30)} the end" for i in range(60)]
     texts += [None, "", " ", "the", "the end " * 20_000, *["a copy of a text"] * 30]
-    scores = backoff_scores(documents(spark, texts), chunk_bytes=10_000, max_fan_in=3)
+    # The hashes of these two words agree in their first 52 bits.
+    texts += ["rzelvvex", "tgp707y3"]
+    scores = backoff_scores(documents(spark, texts), block_bytes=10_000, passes=2)
     folder = write(tmp_path, documents=table(texts))
     assert_matches_sql(scores.toArrow(), DOCUMENT_PERPLEXITY_SQL, folder)
 
@@ -50,6 +52,18 @@ def test_sample_data_matches_the_definition(spark, data_dir):
     assert_matches_sql(scores.toArrow(), DOCUMENT_PERPLEXITY_SQL, folder)
 
 
-@pytest.mark.parametrize("values", [[], [0], [2**64 - 1, 1, 256, 2**40]])
-def test_packing_is_lossless(values):
-    assert unpack(pack(np.array(values, np.uint64))).tolist() == values
+def test_longer_contexts_and_a_block_without_words(spark):
+    training, docs = documents(spark, ["a b c d", "a b c e", "x b c e"]), ["a b c d", None]
+    found = by_id(backoff_scores(documents(spark, docs), training, order=4, block_bytes=1))
+    assert (found[0].log10_score, found[1].log10_score) == (approx(log10(2 / 12 * 1 / 2)), 0)
+
+
+def test_one_shuffle_serves_the_count_table_and_the_join(spark):
+    grams = materialize(spark.range(9).selectExpr("id % 6 AS word", "id AS ref", "1 AS count"))
+    stored = []
+    found = ngram_counts.join_counts(grams, 2, 1, store=lambda rows: stored.append(rows) or rows)
+    assert sorted(found.collect()) == [(ref, ref % 6, 2) for ref in (0, 1, 2, 6, 7, 8)]
+    (joined,) = stored
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ShuffledHashJoin" in plan and "ReusedExchange" in plan
