@@ -33,17 +33,27 @@ _ENDED_BY = {
     "p": _BLOCKS - _IN_LINE,
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Words by which a class, id or role says that an element is page furniture, or the page's body.
+# The roles that stand for landmarks.
+_LANDMARK_ROLES = frozenset(
+    "banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
+)
+
+# Words by which a class or id names adverts, reader comments, other furniture, or the page's body.
 _ADVERTS = frozenset("ad ads adsense advert adverts advertisement promo sponsor sponsored".split())
-_FURNITURE = _ADVERTS.union(
-    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup related replies reply search share sharing
-    side sidebar signup social subscribe toolbar topbar widget""".split()
+_COMMENTS = frozenset("comment comments disqus replies reply".split())
+_HINTS = frozenset(
+    """aside banner breadcrumb breadcrumbs consent cookie cookies copyright dialog foot footer gdpr
+    header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
+    popup related search share sharing side sidebar signup social subscribe toolbar topbar widget
+    """.split()
 )
 _BODY = frozenset("article content entry post story".split())
-# A class such as "has-sidebar" or "tag-social" describes an element's surroundings or topic.
-_DESCRIPTIVE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+# Words that say only where such a thing is, or what shape it has.
+_QUALIFIERS = frozenset(
+    """area bar block bottom box buttons container left links list main page right section site slot
+    top wrapper""".split()
+)
+_KNOWN = _ADVERTS | _COMMENTS | _HINTS | _BODY
 _SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
 # Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -59,7 +69,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Tag(NamedTuple):
-    """What a tag says. Its ``label`` is its name and attributes, without serial numbers."""
+    """What a tag says. Its ``label`` is its name and attributes, without serial numbers.
+
+    ``furniture`` is never part of an article. What is only ``hinted`` at by a class may be.
+    """
 
     name: str
     label: str = ""
@@ -68,6 +81,7 @@ class Tag(NamedTuple):
     block: bool = False
     hidden: bool = False
     furniture: bool = False
+    hinted: bool = False
     frame: bool = False
     header: bool = False
     body: bool = False
@@ -177,22 +191,32 @@ def _read_tag(source: str) -> Tag:
         return Tag(name, closes=True)
     given = {key.lower(): "".join(values) for key, *values in rest}
     names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
-    words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))}
     # A custom element, such as <cookie-banner>, says by its name what others say by their class.
-    custom = set(name.split("-")) if "-" in name else set()
-    words |= custom
+    custom = _meaning(name) if "-" in name else set()
+    meanings = [custom, *map(_meaning, names.split())] if name not in HEADINGS else []
+    words = set().union(*meanings)
     unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", ""))
     role = given.get("role", name)
     advert = name not in _BLOCKS and words & _ADVERTS
+    foreign = bool(words & (_ADVERTS | _COMMENTS))
+    furniture = name in _LANDMARKS or role in _LANDMARK_ROLES or foreign
+    body = any(meaning & _BODY and meaning <= _BODY | {"header"} for meaning in meanings)
     return Tag(
         name,
         label=f"{name} {_SERIAL_NUMBER.sub('0', names)}".strip(),
         classes=given.get("class", ""),
-        block=(name in _BLOCKS and name not in _IN_LINE) or bool(custom & _FURNITURE),
+        block=(name in _BLOCKS and name not in _IN_LINE) or bool(custom - _BODY),
         hidden=name not in ("html", "body") and bool("hidden" in given or unseen or advert),
-        furniture=name in _LANDMARKS or (name not in HEADINGS and bool(words & _FURNITURE)),
-        frame=name in _FRAMES or "layout" in words,
+        furniture=furniture,
+        hinted=bool(words & _HINTS - {"header"}),
+        frame=name in _FRAMES or not furniture,
         header=name == "header" or "header" in words,
-        body=role in ("article", "main") or bool(words & _BODY),
+        body=role in ("article", "main") or body,
         role=role,
     )
+
+
+def _meaning(token: str) -> set[str]:
+    """The words of a class or id, if all are known: "ad-slot" means something, "ad-hoc" nothing."""
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", token)} - _QUALIFIERS
+    return words if words <= _KNOWN else set()

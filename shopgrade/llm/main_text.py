@@ -1,159 +1,78 @@
-"""Choosing the main text of one page, given what its site says about each node."""
+"""Removing from one page the branches that its site's style tree finds unimportant."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from shopgrade.llm.dom import HEADINGS, PARAGRAPHS, Block, Page
+from shopgrade.llm import markup
+from shopgrade.llm.dom import HEADINGS, Block, Page, fingerprint
 
-# Per node: its number of styles, and the importance of its presentation and of its content.
-SiteTree = Mapping[int, Sequence[float]]
+# The composite importance of each node. One that is missing is too rare to be template.
+SiteTree = Mapping[int, float]
 
-# How fast a branch's own presentation outweighs its descendants as its styles multiply.
-ATTENUATION = 0.9
-
-_UNSEEN = (0, 1.0, 1.0)
-_MOSTLY_LINKS = 0.6
-_CONTAINERS = ("div", "section")
+# A branch with this share of a page's varying text is entered, however much template it holds.
+_SUBSTANTIAL = 0.1
+# Elements that name what follows them.
+_LABELS = HEADINGS | {"th", "dt", "caption", "summary"}
 
 
 def main_text(page: Page, tree: SiteTree, threshold: float) -> str:
-    """The text that is left in the page's main branch after removing its noise.
+    """The text of the branches that are at least as important as ``threshold``.
 
-    A branch is noise if its markup says so, or if nothing in it is more important than
-    ``threshold`` times the page's weightiest text. Measuring against that text protects an article
-    that the site serves under many addresses.
-    """
-    furniture = _furniture(page)
-    blocks = [block for block in page.blocks if not furniture[block.element]]
-    content, weights = {}, [0.0] * len(page.elements)
-    for element, text, linked in blocks:
-        content[element] = tree.get(page.elements[element].node, _UNSEEN)[2]
-        weights[element] += (len(text) - 0.99 * linked) * (content[element] + 0.01)
-    if not blocks:
-        return ""
-    floor = threshold * content[max(content, key=weights.__getitem__)]
-    noisy = [importance < floor for importance in _branch_importance(page, tree, content)]
-    weights = [0 if is_noise else weight for is_noise, weight in zip(noisy, weights, strict=True)]
-    main, appendices = _main_branch(page, weights)
-    declared = page.elements[main].tag.role == "article"
-
-    kept = [False] * len(page.elements)
-    for index, (parent, _, tag) in enumerate(page.elements):
-        # A heading or list of the article may well read the same on every page.
-        plain = main > 0 and tag.label == tag.name and tag.name not in _CONTAINERS
-        foreign = index in appendices or (declared and tag.role == "article")
-        dropped = foreign or (noisy[index] and not plain)
-        kept[index] = index == main or (kept[parent] and not dropped)
-    return " ".join(
-        block.text
-        for block in blocks
-        if kept[block.element]
-        and not (_is_menu_entry(page, block) and (noisy[block.element] or not declared))
-    )
-
-
-def _is_menu_entry(page: Page, block: Block) -> bool:
-    name = page.elements[block.element].tag.name
-    return block.linked > _MOSTLY_LINKS * len(block.text) and name not in PARAGRAPHS - {"li"}
-
-
-def _furniture(page: Page) -> list[bool]:
-    """The elements that markup rules out, unless they merely wrap the page's body.
-
-    The body shows by its title or, inside a frame, by a declared part with most of the page's text.
-    """
-    lengths = [0] * len(page.elements)
-    for element, text, linked in page.blocks:
-        lengths[element] += len(text) - linked
-    lengths = _branch_sums(page, lengths)
-    titles = _branch_sums(page, [e.tag.name == "h1" or e.tag.role == "main" for e in page.elements])
-    bulky = [2 * length > lengths[0] for length in lengths]
-    declared = (e.tag.body and not e.tag.furniture for e in page.elements)
-    bodies = _branch_sums(page, [all(signs) for signs in zip(declared, bulky, strict=True)])
-    out, in_body = [False], [False]
-    for index, (parent, _, tag) in enumerate(page.elements[1:], 1):
-        in_body.append(in_body[parent] or tag.body)
-        wrapper = titles[index] > 0 and (tag.body or bulky[index])
-        marked = (tag.furniture and not wrapper) or (tag.header and not in_body[index])
-        out.append(out[parent] or tag.hidden or (marked and not (tag.frame and bodies[index])))
-    return out
-
-
-def _branch_importance(page: Page, tree: SiteTree, content: dict[int, float]) -> list[float]:
-    """The highest importance within each element: of any text, or the composite of any branch.
-
-    The composite blends the entropy of an element's styles with the mean of its parts.
-    """
-    parts = [[content[index]] if index in content else [] for index in range(len(page.elements))]
-    highest = [content.get(index, 0.0) for index in range(len(page.elements))]
-    for index, (parent, node, _) in reversed(list(enumerate(page.elements))):
-        if parts[index] and index:
-            styles, presentation, _ = tree.get(node, _UNSEEN)
-            inherited = ATTENUATION**styles
-            mean = sum(parts[index]) / len(parts[index])
-            parts[parent].append((1 - inherited) * presentation + inherited * mean)
-            highest[index] = max(highest[index], parts[parent][-1])
-            highest[parent] = max(highest[parent], highest[index])
-    return highest
-
-
-def _main_branch(page: Page, own: list[float]) -> tuple[int, set[int]]:
-    """The declared article; failing that, the branch around the densest text and its title.
-
-    Also gives the containers in that branch that follow the text and are built differently, as a
-    list of comments is.
+    A heading stays with what it heads, even if it reads the same on every page. A page whose site
+    is not in the tree is judged by its markup.
     """
-    elements, weight = page.elements, _branch_sums(page, own)
-    is_title = [e.tag.name == "h1" and w > 0 for e, w in zip(elements, weight, strict=True)]
-    titles = _branch_sums(page, is_title)
-    scope = _declared_body(page, weight, titles)
-    if elements[scope].tag.role == "article":
-        return scope, set()
-
-    held, children = {scope: own[scope]}, defaultdict(list)
-    for index, (parent, _, tag) in enumerate(elements):
-        if parent in held:
-            held[index] = 0.0
-            held[parent if tag.name in PARAGRAPHS else index] += own[index]
-            children[parent] += [index] * (weight[index] > 0)
-
-    def look(index: int) -> tuple[str, str]:
-        return elements[index].tag.name, elements[index].tag.classes
-
-    def is_fragment(index: int) -> bool:
-        parent, _, tag = elements[index]
-        has_twin = sum(look(other) == look(index) for other in children[parent]) > 1
-        if has_twin and (tag.classes or tag.name not in ("div", "td")):
-            return True
-        if titles[scope]:
-            return not titles[index]
-        is_headed = elements[children[parent][0]].tag.name in HEADINGS
-        return is_headed or 2 * weight[index] < weight[scope]
-
-    main, appendices = max(held, key=held.__getitem__), set()
-    while main != scope and is_fragment(main):
-        body, main = main, elements[main].parent
-        for later in children[main]:
-            unlike = look(later) != look(body) and 2 * held[later] < weight[later]
-            if later > body and elements[later].tag.name in _CONTAINERS and unlike:
-                appendices.add(later)
-    return main, appendices
-
-
-def _declared_body(page: Page, weight: list[float], titles: list[float]) -> int:
-    """The innermost of page, main part and article; a mere teaser is not the article."""
-    scope = 0
-    for role in ("main", "article"):
-        declared = [i for i, e in enumerate(page.elements) if e.tag.role == role and weight[i] > 0]
-        best = max(declared, key=lambda i: (titles[i] > 0, weight[i], i), default=scope)
-        unrivalled = len(declared) == 1 and not titles[scope]
-        if titles[best] or unrivalled or 2 * weight[best] >= weight[scope]:
-            scope = best
-    return scope
-
-
-def _branch_sums(page: Page, values: Sequence[float]) -> list[float]:
-    sums = list(values)
-    for index in range(len(sums) - 1, 0, -1):
-        sums[page.elements[index].parent] += sums[index]
-    return sums
+    is_known = page.elements[0].node in tree
+    blocks = _important_blocks(page, tree, threshold) if is_known else markup.lone_article(page)
+    return " ".join(block.text for block in blocks)
+
+
+def text_importance(tree: SiteTree, element: int, text: str) -> float:
+    """A stock text of an element's node has a leaf of its own; all its other texts share one."""
+    return tree.get(element ^ fingerprint(text), tree.get(~element, 1.0))
+
+
+def _important_blocks(page: Page, tree: SiteTree, threshold: float) -> list[Block]:
+    elements, blocks = page.elements, markup.unmarked_blocks(page)
+    varying = [
+        b for b in blocks if text_importance(tree, elements[b.element].node, b.text) >= threshold
+    ]
+    weight = markup.branch_sums(page, markup.text_weights(page, varying))
+    scope = markup.declared_body(page, weight)
+    varying = markup.within(page, scope, varying)
+    titled = _path_to_title(page, varying)
+
+    noisy, hinted = [False], [False]
+    for index, (parent, node, tag) in enumerate(elements[1:], 1):
+        share = 1 if index in titled else weight[index] / (weight[scope] or 1)
+        noisy.append(noisy[parent] or (tree.get(node, 1.0) < threshold and share < _SUBSTANTIAL))
+        hinted.append(hinted[parent] or (tag.hinted and share <= 0.5))
+
+    content = [block for block in varying if not noisy[block.element]]
+    if elements[scope].tag.role != "article":
+        # Furniture with rotating text looks important, but lies before or after the article.
+        core = [place for place, block in enumerate(content) if not hinted[block.element]]
+        content = content[core[0] : core[-1] + 1] if core else content
+    return _with_labels(page, markup.within(page, scope, blocks), content, noisy)
+
+
+def _path_to_title(page: Page, blocks: Sequence[Block]) -> set[int]:
+    """The first heading of the highest rank among the blocks, and its ancestors."""
+    named = ((page.elements[block.element].tag.name, block.element) for block in blocks)
+    _, index = min((heading for heading in named if heading[0] in HEADINGS), default=("", 0))
+    path = set()
+    while index > 0:
+        path.add(index)
+        index = page.elements[index].parent
+    return path
+
+
+def _with_labels(
+    page: Page, blocks: Sequence[Block], content: Sequence[Block], noisy: Sequence[bool]
+) -> list[Block]:
+    """Add to the content the labels right before its blocks, unless they precede its title."""
+    wanted, kept, is_open = set(content), [], False
+    for block in reversed(blocks):
+        parent, _, tag = page.elements[block.element]
+        stays = block in wanted or (is_open and tag.name in _LABELS and not noisy[parent])
+        kept += [block] * stays
+        is_open = stays and not (block == content[0] and tag.name in HEADINGS)
+    return kept[::-1]

@@ -2,8 +2,8 @@
 
 The pages of a host are merged into one tree (Yi, Liu and Li, "Eliminating Noisy Information in Web
 Pages for Data Mining", 2003). A node whose layout and text are alike on all its pages is template;
-one where they vary is content. Both are measured by entropy. The tree is a table with one row per
-node, built by aggregation, so a host's pages never meet in one task.
+one where they vary is content. Both are measured by entropy, and combined from the leaves up. The
+tree is a table with one row per node, built by aggregation, so a host's pages never meet in a task.
 """
 
 from collections import Counter, defaultdict
@@ -13,77 +13,142 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopgrade.functions.expressions import named
 from shopgrade.llm.batches import slices
 from shopgrade.llm.dom import Page, fingerprint
+from shopgrade.llm.frames import look_up, relay, salted_join, scratch
 from shopgrade.llm.main_text import SiteTree, main_text
-from shopgrade.sources.workspace import materialize
+from shopgrade.llm.markup import branch_sums, unmarked_blocks
+from shopgrade.operators.stacking import stack
+from shopgrade.sources.workspace import materialize, staged
 
 THRESHOLD = 0.3
+MIN_PAGES = 4
 BROADCAST_NODES = 200_000
 
+# How fast a branch's own presentation outweighs its descendants as its styles multiply.
+ATTENUATION = 0.9
+# A text on more than this share of its element's pages is a stock text, and is judged on its own.
+STOCK_SHARE = 0.4
+
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
+# An element with its style, or a text, which has no node; and its share of its parent's text.
+_FEATURE = dict.fromkeys(["node", "parent", "feature"], pa.int64()) | {"share": pa.float64()}
+_OUTLINE = pa.schema({"digest": pa.int64(), "features": pa.list_(pa.struct(_FEATURE))})
+
 
 def extract_main_text(
-    pages: DataFrame, threshold: float = THRESHOLD, broadcast_nodes: int = BROADCAST_NODES
+    pages: DataFrame,
+    threshold: float = THRESHOLD,
+    min_pages: int = MIN_PAGES,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two and the page's main ``text``.
 
-    Character references are decoded, white space becomes single spaces, and blocks are joined by a
-    space. Where a site has too few pages to show its template, markup such as ``<nav>`` or
-    ``class="ad"`` decides alone. A tree of at most ``broadcast_nodes`` is sent to the tasks; from a
-    larger one, each page is joined to its own nodes. Both give the same text.
+    Branches less important than ``threshold`` are removed. Markup rules out only what entropy
+    cannot see: landmarks such as ``<nav>``, what lies outside an ``<article>``, adverts and reader
+    comments. It decides alone for a host with fewer than ``min_pages`` different pages. Character
+    references are decoded, white space becomes single spaces, and blocks are joined by a space.
+
+    A tree of at most ``broadcast_nodes`` is sent to the tasks; from a larger one, each page is
+    joined to its own nodes. Both give the same text.
 
-    Null or empty html gives empty text. Pages without a host are judged alone. Every row gives a
-    row, repeated or without an id, and copies of a page keep their article. Other columns are
-    ignored, and no pages give no rows.
+    Null or empty html gives empty text, and a page of any length or depth is read whole. Pages
+    without a host are judged alone. Of two equal articles on a page, the later is taken. Every row
+    gives a row, repeated or without an id, and copies of a page keep their article. Other columns
+    are ignored, and no pages give no rows.
     """
     pages = _with_host(pages.select("page_id", "url", "html"))
-    tree = materialize(site_style_tree(pages))
-    figures = F.array("styles", "presentation", "content")
+    tree = site_style_tree(pages, min_pages).select("node", "importance")
     if tree.count() <= broadcast_nodes:
-        trees = partial(_shared, dict(tree.select("node", figures).collect()))
+        trees = partial(_shared, dict(tree.collect()))
     else:
-        pages, trees = _with_own_nodes(pages, tree.withColumn("figures", figures)), _own
+        pages, trees = _with_own_nodes(pages, tree), _own
     columns = pages.select("page_id", "url").schema.toDDL()
     return pages.mapInArrow(partial(_extract, trees, threshold), f"{columns}, text string")
 
 
-def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Each ``node`` on several pages of a host, with ``pages``, ``styles`` and two importances.
+def site_style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Each ``node`` on at least ``min_pages`` of a host, with its ``parent`` and ``importance``.
 
-    ``presentation`` is the entropy of its styles (its sequences of children) over its pages.
-    ``content`` is one less the mean entropy of its text blocks over its pages. Logarithms are to
-    the base of ``pages``, so both run from 0, the same everywhere, to 1, never the same.
+    Pages with the same text count once. Entropies are taken over the ``pages`` of an element and
+    to that base, so they run from 0 to 1. An element's ``presentation`` is the entropy of its
+    ``styles``, its sequences of children. The leaves are texts, and a leaf's importance is one less
+    their mean entropy. An element's is the mean of its children's, weighted by their share of its
+    text, and drawn towards 1 by ``(1 - ATTENUATION ** styles) * presentation``.
     """
+    if min_pages < 2:
+        raise ValueError("min_pages must be at least 2")
+    with scratch() as store:
+        features = store(_counted_features(pages))
+        elements = features.where(f"node IS NOT NULL AND n >= {min_pages}").selectExpr(
+            *("node", "parent", "share", "n AS pages", "kinds AS styles"),
+            "round(1 - sameness / n / ln(n), 9) AS presentation",
+        )
+        parents = elements.selectExpr(
+            "node AS parent",
+            "pages AS parent_pages",
+            f"1 - (1 - pow({ATTENUATION}, styles)) * presentation AS inherited",
+        )
+        stock = f"feature IS NOT NULL AND n > {STOCK_SHARE} * parent_pages"
+        leaves = (
+            look_up(features.where("node IS NULL"), parents, "parent", "feature")
+            .groupBy("parent", *named(node=f"if({stock}, parent ^ feature, ~parent)"))
+            .agg(*named(share="sum(share)", noise="sum(spread / ln(parent_pages)) / sum(kinds)"))
+        )
+        nodes = store(stack([elements.withColumn("noise", F.lit(0.0)), leaves]))
+        children = look_up(nodes, parents, "parent", "node").selectExpr(
+            *nodes.columns, "inherited * share / parent_pages AS weight"
+        )
+        tree = _summed_upwards(stack([children, nodes.where("parent IS NULL")]))
+    return tree.selectExpr(
+        "node", "parent", "pages", "styles", "presentation", "round(1 - noise, 9) AS importance"
+    )
+
+
+def _counted_features(pages: DataFrame) -> DataFrame:
+    """A row per element for its styles, one for its unique texts, and one per repeated text."""
+    repeated_text = "if(node IS NULL AND n > 1, feature, NULL)"
     return (
         _with_host(pages.select("url", "html"))
         .where("host != ''")
-        .mapInArrow(_count_features, "node long, is_style boolean, feature long, pages long")
-        .groupBy("node", "is_style", "feature")
-        .agg(*named(n="sum(pages)"))
-        .groupBy("node")
+        .mapInArrow(_outlines, from_arrow_schema(_OUTLINE))
+        .dropDuplicates(["digest"])
+        .select(F.inline("features"))
+        .groupBy("node", "parent", "feature")
+        .agg(*named(n="count(*)", share="sum(share)"))
+        .groupBy("node", "parent", *named(feature=repeated_text))
         .agg(
-            *named(
-                pages="sum(n) FILTER (WHERE is_style)",
-                styles="count_if(is_style)",
-                sameness="sum(n * ln(n)) FILTER (WHERE is_style)",
-                spread="avg(ln(n)) FILTER (WHERE NOT is_style)",
-            )
-        )
-        .where("pages > 1")
-        .selectExpr(
-            "node",
-            "pages",
-            "styles",
-            "round(1 - sameness / pages / ln(pages), 9) AS presentation",
-            "round(coalesce(1 - spread / ln(pages), 0), 9) AS content",
+            *named(n="sum(n)", share="sum(share)", kinds="count(*)"),
+            *named(sameness="sum(n * ln(n))", spread="sum(ln(n))"),
         )
     )
 
 
+def _summed_upwards(nodes: DataFrame) -> DataFrame:
+    """Add to each node's ``noise`` that of its descendants, times the weights along their paths.
+
+    In each round a node hands what it has to an ancestor, and then aims twice as far. So the rounds
+    grow with the logarithm of the depth.
+    """
+    with relay() as store:
+        nodes = store(nodes.withColumn("ancestor", F.col("parent")))
+        while not (climbing := nodes.where("ancestor IS NOT NULL")).isEmpty():
+            handed = climbing.groupBy(*named(node="ancestor"))
+            gains = handed.agg(*named(gain="sum(weight * noise)"))
+            above = nodes.selectExpr("node AS ancestor", "ancestor AS next", "weight AS onward")
+            aimed = look_up(climbing, above, "ancestor", "node").withColumns(
+                {"ancestor": F.col("next"), "weight": F.expr("weight * onward")}
+            )
+            gained = stack([aimed, nodes.where("ancestor IS NULL")]).join(gains, "node", "left")
+            total = F.expr("noise + coalesce(gain, 0)")
+            nodes = store(gained.withColumn("noise", total).select(*nodes.columns))
+        return materialize(nodes)
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     return pages.withColumn("host", host)
@@ -91,14 +156,13 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
     pages = pages.withColumn("page", F.xxhash64("page_id", "host", "html"))
-    own = (
-        pages.mapInArrow(_list_nodes, "page long, nodes array<long>")
-        .select("page", F.explode("nodes").alias("node"))
-        .join(tree, "node")
-        .groupBy("page")
-        .agg(*named(tree="map_from_entries(collect_set(struct(node, figures)))"))
-    )
-    return pages.join(materialize(own), "page", "left")
+    with staged(pages.mapInArrow(_list_nodes, "page long, nodes array<long>")) as listed:
+        own = materialize(
+            salted_join(listed.selectExpr("page", "explode(nodes) AS node"), tree, "node", "page")
+            .groupBy("page")
+            .agg(*named(tree="map_from_entries(collect_set(struct(node, importance)))"))
+        )
+    return pages.join(own, "page", "left")
 
 
 def _shared(tree: SiteTree, batch: pa.RecordBatch) -> list[SiteTree]:
@@ -116,24 +180,40 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
         yield Page(host, html.decode("utf-8-sig", "replace"), known_tags)
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each node has each style and each text block."""
+def _features(page: Page) -> list[tuple[int | None, int | None, int, float]]:
+    """The distinct texts that markup leaves of a page, and the elements that hold them."""
+    own, texts = [0] * len(page.elements), Counter()
+    for element, text, _ in unmarked_blocks(page):
+        own[element] += len(text)
+        texts[page.elements[element].node, fingerprint(text)] += len(text)
+    lengths, parents, styles = Counter(), {}, defaultdict(list)
+    for (parent, node, tag), length in zip(page.elements, branch_sums(page, own), strict=True):
+        if length:
+            lengths[node] += length
+            parents[node] = page.elements[parent].node if parent >= 0 else None
+            styles[parents[node]].append(tag.label)
+    lengths[None] = sum(own)
+    return [
+        (node, parent, fingerprint(",".join(styles[node])), lengths[node] / lengths[parent])
+        for node, parent in parents.items()
+    ] + [(None, node, text, length / lengths[node]) for (node, text), length in texts.items()]
+
+
+def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        pages = Counter()
-        for page in _parsed(batch):
-            nodes = [element.node for element in page.elements]
-            children = defaultdict(list)
-            for parent, _, tag in page.elements[1:]:
-                children[nodes[parent]].append(tag.label)
-            pages.update({(n, True, fingerprint(",".join(children[n]))) for n in set(nodes)})
-            pages.update({(nodes[b.element], False, fingerprint(b.text)) for b in page.blocks})
-        columns = [*map(list, zip(*pages, strict=True)), list(pages.values())]
-        yield pa.record_batch(columns, ["node", "is_style", "feature", "pages"])
+        outlines = [_features(page) for page in _parsed(batch)]
+        texts = ([text for node, _, text, _ in features if node is None] for features in outlines)
+        digests = map(fingerprint, map(str, zip(batch["host"].to_pylist(), texts, strict=True)))
+        yield pa.record_batch([list(digests), outlines], _OUTLINE)
 
 
 def _list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def wanted(page: Page) -> Iterator[int]:
+        for node, parent, text, _ in _features(page):
+            yield from (parent ^ text, ~parent) if node is None else (node,)
+
     for batch in slices(batches, "html"):
-        nodes = [list({element.node for element in page.elements}) for page in _parsed(batch)]
+        nodes = [list({page.elements[0].node, *wanted(page)}) for page in _parsed(batch)]
         yield pa.record_batch({"page": batch["page"], "nodes": nodes})
 
 

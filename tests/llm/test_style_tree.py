@@ -1,5 +1,6 @@
 """The article of a page survives, and the rest of the site does not. All pages are made up."""
 
+import random
 from collections import Counter
 from html import unescape
 from math import log
@@ -12,6 +13,7 @@ from shopgrade.llm.dom import Page
 from shopgrade.llm.main_text import main_text
 from shopgrade.llm.queries import page_texts, read_table
 from shopgrade.llm.style_tree import THRESHOLD, extract_main_text, site_style_tree
+from tests.llm import plain_style_tree
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -85,6 +87,8 @@ def unmarked(number):
         (f"<div class='layout sidebar-left'><article><p>{BODY}</article><aside>Side", BODY),
         (f"<header>Site<nav><a href=/>Home</a><article><p>{BODY}</article>", BODY),
         (f"<nav>Menu</nav><section id=comments><article>{BODY}</article></section>", ""),
+        (f"<div class=lead><h1>Head</h1><p>{BODY}</div><div><p>{BODY}", f"Head {BODY} {BODY}"),
+        ("<article>one</article><article>two</article>", "two"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>" + "word " * 500_000, "word " * 499_999 + "word"),
         ("<nav>only a menu</nav>", ""),
@@ -96,13 +100,60 @@ def test_a_page_on_its_own(html, text):
 
 
 def test_importance_is_entropy_over_pages(spark):
-    layouts = ["<p>same</p>", "<p>same</p>", "<p>other</p>", "<p>same</p><p>more</p>"]
+    layouts = ["<p>same</p>", "<p>same</p>", "<p>else</p>", "<p>same</p><p>more</p>", "<p>last</p>"]
     rows = [(i, "http://site/", html) for i, html in enumerate(layouts)]
     tree = site_style_tree(pages(spark, [*rows, (9, "http://elsewhere/", layouts[0])]))
-    paragraph, page = tree.sort("styles").collect()
+    stock, others, paragraph, page = tree.sort("styles", "importance").collect()
     assert (page.pages, page.styles, paragraph.presentation) == (4, 2, 0)
     assert page.presentation == approx(-0.75 * log(0.75, 4) - 0.25 * log(0.25, 4))
-    assert paragraph.content == approx(1 - (log(3, 4) + 0 + 0) / 3)
+    assert (stock.importance, others.importance) == (approx(1 - log(2, 4)), 1)
+    assert paragraph.importance == approx((0.5 + 1 + 0.75 + 1) / 4)
+    own = (1 - 0.9**2) * page.presentation
+    assert page.importance == approx(own + (1 - own) * paragraph.importance)
+
+
+def test_unmarked_sites_agree_with_a_plain_style_tree(spark):
+    rows, articles, importances = [], [], []
+    for site in range(6):
+        doms, texts = plain_style_tree.made_up_site(random.Random(site), pages=25)
+        tree = plain_style_tree.merged(doms)
+        assert [plain_style_tree.main_text(dom, tree, THRESHOLD) for dom in doms] == texts
+        rows += [(len(rows) + i, f"http://site{site}/", dom.html()) for i, dom in enumerate(doms)]
+        articles += texts
+        importances += tree.all_importances()
+
+    table = pages(spark, rows).coalesce(2)
+    found = sorted(row.importance for row in site_style_tree(table).collect())
+    assert found == approx(sorted(importances), abs=1e-6)
+    assert [row.text for row in extract_main_text(table).sort("page_id").collect()] == articles
+    treeless = (main_text(Page("", html, {}), {}, THRESHOLD) for *_, html in rows)
+    assert not set(treeless) & set(articles)
+
+
+def test_names_and_splits_do_not_cost_a_known_site_its_articles(spark):
+    topics = ("related-work", "social-impact", "side-effects", "binary-search", "search")
+    sections = "".join(f"<section id={t}><h2>On {t}</h2><p>{{1}} {t}</section>" for t in topics)
+    both, headed = "{0} {1} {2}", " ".join(["{0}", *(f"On {t} {{1}} {t}" for t in topics)])
+    layouts = {
+        "<article class='post comments-open'><h2>{0}</h2><p>{1}<p>{2}": both,
+        "<div class='page sidebar-right'><article><h2>{0}</h2><p>{1}<p>{2}": both,
+        "<div class='page sidebar-right'><div><h2>{0}</h2><p>{1}<p>{2}": both,
+        f"<article><h1>{{0}}</h1>{sections}": headed,
+        "<div class=lead><h1>{0}</h1><p>{1}</div><div class=rest><p>{2}</div>": both,
+        "<article><h1>{0}</h1><p>{1}<p>Subscribe to our newsletter<p>{2}": both,
+        "<h1>Our site</h1><h2>{0}</h2><p>{1}<p>{2}<h3>Newsletter</h3><p>Subscribe": both,
+        "<div class=cookie-bar>{3}</div><h1>{0}</h1><p>{1}<div class=ad>{3}</div><p>{2}"
+        "<div id=comments><p>{3}<p>{3}</div><div class=sidebar>{3}</div>": both,
+        "<header><h1>{0}</h1></header><p>{1}<table><tr><th>Price<td>{2}": "{0} {1} Price {2}",
+    }
+    rows, expected = [], []
+    for site, (html, text) in enumerate(layouts.items()):
+        for number in [*range(30), *[0] * 40]:
+            parts = [prose(4 * number + i, words) for i, words in enumerate((3, 50, 4, 12))]
+            rows.append((len(rows), f"http://site{site}/{len(rows)}", html.format(*parts)))
+            expected.append(text.format(*parts))
+    found = extract_main_text(pages(spark, rows).coalesce(2)).sort("page_id")
+    assert [row.text for row in found.collect()] == expected
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
