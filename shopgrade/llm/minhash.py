@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from shopgrade.llm.batches import flatten, offsets, run_bounds, slices, tally, whole_groups
+from shopgrade.llm.batches import flatten, offsets, owners, run_bounds, slices, tally, whole_groups
 from shopgrade.llm.words import split_words
 
 
@@ -80,6 +80,15 @@ def full_sets(settings: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in sets]})
 
 
+def exploded_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each ``shingle`` of ``full_sets``, with the ``size`` of its set."""
+    for batch in slices(batches, "shingles"):
+        data, bounds = flatten(batch["shingles"])
+        rows, shingles = owners(bounds // 8), data.copy().view(np.int64)
+        ids, sizes = batch["doc_id"].take(rows), np.diff(bounds // 8)[rows]
+        yield pa.record_batch({"doc_id": ids, "size": sizes, "shingle": shingles})
+
+
 def screen(
     rows_per_band: int, least_matches: list[tuple[int, int]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -92,16 +101,17 @@ def screen(
         ids, party, band = (rows[name].to_numpy() for name in ("doc_id", "party", "band"))
         probe, target = (rows[name].to_numpy(zero_copy_only=False) for name in ("probe", "target"))
         signatures = flatten(rows["signature"])[0].reshape(len(rows), -1)
+        bands = np.unique(signatures.view(f"S{rows_per_band}"), return_inverse=True)[1]
+        bands = bands.astype(np.int32)
         involved, n_partners, partners = np.zeros(len(rows), bool), np.zeros(len(rows), int), []
         for start, end in pairwise(run_bounds(rows["tile"].to_numpy()).tolist()):
             probes, targets = (start + np.flatnonzero(side[start:end]) for side in (probe, target))
             a, b = np.repeat(probes, len(targets)), np.tile(targets, len(probes))
             wanted = (party[a] != party[b]) & ((a < b) | ~target[a])
-            a, b = _sequential_test(signatures, a[wanted], b[wanted], least_matches)
-            earlier = signatures[:, : band[start] * rows_per_band]
-            same = (earlier[a] == earlier[b]).reshape(len(a), band[start], rows_per_band)
-            new = ~same.all(axis=2).any(axis=1)
-            a, b = a[new], b[new]
+            a, b = a[wanted], b[wanted]
+            earlier = bands[:, : band[start]]
+            new = ~(earlier[a] == earlier[b]).any(axis=1)
+            a, b = _sequential_test(signatures, a[new], b[new], least_matches)
             involved[a] = involved[b] = True
             n_partners[start:end] = np.bincount(a - start, minlength=end - start)
             partners.append(ids[b])

@@ -9,12 +9,13 @@ Classes need connections, not every link, so a large group of copies costs linea
 
 1. Documents with equal sets are collapsed into one.
 2. Each document is checked against one central document, its hub, and joins the hub's party.
-3. Two large parties are left alone if the distance between their hubs proves that no link exists.
-4. The other candidate pairs that lie in different parties are all checked. Buckets are cut into
+3. A bucket that is crowded with unlinked documents, as a shared passage makes it, is broken up by
+   an exact filter on the rarest shingles and the sizes of their sets.
+4. Two large parties are left alone if the distance between their hubs proves that no link exists.
+5. The other candidate pairs that lie in different parties are all checked. Buckets are cut into
    tiles of bounded size for that, and pairs inside a large party are never formed.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import named
 from shopgrade.llm import minhash
-from shopgrade.llm.frames import broadcast_if_small, one_row_per_id, scratch
+from shopgrade.llm.frames import Store, broadcast_if_small, one_row_per_id, scratch
 from shopgrade.llm.minhash import MinHash
+from shopgrade.llm.prefix_filter import prefix_buckets
 from shopgrade.operators.components import connected_components
+from shopgrade.operators.stacking import stack
 from shopgrade.sources.workspace import materialize
 
 BLOCK_DOCUMENTS = 256
@@ -33,8 +36,6 @@ BLOCK_DOCUMENTS = 256
 _SHINGLES_PER_PLACE = 4_096
 _ROUNDING = 1e-9
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def duplicate_classes(
     docs: DataFrame, settings: MinHash = MinHash(), block_documents: int = BLOCK_DOCUMENTS
@@ -45,9 +46,9 @@ def duplicate_classes(
     Words end at ASCII white space, with A to Z lower-cased. ``component_id`` is the least id that
     links lead to, and that document is the one kept.
 
-    A text shorter than a shingle is one shingle. A null or blank text has none and is linked with
-    nothing. Rows without an id are left out, and rows that share one count once. Other columns
-    are ignored, and no documents give no rows.
+    A text shorter than a shingle is one shingle, and one of any length is compared whole. A null or
+    blank text has none and is linked with nothing. Rows without an id are left out, and rows that
+    share one count once. Other columns are ignored, and no documents give no rows.
     """
     docs = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     with scratch() as store:
@@ -71,7 +72,8 @@ def duplicate_classes(
         verified = partial(_links, settings, store(signatures), sets)
 
         spokes = store(verified(_hub_tiles(members, candidates, block_documents, store)))
-        campers, camps = _camps(members, spokes, block_documents, store)
+        members = _thinned(_in_parties(members, spokes), sets, settings, block_documents, store)
+        campers, camps = _camps(members, block_documents, store)
         meetings = store(_meetings(camps, sets, settings.threshold, store))
         bridges = verified(_meeting_tiles(campers, meetings))
         links = spokes.unionByName(bridges).selectExpr("'' AS client_id", "node", "neighbour")
@@ -147,18 +149,56 @@ def _hub_tiles(members: DataFrame, candidates: DataFrame, block: int, store: Sto
     )
 
 
-def _camps(
-    members: DataFrame, spokes: DataFrame, block: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
+def _in_parties(members: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Add each member's ``party``, and its ``distance`` from the hub if it has joined one."""
+    joined = spokes.selectExpr("node AS doc_id", "neighbour", "distance")
+    return members.join(broadcast_if_small(joined), "doc_id", "left").selectExpr(
+        "* EXCEPT (neighbour)", "coalesce(neighbour, doc_id) AS party"
+    )
+
+
+def _thinned(
+    members: DataFrame, sets: DataFrame, settings: MinHash, block: int, store: Store
+) -> DataFrame:
+    """Replace the crowded buckets by the ``prefix_buckets`` of their documents.
+
+    The documents of a prefix bucket that is crowded in turn stay in their bands' buckets instead.
+    Either way, every linked pair that shared a bucket still does.
+    """
+    crowded, roomy = _split_by_crowding(members, block, store)
+    if crowded is None:
+        return members
+    crowd = store(crowded.select("doc_id", "places", "party", "distance").distinct())
+    own_sets = sets.join(broadcast_if_small(crowd), "doc_id", "left_semi")
+    regrouped = prefix_buckets(own_sets, settings.threshold, store).join(crowd, "doc_id")
+    stuck, freed = _split_by_crowding(store(regrouped.withColumn("band", F.lit(0))), block, store)
+    staying = [] if stuck is None else [crowded.join(stuck, "doc_id", "left_semi")]
+    return store(stack([roomy, freed, *staying]))
+
+
+def _split_by_crowding(
+    members: DataFrame, block: int, store: Store
+) -> tuple[DataFrame | None, DataFrame]:
+    """The members of buckets with over a block outside their largest party, if any; and the rest."""
+    crowded = store(
+        members.groupBy("bucket", "party")
+        .agg(*named(places="sum(places)"))
+        .groupBy("bucket")
+        .agg(*named(others="sum(places) - max(places)"))
+        .where(f"others > {block}")
+    )
+    if crowded.isEmpty():
+        return None, members
+    crowded = broadcast_if_small(crowded)
+    return tuple(members.join(crowded, "bucket", how) for how in ("left_semi", "left_anti"))
+
+
+def _camps(members: DataFrame, block: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Divide each bucket of several parties into camps: one per large party, one for all others.
 
     Gives the members with their ``camp``, and the camps. That of a large party has its ``hub``,
     and the greatest distance of a member from it as its ``radius``.
     """
-    joined = spokes.selectExpr("node AS doc_id", "neighbour", "distance")
-    members = members.join(broadcast_if_small(joined), "doc_id", "left").withColumn(
-        "party", F.coalesce("neighbour", "doc_id")
-    )
     parties = store(
         members.groupBy("bucket", "bucket_size", "party")
         .agg(*named(size="count(*)", places="sum(places)", radius="coalesce(max(distance), 0)"))

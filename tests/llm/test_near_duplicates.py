@@ -1,15 +1,20 @@
 """Duplicate classes equal those of comparing all pairs."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shopgrade.llm import frames, minhash, near_duplicates
 from shopgrade.llm.definitions import DUPLICATE_DOCUMENTS_SQL
 from shopgrade.llm.minhash import MinHash
 from shopgrade.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from shopgrade.llm.prefix_filter import prefix_buckets
 from shopgrade.llm.queries import duplicate_documents
+from shopgrade.sources.workspace import materialize
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, edited, prose, table, write
 
@@ -28,14 +33,43 @@ def test_borderline_groups_in_small_unbroadcast_tiles(spark, tmp_path, monkeypat
     assert_matches_sql(found.toArrow(), DUPLICATE_DOCUMENTS_SQL, folder)
 
 
-def test_two_large_groups_that_share_buckets_cost_linear_work(spark, monkeypatch):
-    seats, links = [], near_duplicates._links
+@pytest.fixture
+def seats(monkeypatch):
+    """The number of rows in each table of tiles."""
+    counts, links = [], near_duplicates._links
 
     def counting(settings, signatures, sets, tiles):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return links(settings, signatures, sets, tiles)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
+    return counts
+
+
+def test_documents_that_share_a_passage_cost_linear_work_and_keep_their_links(spark, seats):
+    texts = [f"{prose(1, 160)} {prose(10 + i, 21 + i % 30)}" for i in range(1_000)]
+    texts += [edited(text, 5, 170) for text in texts[::10]]
+    found = duplicate_classes(documents(spark, texts), block_documents=16).collect()
+    assert [row.component_id for row in sorted(found)] == [*range(1_000), *range(0, 1_000, 10)]
+    assert sum(seats) < 8 * len(texts)
+
+
+def test_prefix_buckets_lose_no_pair(spark):
+    draw = random.Random(4)
+    bases = [draw.sample(range(40), draw.randint(3, 20)) for _ in range(12)]
+    sets = [set(draw.choice(bases)) ^ {*draw.sample(range(60), i % 3)} for i in range(150)]
+    rows = [(i, np.array(sorted(own), np.uint64).tobytes()) for i, own in enumerate(sets)]
+    stored = spark.createDataFrame(rows, "doc_id long, shingles binary").coalesce(2)
+    buckets = defaultdict(set)
+    for row in prefix_buckets(stored, 0.8, materialize).collect():
+        buckets[row.doc_id].add(row.bucket)
+    pairs = list(combinations(range(len(sets)), 2))
+    linked = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    met = {(a, b) for a, b in pairs if buckets[a] & buckets[b]}
+    assert linked and linked <= met and len(met) < len(pairs) / 4
+
+
+def test_two_large_groups_that_share_buckets_cost_linear_work(spark, seats):
     texts = [f"{prose(1, 250)} {prose(2 + i % 2, 50)} stamp{i}" for i in range(1_000)]
     found = duplicate_classes(documents(spark, texts), block_documents=16).collect()
     assert {row.doc_id: row.component_id for row in found} == {i: i % 2 for i in range(1_000)}
