@@ -7,7 +7,8 @@ that prefix is the single rarest shingle. Documents are joined on it, the window
 document by length and by position, and the words of the aligned stretch are then compared.
 
 Shingles that cannot join never leave their task, thanks to a bit filter of fixed size. It is the
-only thing broadcast, so the benchmark may have any size.
+only thing broadcast, so the benchmark may have any size. The joins are salted by document, so an
+item that every document quotes is no hot key.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import named
 from shopgrade.llm.batches import offsets, owners, slices, tally
-from shopgrade.llm.frames import broadcast_if_small, one_row_per_id, scratch
+from shopgrade.llm.frames import broadcast_if_small, one_row_per_id, salted_join, scratch
 from shopgrade.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from shopgrade.sources.workspace import materialize
 
@@ -70,7 +71,8 @@ def contamination(
 
     A null or empty text has no words and is clean. Documents without an id are left out, and those
     that share one count once. Repeated items count once, and one without an id hits words but is
-    not listed. Other columns are ignored. An empty benchmark leaves every document clean.
+    not listed. Other columns are ignored. An empty benchmark leaves every document clean, and no
+    documents give no rows. Texts of any length are searched whole.
     """
     docs = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     with scratch() as store:
@@ -91,9 +93,9 @@ def contamination(
             )
         )
         hits = store(_occurrences(probes, prefixes, window_words))
+        quoted = store(hits.select("doc_id", "window_id").distinct())
         items = (
-            store(hits.select("doc_id", "window_id").distinct())
-            .join(windows.select("window_id", "item_id"), "window_id")
+            salted_join(quoted, windows.select("window_id", "item_id"), "window_id", "doc_id")
             .groupBy("doc_id")
             .agg(*named(items="sort_array(collect_set(item_id))"))
         )
@@ -157,7 +159,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, window_words: int) -> D
     inside = "position >= offset AND position - offset + size(words) <= n_words"
     aligned = f"slice(near, int(least(position, {window_words - 1})) - offset + 1, size(words))"
     return (
-        probes.join(prefixes, "shingle")
+        salted_join(probes, prefixes, "shingle", "doc_id")
         .where(f"if({long_enough} AND {inside}, {aligned} = words, false)")
         .selectExpr(
             "doc_id",
