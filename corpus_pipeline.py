@@ -1,14 +1,18 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes the documents that the one before it kept, and is written to the shared folder
-before the next one reads it. All stages but the last return the columns that they were given,
-whatever they are named. Null and letterless texts go in the first stage. Rows without an id go in
-the second, which also keeps one of the rows that share an id. No documents give no rows.
+before the next one reads it. Its input is then released, so at most two copies of the corpus exist.
+
+All stages but the last return the columns that they were given, whatever they are named. Texts of
+any length are judged and passed on whole. Null and letterless texts go in the first stage. Rows
+without an id go in the second, which also keeps one of the rows that share an id. No documents give
+no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.llm.decontamination import drop_contaminated
+from shopgrade.llm.frames import Store, relay
 from shopgrade.llm.language import drop_unidentified, fit_languages
 from shopgrade.llm.mixing import take_copies
 from shopgrade.llm.near_duplicates import drop_near_duplicates
@@ -53,17 +57,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    return materialize(_through_all_stages(spark, sf_dir))
+    with relay() as store:
+        return materialize(_through_all_stages(spark, sf_dir, store))
 
 
 def write(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
     """Like ``run``, but write the result to a new folder, with a subfolder per shard."""
-    write_shards(_through_all_stages(spark, sf_dir), output_dir)
+    with relay() as store:
+        write_shards(_through_all_stages(spark, sf_dir, store), output_dir)
 
 
-def _through_all_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _through_all_stages(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
     *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
     for stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
