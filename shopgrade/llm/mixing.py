@@ -67,8 +67,9 @@ def mix(
     within half a document of its target. Adds ``source_size``, ``target`` and ``copies``.
 
     Null is a source like any other. A source without a positive weight gets nothing. A document of
-    size 0 gets only the certain copies. The result depends on the seed but not on partitioning,
-    and no documents give no rows.
+    size 0 gets only the certain copies, and a very long one is taken whole or not at all. A last
+    residual of exactly half a document is rounded down. The result depends on the seed but not on
+    partitioning, and no documents give no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

@@ -59,7 +59,8 @@ def score_quality(
 
     Every row is scored, repeated or without an id. A null or blank text scores 0, and null is a
     metadata value like any other. Null and contradictory labels are ignored. Without labels every
-    other text scores a half, and no documents give no rows.
+    other text scores a half, and no documents give no rows. A text of any length is described
+    whole. Where a view is equally sure of two documents, the lower id gets the pseudo-label.
     """
     with scratch() as store:
         views = store(document_views(docs))

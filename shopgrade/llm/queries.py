@@ -63,7 +63,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shuffle all documents into shard files, and list the place and checksum of each as stored."""
+    """Shuffle all documents into shard files, and list the place and checksum of each as stored.
+
+    A null text has a null checksum.
+    """
     sharded = sharding.shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS)
     return sharding.write_shards(sharded, f"{scratch_folder(spark)}/shards").select(
         "doc_id",
@@ -106,7 +109,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"bigint(size(filter(found, s -> s.kind = '{pattern.kind}'))) AS n_{pattern.kind}")
         for pattern in secrets.PATTERNS
     )
-    base = listed(f"filter(found, s -> s.kind != '{secrets.RANDOM.kind}')")
+    base = listed(f"filter(found, s -> s.kind != '{secrets.RANDOM}')")
     return found.select(
         "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed("found").alias("spans")
     )

@@ -42,11 +42,13 @@ def shuffle_into_shards(
 
     Shards differ by at most one row. The order depends on the rows and the seed, not on their
     partitioning. ``size`` gives a row's bytes, by default those of ``text``; an average bucket
-    stays within both ``bucket_rows`` and ``bucket_bytes``.
+    stays within both ``bucket_rows`` and ``bucket_bytes``. Keep ``bucket_rows`` small: each record
+    is traced through its bucket's swaps, so the work per record grows with it.
 
     Every row gets a slot of its own: equal texts, repeated rows and rows with a null ``doc_id``
     are scattered independently. If ids repeat, numbering the copies takes one more shuffle. All
-    columns pass through, but ones named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    columns pass through, but ones named ``shard`` or ``slot`` are replaced. A very long text stays
+    whole in one shard. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from shopgrade.sources import workspace
 from shopgrade.sources.workspace import materialize
 from tests.llm.corpus import documents, edited, prose, table, write
 
@@ -37,13 +38,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == 30
 
 
-def test_the_shards_are_written_as_plain_files(spark, tmp_path):
+def test_the_shards_are_written_as_plain_files_from_two_copies_at_most(spark, tmp_path, monkeypatch):
+    def stored_copies():
+        files = (tmp_path / "shared").glob("*/rows/*.parquet")
+        return len({file.parent for file in files if "text" in pq.read_schema(file).names})
+
+    def counting(rows, folder):
+        stored = written(rows, folder)
+        copies.append(stored_copies())
+        return stored
+
+    copies, written = [], workspace._written
+    monkeypatch.setattr(workspace, "_written", counting)
+    monkeypatch.setattr(workspace, "_shared_folder", lambda spark: str(tmp_path / "shared"))
     docs = table({"text": prose(i, 50), "lang": "en"} for i in range(10))
     folder = write(tmp_path, documents=docs, benchmark=BENCHMARK)
     corpus_pipeline.write(spark, folder, str(tmp_path / "shards"))
-    written = pq.read_table(tmp_path / "shards")
-    assert len(written) == len(written["shard"].unique()) == 15
-    assert set(written["text"].to_pylist()) == set(docs["text"].to_pylist())
+    assert (max(copies), stored_copies()) == (2, 0)
+    shards = pq.read_table(tmp_path / "shards")
+    assert len(shards) == len(shards["shard"].unique()) == 15
+    assert set(shards["text"].to_pylist()) == set(docs["text"].to_pylist())
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):

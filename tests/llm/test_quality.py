@@ -38,6 +38,55 @@ def test_each_view_teaches_the_other_within_its_limit(spark):
     assert model.pseudo_labels == {"content": 20, "metadata": 20}
 
 
+def logistic(features, label, prior):
+    """Penalised logistic regression by gradient descent with momentum; gives the log-odds."""
+
+    def padded(rows):
+        return np.column_stack([rows, np.ones(len(rows))])
+
+    design, weights, ahead = padded(features), prior, prior
+    bend = 1 + np.linalg.norm(design, 2) ** 2 / 4
+    for _ in range(2_000):
+        slope = design.T @ (1 / (1 + np.exp(-design @ ahead)) - label) + ahead - prior
+        weights, before = ahead - slope / bend, weights
+        ahead = weights + (bend**0.5 - 1) / (bend**0.5 + 1) * (weights - before)
+    return lambda rows: padded(rows) @ weights
+
+
+def plain_co_training(views, known, rounds):
+    """Each view passes on its five surest of each class; equal labels of both are assumed."""
+    ordered = sorted(known, key=lambda doc: (known[doc], doc))
+    held_out, pool = ordered[3::4], set(range(len(views[0]))) - set(known)
+    lessons = [{doc: known[doc] for doc in known if doc not in held_out} for _ in views]
+
+    def margins(view, lesson):
+        return logistic(view[[*lesson]], [*lesson.values()], np.zeros(view.shape[1] + 1))(view)
+
+    for _ in range(rounds):
+        for margin, pupil in zip([*map(margins, views, lessons)], lessons[::-1], strict=True):
+            for label, sureness in enumerate([-margin, margin]):
+                ranked = sorted((-sureness[doc], doc) for doc in pool if sureness[doc] >= np.log(9))
+                pupil.update({doc: label for _, doc in ranked[:5]})
+        pool = pool.difference(*lessons)
+    truth = [known[doc] for doc in held_out]
+    raw = (margin[:, None] for margin in map(margins, views, lessons))
+    scaled = np.column_stack([logistic(m[held_out], truth, np.array([1.0, 0]))(m) for m in raw])
+    return 1 / (1 + np.exp(-logistic(scaled[held_out], truth, np.array([0.5, 0.5, 0]))(scaled)))
+
+
+def test_scores_equal_plain_co_training_which_helps_with_few_labels(spark):
+    docs = documents(spark, [junk(i) * (1 + i) if i % 2 else prose(i, 20 + i) for i in range(100)])
+    rows = document_views(docs).sort("doc_id").collect()
+    views = [np.array([np.frombuffer(row[i], np.float16) for row in rows], float) for i in (2, 3)]
+    truth = 1 - np.arange(100) % 2
+    known = dict(enumerate(truth[:8].tolist()))
+    scored = score_quality(docs, labels(spark, known.items()), CoTraining(rounds=2, growth=10))
+    scores = np.array([row.score for row in scored.sort("doc_id").collect()])
+    assert scores == pytest.approx(plain_co_training(views, known, rounds=2), abs=1e-3)
+    unaided = plain_co_training(views, known, rounds=0)
+    assert np.mean((scores - truth) ** 2) < 0.8 * np.mean((unaided - truth) ** 2)
+
+
 def test_odd_documents_and_labels(spark):
     rows = [junk(i) if i % 2 else prose(i, 40 + 30 * i) for i in range(20)]
     rows += [None, "", " \n", {"doc_id": None, "text": junk(1), "n_chars": -5}]

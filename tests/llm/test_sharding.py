@@ -29,6 +29,23 @@ def test_a_bucket_is_permuted_by_fisher_yates(spark):
     assert [row.doc_id for row in sorted(shuffled, key=lambda row: row.slot)] == order
 
 
+def test_several_buckets_and_shards_equal_a_plain_shuffle(spark):
+    rows = spark.range(0, 203, 1, 2).selectExpr("id AS doc_id", "'' AS text")
+    tickets = sorted(rows.selectExpr("xxhash64(7, doc_id, 0)", "doc_id").collect())
+    steps = spark.range(7 * 203).selectExpr("id div 203 AS bucket", "id % 203 AS step")
+    draws = steps.selectExpr("struct(bucket, step)", "xxhash64(7, bucket, step)").collect()
+    order, draws = [], dict(draws)
+    for bucket in range(7):
+        own = [doc_id for ticket, doc_id in tickets if ticket % 7 == bucket]
+        for step in range(len(own)):
+            drawn = draws[bucket, step] % (step + 1)
+            own[step], own[drawn] = own[drawn], own[step]
+        order += own
+    shuffled = sharding.shuffle_into_shards(rows, 4, seed=7, bucket_rows=30).sort("slot").collect()
+    shards = [[row.doc_id for row in shuffled if row.shard == shard] for shard in range(4)]
+    assert shards == [order[:51], order[51:102], order[102:153], order[153:]]
+
+
 def test_files_follow_the_slots_whatever_the_partitioning(spark, configure, tmp_path):
     rows = spark.range(0, 3001, 1, 2).selectExpr("id AS doc_id", "'the same text' AS text")
     sharded = sharding.shuffle_into_shards(rows, 4, bucket_rows=50).collect()
