@@ -17,15 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shopgrade.llm import ngram_blocks
 from shopgrade.llm.frames import frugal_disk, one_row_per_id, pieces, scratch, shuffle_partitions
-from shopgrade.llm.ngram_counts import PASSES, join_counts
+from shopgrade.llm.ngram_counts import BundleJoin, RowJoin
 from shopgrade.operators.stacking import stack
-from shopgrade.sources.workspace import materialize, staged
+from shopgrade.sources.workspace import materialize, staged_in_buckets
 
 BLOCK_BYTES = 4 << 20
-WORDS_PER_PARTITION = 1_000_000
+PASSES = 2
+# The text whose n-grams fill one partition of a count table.
+PARTITION_BYTES = 6 << 20
+# With more partitions than this in a pass, bundles would be too small to repay their packing.
+MAX_BUNDLED_PARTITIONS = 4_096
+# More text than fills this many partitions takes more passes.
+MAX_PARTITIONS = 100_000
 
 
 def backoff_scores(
@@ -52,26 +59,34 @@ def backoff_scores(
     if training is not None:
         texts = texts.union(_texts(training, counted=True, scored=False))
 
-    with frugal_disk(docs.sparkSession), scratch() as store:
-        schema = from_arrow_schema(ngram_blocks.SPLIT)
-        split = store(texts.mapInArrow(partial(ngram_blocks.split, block_bytes), schema))
-        documents = split.where("ref IS NULL").select(*ngram_blocks.DOCUMENT)
-        unigrams = split.where("ref IS NOT NULL").select(*ngram_blocks.UNIGRAM)
-        words, counted = split.agg(F.sum(F.array_size("words")), F.sum("count")).first()
-        tasks = max(pieces(words or 0, WORDS_PER_PARTITION), shuffle_partitions(docs))
-        per_block = partial(_per_block, documents, tasks)
-
-        # What a document alone has once, no other document has.
-        joined = partial(join_counts, least=1 + (training is None), passes=passes, store=store)
-        found = [joined(unigrams)]
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(passes, pieces(size, PARTITION_BYTES * MAX_PARTITIONS))
+    tasks = max(pieces(size, PARTITION_BYTES * passes), shuffle_partitions(docs))
+    join = BundleJoin(tasks) if tasks <= MAX_BUNDLED_PARTITIONS else RowJoin(tasks)
+    # What a document alone has once, no other document has.
+    least = 2 if training is None else 1
+
+    sent, stored = map(from_arrow_schema, (join.columns, ngram_blocks.BLOCK))
+    columns = StructType([*stored, *sent])
+    split = texts.mapInArrow(partial(ngram_blocks.split, join, block_bytes), columns)
+    with (
+        frugal_disk(docs.sparkSession),
+        staged_in_buckets(split, tasks, ["block"]) as split,
+        scratch() as store,
+    ):
+        blocks = split.where("words IS NOT NULL").select(*stored.names)
+        per_block = partial(_per_block, blocks, tasks)
+        found = [store(join.joined(split.where("ref IS NOT NULL").select(*sent.names), least))]
         for n in range(2, order + 1):
-            columns = "head long, tail long, ref long, count int"
-            with staged(per_block(found[-1], partial(ngram_blocks.explode, n), columns)) as grams:
-                found.append(joined(grams))
+            shares = (partial(ngram_blocks.explode, join, n, (i, passes)) for i in range(passes))
+            exploded = [per_block(found[-1], share, sent) for share in shares]
+            found.append(stack(store(join.joined(grams, least)) for grams in exploded))
 
+        counted = split.selectExpr("inline(documents)").where("counted").agg(F.sum("n_words"))
+        totals = (rows.drop("id").withColumn("n", F.lit(n)) for n, rows in enumerate(found, 1))
         scores = per_block(
-            stack(rows.selectExpr("ref", "total", f"{n} AS n") for n, rows in enumerate(found, 1)),
-            partial(ngram_blocks.score, order, penalty, counted or 0),
+            stack(totals),
+            partial(ngram_blocks.score, join, order, penalty, counted.first()[0] or 0),
             "doc_id long, n_words long, n_backoffs long, log10_score double",
         )
         perplexity = F.expr("pow(10, -try_divide(log10_score, n_words))")
@@ -84,13 +99,12 @@ def _texts(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
 
 
 def _per_block(
-    documents: DataFrame,
-    tasks: int,
+    blocks: DataFrame,
+    buckets: int,
     found: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    columns: str,
+    columns: StructType | str,
 ) -> DataFrame:
-    """Bring the documents of each block together with what was found of its n-grams."""
-    addressed = found.selectExpr("*", f"ref >> {ngram_blocks.SLOT_BITS} AS block")
-    own, others = (t.repartition(tasks, "block").groupBy("block") for t in (documents, addressed))
-    return own.cogroup(others).applyInArrow(lambda rows, grams: work(rows, grams), columns)
+    """Bring what was found of each block's n-grams to the bucket in which the block is stored."""
+    arrived = found.repartition(buckets, "block").groupBy("block")
+    return blocks.groupBy("block").cogroup(arrived).applyInArrow(lambda a, b: work(a, b), columns)

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
@@ -69,6 +70,25 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers that are not negative. Bytes of the same weight are coded together."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    coder, parts = zstandard.ZstdCompressor(level=1).compressobj(planes.size), [bytes([width])]
+    for plane in planes:
+        parts += coder.compress(plane.tobytes()), coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, coder.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The integers that were packed."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for weight, plane in enumerate(planes):
+        values[:, weight] = plane
+    return values.view("<i8").ravel()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit integers one-to-one, with the SplitMix64 finalizer."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -11,75 +11,87 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from shopgrade.llm.batches import offsets, owners, slices
+from shopgrade.llm.batches import offsets, owners, pack, scramble, slices, unpack
+from shopgrade.llm.ngram_counts import SLOT_BITS, CountJoin, pair_keys
 from shopgrade.llm.words import split_words
 
-SLOT_BITS = 28
 _BLOCKS_PER_TASK = 1 << 13
 
-_DOCUMENT = {
-    "block": pa.int64(),
-    "doc_id": pa.int64(),
-    "counted": pa.bool_(),
-    "scored": pa.bool_(),
-    "words": pa.list_(pa.int32()),
-}
-_UNIGRAM = {"word": pa.binary(), "ref": pa.int64(), "count": pa.int32()}
-DOCUMENT, UNIGRAM, SPLIT = list(_DOCUMENT), list(_UNIGRAM), pa.schema(_DOCUMENT | _UNIGRAM)
+_DOCUMENT = pa.struct(
+    {"doc_id": pa.int64(), "counted": pa.bool_(), "scored": pa.bool_(), "n_words": pa.int64()}
+)
+BLOCK = pa.schema({"block": pa.int64(), "documents": pa.list_(_DOCUMENT), "words": pa.binary()})
 
 
-def split(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: a row for each document, with the slots of its words, and one for each word."""
+def split(
+    join: CountJoin, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block: a row with its documents and the slots of their words, and its unigrams' rows."""
+    schema = pa.schema([*BLOCK, *join.columns])
+
+    def padded(block: int, rows: pa.Table) -> list[pa.RecordBatch]:
+        given = dict(zip(rows.column_names, rows, strict=True), block=np.full(len(rows), block))
+        columns = [given.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
+        return pa.table(columns, schema).to_batches()
+
     for number, batch in enumerate(slices(batches, size=block_bytes)):
         if number == _BLOCKS_PER_TASK:
             raise ValueError(f"a partition has over {number} blocks; repartition the documents")
         block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK + number
         words = split_words(batch["text"])
         coded = words.spelled(np.arange(len(words.starts))).dictionary_encode()
-        yield _padded(
-            block=np.full(len(batch), block),
-            words=pa.ListArray.from_arrays(words.bounds, coded.indices),
-            **{name: batch[name] for name in ("doc_id", "counted", "scored")},
-        )
+        slots, distinct = coded.indices.to_numpy(), coded.dictionary
+        documents = batch.drop_columns("text").append_column("n_words", pa.array(words.counts()))
+        listed = pa.array([documents.to_pylist()], pa.list_(_DOCUMENT))
+        yield from padded(block, pa.table({"documents": listed, "words": [pack(slots)]}))
+
         counted = np.repeat(batch["counted"].to_numpy(zero_copy_only=False), words.counts())
-        counts = np.bincount(coded.indices.to_numpy()[counted], minlength=len(coded.dictionary))
-        refs = block << SLOT_BITS | np.arange(len(counts))
-        yield _padded(word=coded.dictionary, ref=refs, count=counts.astype(np.int32))
+        unigrams = {
+            "gram": distinct,
+            "ref": block << SLOT_BITS | np.arange(len(distinct)),
+            "count": np.bincount(slots[counted], minlength=len(distinct)),
+        }
+        yield from padded(block, join.sent(pa.table(unigrams), split_words(distinct).hashes))
 
 
-def explode(n: int, documents: pa.Table, shorter: pa.Table) -> pa.Table:
+def explode(
+    join: CountJoin, n: int, share: tuple[int, int], stored: pa.Table, shorter: pa.Table
+) -> pa.Table:
     """A block's distinct n-grams, each as the ids of its first and last n - 1 words.
 
-    One that holds a ``shorter`` gram without an id cannot be in the count table either.
+    One that holds a ``shorter`` gram without an id cannot be in the count table either. The
+    ``share`` (i, k) selects the i-th of k ranges of hashes.
     """
-    block = _Block(documents)
+    block = _Block(stored)
     *_, parts, slots = block.slots(n)
-    tail = _spread(shorter, "id", parts, -1)
-    head = np.roll(tail, 1)
-    at = np.flatnonzero((block.position >= n - 1) & (head >= 0) & (tail >= 0))
-    example = np.full(len(slots), -1)
-    example[slots[at]] = at
-    used = np.flatnonzero(example >= 0)
+    ids = _spread(*join.received(shorter, "id"), parts, default=-1)
+    at = np.flatnonzero((block.position >= n - 1) & (ids >= 0) & (np.roll(ids, 1) >= 0))
     counts = np.bincount(slots[at[block.counted[at]]], minlength=len(slots))
-    return pa.table(
-        {
-            "head": head[example[used]],
-            "tail": tail[example[used]],
-            "ref": block.number << SLOT_BITS | used,
-            "count": counts[used].astype(np.int32),
-        }
-    )
+    ends = np.full(len(slots), -1)
+    ends[slots[at]] = at
+    ends = ends[ends >= 0]
+
+    hashes = scramble(scramble(ids[ends - 1].view(np.uint64)) + ids[ends].view(np.uint64))
+    in_range = hashes % share[1] == share[0]
+    ends = ends[in_range]
+    grams = {
+        "gram": pair_keys(ids[[ends - 1, ends]]),
+        "ref": block.number << SLOT_BITS | slots[ends].astype(np.int64),
+        "count": counts[slots[ends]],
+    }
+    return join.sent(pa.table(grams), hashes[in_range])
 
 
 def score(
-    order: int, penalty: float, corpus_words: int, documents: pa.Table, found: pa.Table
+    join: CountJoin, order: int, penalty: float, all_words: int, stored: pa.Table, found: pa.Table
 ) -> pa.Table:
     """Sum each scored document's log scores, given the ``total`` of the n-grams that were found."""
-    block = _Block(documents)
-    context = corpus_words - block.lengths[block.document] * block.counted
+    block = _Block(stored)
+    context = all_words - block.lengths[block.document] * block.counted
     longest, ratio = np.zeros(len(context), int), 1 / np.maximum(context, 1)
     for n, slots in enumerate(block.slots(order), start=1):
-        counts = _spread(found.filter(pc.equal(found["n"], n)), "total", slots, 0)
+        totals = join.received(found.filter(pc.equal(found["n"], n)), "total")
+        counts = _spread(*totals, slots, default=0)
         own = np.flatnonzero((counts > 0) & block.counted)
         repeats = _numbered(block.document[own] << SLOT_BITS | slots[own])
         counts[own] -= np.bincount(repeats)[repeats]
@@ -101,12 +113,12 @@ def score(
 
 
 class _Block:
-    """A block's words end to end, in an order that does not depend on how its rows arrived."""
+    """A stored block, with the ``document`` and ``position`` of each of its words."""
 
-    def __init__(self, documents: pa.Table):
-        self.rows = documents.sort_by([("doc_id", "ascending"), ("scored", "ascending")])
-        self.number = self.rows["block"][0].as_py()
-        self.lengths = pc.list_value_length(self.rows["words"]).to_numpy().astype(np.int64)
+    def __init__(self, stored: pa.Table):
+        self.number, self.words = stored["block"][0].as_py(), unpack(stored["words"][0].as_py())
+        self.rows = pa.Table.from_struct_array(stored["documents"][0].values)
+        self.lengths = self.rows["n_words"].to_numpy()
         bounds = offsets(self.lengths)
         self.document = owners(bounds)
         self.position = np.arange(bounds[-1]) - bounds[self.document]
@@ -117,25 +129,20 @@ class _Block:
 
         Words too close to the start of their text share a slot that no n-gram has.
         """
-        slots = words = pc.list_flatten(self.rows["words"]).to_numpy()
+        slots = self.words
         yield slots
         for back in range(1, order):
-            pairs = np.roll(slots, 1).astype(np.int64) << SLOT_BITS | words
+            pairs = np.roll(slots, 1) << SLOT_BITS | self.words
             slots = _numbered(np.where(self.position >= back, pairs, -1))
             yield slots
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy()
-
-
-def _spread(found: pa.Table, column: str, slots: np.ndarray, default: int) -> np.ndarray:
-    """Hand a value of each n-gram to all of its occurrences."""
-    values = np.full(len(slots), default)
-    values[found["ref"].to_numpy() & (1 << SLOT_BITS) - 1] = found[column].to_numpy()
-    return values[slots]
+    return np.unique(values, return_inverse=True)[1]
 
 
-def _padded(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    (rows,) = set(map(len, columns.values()))
-    return pa.record_batch([columns.get(f.name, pa.nulls(rows, f.type)) for f in SPLIT], SPLIT)
+def _spread(found: np.ndarray, values: np.ndarray, slots: np.ndarray, default: int) -> np.ndarray:
+    """Hand the values of the slots that were found to all of their occurrences."""
+    by_slot = np.full(len(slots), default)
+    by_slot[found] = values
+    return by_slot[slots]

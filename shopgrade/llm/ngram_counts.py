@@ -1,46 +1,142 @@
-"""Count tables of n-grams, and their join with the exploded n-grams of a corpus."""
+"""Joining exploded n-grams to their count table, both partitioned by the n-gram's hash.
 
+A block of documents explodes into its distinct n-grams: ``gram``, a unique ``ref`` and its
+``count`` there. So not even a word that makes up a third of the corpus is a hot key. The count
+table has each n-gram's ``total``, and its first ``ref`` as its ``id``.
+
+The join has two plans with the same result. ``RowJoin`` gives each n-gram a row of its own.
+``BundleJoin`` puts those that go from one block to one partition into one row, which costs a
+fraction of the time and space for as long as a block has many more n-grams than there are partitions.
+"""
+
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopgrade.llm.batches import flatten, offsets, pack, run_bounds, unpack
+
+# A ``ref`` is the number of a block, followed by so many bits for the n-gram's slot in it.
+SLOT_BITS = 28
+SLOT_MASK = (1 << SLOT_BITS) - 1
+
+
+class RowJoin(NamedTuple):
+    """An aggregate and a hash join in Spark SQL."""
+
+    partitions: int
+
+    columns = pa.schema({"gram": pa.binary(), "ref": pa.int64(), "count": pa.int64()})
+
+    def sent(self, grams: pa.Table, hashes: np.ndarray) -> pa.Table:
+        """The rows for a block's n-grams."""
+        return grams.cast(self.columns)
+
+    def joined(self, sent: DataFrame, least: int) -> DataFrame:
+        """Rows for each ``block``, on its n-grams with a ``total`` of at least so many."""
+        grams = sent.repartition(self.partitions, "gram")
+        counts = grams.groupBy("gram").agg(F.min("ref").alias("id"), F.sum("count").alias("total"))
+        found = grams.join(counts.where(f"total >= {least}").hint("shuffle_hash"), "gram")
+        # With the same columns in use on both sides, Spark runs the shuffle only once.
+        return found.selectExpr(f"ref >> {SLOT_BITS} AS block", "ref", "count", "id", "total")
+
+    def received(self, found: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The slots in a block's joined rows, and the ``id`` or ``total`` of each."""
+        return found["ref"].to_numpy() & SLOT_MASK, found[column].to_numpy()
+
+
+class BundleJoin(NamedTuple):
+    """Spark partitions bundles of n-grams, and Arrow aggregates and joins each partition."""
+
+    partitions: int
+
+    columns = pa.schema(
+        {"partition": pa.int32()} | dict.fromkeys(["gram", "length", "ref", "count"], pa.binary())
+    )
+
+    def sent(self, grams: pa.Table, hashes: np.ndarray) -> pa.Table:
+        """The rows for a block's n-grams."""
+        partition = ((hashes >> 32) % self.partitions).astype(np.min_scalar_type(self.partitions))
+        order = np.argsort(partition, kind="stable")
+        grams, partition = grams.take(order), partition[order]
+        bundles = [
+            {"partition": int(partition[start])} | _bundled(grams[start:end])
+            for start, end in pairwise(run_bounds(partition))
+        ]
+        return pa.Table.from_pylist(bundles, self.columns)
+
+    def joined(self, sent: DataFrame, least: int) -> DataFrame:
+        """Rows for each ``block``, on its n-grams with a ``total`` of at least so many."""
+        partitions = sent.repartitionById(self.partitions, "partition").groupBy("partition")
+        return partitions.applyInArrow(
+            lambda bundles: _join_partition(bundles, least),
+            "block long, ref binary, id binary, total binary",
+        )
+
+    def received(self, found: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The slots in a block's joined rows, and the ``id`` or ``total`` of each."""
+        return _refs(found) & SLOT_MASK, _integers(found[column])
+
+
+CountJoin = RowJoin | BundleJoin
+
 
-from shopgrade.functions.expressions import named
-from shopgrade.llm.frames import Store, pieces, shuffle_partitions
-from shopgrade.operators.stacking import stack
+def pair_keys(pairs: np.ndarray) -> pa.Array:
+    """One key for each column of two rows of ids."""
+    keys = np.ascontiguousarray(pairs.T, np.int64)
+    return pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.ravel())])
 
-PASSES = 3
-ROWS_PER_PARTITION = 500_000
-# More rows than fill this many partitions take more passes.
-MAX_PARTITIONS = 200_000
 
+def _join_partition(bundles: pa.Table, least: int) -> pa.Table:
+    grams = _unbundled(bundles)
+    counts = grams.group_by("gram", use_threads=False).aggregate([("ref", "min"), ("count", "sum")])
+    counts = counts.filter(pc.greater_equal(counts["count_sum"], least))
+    found = grams.drop_columns("count").join(counts, "gram", join_type="inner", use_threads=False)
 
-def count_table(grams: DataFrame, least: int) -> DataFrame:
-    """The ``total`` of each n-gram that has at least so many, and its first ``ref`` as its ``id``.
+    order = np.argsort(found["ref"].to_numpy(), kind="stable")
+    refs, ids, totals = (found[name].to_numpy()[order] for name in ("ref", "ref_min", "count_sum"))
+    bounds = run_bounds(refs >> SLOT_BITS)
+    blocks = [slice(*span) for span in pairwise(bounds)]
+    packed = {
+        "ref": [pack(np.diff(refs[own], prepend=0)) for own in blocks],
+        "id": [pack(ids[own]) for own in blocks],
+        "total": [pack(totals[own]) for own in blocks],
+    }
+    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+    return pa.table({"block": refs[bounds[:-1]] >> SLOT_BITS} | columns)
 
-    ``grams`` has a unique ``ref`` and a ``count`` per row; its other columns are the n-gram.
-    """
-    totals = grams.groupBy(*_key(grams)).agg(*named(id="min(ref)", total="sum(count)"))
-    return totals.where(f"total >= {least}")
 
+def _bundled(grams: pa.Table) -> dict[str, bytes | None]:
+    """Words go as their bytes and lengths, and pairs of ids as integers."""
+    data, bounds = flatten(grams["gram"])
+    are_pairs = pa.types.is_fixed_size_binary(grams["gram"].type)
+    return {
+        "gram": pack(data.view(np.int64) if are_pairs else data),
+        "length": None if are_pairs else pack(np.diff(bounds)),
+        "ref": pack(np.diff(grams["ref"].to_numpy(), prepend=0)),
+        "count": pack(grams["count"].to_numpy()),
+    }
 
-def join_counts(stored: DataFrame, least: int, passes: int, store: Store) -> DataFrame:
-    """The ``ref``, ``id`` and ``total`` of the rows whose n-gram is in their ``count_table``.
 
-    Each pass takes one range of hashes, which bounds the shuffle files. Its rows are partitioned
-    once, and that serves both the count table and the join. An n-gram has at most one row per block
-    of text, so not even a word that makes up a third of the corpus is a hot key.
-    """
-    key, partitions = _key(stored), pieces(stored.count(), ROWS_PER_PARTITION)
-    passes = min(max(passes, pieces(partitions, MAX_PARTITIONS)), partitions)
-    tasks = max(pieces(partitions, passes), shuffle_partitions(stored))
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    data, refs = _integers(bundles["gram"]), _refs(bundles)
+    if bundles["length"].null_count:
+        keys = pair_keys(data.reshape(-1, 2).T)
+    else:
+        buffers = map(pa.py_buffer, (offsets(_integers(bundles["length"])), data.astype(np.uint8)))
+        keys = pa.Array.from_buffers(pa.large_binary(), len(refs), [None, *buffers])
+        keys = keys.cast(pa.binary())
+    return pa.table({"gram": keys, "ref": refs, "count": _integers(bundles["count"])})
 
-    def joined(hash_range: int) -> DataFrame:
-        in_range = f"pmod(xxhash64({', '.join(key)}), {passes}) = {hash_range}"
-        grams = stored.where(in_range).repartition(tasks, *key)
-        counts = count_table(grams, least).hint("shuffle_hash")
-        # With the same columns on both sides, Spark runs the shuffle only once.
-        return store(grams.join(counts, key).drop(*key)).drop("count")
 
-    return stack(map(joined, range(passes)))
+def _integers(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, packed.to_pylist())])
 
 
-def _key(grams: DataFrame) -> list[str]:
-    return grams.drop("ref", "count").columns
+def _refs(bundles: pa.Table) -> np.ndarray:
+    steps = map(unpack, bundles["ref"].to_pylist())
+    return np.concatenate([np.empty(0, np.int64), *map(np.cumsum, steps)])
