@@ -2,35 +2,29 @@
 
 A word scores the relative frequency of the longest n-gram ending in it that the corpus has, times a
 fixed penalty for each longer one that it lacks (Brants et al., "Large Language Models in Machine
-Translation", 2007). For each length in turn, the documents are exploded into n-grams, and these are
-joined to their count table, partitioned by hash. The words' scores are then summed per document.
+Translation", 2007). The documents are exploded into n-grams, these are joined to their count table,
+partitioned by hash, and the words' scores are summed per document. The join runs in passes, one
+range of hashes at a time, which bounds its shuffle files.
 
-All keys are exact. A unigram's key is its word, and a longer n-gram's is the pair of ids that the
-previous count table gave its first and last n - 1 words. Texts are split once, in the scan, and are
-never shuffled. Nothing is broadcast, and every count that can affect a score is kept.
+Texts are split into words once, in the scan, and are never shuffled. Nothing is broadcast, and
+every count that can affect a score is kept.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from shopgrade.llm import ngram_blocks
 from shopgrade.llm.frames import frugal_disk, one_row_per_id, pieces, scratch, shuffle_partitions
-from shopgrade.llm.ngram_counts import BundleJoin, RowJoin
+from shopgrade.llm.ngram_counts import BundleJoin, CountJoin
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.workspace import materialize, staged_in_buckets
 
 BLOCK_BYTES = 4 << 20
-PASSES = 2
-# The text whose n-grams fill one partition of a count table.
-PARTITION_BYTES = 6 << 20
-# With more partitions than this in a pass, bundles would be too small to repay their packing.
-MAX_BUNDLED_PARTITIONS = 4_096
+PASSES = 6
+# The text whose n-grams fill one partition of the count table.
+PARTITION_BYTES = 2 << 20
 # More text than fills this many partitions takes more passes.
 MAX_PARTITIONS = 100_000
 
@@ -42,6 +36,7 @@ def backoff_scores(
     penalty: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
     passes: int = PASSES,
+    plan: type[CountJoin] = BundleJoin,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``.
 
@@ -53,7 +48,7 @@ def backoff_scores(
     A null or blank text has no words, score 0 and a null perplexity. Rows without an id are left
     out, and rows that share one count once. Other columns are ignored, and no documents give no
     rows. Memory follows ``block_bytes``, or the longest text if that is longer. More ``passes``
-    need less shuffle space. Neither changes the result.
+    need less shuffle space. Neither changes the result, and nor does the join's ``plan``.
     """
     texts = _texts(docs, counted=training is None, scored=True)
     if training is not None:
@@ -62,32 +57,31 @@ def backoff_scores(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(passes, pieces(size, PARTITION_BYTES * MAX_PARTITIONS))
     tasks = max(pieces(size, PARTITION_BYTES * passes), shuffle_partitions(docs))
-    join = BundleJoin(tasks) if tasks <= MAX_BUNDLED_PARTITIONS else RowJoin(tasks)
+    join = plan(tasks)
     # What a document alone has once, no other document has.
     least = 2 if training is None else 1
 
-    sent, stored = map(from_arrow_schema, (join.columns, ngram_blocks.BLOCK))
-    columns = StructType([*stored, *sent])
-    split = texts.mapInArrow(partial(ngram_blocks.split, join, block_bytes), columns)
+    split = texts.mapInArrow(partial(ngram_blocks.split, order, block_bytes), ngram_blocks.BLOCK)
+    numbered = split.withColumn("block", F.monotonically_increasing_id())
     with (
         frugal_disk(docs.sparkSession),
-        staged_in_buckets(split, tasks, ["block"]) as split,
+        staged_in_buckets(numbered, tasks, ["block"]) as blocks,
         scratch() as store,
     ):
-        blocks = split.where("words IS NOT NULL").select(*stored.names)
-        per_block = partial(_per_block, blocks, tasks)
-        found = [store(join.joined(split.where("ref IS NOT NULL").select(*sent.names), least))]
-        for n in range(2, order + 1):
-            shares = (partial(ngram_blocks.explode, join, n, (i, passes)) for i in range(passes))
-            exploded = [per_block(found[-1], share, sent) for share in shares]
-            found.append(stack(store(join.joined(grams, least)) for grams in exploded))
-
-        counted = split.selectExpr("inline(documents)").where("counted").agg(F.sum("n_words"))
-        totals = (rows.drop("id").withColumn("n", F.lit(n)) for n, rows in enumerate(found, 1))
-        scores = per_block(
-            stack(totals),
-            partial(ngram_blocks.score, join, order, penalty, counted.first()[0] or 0),
-            "doc_id long, n_words long, n_backoffs long, log10_score double",
+        exploded = (
+            blocks.mapInArrow(partial(ngram_blocks.explode, join, number, passes), join.columns)
+            for number in range(passes)
+        )
+        found = stack(store(join.joined(grams, least)) for grams in exploded)
+        counted = blocks.selectExpr("inline(documents)").where("counted").agg(F.sum("n_words"))
+        score = partial(ngram_blocks.score, join, order, penalty, counted.first()[0] or 0)
+        scores = (
+            blocks.groupBy("block")
+            .cogroup(found.repartition(tasks, "block").groupBy("block"))
+            .applyInArrow(
+                lambda block, totals: score(block, totals),
+                "doc_id long, n_words long, n_backoffs long, log10_score double",
+            )
         )
         perplexity = F.expr("pow(10, -try_divide(log10_score, n_words))")
         return materialize(scores.withColumn("perplexity", perplexity))
@@ -96,15 +90,3 @@ def backoff_scores(
 def _texts(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
     texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     return texts.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
-
-
-def _per_block(
-    blocks: DataFrame,
-    buckets: int,
-    found: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    columns: StructType | str,
-) -> DataFrame:
-    """Bring what was found of each block's n-grams to the bucket in which the block is stored."""
-    arrived = found.repartition(buckets, "block").groupBy("block")
-    return blocks.groupBy("block").cogroup(arrived).applyInArrow(lambda a, b: work(a, b), columns)

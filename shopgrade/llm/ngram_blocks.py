@@ -1,85 +1,66 @@
 """What tasks do for n-gram scoring: explode blocks of documents, and sum their words' scores.
 
-A block is a few megabytes of documents that one task read together. Its distinct n-grams of each
-length are numbered from 0, and the block's number and such a *slot* make an n-gram's ``ref``.
+A block is a few megabytes of documents that one task read together, with their words end to end.
+An n-gram is represented by the place at which it first ends there, and its *slot* is that place
+plus n - 1 times the block's number of words.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 
 from shopgrade.llm.batches import offsets, owners, pack, scramble, slices, unpack
-from shopgrade.llm.ngram_counts import SLOT_BITS, CountJoin, pair_keys
-from shopgrade.llm.words import split_words
+from shopgrade.llm.ngram_counts import DIGEST, CountJoin, Grams
+from shopgrade.llm.words import hash_words, split_words
 
-_BLOCKS_PER_TASK = 1 << 13
+BLOCK = """documents array<struct<doc_id: long, counted: boolean, scored: boolean, n_words: long>>,
+    spellings binary, word_lengths binary, words binary, repeats array<binary>"""
 
-_DOCUMENT = pa.struct(
-    {"doc_id": pa.int64(), "counted": pa.bool_(), "scored": pa.bool_(), "n_words": pa.int64()}
-)
-BLOCK = pa.schema({"block": pa.int64(), "documents": pa.list_(_DOCUMENT), "words": pa.binary()})
 
+def split(order: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block: its ``documents``, its vocabulary, and its ``words`` as indices into that.
 
-def split(
-    join: CountJoin, block_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per block: a row with its documents and the slots of their words, and its unigrams' rows."""
-    schema = pa.schema([*BLOCK, *join.columns])
-
-    def padded(block: int, rows: pa.Table) -> list[pa.RecordBatch]:
-        given = dict(zip(rows.column_names, rows, strict=True), block=np.full(len(rows), block))
-        columns = [given.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
-        return pa.table(columns, schema).to_batches()
-
-    for number, batch in enumerate(slices(batches, size=block_bytes)):
-        if number == _BLOCKS_PER_TASK:
-            raise ValueError(f"a partition has over {number} blocks; repartition the documents")
-        block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK + number
+    ``repeats`` says, for n from 2, how far back each n-gram first occurred.
+    """
+    for batch in slices(batches, size=size):
         words = split_words(batch["text"])
-        coded = words.spelled(np.arange(len(words.starts))).dictionary_encode()
-        slots, distinct = coded.indices.to_numpy(), coded.dictionary
+        places, positions = np.arange(len(words.starts)), words.positions()
+        coded = words.spelled(places).dictionary_encode()
+        grams = indices = coded.indices.to_numpy().astype(np.int64)
+        repeats = []
+        for back in range(1, order):
+            grams = _firsts(np.where(positions >= back, np.roll(grams, 1) << 32 | indices, ~places))
+            repeats.append(pack(places - grams))
         documents = batch.drop_columns("text").append_column("n_words", pa.array(words.counts()))
-        listed = pa.array([documents.to_pylist()], pa.list_(_DOCUMENT))
-        yield from padded(block, pa.table({"documents": listed, "words": [pack(slots)]}))
-
-        counted = np.repeat(batch["counted"].to_numpy(zero_copy_only=False), words.counts())
-        unigrams = {
-            "gram": distinct,
-            "ref": block << SLOT_BITS | np.arange(len(distinct)),
-            "count": np.bincount(slots[counted], minlength=len(distinct)),
-        }
-        yield from padded(block, join.sent(pa.table(unigrams), split_words(distinct).hashes))
+        vocabulary = split_words(coded.dictionary)
+        yield pa.record_batch(
+            {
+                "documents": pa.ListArray.from_arrays([0, len(batch)], documents.to_struct_array()),
+                "spellings": [vocabulary.data],
+                "word_lengths": [pack(vocabulary.ends - vocabulary.starts)],
+                "words": [pack(indices)],
+                "repeats": pa.array([repeats], pa.list_(pa.binary())),
+            }
+        )
 
 
 def explode(
-    join: CountJoin, n: int, share: tuple[int, int], stored: pa.Table, shorter: pa.Table
-) -> pa.Table:
-    """A block's distinct n-grams, each as the ids of its first and last n - 1 words.
-
-    One that holds a ``shorter`` gram without an id cannot be in the count table either. The
-    ``share`` (i, k) selects the i-th of k ranges of hashes.
-    """
-    block = _Block(stored)
-    *_, parts, slots = block.slots(n)
-    ids = _spread(*join.received(shorter, "id"), parts, default=-1)
-    at = np.flatnonzero((block.position >= n - 1) & (ids >= 0) & (np.roll(ids, 1) >= 0))
-    counts = np.bincount(slots[at[block.counted[at]]], minlength=len(slots))
-    ends = np.full(len(slots), -1)
-    ends[slots[at]] = at
-    ends = ends[ends >= 0]
-
-    hashes = scramble(scramble(ids[ends - 1].view(np.uint64)) + ids[ends].view(np.uint64))
-    in_range = hashes % share[1] == share[0]
-    ends = ends[in_range]
-    grams = {
-        "gram": pair_keys(ids[[ends - 1, ends]]),
-        "ref": block.number << SLOT_BITS | slots[ends].astype(np.int64),
-        "count": counts[slots[ends]],
-    }
-    return join.sent(pa.table(grams), hashes[in_range])
+    join: CountJoin, hash_range: int, ranges: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams of all lengths, as far as they fall in one range of hashes."""
+    for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        high, low, parts = block.word_hashes(seed=1), block.word_hashes(seed=2), []
+        for n, firsts in enumerate(block.firsts(), start=1):
+            ends = np.flatnonzero((firsts == block.places) & (block.position >= n - 1))
+            hashes = _gram_hashes(high, ends, n)
+            in_range = np.flatnonzero((hashes >> 32) * ranges >> 32 == hash_range)
+            ends, digests = ends[in_range], np.empty(len(in_range), DIGEST)
+            digests["high"], digests["low"] = hashes[in_range], _gram_hashes(low, ends, n)
+            counts = np.bincount(firsts[block.counted], minlength=len(firsts))[ends]
+            slots = ends + (n - 1) * len(firsts)
+            parts.append((digests, slots.astype(np.int32), counts.astype(np.int32)))
+        yield join.sent(Grams(block.number, *map(np.concatenate, zip(*parts, strict=True))))
 
 
 def score(
@@ -87,14 +68,15 @@ def score(
 ) -> pa.Table:
     """Sum each scored document's log scores, given the ``total`` of the n-grams that were found."""
     block = _Block(stored)
+    totals = np.zeros((order, len(block.places)), np.int64)
+    totals.put(*join.received(found))
     context = all_words - block.lengths[block.document] * block.counted
     longest, ratio = np.zeros(len(context), int), 1 / np.maximum(context, 1)
-    for n, slots in enumerate(block.slots(order), start=1):
-        totals = join.received(found.filter(pc.equal(found["n"], n)), "total")
-        counts = _spread(*totals, slots, default=0)
+    for n, firsts in enumerate(block.firsts(), start=1):
+        counts = totals[n - 1, firsts]
         own = np.flatnonzero((counts > 0) & block.counted)
-        repeats = _numbered(block.document[own] << SLOT_BITS | slots[own])
-        counts[own] -= np.bincount(repeats)[repeats]
+        in_document = _numbered(block.document[own] << 32 | firsts[own])
+        counts[own] -= np.bincount(in_document)[in_document]
         seen = np.flatnonzero(counts)
         longest[seen], ratio[seen] = n, counts[seen] / context[seen]
         context = np.roll(counts, 1)
@@ -104,45 +86,57 @@ def score(
 
     backoffs = np.minimum(block.position + 1, order) - longest
     scores = {
-        "doc_id": block.rows["doc_id"],
+        "doc_id": block.documents["doc_id"],
         "n_words": block.lengths,
         "n_backoffs": summed(backoffs),
         "log10_score": summed(np.log10(ratio) + backoffs * np.log10(penalty)),
     }
-    return pa.table(scores).filter(block.rows["scored"])
+    return pa.table(scores).filter(block.documents["scored"])
 
 
 class _Block:
-    """A stored block, with the ``document`` and ``position`` of each of its words."""
-
-    def __init__(self, stored: pa.Table):
-        self.number, self.words = stored["block"][0].as_py(), unpack(stored["words"][0].as_py())
-        self.rows = pa.Table.from_struct_array(stored["documents"][0].values)
-        self.lengths = self.rows["n_words"].to_numpy()
-        bounds = offsets(self.lengths)
-        self.document = owners(bounds)
-        self.position = np.arange(bounds[-1]) - bounds[self.document]
-        self.counted = self.rows["counted"].to_numpy()[self.document]
-
-    def slots(self, order: int) -> Iterator[np.ndarray]:
-        """For n = 1 to ``order``, the slot of the n-gram that ends at each word.
-
-        Words too close to the start of their text share a slot that no n-gram has.
-        """
-        slots = self.words
-        yield slots
-        for back in range(1, order):
-            pairs = np.roll(slots, 1) << SLOT_BITS | self.words
-            slots = _numbered(np.where(self.position >= back, pairs, -1))
-            yield slots
+    """A stored block, with the ``document`` of each word and its ``position`` there."""
+
+    def __init__(self, stored: pa.Table | pa.RecordBatch):
+        self._row = {name: stored[name][0] for name in stored.column_names}
+        self._words = unpack(self._row["words"].as_py())
+        self.number, self.places = self._row["block"].as_py(), np.arange(len(self._words))
+        self.documents = pa.Table.from_struct_array(self._row["documents"].values)
+        self.lengths = self.documents["n_words"].to_numpy()
+        self.document = owners(offsets(self.lengths))
+        self.position = self.places - offsets(self.lengths)[self.document]
+        self.counted = np.repeat(self.documents["counted"].to_numpy(), self.lengths)
+
+    def firsts(self) -> Iterator[np.ndarray]:
+        """For each n from 1, and for each word: where the n-gram that ends in it first does."""
+        yield _places_of_first(self._words)
+        for distances in self._row["repeats"].as_py():
+            yield self.places - unpack(distances)
+
+    def word_hashes(self, seed: int) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        bounds = offsets(unpack(self._row["word_lengths"].as_py()))
+        spellings = self._row["spellings"].as_py()
+        return hash_words(spellings, bounds[:-1], bounds[1:], seed)[self._words]
+
+
+def _gram_hashes(word_hashes: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    hashes = word_hashes[ends]
+    for back in range(1, n):
+        hashes = scramble(hashes * 3 + word_hashes[ends - back])
+    return hashes
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
 
 
-def _spread(found: np.ndarray, values: np.ndarray, slots: np.ndarray, default: int) -> np.ndarray:
-    """Hand the values of the slots that were found to all of their occurrences."""
-    by_slot = np.full(len(slots), default)
-    by_slot[found] = values
-    return by_slot[slots]
+def _firsts(values: np.ndarray) -> np.ndarray:
+    return _places_of_first(_numbered(values))
+
+
+def _places_of_first(numbers: np.ndarray) -> np.ndarray:
+    """For each of some small numbers, the place of the first that equals it."""
+    first = np.full(len(numbers), len(numbers))
+    np.minimum.at(first, numbers, np.arange(len(numbers)))
+    return first[numbers]

@@ -1,28 +1,33 @@
 """Joining exploded n-grams to their count table, both partitioned by the n-gram's hash.
 
-A block of documents explodes into its distinct n-grams: ``gram``, a unique ``ref`` and its
-``count`` there. So not even a word that makes up a third of the corpus is a hot key. The count
-table has each n-gram's ``total``, and its first ``ref`` as its ``id``.
+A block of documents explodes into its distinct n-grams, each with its ``count`` there. So not even
+a word that makes up a third of the corpus is a hot key. The count table has each n-gram's
+``total``, and the join hands that to the ``block`` and ``slot`` that the n-gram came from.
 
 The join has two plans with the same result. ``RowJoin`` gives each n-gram a row of its own.
-``BundleJoin`` puts those that go from one block to one partition into one row, which costs a
-fraction of the time and space for as long as a block has many more n-grams than there are partitions.
+``BundleJoin`` puts those that go from one block to one partition into one row, which is far cheaper.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.batches import flatten, offsets, pack, run_bounds, unpack
+from shopgrade.llm.batches import flatten, offsets, run_bounds
 
-# A ``ref`` is the number of a block, followed by so many bits for the n-gram's slot in it.
-SLOT_BITS = 28
-SLOT_MASK = (1 << SLOT_BITS) - 1
+# An n-gram is known by a digest of 128 bits, whatever the size of the corpus.
+DIGEST = np.dtype([("high", np.uint64), ("low", np.uint64)])
+
+
+class Grams(NamedTuple):
+    """Some of the distinct n-grams of a block, as parallel arrays."""
+
+    block: int
+    digest: np.ndarray
+    slot: np.ndarray
+    count: np.ndarray
 
 
 class RowJoin(NamedTuple):
@@ -30,113 +35,81 @@ class RowJoin(NamedTuple):
 
     partitions: int
 
-    columns = pa.schema({"gram": pa.binary(), "ref": pa.int64(), "count": pa.int64()})
+    columns = "block long, digest binary, slot int, count int"
 
-    def sent(self, grams: pa.Table, hashes: np.ndarray) -> pa.Table:
+    def sent(self, grams: Grams) -> pa.RecordBatch:
         """The rows for a block's n-grams."""
-        return grams.cast(self.columns)
+        digests = _cells(grams.digest, np.arange(len(grams.digest) + 1))
+        blocks = np.full(len(digests), grams.block)
+        return pa.record_batch(grams._replace(block=blocks, digest=digests)._asdict())
 
     def joined(self, sent: DataFrame, least: int) -> DataFrame:
         """Rows for each ``block``, on its n-grams with a ``total`` of at least so many."""
-        grams = sent.repartition(self.partitions, "gram")
-        counts = grams.groupBy("gram").agg(F.min("ref").alias("id"), F.sum("count").alias("total"))
-        found = grams.join(counts.where(f"total >= {least}").hint("shuffle_hash"), "gram")
-        # With the same columns in use on both sides, Spark runs the shuffle only once.
-        return found.selectExpr(f"ref >> {SLOT_BITS} AS block", "ref", "count", "id", "total")
+        counts = sent.groupBy("digest").agg(F.sum("count").alias("total"))
+        found = sent.repartition(self.partitions, "digest").join(counts.hint("merge"), "digest")
+        return found.where(f"total >= {least}").select("block", "slot", "total")
 
-    def received(self, found: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-        """The slots in a block's joined rows, and the ``id`` or ``total`` of each."""
-        return found["ref"].to_numpy() & SLOT_MASK, found[column].to_numpy()
+    def received(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and totals in a block's joined rows."""
+        return found["slot"].to_numpy(), found["total"].to_numpy()
 
 
 class BundleJoin(NamedTuple):
-    """Spark partitions bundles of n-grams, and Arrow aggregates and joins each partition."""
+    """Spark partitions bundles of n-grams, and one hash table counts and joins each partition."""
 
     partitions: int
 
-    columns = pa.schema(
-        {"partition": pa.int32()} | dict.fromkeys(["gram", "length", "ref", "count"], pa.binary())
-    )
+    columns = "partition int, block long, digest binary, slot binary, count binary"
 
-    def sent(self, grams: pa.Table, hashes: np.ndarray) -> pa.Table:
+    def sent(self, grams: Grams) -> pa.RecordBatch:
         """The rows for a block's n-grams."""
-        partition = ((hashes >> 32) % self.partitions).astype(np.min_scalar_type(self.partitions))
-        order = np.argsort(partition, kind="stable")
-        grams, partition = grams.take(order), partition[order]
-        bundles = [
-            {"partition": int(partition[start])} | _bundled(grams[start:end])
-            for start, end in pairwise(run_bounds(partition))
-        ]
-        return pa.Table.from_pylist(bundles, self.columns)
+        partition = grams.digest["low"] % self.partitions
+        order = np.argsort(partition.astype(np.min_scalar_type(self.partitions)), kind="stable")
+        bounds = run_bounds(partition[order])
+        address = {
+            "partition": partition[order[bounds[:-1]]].astype(np.int32),
+            "block": np.full(len(bounds) - 1, grams.block),
+        }
+        cells = {name: _cells(getattr(grams, name)[order], bounds) for name in Grams._fields[1:]}
+        return pa.record_batch(address | cells)
 
     def joined(self, sent: DataFrame, least: int) -> DataFrame:
         """Rows for each ``block``, on its n-grams with a ``total`` of at least so many."""
         partitions = sent.repartitionById(self.partitions, "partition").groupBy("partition")
         return partitions.applyInArrow(
-            lambda bundles: _join_partition(bundles, least),
-            "block long, ref binary, id binary, total binary",
+            lambda bundles: _join_partition(bundles, least), "block long, slot binary, total binary"
         )
 
-    def received(self, found: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-        """The slots in a block's joined rows, and the ``id`` or ``total`` of each."""
-        return _refs(found) & SLOT_MASK, _integers(found[column])
+    def received(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and totals in a block's joined rows."""
+        return _values(found["slot"], np.int32)[0], _values(found["total"], np.int64)[0]
 
 
 CountJoin = RowJoin | BundleJoin
 
 
-def pair_keys(pairs: np.ndarray) -> pa.Array:
-    """One key for each column of two rows of ids."""
-    keys = np.ascontiguousarray(pairs.T, np.int64)
-    return pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.ravel())])
+def _join_partition(bundles: pa.Table, least: int) -> pa.Table:
+    digests, bounds = _values(bundles["digest"], DIGEST)
+    entry = _cells(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
+    count_table = np.bincount(entry, _values(bundles["count"], np.int32)[0]).astype(np.int64)
+    found = count_table[entry] >= least
+    bounds = offsets(found)[bounds]
+    return pa.table(
+        {
+            "block": bundles["block"],
+            "slot": _cells(_values(bundles["slot"], np.int32)[0][found], bounds),
+            "total": _cells(count_table[entry[found]], bounds),
+        }
+    )
 
 
-def _join_partition(bundles: pa.Table, least: int) -> pa.Table:
-    grams = _unbundled(bundles)
-    counts = grams.group_by("gram", use_threads=False).aggregate([("ref", "min"), ("count", "sum")])
-    counts = counts.filter(pc.greater_equal(counts["count_sum"], least))
-    found = grams.drop_columns("count").join(counts, "gram", join_type="inner", use_threads=False)
-
-    order = np.argsort(found["ref"].to_numpy(), kind="stable")
-    refs, ids, totals = (found[name].to_numpy()[order] for name in ("ref", "ref_min", "count_sum"))
-    bounds = run_bounds(refs >> SLOT_BITS)
-    blocks = [slice(*span) for span in pairwise(bounds)]
-    packed = {
-        "ref": [pack(np.diff(refs[own], prepend=0)) for own in blocks],
-        "id": [pack(ids[own]) for own in blocks],
-        "total": [pack(totals[own]) for own in blocks],
-    }
-    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
-    return pa.table({"block": refs[bounds[:-1]] >> SLOT_BITS} | columns)
-
-
-def _bundled(grams: pa.Table) -> dict[str, bytes | None]:
-    """Words go as their bytes and lengths, and pairs of ids as integers."""
-    data, bounds = flatten(grams["gram"])
-    are_pairs = pa.types.is_fixed_size_binary(grams["gram"].type)
-    return {
-        "gram": pack(data.view(np.int64) if are_pairs else data),
-        "length": None if are_pairs else pack(np.diff(bounds)),
-        "ref": pack(np.diff(grams["ref"].to_numpy(), prepend=0)),
-        "count": pack(grams["count"].to_numpy()),
-    }
-
-
-def _unbundled(bundles: pa.Table) -> pa.Table:
-    data, refs = _integers(bundles["gram"]), _refs(bundles)
-    if bundles["length"].null_count:
-        keys = pair_keys(data.reshape(-1, 2).T)
-    else:
-        buffers = map(pa.py_buffer, (offsets(_integers(bundles["length"])), data.astype(np.uint8)))
-        keys = pa.Array.from_buffers(pa.large_binary(), len(refs), [None, *buffers])
-        keys = keys.cast(pa.binary())
-    return pa.table({"gram": keys, "ref": refs, "count": _integers(bundles["count"])})
-
-
-def _integers(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, packed.to_pylist())])
-
-
-def _refs(bundles: pa.Table) -> np.ndarray:
-    steps = map(unpack, bundles["ref"].to_pylist())
-    return np.concatenate([np.empty(0, np.int64), *map(np.cumsum, steps)])
+def _cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Cut an array into binary cells, which Spark copies whole instead of value by value."""
+    buffers = map(pa.py_buffer, (bounds * values.itemsize, values.view(np.uint8)))
+    cells = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *buffers])
+    return cells.cast(pa.binary())
+
+
+def _values(cells: pa.ChunkedArray, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flatten(cells)
+    return data.view(kind), bounds // np.dtype(kind).itemsize

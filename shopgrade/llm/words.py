@@ -29,7 +29,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
-        return _hashes(self.data, self.starts, self.ends)
+        return hash_words(self.data, self.starts, self.ends)
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -72,10 +72,11 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, edges))
 
 
-def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each stretch of the data. Different seeds give unrelated hashes."""
     eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     lengths = ends - starts
-    hashes = scramble(lengths.view(np.uint64))
+    hashes = scramble(lengths.view(np.uint64) + (seed << 32))
     unfinished = np.arange(len(starts))
     for done in range(0, _SHORT_WORD, 8):
         left = lengths[unfinished] - done
@@ -83,5 +84,5 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes[unfinished] = scramble(hashes[unfinished] ^ piece)
         unfinished = unfinished[left > 8]
     for word in unfinished:
-        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]], seed)
     return hashes

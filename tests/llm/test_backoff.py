@@ -6,13 +6,11 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from shopgrade.llm import backoff
 from shopgrade.llm.backoff import backoff_scores
 from shopgrade.llm.batches import pack, unpack
 from shopgrade.llm.definitions import DOCUMENT_PERPLEXITY_SQL
-from shopgrade.llm.ngram_counts import RowJoin
+from shopgrade.llm.ngram_counts import BundleJoin, RowJoin
 from shopgrade.llm.queries import document_perplexity
-from shopgrade.sources.workspace import materialize
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, prose, table, write
 
@@ -35,14 +33,13 @@ def test_scores_under_another_corpus_worked_out_by_hand(spark):
     assert (found[0].perplexity, found[4].perplexity) == (approx(2), None)
 
 
-@pytest.mark.parametrize("bundled_partitions", [0, 100])
-def test_both_plans_on_small_blocks_of_odd_texts(spark, tmp_path, monkeypatch, bundled_partitions):
-    monkeypatch.setattr(backoff, "MAX_BUNDLED_PARTITIONS", bundled_partitions)
+@pytest.mark.parametrize("plan", [RowJoin, BundleJoin])
+def test_both_plans_on_small_blocks_of_odd_texts(spark, tmp_path, plan):
     texts = [f"{prose(i % 7, 10)} the {prose(i, 30)} the end" for i in range(60)]
     texts += [None, "", " ", "the", "the end " * 20_000, *["a copy of a text"] * 30]
-    # The hashes of these two words agree in their first 52 bits.
+    # Two words whose unseeded hashes agree in their first 52 bits.
     texts += ["rzelvvex", "tgp707y3"]
-    scores = backoff_scores(documents(spark, texts), block_bytes=10_000, passes=2)
+    scores = backoff_scores(documents(spark, texts), block_bytes=10_000, passes=2, plan=plan)
     folder = write(tmp_path, documents=table(texts))
     assert_matches_sql(scores.toArrow(), DOCUMENT_PERPLEXITY_SQL, folder)
 
@@ -63,15 +60,6 @@ def test_longer_contexts_and_a_block_without_words(spark):
     assert (found[0].log10_score, found[1].log10_score) == (approx(log10(2 / 12 * 1 / 2)), 0)
 
 
-def test_one_shuffle_serves_the_count_table_and_the_join(spark):
-    grams = materialize(spark.range(9).selectExpr("id % 6 AS gram", "id AS ref", "1 AS count"))
-    joined = RowJoin(3).joined(grams, least=2)
-    found = sorted((row.ref, row.id, row.total) for row in joined.collect())
-    assert found == [(ref, ref % 6, 2) for ref in (0, 1, 2, 6, 7, 8)]
-    plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert "ShuffledHashJoin" in plan and "ReusedExchange" in plan
-
-
 @pytest.mark.parametrize("values", [[], [0], [2**63 - 1, 1, 256, 2**40]])
 def test_packing_is_lossless(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
