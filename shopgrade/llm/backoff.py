@@ -76,7 +76,8 @@ def backoff_scores(
         counted = blocks.selectExpr("inline(documents)").where("counted").agg(F.sum("n_words"))
         score = partial(ngram_blocks.score, join, order, penalty, counted.first()[0] or 0)
         scores = (
-            blocks.groupBy("block")
+            blocks.drop("spellings", "word_lengths")
+            .groupBy("block")
             .cogroup(found.repartition(tasks, "block").groupBy("block"))
             .applyInArrow(
                 lambda block, totals: score(block, totals),

@@ -6,6 +6,7 @@ plus n - 1 times the block's number of words.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +51,17 @@ def explode(
 ) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams of all lengths, as far as they fall in one range of hashes."""
     for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-        high, low, parts = block.word_hashes(seed=1), block.word_hashes(seed=2), []
+        high, low = block.vocabulary_hashes()
+        # A short rolling hash picks the range, so that only its n-grams need a digest.
+        rolling = short = (high >> 48).astype(np.uint16)[block.words]
+        parts = []
         for n, firsts in enumerate(block.firsts(), start=1):
-            ends = np.flatnonzero((firsts == block.places) & (block.position >= n - 1))
-            hashes = _gram_hashes(high, ends, n)
-            in_range = np.flatnonzero((hashes >> 32) * ranges >> 32 == hash_range)
-            ends, digests = ends[in_range], np.empty(len(in_range), DIGEST)
-            digests["high"], digests["low"] = hashes[in_range], _gram_hashes(low, ends, n)
+            in_range = rolling * np.uint32(ranges) >> 16 == hash_range
+            ends = np.flatnonzero(in_range & (firsts == block.places) & (block.position >= n - 1))
+            rolling = np.roll(rolling, 1) * 3 + short
+            words = [block.words[ends - back] for back in range(n)]
+            digests = np.empty(len(ends), DIGEST)
+            digests["high"], digests["low"] = _gram_hashes(high, words), _gram_hashes(low, words)
             counts = np.bincount(firsts[block.counted], minlength=len(firsts))[ends]
             slots = ends + (n - 1) * len(firsts)
             parts.append((digests, slots.astype(np.int32), counts.astype(np.int32)))
@@ -99,8 +104,8 @@ class _Block:
 
     def __init__(self, stored: pa.Table | pa.RecordBatch):
         self._row = {name: stored[name][0] for name in stored.column_names}
-        self._words = unpack(self._row["words"].as_py())
-        self.number, self.places = self._row["block"].as_py(), np.arange(len(self._words))
+        self.words = unpack(self._row["words"].as_py())
+        self.number, self.places = self._row["block"].as_py(), np.arange(len(self.words))
         self.documents = pa.Table.from_struct_array(self._row["documents"].values)
         self.lengths = self.documents["n_words"].to_numpy()
         self.document = owners(offsets(self.lengths))
@@ -109,22 +114,19 @@ class _Block:
 
     def firsts(self) -> Iterator[np.ndarray]:
         """For each n from 1, and for each word: where the n-gram that ends in it first does."""
-        yield _places_of_first(self._words)
+        yield _places_of_first(self.words)
         for distances in self._row["repeats"].as_py():
             yield self.places - unpack(distances)
 
-    def word_hashes(self, seed: int) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def vocabulary_hashes(self) -> list[np.ndarray]:
+        """The two halves of each distinct word's digest."""
         bounds = offsets(unpack(self._row["word_lengths"].as_py()))
         spellings = self._row["spellings"].as_py()
-        return hash_words(spellings, bounds[:-1], bounds[1:], seed)[self._words]
+        return [hash_words(spellings, bounds[:-1], bounds[1:], seed) for seed in (1, 2)]
 
 
-def _gram_hashes(word_hashes: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    hashes = word_hashes[ends]
-    for back in range(1, n):
-        hashes = scramble(hashes * 3 + word_hashes[ends - back])
-    return hashes
+def _gram_hashes(word_hashes: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    return reduce(lambda so_far, word: scramble(so_far * 3 + word), map(word_hashes.take, words))
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:

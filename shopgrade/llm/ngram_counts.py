@@ -5,7 +5,7 @@ a word that makes up a third of the corpus is a hot key. The count table has eac
 ``total``, and the join hands that to the ``block`` and ``slot`` that the n-gram came from.
 
 The join has two plans with the same result. ``RowJoin`` gives each n-gram a row of its own.
-``BundleJoin`` puts those that go from one block to one partition into one row, which is far cheaper.
+``BundleJoin`` puts those that go from one block to one partition into one far cheaper row.
 """
 
 from typing import NamedTuple
@@ -55,7 +55,7 @@ class RowJoin(NamedTuple):
 
 
 class BundleJoin(NamedTuple):
-    """Spark partitions bundles of n-grams, and one hash table counts and joins each partition."""
+    """Spark partitions bundles of n-grams, and one sort counts and joins each partition."""
 
     partitions: int
 
@@ -70,7 +70,11 @@ class BundleJoin(NamedTuple):
             "partition": partition[order[bounds[:-1]]].astype(np.int32),
             "block": np.full(len(bounds) - 1, grams.block),
         }
-        cells = {name: _cells(getattr(grams, name)[order], bounds) for name in Grams._fields[1:]}
+        cells = {
+            "digest": _cells(grams.digest.take(order), bounds),
+            "slot": _cells(_gaps(grams.slot[order], bounds), bounds),
+            "count": _cells(grams.count[order], bounds),
+        }
         return pa.record_batch(address | cells)
 
     def joined(self, sent: DataFrame, least: int) -> DataFrame:
@@ -82,7 +86,7 @@ class BundleJoin(NamedTuple):
 
     def received(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The slots and totals in a block's joined rows."""
-        return _values(found["slot"], np.int32)[0], _values(found["total"], np.int64)[0]
+        return _slots(found["slot"]), _values(found["total"], np.int64)[0]
 
 
 CountJoin = RowJoin | BundleJoin
@@ -90,19 +94,42 @@ CountJoin = RowJoin | BundleJoin
 
 def _join_partition(bundles: pa.Table, least: int) -> pa.Table:
     digests, bounds = _values(bundles["digest"], DIGEST)
-    entry = _cells(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
+    entry = _entries(digests)
     count_table = np.bincount(entry, _values(bundles["count"], np.int32)[0]).astype(np.int64)
-    found = count_table[entry] >= least
-    bounds = offsets(found)[bounds]
+    found = np.flatnonzero(count_table[entry] >= least)
+    bounds = np.searchsorted(found, bounds)
     return pa.table(
         {
             "block": bundles["block"],
-            "slot": _cells(_values(bundles["slot"], np.int32)[0][found], bounds),
+            "slot": _cells(_gaps(_slots(bundles["slot"])[found], bounds), bounds),
             "total": _cells(count_table[entry[found]], bounds),
         }
     )
 
 
+def _entries(digests: np.ndarray) -> np.ndarray:
+    """Number the distinct digests. Their high halves sort much faster, and nearly always suffice."""
+    entry = np.unique(digests["high"], return_inverse=True)[1]
+    lows = np.empty(len(digests), np.uint64)
+    lows[entry] = digests["low"]
+    if np.array_equal(lows[entry], digests["low"]):
+        return entry
+    return np.unique(digests, return_inverse=True)[1]
+
+
+def _gaps(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each bundle's ascending slots as the steps between them, which compress better."""
+    before = np.append(np.int32(0), slots)
+    before[bounds] = 0
+    return slots - before[:-1]
+
+
+def _slots(cells: pa.ChunkedArray) -> np.ndarray:
+    gaps, bounds = _values(cells, np.int32)
+    reached = offsets(gaps)
+    return (reached[1:] - np.repeat(reached[bounds[:-1]], np.diff(bounds))).astype(np.int32)
+
+
 def _cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Cut an array into binary cells, which Spark copies whole instead of value by value."""
     buffers = map(pa.py_buffer, (bounds * values.itemsize, values.view(np.uint8)))

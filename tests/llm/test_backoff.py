@@ -3,13 +3,14 @@
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from shopgrade.llm.backoff import backoff_scores
 from shopgrade.llm.batches import pack, unpack
 from shopgrade.llm.definitions import DOCUMENT_PERPLEXITY_SQL
-from shopgrade.llm.ngram_counts import BundleJoin, RowJoin
+from shopgrade.llm.ngram_counts import DIGEST, BundleJoin, Grams, RowJoin
 from shopgrade.llm.queries import document_perplexity
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, prose, table, write
@@ -60,6 +61,13 @@ def test_longer_contexts_and_a_block_without_words(spark):
     assert (found[0].log10_score, found[1].log10_score) == (approx(log10(2 / 12 * 1 / 2)), 0)
 
 
+def test_digests_that_agree_in_one_half_are_counted_apart(spark):
+    join, digests = BundleJoin(2), np.array([(1, 2), (1, 4), (3, 2), (1, 2)], DIGEST)
+    sent = join.sent(Grams(0, digests, np.int32([3, 5, 8, 9]), np.int32([1, 10, 100, 1000])))
+    found = join.joined(spark.createDataFrame(pa.table(sent)), least=1).toArrow()
+    assert dict(zip(*join.received(found), strict=True)) == {3: 1001, 5: 10, 8: 100, 9: 1001}
+
+
 @pytest.mark.parametrize("values", [[], [0], [2**63 - 1, 1, 256, 2**40]])
 def test_packing_is_lossless(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
