@@ -9,8 +9,8 @@ The vectors are drawn from a paragraph's SHA-256 by xxHash, which guards against
 against forgery. They are centred on zero and use half of a lane's bits, so sums hardly ever wrap,
 and the angle between two fingerprints also shows how many paragraphs they share.
 
-Everything here is an expression of built-in functions on one row. Other columns play no part,
-repeated rows get equal results, and no rows give no rows.
+Everything here is an expression of built-in functions. Other columns play no part, repeated
+rows get equal results, and no rows give no rows.
 """
 
 from pyspark.sql import Column
@@ -57,6 +57,16 @@ def deleted(stored: Column | str, paragraphs: Column | str, lanes: int = LANES)
     return F.zip_with(stored, change, lambda had, gone: _wrapped(had.cast("long") - gone))
 
 
+def combined(stored: Column | str, lanes: int = LANES) -> Column:
+    """An aggregate: the fingerprint of all paragraphs in a group, such as a shard or a corpus.
+
+    It does not depend on how the paragraphs are ordered or divided among rows, and can be applied
+    to its own results. Lanes are summed map-side, so no group is too large. Nulls are skipped.
+    """
+    sums = (F.sum(F.get(stored, lane).cast("long")) for lane in range(lanes))
+    return F.transform(F.array(*map(F.zeroifnull, sums)), _wrapped)
+
+
 def likeness(ours: Column | str, theirs: Column | str) -> Column:
     """From two fingerprints, an estimate from 0 to 1 of the cosine of their paragraph counts.
 

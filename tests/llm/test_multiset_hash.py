@@ -7,6 +7,7 @@ import numpy as np
 from pytest import approx
 from xxhash import xxh64_intdigest
 
+from shopgrade.llm import multiset_hash
 from shopgrade.llm.multiset_hash import LANES, deleted, fingerprint, inserted, likeness, spelled
 from tests.llm.corpus import documents, prose
 
@@ -68,3 +69,13 @@ def test_no_python_and_no_shuffle_is_involved(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert prints(spark, []) == []
+
+
+def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs_however_they_are_divided(spark):
+    docs = documents(spark, ["a\nb", "b", None, "c\na"])
+    own = docs.select("doc_id", fingerprint(lanes=8).alias("own"))
+    total = multiset_hash.combined("own", lanes=8).alias("own")
+    whole = documents(spark, ["b\nb\nc\na\na"]).select(fingerprint(lanes=8)).first()
+    shards = own.groupBy(own.doc_id % 2).agg(total)
+    assert own.agg(total).first() == shards.agg(total).first() == whole
+    assert own.limit(0).agg(total).first().own == [0] * 8
