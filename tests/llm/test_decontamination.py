@@ -3,9 +3,11 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shopgrade.llm import decontamination
 from shopgrade.llm.definitions import BENCHMARK_OVERLAP_SQL
+from shopgrade.llm.frames import salted_join
 from shopgrade.llm.queries import benchmark_overlap
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, documents, edited, prose, table, with_clashing_columns, write
@@ -66,3 +68,18 @@ def test_empty_tables(spark):
 def test_sample_data_matches_the_definition(spark, data_dir):
     folder = data_dir / "sf0.001"
     assert_matches_sql(benchmark_overlap(spark, folder).toArrow(), BENCHMARK_OVERLAP_SQL, folder)
+
+
+def test_an_item_that_every_document_quotes_is_spread_over_tasks(spark, configure, monkeypatch):
+    def counting(*arguments):
+        joined = salted_join(*arguments)
+        loads.append([row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return joined
+
+    loads = []
+    monkeypatch.setattr(decontamination, "salted_join", counting)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = overlap(spark, [f"w{i} the w{i}" for i in range(600)], [(7, "The")])
+    assert [(row.n_hit, row.items) for row in found.values()] == [(1, ["7"])] * 600
+    assert [sum(tasks) for tasks in loads] == [600, 600] and max(map(max, loads)) < 300

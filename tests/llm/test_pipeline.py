@@ -38,7 +38,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == 30
 
 
-def test_the_shards_are_written_as_plain_files_from_two_copies_at_most(spark, tmp_path, monkeypatch):
+def test_plain_shard_files_are_written_from_two_copies_at_most(spark, tmp_path, monkeypatch):
     def stored_copies():
         files = (tmp_path / "shared").glob("*/rows/*.parquet")
         return len({file.parent for file in files if "text" in pq.read_schema(file).names})
