@@ -37,8 +37,8 @@ def month_end_score_backfill(
 
     Publishes ``score_history`` by ``as_of``, committing after each step. Each score is stored with
     a fingerprint of what it depends on, and is computed again only if that has changed or its month
-    is listed in ``rerun``. So a stopped job resumes where it was, and a later one gives what a first
-    run would, but scores only the runs that new facts reach.
+    is listed in ``rerun``. So a stopped job resumes where it was, and a later one gives what a
+    first run would, but scores only the runs that new facts reach.
     """
     scoring = Scoring.open(spark, input_dir)
     history = Outputs(spark, output_dir).table("score_history", "as_of")
