@@ -25,6 +25,8 @@ BLOCK_BYTES = 4 << 20
 PASSES = 6
 # The text whose n-grams fill one partition of the count table.
 PARTITION_BYTES = 2 << 20
+# Starting a Python task costs about as much as joining one partition, so each takes several.
+PARTITIONS_PER_TASK = 4
 # More text than fills this many partitions takes more passes.
 MAX_PARTITIONS = 100_000
 
@@ -56,8 +58,10 @@ def backoff_scores(
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(passes, pieces(size, PARTITION_BYTES * MAX_PARTITIONS))
-    tasks = max(pieces(size, PARTITION_BYTES * passes), shuffle_partitions(docs))
-    join = plan(tasks)
+    partitions = max(pieces(size, PARTITION_BYTES * passes), shuffle_partitions(docs))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(pieces(partitions, PARTITIONS_PER_TASK), min(partitions, cores))
+    join = plan(partitions, tasks)
     # What a document alone has once, no other document has.
     least = 2 if training is None else 1
 

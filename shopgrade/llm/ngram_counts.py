@@ -31,9 +31,10 @@ class Grams(NamedTuple):
 
 
 class RowJoin(NamedTuple):
-    """An aggregate and a hash join in Spark SQL."""
+    """An aggregate and a join in Spark SQL."""
 
     partitions: int
+    tasks: int
 
     columns = "block long, digest binary, slot int, count int"
 
@@ -58,6 +59,7 @@ class BundleJoin(NamedTuple):
     """Spark partitions bundles of n-grams, and one sort counts and joins each partition."""
 
     partitions: int
+    tasks: int
 
     columns = "partition int, block long, digest binary, slot binary, count binary"
 
@@ -79,7 +81,7 @@ class BundleJoin(NamedTuple):
 
     def joined(self, sent: DataFrame, least: int) -> DataFrame:
         """Rows for each ``block``, on its n-grams with a ``total`` of at least so many."""
-        partitions = sent.repartitionById(self.partitions, "partition").groupBy("partition")
+        partitions = sent.repartitionById(self.tasks, "partition").groupBy("partition")
         return partitions.applyInArrow(
             lambda bundles: _join_partition(bundles, least), "block long, slot binary, total binary"
         )
@@ -108,7 +110,7 @@ def _join_partition(bundles: pa.Table, least: int) -> pa.Table:
 
 
 def _entries(digests: np.ndarray) -> np.ndarray:
-    """Number the distinct digests. Their high halves sort much faster, and nearly always suffice."""
+    """Number the distinct digests. High halves sort much faster, and nearly always suffice."""
     entry = np.unique(digests["high"], return_inverse=True)[1]
     lows = np.empty(len(digests), np.uint64)
     lows[entry] = digests["low"]

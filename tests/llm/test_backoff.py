@@ -62,7 +62,7 @@ def test_longer_contexts_and_a_block_without_words(spark):
 
 
 def test_digests_that_agree_in_one_half_are_counted_apart(spark):
-    join, digests = BundleJoin(2), np.array([(1, 2), (1, 4), (3, 2), (1, 2)], DIGEST)
+    join, digests = BundleJoin(2, 1), np.array([(1, 2), (1, 4), (3, 2), (1, 2)], DIGEST)
     sent = join.sent(Grams(0, digests, np.int32([3, 5, 8, 9]), np.int32([1, 10, 100, 1000])))
     found = join.joined(spark.createDataFrame(pa.table(sent)), least=1).toArrow()
     assert dict(zip(*join.received(found), strict=True)) == {3: 1001, 5: 10, 8: 100, 9: 1001}
