@@ -34,6 +34,8 @@ BLOCK_DOCUMENTS = 256
 
 # A document takes one place in a block for each so many shingles, which bounds a tile's bytes.
 _SHINGLES_PER_PLACE = 4_096
+# A smaller tile costs a hub only one more copy of itself, and spreads its followers more evenly.
+_FOLLOWERS_PER_TILE = 32
 _ROUNDING = 1e-9
 
 
@@ -132,7 +134,8 @@ def _hub_tiles(members: DataFrame, candidates: DataFrame, block: int, store: Sto
         .agg(F.mode("hub", deterministic=True).alias("hub"))
         .where("hub != doc_id")
     )
-    hubs = store(followers.groupBy("hub").agg(*named(blocks=f"ceil(sum(places) / {block})")))
+    blocks = f"ceil(sum(places) / {min(block, _FOLLOWERS_PER_TILE)})"
+    hubs = store(followers.groupBy("hub").agg(*named(blocks=blocks)))
     probes = hubs.selectExpr("hub", "hub AS doc_id", "explode(sequence(0, blocks - 1)) AS block")
     targets = followers.join(broadcast_if_small(hubs), "hub").selectExpr(
         "hub", "doc_id", "pmod(xxhash64(doc_id), blocks) AS block"
@@ -179,7 +182,7 @@ def _thinned(
 def _split_by_crowding(
     members: DataFrame, block: int, store: Store
 ) -> tuple[DataFrame | None, DataFrame]:
-    """The members of buckets with over a block outside their largest party, if any; and the rest."""
+    """The members of any buckets with over a block outside their largest party, and the rest."""
     crowded = store(
         members.groupBy("bucket", "party")
         .agg(*named(places="sum(places)"))
