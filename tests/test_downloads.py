@@ -1,4 +1,7 @@
-"""Request tabs and workbooks are loaded from the bytes that spreadsheets really save."""
+"""Request tabs and workbooks are loaded from the bytes that spreadsheets really save.
+
+All downloads are made up for the tests, and some are corrupted on purpose.
+"""
 
 import shutil
 from collections import Counter
