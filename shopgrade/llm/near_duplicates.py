@@ -166,6 +166,7 @@ def _thinned(
     """Replace the crowded buckets by the ``prefix_buckets`` of their documents.
 
     The documents of a prefix bucket that is crowded in turn stay in their bands' buckets instead.
+    The others have met all their partners in the crowd, so no bucket is kept for their sake alone.
     Either way, every linked pair that shared a bucket still does.
     """
     crowded, roomy = _split_by_crowding(members, block, store)
@@ -175,7 +176,12 @@ def _thinned(
     own_sets = sets.join(broadcast_if_small(crowd), "doc_id", "left_semi")
     regrouped = prefix_buckets(own_sets, settings.threshold, store).join(crowd, "doc_id")
     stuck, freed = _split_by_crowding(store(regrouped.withColumn("band", F.lit(0))), block, store)
-    staying = [] if stuck is None else [crowded.join(stuck, "doc_id", "left_semi")]
+    staying, settled = [], crowd
+    if stuck is not None:
+        staying = [crowded.join(stuck, "doc_id", "left_semi")]
+        settled = crowd.join(stuck, "doc_id", "left_anti")
+    needed = store(roomy.join(settled, "doc_id", "left_anti").select("bucket").distinct())
+    roomy = roomy.join(broadcast_if_small(needed), "bucket", "left_semi")
     return store(stack([roomy, freed, *staying]))
 
 

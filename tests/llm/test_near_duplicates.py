@@ -51,7 +51,7 @@ def test_documents_that_share_a_passage_cost_linear_work_and_keep_their_links(sp
     texts += [edited(text, 5, 170) for text in texts[::10]]
     found = duplicate_classes(documents(spark, texts), block_documents=16).collect()
     assert [row.component_id for row in sorted(found)] == [*range(1_000), *range(0, 1_000, 10)]
-    assert sum(seats) < 8 * len(texts)
+    assert sum(seats) < 2 * len(texts)
 
 
 def test_prefix_buckets_lose_no_pair(spark):
