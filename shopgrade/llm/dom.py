@@ -48,10 +48,10 @@ _HINTS = frozenset(
     """.split()
 )
 _BODY = frozenset("article content entry post story".split())
-# Words that say only where such a thing is, or what shape it has.
+# Words that say only where such a thing is, whose it is, or what shape it has.
 _QUALIFIERS = frozenset(
-    """area bar block bottom box buttons container left links list main page right section site slot
-    top wrapper""".split()
+    """area bar block bottom box buttons container form inline item left links list main page reader
+    right section site slot thread top unit user wrapper""".split()
 )
 _KNOWN = _ADVERTS | _COMMENTS | _HINTS | _BODY
 _SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
