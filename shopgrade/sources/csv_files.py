@@ -1,6 +1,7 @@
 """Reading CSV files whose columns are found by their header, without changing a cell.
 
-A file's records may end with LF, CRLF or CR, as long as they all end as its header does.
+Records may end with LF, CRLF or CR. Those of an export must all end as its header does. A hand-kept
+sheet may mix LF and CRLF, as it does once rows have been added in another editor.
 """
 
 import csv
@@ -10,7 +11,8 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shopgrade.functions.expressions import named
 from shopgrade.operators.stacking import stack
@@ -24,6 +26,12 @@ READING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE, "timeZ
 _RESERVED = (UNREADABLE, "source_file", "part")
 _MAX_HEADER_LINES = 1_000
 
+_IN_NO_CELL = uuid4().hex
+# With this null marker, only unquoted empty cells are read as null.
+_RECORD = {"escape": '"', "nullValue": _IN_NO_CELL} | READING
+_FILE = {"header": True, "multiLine": True} | _RECORD
+_QUOTED_CELL = '(?<![^,])"(?:[^"]++|"")*+"'
+
 
 class Layout(NamedTuple):
     """The cells of a file's header, and what ends its records."""
@@ -77,34 +85,35 @@ def read_csv(spark: SparkSession, layouts: Layouts, types: StructType) -> DataFr
     Spark matches CSV columns by position, so each layout is read on its own. Naming its line end
     stops the reader from translating the line breaks inside cells.
     """
-    # With a null marker that no field contains, only unquoted empty fields are read as null.
-    dialect = {"header": True, "multiLine": True, "escape": '"', "nullValue": uuid4().hex} | READING
     parts = [spark.read.csv([], schema_of(types.names, types))]
     for (header, line_end), files in layouts.items():
         schema = schema_of(column_names(header, types.names), types)
-        parts.append(spark.read.load(verbatim(files), "csv", schema, lineSep=line_end, **dialect))
+        parts.append(spark.read.load(verbatim(files), "csv", schema, lineSep=line_end, **_FILE))
     return stack(map(with_source, parts))
 
 
 def read_cells(spark: SparkSession, layouts: Layouts, names: Sequence[str]) -> DataFrame:
     """The named cells of a sheet's rows as typed, their ``source_file`` and their ``line`` order.
 
-    A cell that its file or row lacks is empty. A row with more cells than the header cannot be
-    trusted, so it has its raw text as ``unreadable_record``.
+    A cell that its file or row lacks is empty, and a blank line is no row. A row with more cells
+    than the header cannot be trusted, so it has its raw text as ``unreadable_record``.
     """
-    types = StructType([StructField(name, StringType()) for name in names])
-    cells = [f"coalesce(`{name}`, '') AS `{name}`" for name in names]
-    commas = f"""regexp_count(regexp_replace({UNREADABLE}, '"[^"]*"', ''), ',')"""
-
-    def rows(layout: Layout, own: Layouts) -> DataFrame:
-        return read_csv(spark, own, types).selectExpr(
-            *cells,
-            f"if({commas} >= {len(layout.header)}, {UNREADABLE}, NULL) AS {UNREADABLE}",
+    commas = f"regexp_count(regexp_replace(record, '{_QUOTED_CELL}', ''), ',')"
+
+    def rows(layout: Layout, files: Sequence[str]) -> DataFrame:
+        header = column_names(layout.header, names)
+        fields = ", ".join(f"cell_{at} string" for at in range(len(header)))
+        found = {name: f"coalesce(cells.cell_{at}, '')" for at, name in enumerate(header)}
+        cells = F.from_csv("record", fields, _RECORD | {"lineSep": "\n"})
+        parsed = _records(spark, files, layout.line_end).withColumn("cells", cells)
+        return parsed.selectExpr(
+            *(f"{found.get(name, "''")} AS `{name}`" for name in names),
+            f"if({commas} >= {len(header)}, record, NULL) AS {UNREADABLE}",
             "source_file",
             "monotonically_increasing_id() AS line",
         )
 
-    return stack([rows(Layout(()), {}), *(rows(key, {key: layouts[key]}) for key in layouts)])
+    return stack(rows(*group) for group in (layouts or {Layout(tuple(names)): []}).items())
 
 
 def column_names(header: Sequence[str], declared: Collection[str]) -> list[str]:
@@ -128,6 +137,19 @@ def schema_of(names: Collection[str], types: StructType) -> StructType:
     return schema
 
 
+def _records(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
+    """The raw text of each ``record`` after the header, without its line end.
+
+    Spark's reader knows where a record ends, and hands over the text of any that does not fit the
+    schema. None fits this one.
+    """
+    unfit = {"dateFormat": f"'{_IN_NO_CELL}'", "enableDateTimeParsingFallback": False}
+    options = _FILE | unfit | {"lineSep": "\r" if line_end == "\r" else "\n"}
+    refused = spark.read.load(verbatim(files), "csv", f"day date, {UNREADABLE} string", **options)
+    records = refused.selectExpr(f"coalesce({UNREADABLE}, string(day)) AS record")
+    return with_source(records).where("record != ''")
+
+
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(verbatim(paths), lineSep="\n")
 

@@ -3,6 +3,8 @@
 All downloads are made up for the tests, and some are corrupted on purpose.
 """
 
+import csv
+import random
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -15,7 +17,8 @@ from shopgrade.operators import matching
 from shopgrade.plans.scoring import Scoring
 from shopgrade.plans.sheets.downloads import load_workbooks
 from shopgrade.plans.sheets.request_refresh import refresh_requests
-from shopgrade.sources.csv_files import column_names
+from shopgrade.sources.csv_files import column_names, csv_layouts, read_cells
+from shopgrade.sources.files import files_under
 from shopgrade.sources.outputs import Outputs
 from shopgrade.sources.request_sheets import changes_since, load_requests
 from shopgrade.sources.schemas import SchemaError
@@ -67,6 +70,39 @@ def test_cells_keep_their_bytes_under_any_line_end_and_header(spark, tmp_path, o
     assert refused.select("client_id", "reason").collect() == [("long", "malformed")]
 
 
+def test_tabs_with_mixed_line_ends_read_as_the_csv_module_reads_them(spark, tmp_path):
+    draw, expected = random.Random(1), []
+
+    def cell():
+        text = "".join(draw.choices('ab ,"#\\\t\r\né🍵', k=draw.choice([0, 1, 2, 3, 9, 300])))
+        needs_quotes = text.startswith('"') or set(text) & set(",\r\n")
+        return '"' + text.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.2 else text
+
+    for number, ends in enumerate([["\n", "\r\n"], ["\r\n", "\n"], ["\r"]]):
+        rows = (",".join(cell() for _ in range(draw.randint(0, 3))) for _ in range(15_000))
+        text = HEADER + ends[0] + "".join(row + draw.choice(ends) for row in rows) + "2025-03-31"
+        save(path := tmp_path / f"{number}.csv", text, end="")
+        with path.open(newline="", encoding="utf-8") as file:
+            expected += [(*row, "", "")[:3] + (None,) for row in csv.reader(file) if row][1:]
+
+    cells = read_cells(spark, csv_layouts(spark, files_under(spark, tmp_path)), HEADER.split(","))
+    assert [row[:4] for row in cells.sort("source_file", "line").collect()] == expected
+
+
+def test_rows_added_in_another_editor_are_the_only_change(spark, tmp_path, output):
+    tab, outputs = tmp_path / "downloads" / "tab.csv", Outputs(spark, output)
+    save(tab, HEADER, "a,2025-03-31,revenue")
+    load_requests(outputs, tab.parent)
+    tab.write_bytes(tab.read_bytes() + b"b,2025-03-31,cohort\nc,2025-03-31,cohort\n")
+    load_requests(outputs, tab.parent)
+    changes = changes_since(outputs, 1).select("client_id", "tree_name", "change")
+    assert sorted(changes.collect()) == [
+        ("a", "revenue", "kept"),
+        ("b", "cohort", "added"),
+        ("c", "cohort", "added"),
+    ]
+
+
 def test_a_download_replaces_its_own_tab_row_by_row(spark, tmp_path, output):
     folder, outputs = tmp_path / "downloads", Outputs(spark, output)
     save_tab(folder / "other.csv", "z")
