@@ -32,6 +32,8 @@ BROADCAST_NODES = 200_000
 ATTENUATION = 0.9
 # A text on more than this share of its element's pages is a stock text, and is judged on its own.
 STOCK_SHARE = 0.4
+# Unless this share of the pages have texts of their own in its place: then it is a copied article.
+RIVAL_SHARE = 0.1
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -58,8 +60,9 @@ def extract_main_text(
 
     Null or empty html gives empty text, and a page of any length or depth is read whole. Pages
     without a host are judged alone. Of two equal articles on a page, the later is taken. Every row
-    gives a row, repeated or without an id, and copies of a page keep their article. Other columns
-    are ignored, and no pages give no rows.
+    gives a row, repeated or without an id. Copies of a page keep their article, and so do near
+    copies while ``RIVAL_SHARE`` of the host's pages hold other articles. Other columns are ignored,
+    and no pages give no rows.
     """
     pages = _with_host(pages.select("page_id", "url", "html"))
     tree = site_style_tree(pages, min_pages).select("node", "importance")
@@ -93,12 +96,8 @@ def site_style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             "pages AS parent_pages",
             f"1 - (1 - pow({ATTENUATION}, styles)) * presentation AS inherited",
         )
-        stock = f"feature IS NOT NULL AND n > {STOCK_SHARE} * parent_pages"
-        leaves = (
-            look_up(features.where("node IS NULL"), parents, "parent", "feature")
-            .groupBy("parent", *named(node=f"if({stock}, parent ^ feature, ~parent)"))
-            .agg(*named(share="sum(share)", noise="sum(spread / ln(parent_pages)) / sum(kinds)"))
-        )
+        texts = look_up(features.where("node IS NULL"), parents, "parent", "feature")
+        leaves = _leaves(texts, min_pages)
         nodes = store(stack([elements.withColumn("noise", F.lit(0.0)), leaves]))
         children = look_up(nodes, parents, "parent", "node").selectExpr(
             *nodes.columns, "inherited * share / parent_pages AS weight"
@@ -128,6 +127,29 @@ def _counted_features(pages: DataFrame) -> DataFrame:
     )
 
 
+def _leaves(texts: DataFrame, min_pages: int) -> DataFrame:
+    """Per element, a leaf for each stock text and one for all others, with their mean entropy.
+
+    A notice stands beside the varying texts of its element, but a much-copied article stands
+    instead of them: they fill less than half of it on those pages. It is as important as they are.
+    """
+    stock = f"feature IS NOT NULL AND n > {STOCK_SHARE} * parent_pages"
+    leaves = texts.groupBy(
+        "parent", "parent_pages", *named(node=f"if({stock}, parent ^ feature, ~parent)")
+    ).agg(
+        *named(n="sum(n)", kinds="sum(kinds)", share="sum(share)"),
+        *named(noise="sum(spread / ln(parent_pages)) / sum(kinds)"),
+    )
+    of_others = "max(if(node = ~parent, {}, NULL)) OVER (PARTITION BY parent)".format
+    rivals = f"least(parent_pages - n, {of_others('kinds')})"
+    is_article = (
+        f"{rivals} >= greatest({min_pages}, {RIVAL_SHARE} * parent_pages)"
+        f" AND {of_others('share')} < parent_pages - n / 2"
+    )
+    noise = f"if({is_article}, {of_others('noise')}, noise)"
+    return leaves.select("parent", "node", "share", *named(noise=noise))
+
+
 def _summed_upwards(nodes: DataFrame) -> DataFrame:
     """Add to each node's ``noise`` that of its descendants, times the weights along their paths.
 

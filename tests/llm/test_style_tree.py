@@ -156,6 +156,26 @@ def test_names_and_splits_do_not_cost_a_known_site_its_articles(spark):
     assert [row.text for row in found.collect()] == expected
 
 
+def test_near_copies_keep_their_article_while_frequent_notices_go(spark):
+    html = """<div class=a>Welcome to our site</div><div class=b><h2>{}</h2><p>{}{notice}<p>{}
+        <p>{}</div><div class=c>{offer}</div><div class=d>{legal}</div>"""
+    rows, expected = [], []
+    for site, copies in enumerate((0, 25, 40)):
+        for number in range(50):
+            story = 0 if number < copies else number
+            parts = [prose(3 * story + i, words) for i, words in enumerate((3, 40, 30))]
+            parts.append(f"Read {number} times")
+            template = {
+                "notice": "<p>Subscribe to our newsletter" * bool(copies or number % 3),
+                "offer": f"Our offer: {prose(900 + number % 2, 20)}",
+                "legal": f"Our terms: {prose(800, 20)}" if number < 48 else "New terms",
+            }
+            rows.append((len(rows), f"http://site{site}/", html.format(*parts, **template)))
+            expected.append(" ".join(parts))
+    found = extract_main_text(pages(spark, rows).coalesce(2)).sort("page_id")
+    assert [row.text for row in found.collect()] == expected
+
+
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_the_site_reveals_its_template_and_odd_rows_survive(spark, broadcast_nodes):
     copy = "<div class=x><h1>Same</h1><p>everywhere</p></div>"
