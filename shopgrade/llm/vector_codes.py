@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,18 +82,28 @@ def fit_codebooks(
     )
     with relay(partial(staged_in_buckets, buckets=buckets, keys=OWNER)) as settle:
         for _ in range(rounds):
-            members = settle(migrated(members, codebooks, buckets))
+            # Stayers and movers share one search. A lost block is searched again from the table.
+            assigned = with_nearest(members, codebooks).persist(StorageLevel.DISK_ONLY)
+            try:
+                members = settle(migrated(assigned, buckets))
+            finally:
+                assigned.unpersist()
             codebooks = _recentred(codebooks, entry_totals(members, width).toArrow())
     return codebooks
 
 
-def migrated(members: DataFrame, codebooks: Codebooks, buckets: int) -> DataFrame:
-    """Give each member its nearest entry. Only those for which that is a new one are shuffled."""
-    assigned = members.mapInArrow(
-        partial(_assign, codebooks), f"{members.schema.toDDL()}, nearest int"
-    ).selectExpr("position", "part", "nearest AS entry", "salt", "nearest != entry AS moves")
-    movers = assigned.where("moves").repartition(buckets, *OWNER)
-    return assigned.where("NOT moves").union(movers).drop("moves")
+def with_nearest(members: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Add the ``nearest`` entry to each member, where it resides."""
+    return members.mapInArrow(partial(_assign, codebooks), f"{members.schema.toDDL()}, nearest int")
+
+
+def migrated(assigned: DataFrame, buckets: int) -> DataFrame:
+    """Move each member to its ``nearest`` entry. Only those for which that is new are shuffled."""
+    members = assigned.selectExpr(
+        "position", "part", "nearest AS entry", "salt", "nearest != entry AS moves"
+    )
+    movers = members.where("moves").repartition(buckets, *OWNER)
+    return members.where("NOT moves").union(movers).drop("moves")
 
 
 def entry_totals(members: DataFrame, width: int) -> DataFrame:
