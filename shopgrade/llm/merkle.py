@@ -49,18 +49,10 @@ def manifest(
     or key comes first, and equal keys are ordered by their leaves. Columns that are not named are
     ignored, and no rows give no rows.
     """
-    if fanout < 2:
-        raise ValueError("fanout must be at least 2")
-    leaves = rows.select(
-        F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit("")).alias("tree"),
-        F.col(key).alias("key"),
-        leaf_digest(fields).alias("digest"),
-        F.struct(key, *carried).alias("entry"),
-    )
+    leaves = _leaves(rows, fields, group, key, F.struct(key, *carried).alias("entry"))
     with scratch() as store:
         levels = _levels(leaves, fanout, store)
-        subroots = _tops(levels).selectExpr("'' AS tree", "tree AS key", "digest", "height")
-        crown = _levels(subroots, fanout, store)
+        crown = _crown(levels, fanout, store)
         root = _tops(crown).selectExpr("tree", "height", "digest AS root", f"{_NO_STEPS} AS proof")
         proven_subroots = _handed_down(root, crown).selectExpr(
             "key AS tree", "height", "digest AS subroot", "root", "proof"
@@ -71,6 +63,54 @@ def manifest(
         )
 
 
+def roots(
+    rows: DataFrame,
+    fields: Sequence[Column | str] = FIELDS,
+    group: str = "lang",
+    key: str = "doc_id",
+    fanout: int = FANOUT,
+) -> DataFrame:
+    """Per group, the ``subroot`` and ``root`` that ``manifest`` gives, without the cost of proofs.
+
+    A proof shows that a row belongs, but only the root shows that a copy of a dataset is complete,
+    and the subroots show in which ``group``, named as text, it is not.
+    """
+    with scratch() as store:
+        levels = _levels(_leaves(rows, fields, group, key), fanout, store)
+        root = _tops(_crown(levels, fanout, store)).select("digest").scalar()
+        subroots = named(group="if(tree = '', NULL, substr(tree, 2))", subroot="digest")
+        return materialize(_tops(levels).select(*subroots, root.alias("root")))
+
+
+def differences(
+    entries: DataFrame,
+    rows: DataFrame,
+    root: str,
+    fields: Sequence[Column | str] = FIELDS,
+    key: str = "doc_id",
+) -> DataFrame:
+    """Each ``key`` under which rows were ``changed``, ``added`` or are ``missing``, with counts.
+
+    Only the manifest entries that prove the trusted ``root`` count, so a row that was forged along
+    with its entry shows as added. Repeated rows are matched one to one, and null is a key like any
+    other. Only digests are shuffled, after being counted map-side. Equal data give no rows.
+    """
+    proven = verify(entries.withColumn("root", F.lit(root)), "leaf").where("verified")
+    listed = proven.select(key, "leaf", F.lit(-1))
+    found = rows.select(key, leaf_digest(fields), F.lit(1))
+    return (
+        listed.union(found)
+        .toDF("key", "leaf", "surplus")
+        .groupBy("key", "leaf")
+        .agg(*named(surplus="sum(surplus)"))
+        .where("surplus != 0")
+        .groupBy("key")
+        .agg(*named(came="sum(greatest(surplus, 0))", went="sum(greatest(-surplus, 0))"))
+        .selectExpr("*", "least(came, went) AS changed")
+        .selectExpr("key", "changed", "came - changed AS added", "went - changed AS missing")
+    )
+
+
 def verify(entries: DataFrame, leaf: Column | str) -> DataFrame:
     """Check manifest entries against the ``leaf_digest`` of the rows presented for them.
 
@@ -91,8 +131,27 @@ def proof_digest(proof: Column | str = "proof") -> Column:
     return F.sha2(F.array_join(siblings, ""), 256)
 
 
+def _leaves(
+    rows: DataFrame, fields: Sequence[Column | str], group: str, key: str, *carried: Column
+) -> DataFrame:
+    return rows.select(
+        F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit("")).alias("tree"),
+        F.col(key).alias("key"),
+        leaf_digest(fields).alias("digest"),
+        *carried,
+    )
+
+
+def _crown(levels: Sequence[DataFrame], fanout: int, store: Store) -> list[DataFrame]:
+    """The levels of the one tree whose leaves are the tops of the others."""
+    subroots = _tops(levels).selectExpr("'' AS tree", "tree AS key", "digest", "height")
+    return _levels(subroots, fanout, store)
+
+
 def _levels(leaves: DataFrame, fanout: int, store: Store) -> list[DataFrame]:
     """The nodes of all trees with their siblings, from the leaves up. Low trees end early."""
+    if fanout < 2:
+        raise ValueError("fanout must be at least 2")
     nodes, widest = _numbered(store(leaves), store)
     levels = [_with_siblings(nodes, fanout)]
     while widest > 1:

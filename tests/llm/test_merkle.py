@@ -87,5 +87,33 @@ def test_only_changed_and_missing_rows_fail_to_verify(spark):
     assert {row.doc_id for row in checked.where("NOT verified").collect()} == {3, 4, 11}
 
 
+def test_roots_alone_equal_those_of_a_plain_tree(spark):
+    rows = [row for row in odd_documents() if row["lang"] not in ("en", "de")]
+    plain = plain_manifest(table(rows).to_pylist())
+    expected = {(row["lang"], subroot, root) for row, _, subroot, root, _ in plain}
+    assert Counter(merkle.roots(documents(spark, rows)).collect()) == Counter(expected)
+
+
+def test_differences_name_changed_added_missing_and_forged_rows(spark):
+    def dataset(*rows):
+        return documents(spark, [{"doc_id": key, "text": text} for key, text in rows])
+
+    same = [(0, None), (1, "a"), (None, "b"), (5, "again"), (6, "once")]
+    before = dataset(*same, (2, ""), (3, "gone"), (None, "c"), (5, "again"), (7, "true"))
+    after = dataset(*same, (2, None), (4, "new"), (None, "d"), (6, "once"), (7, "forged"))
+    entries = merkle.manifest(before)
+    root = entries.first().root
+    assert merkle.differences(entries, before, root).collect() == []
+
+    forgery = dataset((7, "forged")).select(merkle.leaf_digest()).first()[0]
+    entries = entries.withColumn("leaf", F.expr(f"if(doc_id = 7, '{forgery}', leaf)"))
+    found = {row.key: row[1:] for row in merkle.differences(entries, after, root).collect()}
+    changed, added, missing = (1, 0, 0), (0, 1, 0), (0, 0, 1)
+    assert found == {None: changed, 2: changed, 3: missing, 5: missing} | dict.fromkeys(
+        (4, 6, 7), added
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert merkle.manifest(documents(spark, [])).collect() == []
+    assert merkle.roots(documents(spark, [])).collect() == []
