@@ -13,7 +13,7 @@ Everything here is an expression of built-in functions. Other columns play no pa
 rows get equal results, and no rows give no rows.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANES = 128
@@ -67,6 +67,30 @@ def combined(stored: Column | str, lanes: int = LANES) -> Column:
     return F.transform(F.array(*map(F.zeroifnull, sums)), _wrapped)
 
 
+def apply_edits(
+    stored: DataFrame, edits: DataFrame, key: str = "doc_id", lanes: int = LANES
+) -> DataFrame:
+    """Bring a table of keys and their ``fingerprint`` up to date, without reading the documents.
+
+    Each row of ``edits`` has a key and the texts ``added`` and ``removed``, which may be null or of
+    any length. Their order does not matter, and repeated ones each count. A key's edits are summed
+    map-side, however many. A key that is not stored starts from no paragraphs, stored rows that
+    share a key all get its edits, and null is a key like any other. Other columns are ignored.
+    """
+    change = deleted(fingerprint("added", lanes), "removed", lanes)
+    net = (
+        edits.select(F.col(key).alias("edited"), change.alias("change"))
+        .groupBy("edited")
+        .agg(combined("change", lanes).alias("change"))
+    )
+    known = stored.select(F.col(key).alias("known"), "fingerprint")
+    sides = (F.coalesce(name, F.lit([0] * lanes)) for name in ("fingerprint", "change"))
+    summed = F.zip_with(*sides, lambda had, moved: _wrapped(had.cast("long") + moved))
+    return known.join(net, F.expr("known <=> edited"), "full").select(
+        F.coalesce("known", "edited").alias(key), summed.alias("fingerprint")
+    )
+
+
 def likeness(ours: Column | str, theirs: Column | str) -> Column:
     """From two fingerprints, an estimate from 0 to 1 of the cosine of their paragraph counts.
 

@@ -1,5 +1,6 @@
 """Fingerprints equal plain sums of paragraph vectors, and behave as sums do."""
 
+import random
 import re
 from hashlib import sha256
 
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from shopgrade.llm import multiset_hash
 from shopgrade.llm.multiset_hash import LANES, deleted, fingerprint, inserted, likeness, spelled
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_clashing_columns
 
 SPARK_HASH_SEED = 42
 
@@ -48,6 +49,27 @@ def test_a_stored_fingerprint_follows_edits_even_when_lanes_wrap(spark):
     assert edits.select(followed == fingerprint("new")).collect() == [(True,)] * len(rows)
 
 
+def test_a_table_of_fingerprints_follows_a_log_of_edits_in_any_order(spark):
+    draw = random.Random(1)
+    texts = {key: [prose(i, 3) for i in range(draw.randrange(5))] for key in (None, *range(8))}
+    docs = documents(spark, [{"doc_id": k, "text": "\n".join(text)} for k, text in texts.items()])
+    stored = with_clashing_columns(docs.withColumn("fingerprint", fingerprint()))
+    log = [(1, None, None)]
+    for key in draw.choices([None, 0, 0, 0, 0, 2, 3, 99], k=300):
+        text = texts.setdefault(key, [])
+        removed = text.pop(draw.randrange(len(text))) if text else None
+        text += (added := [prose(draw.randrange(6), 3) for _ in range(draw.randrange(4))])
+        log.append((key, "\n".join(added), removed))
+    draw.shuffle(log)
+    edits = spark.createDataFrame(log, "doc_id long, added string, removed string")
+
+    followed = multiset_hash.apply_edits(stored, with_clashing_columns(edits))
+    found = followed.select("doc_id", spelled("fingerprint")).collect()
+    assert len(found) == len(texts)
+    assert dict(found) == {key: plain_fingerprint("\n".join(text)) for key, text in texts.items()}
+    assert multiset_hash.apply_edits(stored.limit(0), edits.limit(0)).collect() == []
+
+
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     def text(start):
         return "\n".join(prose(i, 5) for i in range(start, start + 20))
