@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shopgrade.llm import quality
 from shopgrade.llm.quality import CoTraining, co_train, document_views, score_quality
 from shopgrade.llm.queries import read_table
 from shopgrade.sources.workspace import materialize
@@ -38,6 +39,13 @@ def test_each_view_teaches_the_other_within_its_limit(spark):
     assert model.pseudo_labels == {"content": 20, "metadata": 20}
 
 
+def test_of_equally_sure_documents_the_lower_ids_get_the_pseudo_label(spark):
+    rows = [(i, 5.0 if i % 2 else -5.0) for i in reversed(range(20))] + [(50, 6.0), (-1, 1.0)]
+    margins = spark.createDataFrame(rows, "doc_id long, content double")
+    chosen = quality._surest(margins, "content", 0.5, CoTraining(growth=4))
+    assert dict(chosen.collect()) == {50: 1, 1: 1, 0: 0, 2: 0}
+
+
 def logistic(features, label, prior):
     """Penalised logistic regression by gradient descent with momentum; gives the log-odds."""
 
