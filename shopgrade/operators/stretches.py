@@ -56,26 +56,45 @@ def move_to_edges(rows: DataFrame) -> DataFrame:
     )
 
 
-def sum_for_runs(
-    postings: DataFrame, runs: DataFrame, windows: Mapping[str, float], series: str
+def are_few(runs: DataFrame) -> bool:
+    """Count the runs, and say whether a row for each of their clients may be broadcast."""
+    return runs.count() <= MOST_RUNS_TO_BROADCAST
+
+
+def with_edges(
+    facts: DataFrame, runs: DataFrame, windows: Mapping[str, float], few: bool
 ) -> DataFrame:
-    """The postings of the runs' clients, summed per client, series and stretch of days.
+    """Give the facts their ``edges`` without shuffling them.
 
-    Few runs are broadcast, so that the scan drops other clients and uses each client's own edges.
-    With more, all clients share one set of edges and are selected after summing. That set
-    covers the ten years around the typical run, so a few mistyped dates cannot spoil it for all.
+    If the runs ``are_few``, each client gets its own edges, and other clients are dropped.
+    Otherwise all clients stay and share one set of edges. That set covers the ten years around the
+    typical run, so a few mistyped dates cannot spoil it for all.
     """
-    keys = ["client_id", series, "order_date"]
-    if runs.count() <= MOST_RUNS_TO_BROADCAST:
-        edges = range_edges(runs, windows, "client_id")
-        return add_up(move_to_edges(postings.join(F.broadcast(edges), "client_id")), *keys)
+    if few:
+        return facts.join(F.broadcast(range_edges(runs, windows, "client_id")), "client_id")
     typical = runs.selectExpr(f"approx_percentile({month_number('as_of')}, 0.5)").first()[0]
     near = f"abs({month_number('{0}')} - {typical}) < {_MOST_MONTHS // 2}"
     edges = range_edges(runs, windows).selectExpr(
         f"map_filter(edges, (month_end, days) -> {near.format('month_end')})"
     )
-    shared = F.when(F.expr(near.format("order_date")), edges.scalar())
-    return of_clients(add_up(move_to_edges(postings.withColumn("edges", shared)), *keys), runs)
+    return facts.withColumn("edges", F.when(F.expr(near.format("order_date")), edges.scalar()))
+
+
+def sum_for_runs(
+    postings: DataFrame,
+    runs: DataFrame,
+    windows: Mapping[str, float],
+    series: str,
+    known_few: bool = False,
+) -> DataFrame:
+    """The postings of the runs' clients, summed per client, series and stretch of days.
+
+    The runs are counted, unless the caller already knows that they ``are_few``.
+    """
+    few = known_few or are_few(runs)
+    moved = move_to_edges(with_edges(postings, runs, windows, few))
+    summed = add_up(moved, "client_id", series, "order_date")
+    return summed if few else of_clients(summed, runs)
 
 
 def of_clients(summed: DataFrame, runs: DataFrame) -> DataFrame:

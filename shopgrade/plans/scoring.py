@@ -1,7 +1,7 @@
 """The three scorecards, bound to the tables of one input folder."""
 
 from collections import ChainMap
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from functools import cached_property, partial
 from typing import Self
@@ -17,7 +17,7 @@ from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import add_up
 from shopgrade.operators.routing import UNFILTERED, route_requests
 from shopgrade.operators.stacking import stack, stack_labelled
-from shopgrade.operators.stretches import of_clients, sum_for_runs
+from shopgrade.operators.stretches import are_few, of_clients, sum_for_runs
 from shopgrade.operators.workbooks import Configuration, Workbook
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
@@ -44,6 +44,7 @@ class Scoring:
     def __init__(self, inputs: Inputs, configuration: Configuration | None = None):
         self.inputs = inputs
         self.configuration = configuration or self._load_configuration()
+        self._few_runs: list[DataFrame] = []
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str) -> Self:
@@ -65,8 +66,11 @@ class Scoring:
 
     @cached_property
     def requested(self) -> DataFrame:
-        """The distinct runs of accepted, unfiltered requests. Plans refer to them many times."""
-        return materialize(self.requests.where(UNFILTERED).select(*RUN).distinct())
+        """The distinct runs of accepted, unfiltered requests, written and counted once."""
+        runs = materialize(self.requests.where(UNFILTERED).select(*RUN).distinct())
+        if are_few(runs):
+            self._few_runs = [runs_of(runs, name) for name in SCORECARDS]
+        return runs
 
     def runs(self, scorecard: str) -> DataFrame:
         """The requested runs of one scorecard."""
@@ -83,7 +87,7 @@ class Scoring:
         sums = sorted({name for workbook in workbooks for name in workbook.sums})
         if scorecard == "revenue":
             windows = ChainMap(*(workbook.windows for workbook in workbooks))
-            daily = sum_for_runs(revenue.post_revenue(facts, sums), runs, windows, "segment")
+            daily = self._sum_for(revenue.post_revenue(facts, sums), runs, windows, "segment")
             return revenue.revenue_ledger(daily, runs)
         if scorecard == "marketing":
             daily = of_clients(add_up(marketing.post_marketing(facts, sums), *marketing.DAY), runs)
@@ -93,7 +97,7 @@ class Scoring:
     def spend_mix(self, runs: DataFrame, workbook: Workbook) -> DataFrame:
         """The channel rows of marketing runs."""
         spend = marketing.post_channels(self.inputs.read("channel_spend"))
-        daily = sum_for_runs(spend, runs, workbook.windows, "marketing_channel")
+        daily = self._sum_for(spend, runs, workbook.windows, "marketing_channel")
         return marketing.spend_mix(daily, runs, workbook)
 
     def graded(self, scorecard: str, runs: DataFrame) -> DataFrame:
@@ -129,6 +133,12 @@ class Scoring:
         """The recent cohorts of the runs' clients."""
         return of_clients(cohort.recent_cohorts(self.inputs.read("cohort_monthly")), runs)
 
+    def _sum_for(
+        self, postings: DataFrame, runs: DataFrame, windows: Mapping[str, float], series: str
+    ) -> DataFrame:
+        known_few = any(map(runs.sameSemantics, self._few_runs))
+        return sum_for_runs(postings, runs, windows, series, known_few)
+
     def _grade(self, scorecard: str, runs: DataFrame, workbook: Workbook) -> DataFrame:
         return OPERATORS[scorecard].grade(self.history(scorecard, runs, workbook), runs, workbook)
 

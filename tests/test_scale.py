@@ -15,11 +15,12 @@ from shopgrade.operators.ledger import Ledger
 from shopgrade.operators.marketing import DAY, post_channels, spend_mix
 from shopgrade.operators.metrics import SCORECARDS
 from shopgrade.operators.postings import post
-from shopgrade.operators.slices import blocks_of_cells
+from shopgrade.operators.slices import in_blocks, sum_by_slice, with_slice
 from shopgrade.operators.workbooks import Workbook
 from shopgrade.plans.scorecards.filtered import RevenueSlices
 from shopgrade.plans.scoring import FEEDS_OF, Scoring
 from shopgrade.sources.inputs import Inputs
+from shopgrade.sources.schemas import COLUMNS, DIMENSIONS
 from shopgrade.sources.workspace import materialize, staged
 from tests.builders import deliver, write_tables
 from tests.comparison import assert_matches_sql
@@ -75,12 +76,50 @@ def test_daily_scores_scan_the_facts_once_and_stay_compiled(spark, awkward, conf
 
 def test_only_requesting_clients_and_requested_shapes_become_blocks(spark, tmp_path, capsys):
     cell = {"country": "US", "storefront": "web", "product_line": "tea"}
-    facts = [cell, cell | {"client_id": "other"}]
+    facts = [cell, cell | {"client_id": "other"}, *(cell | {"country": c} for c in ("JP", None))]
     scoring = Scoring.open(spark, write_tables(tmp_path, **SHOP | {"revenue_facts": facts}))
-    blocks = blocks_of_cells(scoring.inputs.read("revenue_facts"), RevenueSlices(scoring).requests)
+    requests = RevenueSlices(scoring).requests
+    blocks = in_blocks(scoring.inputs.read("revenue_facts"), requests, few=True)
     assert [(r.client_id, *filter(None, r.block)) for r in blocks.collect()] == [("shop", "US")]
-    shuffle_of_cells = r"hashpartitioning\(client_id#\d+, cell"
-    assert "LeftSemi" in re.split(shuffle_of_cells, executed(blocks, capsys))[1]
+    above_the_facts = executed(blocks, capsys).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_facts and "Exchange" not in above_the_facts
+
+
+@pytest.mark.parametrize("most_to_broadcast", [0, 1_000])
+def test_slices_equal_plain_filters_and_read_each_fact_once(spark, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", most_to_broadcast)
+    draw = Random(5)
+    # More values than a sieve has bits, so that unwanted blocks pass it too.
+    values = {name: [None, "", *map(str, range(n))] for name, n in zip(DIMENSIONS, (2, 5, 150))}
+    facts = [(draw.choice("abc"), *map(draw.choice, values.values()), i) for i in range(3_000)]
+
+    def filters():
+        names = draw.choices(DIMENSIONS, k=draw.randint(1, 4))
+        return [(name, draw.choices(values[name], k=draw.randint(0, 9))) for name in names]
+
+    asked = [(number, draw.choice("abd"), filters()) for number in range(150)]
+    expected = Counter()
+    for number, client, entries in asked:
+        for owner, *cell, amount in facts:
+            held = dict(zip(DIMENSIONS, cell, strict=True))
+            if owner == client and all(held[name] in set(ok) - {None} for name, ok in entries):
+                expected[number] += amount
+
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(facts, 2).map(lambda fact: read.add(1) or fact)
+    columns = ", ".join(f"{name} string" for name in ("client_id", *DIMENSIONS))
+    layout = f"request_id long, client_id string, filters {COLUMNS['run_requests']['filters']}"
+    requests = materialize(with_slice(spark.createDataFrame(asked, layout)))
+    summed = sum_by_slice(counted.toDF(f"{columns}, amount long"), requests)
+    found = summed.join(requests, "slice_id").select("request_id", "amount").collect()
+    assert sorted(found) == sorted(expected.items()) and read.value == len(facts)
+
+
+def test_the_requested_runs_are_counted_once(spark, tmp_path, monkeypatch):
+    scoring = Scoring.open(spark, write_tables(tmp_path, **SHOP))
+    monkeypatch.setattr(stretches, "are_few", lambda runs: pytest.fail("counted again"))
+    for scorecard in SCORECARDS:
+        scoring.detail(scorecard, scoring.runs(scorecard))
 
 
 def test_mistyped_years_keep_a_ledger_small_and_exact(spark, tmp_path):
