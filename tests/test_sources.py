@@ -244,3 +244,22 @@ def test_json_files_keep_extra_keys_and_need_every_column(spark, tmp_path, outpu
     (folder / "c.json").write_text(json.dumps(known))
     with pytest.raises(SchemaError, match="c.json lacks required columns"):
         load_export(outputs, "traffic_daily", folder, "json")
+
+
+@pytest.mark.parametrize(
+    "extras",
+    [
+        {"": "column_7", "part": "part_8", "source_file": "source_file_9"},
+        {"Visits": "Visits_7", "unreadable_record": "unreadable_record_8"},
+    ],
+)
+def test_json_keys_that_clash_are_named_by_position(spark, tmp_path, output, extras):
+    known = {"client_id": "shop", "visits": 3, "loaded_at": "2024-03-06T01:00:00Z"}
+    record = dict.fromkeys(COLUMNS["traffic_daily"]) | known | {key: f"<{key}>" for key in extras}
+    # The last line is cut off on purpose.
+    (export := tmp_path / "export.json").write_text(json.dumps(record) + '\n\n{"client_id": "sh')
+    outputs = Outputs(spark, output)
+    loaded = load_export(outputs, "traffic_daily", export, "json")
+    assert loaded.select("visits", *extras.values()).collect() == [(3, *map(record.get, extras))]
+    (refused,) = outputs.table("unreadable_traffic_daily").read().collect()
+    assert refused.record == '{"client_id": "sh' and refused.source_file.endswith("export.json")
