@@ -17,6 +17,7 @@ from shopgrade.operators import matching
 from shopgrade.plans.scoring import Scoring
 from shopgrade.plans.sheets.downloads import load_workbooks
 from shopgrade.plans.sheets.request_refresh import refresh_requests
+from shopgrade.sources import csv_files
 from shopgrade.sources.csv_files import column_names, csv_layouts, read_cells
 from shopgrade.sources.files import files_under
 from shopgrade.sources.outputs import Outputs
@@ -70,7 +71,10 @@ def test_cells_keep_their_bytes_under_any_line_end_and_header(spark, tmp_path, o
     assert refused.select("client_id", "reason").collect() == [("long", "malformed")]
 
 
-def test_tabs_with_mixed_line_ends_read_as_the_csv_module_reads_them(spark, tmp_path):
+@pytest.mark.parametrize("buffer", [61, 1 << 20])
+def test_mixed_line_ends_read_as_the_csv_module_reads_them(spark, tmp_path, monkeypatch, buffer):
+    monkeypatch.setitem(csv_files._FILE, "inputBufferSize", buffer)
+    csv.field_size_limit(1 << 22)
     draw, expected = random.Random(1), []
 
     def cell():
@@ -80,13 +84,16 @@ def test_tabs_with_mixed_line_ends_read_as_the_csv_module_reads_them(spark, tmp_
 
     for number, ends in enumerate([["\n", "\r\n"], ["\r\n", "\n"], ["\r"]]):
         rows = (",".join(cell() for _ in range(draw.randint(0, 3))) for _ in range(15_000))
+        rows = [*rows, "long," + "x" * 2_500_000]
         text = HEADER + ends[0] + "".join(row + draw.choice(ends) for row in rows) + "2025-03-31"
         save(path := tmp_path / f"{number}.csv", text, end="")
         with path.open(newline="", encoding="utf-8") as file:
             expected += [(*row, "", "")[:3] + (None,) for row in csv.reader(file) if row][1:]
 
     cells = read_cells(spark, csv_layouts(spark, files_under(spark, tmp_path)), HEADER.split(","))
-    assert [row[:4] for row in cells.sort("source_file", "line").collect()] == expected
+    found = [row[:4] for row in cells.sort("source_file", "line").collect()]
+    for ours, theirs in zip(found, expected, strict=True):
+        assert ours == theirs
 
 
 def test_rows_added_in_another_editor_are_the_only_change(spark, tmp_path, output):
