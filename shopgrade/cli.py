@@ -48,6 +48,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         settings["pace"] = pace
     if options.rerun:
         settings["rerun"] = options.rerun
+    if options.restate:
+        settings["restate"] = True
     if unknown := settings.keys() - accepted.keys():
         raise ValueError(f"{options.job} takes no {' or '.join(unknown)} options")
 
@@ -59,7 +61,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_export(Outputs(spark, options.output), options.feed, options.input, options.format)
+    outputs = Outputs(spark, options.output)
+    load_export(outputs, options.feed, options.input, options.format, options.restate)
 
 
 def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=["csv", "json"], default="csv")
     load.set_defaults(action=_load)
 
+    for command in (run, load):
+        whole = "the input is the whole feed: follow files that were changed, compacted or removed"
+        command.add_argument("--restate", action="store_true", help=whole)
+
     requests = commands.add_parser("requests", parents=[folders], help="load request downloads")
     requests.add_argument("--tab", help="the tab that the input replaces, whatever its file name")
     requests.set_defaults(action=_load_requests)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import named
+from shopgrade.operators.stacking import stack
 from shopgrade.sources.outputs import Load, Table
 from shopgrade.sources.workspace import staged
 
@@ -114,6 +115,22 @@ def replace_groups(
     table.write(others.unionByName(rows), touched, loads)
 
 
+def mirror(table: Table, rows: DataFrame, loads: Sequence[Load] = ()) -> None:
+    """Make a partitioned table hold just the given rows, which are read twice.
+
+    Both sides are compared by a fingerprint per partition, and only those that differ are written.
+    """
+
+    def by_partition(side: DataFrame) -> set[tuple[str, int]]:
+        values = (f"value_{place}" for place in range(len(side.columns)))
+        placed = side.select(table.partition_name, "*").toDF("part", *values)
+        return set(fingerprints(placed, "part").collect())
+
+    old, new = stack([table.read(), rows.limit(0)]), stack([table.read([]), rows])
+    changed = {name for name, _ in by_partition(old) ^ by_partition(new)}
+    table.write(new.where(table.partition_name.isin(*changed)), changed, loads)
+
+
 def rederive(
     target: Table, source: Table, groups: DataFrame, derive: Callable[[DataFrame], DataFrame]
 ) -> None:

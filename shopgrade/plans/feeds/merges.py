@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.functions.arithmetic import money
 from shopgrade.functions.dates import month_of
-from shopgrade.operators.merging import accumulate
+from shopgrade.functions.expressions import named
+from shopgrade.operators.merging import accumulate, mirror
 from shopgrade.operators.orders import NOT_CANCELLED, ORDER_MONTH, merge_versions
 from shopgrade.sources.deliveries import Delivery, deliveries
+from shopgrade.sources.files import with_source
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.schemas import COLUMNS, MEASURES, MONEY
+from shopgrade.sources.witnesses import admit
+from shopgrade.sources.workspace import staged
 
 # Where a backlog is divided into loads, each of which is committed on its own.
 LOAD_CUTS = (
@@ -25,6 +29,10 @@ LOAD_CUTS = (
 )
 
 _DAILY_KEY = ("client_id", "order_date", "customer_type", "target_type")
+_TOTALS = {
+    name: money(f"sum({name})") if COLUMNS["revenue_facts"][name] == MONEY else f"sum({name})"
+    for name in MEASURES["revenue_facts"]
+} | {"source_rows": "sum(source_rows)", "last_loaded_at": "max(last_loaded_at)"}
 _EPOCH = datetime.datetime.fromtimestamp(0, datetime.UTC)
 
 
@@ -33,32 +41,35 @@ def revenue_daily_merge(
     input_dir: str,
     output_dir: str | None = None,
     cuts: Sequence[datetime.datetime] = LOAD_CUTS,
+    restate: bool = False,
 ) -> DataFrame:
     """Add the revenue files delivered since the last run to ``revenue_daily``, and return it.
 
     ``revenue_daily_files`` lists the files that the table contains. New ones are applied in loads
     cut by ``loaded_at``. A stopped run resumes after its last load, and a repeated one finds
-    nothing to do. Files are known by their content, so they may be moved, renamed or copied anew;
-    but rows add up, so a merged file whose content has changed is refused.
+    nothing to do. Files are known by their content, so they may be moved, renamed or copied anew.
+
+    Rows add up, so merged files that were changed or compacted are refused, unless ``restate`` says
+    that the input holds the whole feed. The table then follows it in the months that differ.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.table("revenue_daily", month_of("order_date"))
-    for delivery in deliveries(outputs, "revenue_daily", *inputs.files("revenue_facts")):
-        facts = inputs.read_files("revenue_facts", delivery.paths)
-        for rows, load in _loads(table, delivery, facts, "loaded_at", cuts):
-            merge_revenue_load(table, rows, load)
+    folder, paths = inputs.files("revenue_facts")
+    for delivery in deliveries(outputs, "revenue_daily", folder, paths, restate=restate):
+        facts = inputs.read_files("revenue_facts", delivery.paths).select(*COLUMNS["revenue_facts"])
+        admit(outputs, "revenue_daily", delivery, with_source(facts))
+        if delivery.restates:
+            with staged(_countable(facts).groupBy(*_DAILY_KEY).agg(*named(**_TOTALS))) as daily:
+                mirror(table, daily, delivery.loads)
+        else:
+            for rows, load in _loads(table, delivery, facts, "loaded_at", cuts):
+                merge_revenue_load(table, rows, load)
     return table.read()
 
 
 def merge_revenue_load(table: Table, facts: DataFrame, load: Load) -> None:
     """Add one load of facts to daily revenue, however old their dates, exactly once."""
-    types = COLUMNS["revenue_facts"]
-    totals = {
-        name: money(f"sum({name})") if types[name] == MONEY else f"sum({name})"
-        for name in MEASURES["revenue_facts"]
-    } | {"source_rows": "sum(source_rows)", "last_loaded_at": "max(last_loaded_at)"}
-    rows = facts.selectExpr("*", "1L AS source_rows", "loaded_at AS last_loaded_at")
-    accumulate(table, rows, _DAILY_KEY, totals, load)
+    accumulate(table, _countable(facts), _DAILY_KEY, _TOTALS, load)
 
 
 def current_orders_merge(
@@ -81,6 +92,10 @@ def current_orders_merge(
     return table.read().where(NOT_CANCELLED)
 
 
+def _countable(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", "1L AS source_rows", "loaded_at AS last_loaded_at")
+
+
 def _loads(
     table: Table, delivery: Delivery, rows: DataFrame, time: str, cuts: Sequence[datetime.datetime]
 ) -> Iterator[tuple[DataFrame, Load]]:
@@ -91,6 +106,6 @@ def _loads(
     for since, until in pairwise([done, *ahead, None]):
         later = "true" if since is None else f"{time} >= timestamp_micros({since})"
         if until is None:
-            yield rows.where(f"{later} OR {time} IS NULL"), delivery.load
+            yield rows.where(f"{later} OR {time} IS NULL"), delivery.loads[0]
         elif not (part := rows.where(f"{later} AND {time} < timestamp_micros({until})")).isEmpty():
             yield part, Load(delivery.progress, until)

@@ -6,6 +6,9 @@ or copying the input anew changes nothing. Its path, size and time only spare re
 The files that are new at one run form a *delivery*. It is logged, in a table beside the target,
 before any of it is applied, and the commit that completes it records its number. A run after a stop
 therefore finds exactly the files that the stopped run had begun to apply, wherever they are now.
+
+Added rows cannot be taken back one by one. An input that was corrected, compacted or exported anew
+is *restated* instead: all its files form one delivery, which takes the place of all earlier ones.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,10 +19,12 @@ from pyspark.sql import DataFrame
 from shopgrade.functions.expressions import named
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.files import digests, listing
-from shopgrade.sources.outputs import Load, Outputs
+from shopgrade.sources.outputs import Load, Outputs, Table
 from shopgrade.sources.workspace import staged
 
-_COMPLETED = "deliveries"
+_COMPLETED, _RESTATED = "deliveries", "restatements"
+# In a log that a restatement began, marks the delivery before which it knows nothing.
+_FIRST_LOGGED = "first logged"
 _STAMP = ["source_file", "name", "length", "modified_at"]
 _IDENTITY = ["name", "digest"]
 
@@ -32,15 +37,26 @@ class RewrittenFileError(ValueError):
 
 
 class Delivery(NamedTuple):
-    """Files to apply. The last commit that does so records ``load``, earlier ones ``progress``."""
+    """Files to apply. The last commit that does so records ``loads``, earlier ones ``progress``.
+
+    Deliveries before ``since`` no longer count. ``present`` has the ``source_file``, ``name`` and
+    ``digest`` of all files now in the input, and can be read until the next delivery is asked for.
+    """
 
     number: int
+    since: int
     paths: tuple[str, ...] = ()
+    present: DataFrame | None = None
 
     @property
-    def load(self) -> Load:
-        """The mark of this delivery in a table's commits."""
-        return Load(_COMPLETED, self.number)
+    def restates(self) -> bool:
+        """Whether its rows replace the table's, instead of adding to them."""
+        return self.since == self.number
+
+    @property
+    def loads(self) -> list[Load]:
+        """The marks of this delivery in a table's commits."""
+        return [Load(_COMPLETED, self.number), *[Load(_RESTATED, self.number)] * self.restates]
 
     @property
     def progress(self) -> str:
@@ -49,40 +65,68 @@ class Delivery(NamedTuple):
 
 
 def deliveries(
-    outputs: Outputs, name: str, folder: str, paths: Sequence[str], repeatable: bool = False
+    outputs: Outputs,
+    name: str,
+    folder: str,
+    paths: Sequence[str],
+    repeatable: bool = False,
+    restate: bool = False,
 ) -> Iterator[Delivery]:
     """What the named table lacks of a folder's files: an unfinished delivery, then a new one.
 
     Equal files that lie side by side each count. A file whose content has changed is delivered
     again if applying rows twice is ``repeatable``, and refused otherwise. A table that does not
     exist yet gets a delivery even of no files.
+
+    With ``restate``, the folder is taken to hold the table's whole input. If it lacks any content
+    that was applied, or the log is lost, the one delivery is a restatement.
     """
     target, log = outputs.table(name), outputs.table(f"{name}_files", "delivery")
-    if target.exists and not (log.exists or repeatable):
-        raise FileNotFoundError(f"{name}_files is missing, so files might be added to {name} twice")
-    due = Delivery((target.last_load(_COMPLETED) or 0) + 1)
+    due = Delivery((target.last_load(_COMPLETED) or 0) + 1, target.last_load(_RESTATED) or 0)
     begun = target.last_load(due.progress) is not None
     number = due.number + begun
+    unaccounted = target.exists and not (log.exists and log.last_load(_FIRST_LOGGED) != number)
+    if unaccounted and not (repeatable or restate):
+        raise FileNotFoundError(f"{name}_files is missing, so files might be added to {name} twice")
 
     files = listing(outputs.spark, folder, paths)
     nothing = files.limit(0).selectExpr("*", "'' AS digest", "0 AS delivery")
-    logged = log.read().where(f"delivery < {number}") if log.exists else nothing
+    logged = log.read(map(str, [_SIGHTINGS, *range(due.since, number)])) if log.exists else nothing
     unread = _paths(files.join(logged, _STAMP, "left_anti"))
-    if target.exists and not (unread or begun):
+    if target.exists and not (unread or begun or restate):
         return
 
     with staged(_classified(_with_digests(files, logged, unread), logged)) as present:
+        if restate and target.exists and (unaccounted or not _holds_all(present, logged)):
+            yield _restatement(log, present, number, folder)
+            return
         if begun:
             yield _found_again(due, present, logged, repeatable)
         if log.exists and not repeatable:
             _refuse_rewritten(present, logged, name)
-        delivery = Delivery(number, _paths(present.where("is_new")))
+        delivery = Delivery(number, due.since, _paths(present.where("is_new")), present)
         entries = present.where("was_read").selectExpr(
             *_STAMP, "digest", f"if(is_new, {number}, {_SIGHTINGS}) AS delivery"
         )
-        log.write(entries, replacing=[str(number)])
-    if delivery.paths or not target.exists:
-        yield delivery
+        if unread or not target.exists:
+            log.write(entries, replacing=[str(number)])
+        if delivery.paths or not target.exists:
+            yield delivery
+
+
+def _holds_all(present: DataFrame, logged: DataFrame) -> bool:
+    applied = logged.where(f"delivery != {_SIGHTINGS}").select("digest")
+    return applied.exceptAll(present.select("digest")).isEmpty()
+
+
+def _restatement(log: Table, present: DataFrame, number: int, folder: str) -> Delivery:
+    """Sightings are forgotten, or a withdrawn file that came back would pass for an applied one."""
+    if not (paths := _paths(present)):
+        raise FileNotFoundError(f"{folder} holds no files, so restating would empty the table")
+    entries = present.selectExpr(*_STAMP, "digest", f"{number} AS delivery")
+    marks = [] if log.exists else [Load(_FIRST_LOGGED, number)]
+    log.write(entries, [str(number), str(_SIGHTINGS)], marks)
+    return Delivery(number, number, paths, present)
 
 
 def _with_digests(files: DataFrame, logged: DataFrame, unread: Sequence[str]) -> DataFrame:
@@ -117,7 +161,7 @@ def _found_again(due: Delivery, present: DataFrame, logged: DataFrame, partly: b
     paths = _paths(present.join(wanted.groupBy("digest").count(), "digest").where("copy <= count"))
     if len(paths) < wanted.count() and not partly:
         raise FileNotFoundError(f"delivery {due.number} is half applied, but some files are gone")
-    return due._replace(paths=paths)
+    return due._replace(paths=paths, present=present)
 
 
 def _paths(files: DataFrame) -> tuple[str, ...]:
@@ -128,5 +172,5 @@ def _refuse_rewritten(present: DataFrame, logged: DataFrame, name: str) -> None:
     if file := present.where("is_new").join(logged, "name", "left_semi").first():
         raise RewrittenFileError(
             f"{file.source_file} has changed since it was added to {name}; deliver corrections as"
-            " new files, or build the table again in a new output folder"
+            " new files, or restate the table from the whole input"
         )
