@@ -25,16 +25,25 @@ def main_text(page: Page, tree: SiteTree, threshold: float) -> str:
     return " ".join(block.text for block in blocks)
 
 
-def text_importance(tree: SiteTree, element: int, text: str) -> float:
-    """A stock text of an element's node has a leaf of its own; all its other texts share one."""
-    return tree.get(element ^ fingerprint(text), tree.get(~element, 1.0))
+def text_importance(page: Page, tree: SiteTree, block: Block) -> float:
+    """A stock text of an element's node has a leaf of its own; all its other texts share one.
+
+    In an element that is too rare for the tree, only the whole site's stock texts are known.
+    """
+    node = page.elements[block.element].node
+    if node not in tree:
+        return tree.get(~page.elements[0].node ^ placeless(page, block), 1.0)
+    return tree.get(node ^ fingerprint(block.text), tree.get(~node, 1.0))
+
+
+def placeless(page: Page, block: Block) -> int:
+    """A hash of a text and of the kind of element that holds it, wherever on a page that is."""
+    return fingerprint(f"{page.elements[block.element].tag.name} {block.text}")
 
 
 def _important_blocks(page: Page, tree: SiteTree, threshold: float) -> list[Block]:
     elements, blocks = page.elements, markup.unmarked_blocks(page)
-    varying = [
-        b for b in blocks if text_importance(tree, elements[b.element].node, b.text) >= threshold
-    ]
+    varying = [block for block in blocks if text_importance(page, tree, block) >= threshold]
     weight = markup.branch_sums(page, markup.text_weights(page, varying))
     scope = markup.declared_body(page, weight)
     varying = markup.within(page, scope, varying)

@@ -19,7 +19,7 @@ from shopgrade.functions.expressions import named
 from shopgrade.llm.batches import slices
 from shopgrade.llm.dom import Page, fingerprint
 from shopgrade.llm.frames import look_up, relay, salted_join, scratch
-from shopgrade.llm.main_text import SiteTree, main_text
+from shopgrade.llm.main_text import SiteTree, main_text, placeless
 from shopgrade.llm.markup import branch_sums, unmarked_blocks
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.workspace import materialize, staged
@@ -38,6 +38,7 @@ RIVAL_SHARE = 0.1
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 # An element with its style, or a text, which has no node; and its share of its parent's text.
+# Each text is listed once more without its place, under the negative parent ``~root``.
 _FEATURE = dict.fromkeys(["node", "parent", "feature"], pa.int64()) | {"share": pa.float64()}
 _OUTLINE = pa.schema({"digest": pa.int64(), "features": pa.list_(pa.struct(_FEATURE))})
 
@@ -82,6 +83,9 @@ def site_style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     ``styles``, its sequences of children. The leaves are texts, and a leaf's importance is one less
     their mean entropy. An element's is the mean of its children's, weighted by their share of its
     text, and drawn towards 1 by ``(1 - ATTENUATION ** styles) * presentation``.
+
+    A wrapper whose class names its article's topic gives each page paths of its own. So a text on
+    nearly all pages, in whatever place, also has a leaf at the root, which weighs nothing there.
     """
     if min_pages < 2:
         raise ValueError("min_pages must be at least 2")
@@ -102,7 +106,8 @@ def site_style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
         children = look_up(nodes, parents, "parent", "node").selectExpr(
             *nodes.columns, "inherited * share / parent_pages AS weight"
         )
-        tree = _summed_upwards(stack([children, nodes.where("parent IS NULL")]))
+        site_wide = _site_wide_leaves(features, parents, min_pages)
+        tree = _summed_upwards(stack([children, nodes.where("parent IS NULL"), site_wide]))
     return tree.selectExpr(
         "node", "parent", "pages", "styles", "presentation", "round(1 - noise, 9) AS importance"
     )
@@ -150,6 +155,22 @@ def _leaves(texts: DataFrame, min_pages: int) -> DataFrame:
     return leaves.select("parent", "node", "share", *named(noise=noise))
 
 
+def _site_wide_leaves(features: DataFrame, parents: DataFrame, min_pages: int) -> DataFrame:
+    """The stock texts of whole sites that too few pages lack for them to be a copied article."""
+    repeated = features.where(f"parent < 0 AND feature IS NOT NULL AND n >= {min_pages}")
+    return (
+        look_up(repeated.withColumn("parent", F.expr("~parent")), parents, "parent", "feature")
+        .where(f"n > {STOCK_SHARE} * parent_pages")
+        .where(f"parent_pages - n < greatest({min_pages}, {RIVAL_SHARE} * parent_pages)")
+        .selectExpr(
+            "parent",
+            "~parent ^ feature AS node",
+            "ln(n) / ln(parent_pages) AS noise",
+            "0D AS weight",
+        )
+    )
+
+
 def _summed_upwards(nodes: DataFrame) -> DataFrame:
     """Add to each node's ``noise`` that of its descendants, times the weights along their paths.
 
@@ -204,8 +225,8 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
 
 def _features(page: Page) -> list[tuple[int | None, int | None, int, float]]:
     """The distinct texts that markup leaves of a page, and the elements that hold them."""
-    own, texts = [0] * len(page.elements), Counter()
-    for element, text, _ in unmarked_blocks(page):
+    own, texts, blocks = [0] * len(page.elements), Counter(), unmarked_blocks(page)
+    for element, text, _ in blocks:
         own[element] += len(text)
         texts[page.elements[element].node, fingerprint(text)] += len(text)
     lengths, parents, styles = Counter(), {}, defaultdict(list)
@@ -215,16 +236,19 @@ def _features(page: Page) -> list[tuple[int | None, int | None, int, float]]:
             parents[node] = page.elements[parent].node if parent >= 0 else None
             styles[parents[node]].append(tag.label)
     lengths[None] = sum(own)
-    return [
+    elements = [
         (node, parent, fingerprint(",".join(styles[node])), lengths[node] / lengths[parent])
         for node, parent in parents.items()
-    ] + [(None, node, text, length / lengths[node]) for (node, text), length in texts.items()]
+    ]
+    placed = [(None, node, text, length / lengths[node]) for (node, text), length in texts.items()]
+    anywhere = {(None, ~page.elements[0].node, placeless(page, block), 0.0) for block in blocks}
+    return [*elements, *placed, *anywhere]
 
 
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         outlines = [_features(page) for page in _parsed(batch)]
-        texts = ([text for node, _, text, _ in features if node is None] for features in outlines)
+        texts = ([text for node, _, text, share in f if node is None and share] for f in outlines)
         digests = map(fingerprint, map(str, zip(batch["host"].to_pylist(), texts, strict=True)))
         yield pa.record_batch([list(digests), outlines], _OUTLINE)
 

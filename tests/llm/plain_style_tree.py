@@ -6,7 +6,7 @@ from math import log
 from statistics import mean
 from typing import NamedTuple
 
-from shopgrade.llm.style_tree import ATTENUATION, MIN_PAGES, STOCK_SHARE
+from shopgrade.llm.style_tree import ATTENUATION, MIN_PAGES, RIVAL_SHARE, STOCK_SHARE
 from tests.llm.corpus import prose
 
 
@@ -85,6 +85,18 @@ def merged(pages: list[Element]) -> Node:
     return Node(own + (1 - own) * content, nodes, leaves)
 
 
+def site_wide_importances(pages: list[Element]) -> list[float]:
+    """Those of the texts that nearly all pages have, anywhere, in the same kind of element."""
+
+    def texts(element: Element) -> set[tuple[str, str]]:
+        name = element.tag.split()[0]
+        found = ({(name, part)} if isinstance(part, str) else texts(part) for part in element.parts)
+        return set().union(*found)
+
+    m, counts = len(pages), Counter(text for page in pages for text in texts(page))
+    return [1 - log(n, m) for n in counts.values() if m - n < max(MIN_PAGES, RIVAL_SHARE * m)]
+
+
 def main_text(page: Element, node: Node, threshold: float) -> str:
     """What is left of a page without its unimportant branches."""
     kept = []

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from html import unescape
 from math import log
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -120,7 +121,7 @@ def test_unmarked_sites_agree_with_a_plain_style_tree(spark):
         assert [plain_style_tree.main_text(dom, tree, THRESHOLD) for dom in doms] == texts
         rows += [(len(rows) + i, f"http://site{site}/", dom.html()) for i, dom in enumerate(doms)]
         articles += texts
-        importances += tree.all_importances()
+        importances += tree.all_importances() + plain_style_tree.site_wide_importances(doms)
 
     table = pages(spark, rows).coalesce(2)
     found = sorted(row.importance for row in site_style_tree(table).collect())
@@ -176,6 +177,24 @@ def test_near_copies_keep_their_article_while_frequent_notices_go(spark):
     assert [row.text for row in found.collect()] == expected
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 1000])
+def test_template_goes_although_each_page_has_its_own_wrapper(spark, broadcast_nodes):
+    html = """<div class="post about-{topic}"><div class=a>Welcome to our site</div><div class=b>
+        <h2>{}</h2><p>{}<p>Subscribe to our newsletter<table><tr><td>{}<td>{}</table></div>
+        <div class=c>1</div></div>"""
+    rows, expected = [], []
+    for site, (topics, copies) in enumerate([(26, 0), (26, 20), (8, 0)]):
+        for number in range(26):
+            story = 0 if number < copies else number
+            # On some pages the first cell reads like the template's last box, and must stay.
+            parts = [prose(story, 3), prose(50 + story, 40), str(number % 5), f"{number} views"]
+            page = html.format(*parts, topic=ascii_lowercase[number % topics])
+            rows.append((len(rows), f"http://site{site}/", page))
+            expected.append(" ".join(parts))
+    found = extract_main_text(pages(spark, rows).coalesce(2), broadcast_nodes=broadcast_nodes)
+    assert [row.text for row in found.sort("page_id").collect()] == expected
+
+
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_the_site_reveals_its_template_and_odd_rows_survive(spark, broadcast_nodes):
     copy = "<div class=x><h1>Same</h1><p>everywhere</p></div>"
