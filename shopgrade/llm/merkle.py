@@ -116,13 +116,17 @@ def verify(entries: DataFrame, leaf: Column | str) -> DataFrame:
 
     Adds the ``folded_root`` that the digest and the entry's proof lead to, and whether that is the
     entry's root as ``verified``. Nothing but the entry is needed. A null digest is not verified.
+
+    Nor is a proof whose siblings are not hex. Its first step could be a true row cut in two, which
+    would prove any forged row whose digest that row's text quotes.
     """
 
     def climb(node: Column, step: Column) -> Column:
         return F.sha2(F.concat(step.before, node, step.after), 256)
 
     folded = entries.withColumn("folded_root", F.aggregate("proof", leaf, climb))
-    return folded.withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
+    all_hex = "forall(proof, step -> (step.before || step.after) RLIKE '^[0-9a-f]*+$')"
+    return folded.withColumn("verified", F.expr(f"(folded_root = root AND {all_hex}) IS TRUE"))
 
 
 def proof_digest(proof: Column | str = "proof") -> Column:

@@ -87,6 +87,16 @@ def test_only_changed_and_missing_rows_fail_to_verify(spark):
     assert {row.doc_id for row in checked.where("NOT verified").collect()} == {3, 4, 11}
 
 
+def test_a_row_that_quotes_a_digest_does_not_prove_it(spark):
+    forged = plain_leaf(table(["a row that is not in the dataset"]).to_pylist()[0])
+    quoting = documents(spark, [f"see {forged}."])
+    entries = merkle.manifest(quoting, fields=["text"])
+    halves = "named_struct('before', '69:see ', 'after', '.')"
+    crafted = entries.withColumn("proof", F.expr(f"array_prepend(proof, {halves})"))
+    (checked,) = merkle.verify(crafted, F.lit(forged)).collect()
+    assert checked.folded_root == checked.root and not checked.verified
+
+
 def test_roots_alone_equal_those_of_a_plain_tree(spark):
     rows = [row for row in odd_documents() if row["lang"] not in ("en", "de")]
     plain = plain_manifest(table(rows).to_pylist())
