@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import constant, named
@@ -30,6 +30,7 @@ OWNER = ("position", "entry", "salt")
 # Integer components by position, entry and place within the part.
 Codebooks = np.ndarray
 
+_BOOKS = "array<array<array<int>>>"
 _INT32, _INT64 = np.iinfo(np.int32), np.iinfo(np.int64)
 _EXACT_IN_DOUBLES = 2**53
 
@@ -132,7 +133,7 @@ def encode(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 def decode(codebooks: Codebooks, code: Column | str = "code") -> Column:
     """The integer vector that a code stands for."""
-    books = constant(codebooks.tolist(), "array<array<array<int>>>")
+    books = constant(codebooks.tolist(), _BOOKS)
 
     def entry(book: Column, position: Column) -> Column:
         return book[F.conv(F.hex(F.substring(code, position + 1, 1)), 16, 10).cast("int")]
@@ -140,6 +141,25 @@ def decode(codebooks: Codebooks, code: Column | str = "code") -> Column:
     return F.flatten(F.transform(books, entry))
 
 
+def write_compressed(vectors: DataFrame, codebooks: Codebooks, folder: str) -> None:
+    """Write the ``encode`` of the vectors to a new folder, and with them the codebooks it needs.
+
+    The codebooks are written last, so a folder that has them is complete.
+    """
+    encode(vectors, codebooks).write.parquet(f"{folder}/codes")
+    books = constant(codebooks.tolist(), _BOOKS).alias("codebooks")
+    vectors.sparkSession.range(0, 1, 1, 1).select(books).write.parquet(f"{folder}/codebooks")
+
+
+def read_compressed(spark: SparkSession, folder: str) -> tuple[DataFrame, Codebooks]:
+    """The rows of ``write_compressed`` with their decoded ``vector``, and the codebooks.
+
+    With these, later vectors can be encoded so that their codes mean the same.
+    """
+    codebooks = np.array(spark.read.parquet(f"{folder}/codebooks").first().codebooks, np.int64)
+    return spark.read.parquet(f"{folder}/codes").withColumn("vector", decode(codebooks)), codebooks
+
+
 def _recentred(codebooks: Codebooks, totals: pa.Table) -> Codebooks:
     position, entry, members = (totals[c].to_numpy() for c in ("position", "entry", "members"))
     sums = totals["sums"].combine_chunks().flatten().to_numpy().reshape(len(totals), -1)
