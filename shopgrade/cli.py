@@ -70,7 +70,8 @@ def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    changes = refresh_requests(spark, options.input, options.downloads, options.output)
+    folders = options.input, options.downloads, options.output
+    changes = refresh_requests(spark, *folders, tab=options.tab)
     counts = changes.groupBy().sum("kept", "added", "removed").fillna(0).first()
     log.info("%d requests kept, %d added, %d removed", *counts)
 
@@ -121,13 +122,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--restate", action="store_true", help=whole)
 
     requests = commands.add_parser("requests", parents=[folders], help="load request downloads")
-    requests.add_argument("--tab", help="the tab that the input replaces, whatever its file name")
     requests.set_defaults(action=_load_requests)
 
     refresh = commands.add_parser("refresh", parents=[folders], help="load requests and rescore")
     refresh.add_argument("--downloads", required=True, help="folder of request downloads")
     refresh.set_defaults(action=_refresh)
 
+    for command in (requests, refresh):
+        command.add_argument("--tab", help="the tab that a download replaces, whatever its name")
+
     workbooks = commands.add_parser("workbooks", parents=[folders], help="load routes and tabs")
     workbooks.set_defaults(action=_load_workbooks)
 

@@ -1,8 +1,9 @@
 """Loading the routing tab and the scorecard workbooks from CSV downloads of their tabs.
 
 Columns are found by their header, and others are ignored. Cells stay as typed, and repeated and
-empty rows stay. If any download lacks a column of its tab or has a row with too many cells, nothing
-is loaded and ``SchemaError`` names the file. Loading the same downloads again gives the same rows.
+empty rows stay. If any download lacks a column of its tab, has a row with too many cells or ends
+inside a quoted cell, nothing is loaded and ``SchemaError`` names the file. Loading the same
+downloads again gives the same rows.
 """
 
 import logging
@@ -145,6 +146,7 @@ def _load(outputs: Outputs, downloads: Mapping[str, _Tab], replacing: list[str])
     files = _described(spark, downloads, layouts)
     loaded = files.where(f"source != '{ROUTES}'").selectExpr("workbook AS url", "tab")
     with staged(_rows(files, layouts)) as rows:
+        csv_files.refuse_cut_off(rows)
         if row := rows.where(f"{UNREADABLE} IS NOT NULL").first():
             raise SchemaError(f"row {row.row_no} of {row.source_file} has too many cells")
         for table in (WEIGHTS, BANDS):

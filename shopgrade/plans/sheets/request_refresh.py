@@ -15,7 +15,12 @@ _CHANGES = ("kept", "added", "removed")
 
 
 def refresh_requests(
-    spark: SparkSession, input_dir: str, downloads: str, output_dir: str, buckets: int = BUCKETS
+    spark: SparkSession,
+    input_dir: str,
+    downloads: str,
+    output_dir: str,
+    buckets: int = BUCKETS,
+    tab: str | None = None,
 ) -> DataFrame:
     """Load a folder of request downloads, and make the published scores those of its runs.
 
@@ -23,10 +28,11 @@ def refresh_requests(
     are new or stale are scored, and runs that nobody requests any more disappear. Returns, per
     client, date and scorecard as typed, how many requests this load kept, added and removed, and
     the score now stored. After a stop, run it again: each table changes in one commit.
+    ``tab`` names the tab that the downloads replace, if their file names do not.
     """
     outputs = Outputs(spark, output_dir)
     before = latest_load(outputs)
-    requests = load_requests(outputs, downloads)
+    requests = load_requests(outputs, downloads, tab)
     scoring = Scoring(Inputs(spark, input_dir).with_table("run_requests", requests))
     scores = refresh_scores(scoring, scoring.requested, outputs, buckets)
     return (

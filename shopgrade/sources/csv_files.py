@@ -96,9 +96,9 @@ def read_cells(spark: SparkSession, layouts: Layouts, names: Sequence[str]) -> D
     """The named cells of a sheet's rows as typed, their ``source_file`` and their ``line`` order.
 
     A cell that its file or row lacks is empty, and a blank line is no row. A row with more cells
-    than the header cannot be trusted, so it has its raw text as ``unreadable_record``.
+    than the header, or with a quote that is never closed, has its text as ``unreadable_record``.
     """
-    commas = f"regexp_count(regexp_replace(record, '{_QUOTED_CELL}', ''), ',')"
+    commas, unclosed = f"regexp_count({_unquoted('record')}, ',')", _is_unclosed("record")
 
     def rows(layout: Layout, files: Sequence[str]) -> DataFrame:
         header = column_names(layout.header, names)
@@ -108,7 +108,7 @@ def read_cells(spark: SparkSession, layouts: Layouts, names: Sequence[str]) -> D
         parsed = _records(spark, files, layout.line_end).withColumn("cells", cells)
         return parsed.selectExpr(
             *(f"{found.get(name, "''")} AS `{name}`" for name in names),
-            f"if({commas} >= {len(header)}, record, NULL) AS {UNREADABLE}",
+            f"if({commas} >= {len(header)} OR {unclosed}, record, NULL) AS {UNREADABLE}",
             "source_file",
             "monotonically_increasing_id() AS line",
         )
@@ -116,6 +116,15 @@ def read_cells(spark: SparkSession, layouts: Layouts, names: Sequence[str]) -> D
     return stack(rows(*group) for group in (layouts or {Layout(tuple(names)): []}).items())
 
 
+def refuse_cut_off(rows: DataFrame) -> None:
+    """Raise ``SchemaError`` if a file of ``read_cells`` ends inside a quoted cell.
+
+    It was cut off there, or a stray quote has swallowed its other rows. Either way rows are lost.
+    """
+    if row := rows.where(_is_unclosed(UNREADABLE)).select("source_file").first():
+        raise SchemaError(f"{row.source_file} ends inside a quoted cell")
+
+
 def column_names(header: Sequence[str], declared: Collection[str]) -> list[str]:
     """Distinct names for a header's columns. A blank or repeated one is named by its position."""
     names, taken = [], {name.lower() for name in (*declared, *_RESERVED)}
@@ -137,6 +146,14 @@ def schema_of(names: Collection[str], types: StructType) -> StructType:
     return schema
 
 
+def _unquoted(record: str) -> str:
+    return f"regexp_replace({record}, '{_QUOTED_CELL}', '')"
+
+
+def _is_unclosed(record: str) -> str:
+    return f"""{_unquoted(record)} RLIKE '(?<![^,])"'"""
+
+
 def _records(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
     """The raw text of each ``record`` after the header, without its line end.
 

@@ -50,7 +50,7 @@ def load_requests(outputs: Outputs, folder: str, tab: str | None = None) -> Data
     Columns are found by their header. A download needs ``client_id``, ``input_date`` and
     ``tree_name``, or nothing is loaded, and may have ``filters`` as JSON. Cells stay as typed, and
     every row is a request, however empty or repeated. Rows with too many cells or unreadable
-    filters are set aside.
+    filters are set aside. A download that ends inside a quoted cell is refused as incomplete.
     """
     spark, number = outputs.spark, latest_load(outputs) + 1
     paths = files_under(spark, folder)
@@ -62,6 +62,7 @@ def load_requests(outputs: Outputs, folder: str, tab: str | None = None) -> Data
     cells = csv_files.read_cells(spark, layouts, _CELLS).join(files, "source_file")
     highest_id = _requests(outputs).last_load(_IDS) or 0
     with staged(_as_requests(cells, highest_id + 1, number)) as rows:
+        csv_files.refuse_cut_off(rows)
         digests = fingerprints(rows.select(*_MATCHED_ON), "request_tab")
         tabs = files.select("request_tab").distinct().join(digests, "request_tab", "left")
         downloaded = dict(tabs.fillna(0).collect())

@@ -142,6 +142,18 @@ def test_a_download_replaces_its_own_tab_row_by_row(spark, tmp_path, output):
     assert list(ids(outputs.table("run_requests").read()).values()) == ["z"]
 
 
+def test_a_download_that_ends_inside_a_quote_withdraws_no_requests(spark, tmp_path, output):
+    tab, outputs = tmp_path / "tab.csv", Outputs(spark, output)
+    save(tab, HEADER, 'a,5" disk,', '"b ""B""",,', "c,,")
+    assert sorted(ids(load_requests(outputs, tab)).values()) == ["a", 'b "B"', "c"]
+    before = commits(output)
+    for rest in ('"b ""B""', '"b,,\r\nc,,\r\n', 'b,,"'):
+        save(tab, f"{HEADER}\r\na,,\r\n{rest}", end="")
+        with pytest.raises(SchemaError, match="tab.csv ends inside a quoted cell"):
+            load_requests(outputs, tab)
+    assert commits(output) == before
+
+
 def test_a_download_is_known_by_its_cells(spark, tmp_path, output):
     outputs = Outputs(spark, output)
     save_tab(tmp_path / "monday" / "tab.csv", "aab")
@@ -192,6 +204,8 @@ def test_scores_follow_the_request_tab_even_through_a_stop(spark, tmp_path, outp
     before = commits(output)
     command = ["refresh", "--input", folder, "--downloads", str(downloads), "--output", output]
     assert main(command) == 0 and commits(output) == before
+    (downloads / "tab.csv").rename(downloads / "tab (1).csv")
+    assert main([*command, "--tab", "tab"]) == 0 and commits(output) == before
 
 
 def test_workbooks_are_loaded_checked_and_replaced_tab_by_tab(spark, tmp_path, output):
