@@ -60,7 +60,7 @@ def revenue_daily_merge(
         admit(outputs, "revenue_daily", delivery, with_source(facts))
         if delivery.restates:
             with staged(_countable(facts).groupBy(*_DAILY_KEY).agg(*named(**_TOTALS))) as daily:
-                mirror(table, daily, delivery.loads)
+                mirror(table, daily, delivery.restated)
         else:
             for rows, load in _loads(table, delivery, facts, "loaded_at", cuts):
                 merge_revenue_load(table, rows, load)
@@ -106,6 +106,6 @@ def _loads(
     for since, until in pairwise([done, *ahead, None]):
         later = "true" if since is None else f"{time} >= timestamp_micros({since})"
         if until is None:
-            yield rows.where(f"{later} OR {time} IS NULL"), delivery.loads[0]
+            yield rows.where(f"{later} OR {time} IS NULL"), delivery.load
         elif not (part := rows.where(f"{later} AND {time} < timestamp_micros({until})")).isEmpty():
             yield part, Load(delivery.progress, until)

@@ -37,7 +37,7 @@ class RewrittenFileError(ValueError):
 
 
 class Delivery(NamedTuple):
-    """Files to apply. The last commit that does so records ``loads``, earlier ones ``progress``.
+    """Files to apply. The last commit that does so records ``load``, earlier ones ``progress``.
 
     Deliveries before ``since`` no longer count. ``present`` has the ``source_file``, ``name`` and
     ``digest`` of all files now in the input, and can be read until the next delivery is asked for.
@@ -54,9 +54,14 @@ class Delivery(NamedTuple):
         return self.since == self.number
 
     @property
-    def loads(self) -> list[Load]:
-        """The marks of this delivery in a table's commits."""
-        return [Load(_COMPLETED, self.number), *[Load(_RESTATED, self.number)] * self.restates]
+    def load(self) -> Load:
+        """The mark of this delivery in a table's commits."""
+        return Load(_COMPLETED, self.number)
+
+    @property
+    def restated(self) -> list[Load]:
+        """The marks of a restatement: its ``load``, and one that voids all earlier deliveries."""
+        return [self.load, Load(_RESTATED, self.number)]
 
     @property
     def progress(self) -> str:
@@ -85,7 +90,7 @@ def deliveries(
     due = Delivery((target.last_load(_COMPLETED) or 0) + 1, target.last_load(_RESTATED) or 0)
     begun = target.last_load(due.progress) is not None
     number = due.number + begun
-    unaccounted = target.exists and not (log.exists and log.last_load(_FIRST_LOGGED) != number)
+    unaccounted = target.exists and (not log.exists or log.last_load(_FIRST_LOGGED) == number)
     if unaccounted and not (repeatable or restate):
         raise FileNotFoundError(f"{name}_files is missing, so files might be added to {name} twice")
 
