@@ -51,9 +51,10 @@ def csv_layouts(spark: SparkSession, paths: Sequence[str]) -> Layouts:
     groups = (
         with_source(lines.selectExpr("value", "monotonically_increasing_id() AS line"))
         .groupBy("source_file")
-        .agg(*named(start=first_line))
+        # With a set among the aggregates, Spark streams the lines instead of sorting them.
+        .agg(*named(start=first_line, file="collect_set(source_file)"))
         .groupBy("start")
-        .agg(*named(files="collect_list(source_file)"))
+        .agg(*named(files="flatten(collect_list(file))"))
     )
     layouts: dict[Layout, list[str]] = {}
     for start, files in groups.collect():
