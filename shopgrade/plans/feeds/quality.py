@@ -7,10 +7,11 @@ from shopgrade.functions.arithmetic import money, totals
 from shopgrade.functions.dates import month_of, utc_date
 from shopgrade.functions.expressions import named
 from shopgrade.operators.metrics import COHORT_SUMS
+from shopgrade.operators.sizing import tasks_for
 from shopgrade.operators.stacking import stack, stack_labelled
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Outputs
-from shopgrade.sources.schemas import DAILY_FEEDS, FEEDS, LATE_AFTER_DAYS, MEASURES
+from shopgrade.sources.schemas import COLUMNS, DAILY_FEEDS, FEEDS, LATE_AFTER_DAYS, MEASURES
 
 # Feeds agree while they differ by at most this share of the marketing feed's figure.
 AGREEMENT_MARGIN = "0.05"
@@ -58,8 +59,10 @@ def flagged_rows(rows: DataFrame, feed: str) -> DataFrame:
         "late": f"datediff({utc_date('loaded_at')}, {due}) > {LATE_AFTER_DAYS}",
     }
     reasons = ", ".join(f"if({test}, '{reason}', NULL)" for reason, test in tests.items())
+    # Nearly all rows are distinct, so counting copies before the shuffle would only fill memory.
     return (
-        rows.groupBy(*(f"`{name}`" for name in rows.columns))
+        rows.repartition(tasks_for(rows), *COLUMNS[feed])
+        .groupBy(*(f"`{name}`" for name in rows.columns))
         .agg(*named(copies="count(*)"))
         .where(" OR ".join(tests.values()))
         .selectExpr("*", f"array_compact(array({reasons})) AS reasons")
