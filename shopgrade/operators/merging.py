@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.expressions import named
+from shopgrade.operators.sizing import tasks_for
 from shopgrade.operators.stacking import stack
 from shopgrade.sources.outputs import Load, Table
 from shopgrade.sources.workspace import staged
@@ -65,14 +66,15 @@ def merge(
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     loads: Sequence[Load] = (),
+    arranged: bool = False,
 ) -> None:
     """Replace the partitions that the changes fall in by ``combine(stored, changes)``."""
     if not table.exists:
-        table.write(changes, loads=loads)
+        table.write(changes, loads=loads, arranged=arranged)
         return
     with staged(changes) as new:
         touched = table.partitions_of(new)
-        table.write(combine(table.read(touched), new), touched, loads)
+        table.write(combine(table.read(touched), new), touched, loads, arranged)
 
 
 def upsert(
@@ -83,18 +85,31 @@ def upsert(
 
 
 def accumulate(
-    table: Table, rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], load: Load
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, str],
+    load: Load,
+    spread: bool = False,
 ) -> None:
     """Add rows to the stored totals, unless the load has been applied before.
 
     ``totals`` are aggregates that can be applied to their own results, such as sums and maxima.
+    If keys have few rows each, summing before the shuffle only fills memory. ``spread`` then sums
+    them after it, in tasks of bounded size that also write the result.
     """
 
     def summed(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(*named(**totals))
+        if not spread:
+            return parts.groupBy(*keys).agg(*named(**totals))
+        placed = table.arrange(parts, keys, tasks_for(parts))
+        return placed.groupBy("part", *keys).agg(*named(**totals)).drop("part")
+
+    def combined(old: DataFrame, new: DataFrame) -> DataFrame:
+        return summed(old.unionByName(new))
 
     if not table.has_applied(load):
-        merge(table, summed(rows), lambda old, new: summed(old.unionByName(new)), [load])
+        merge(table, summed(rows), combined, [load], arranged=spread)
 
 
 def append_once(table: Table, rows: DataFrame, load: Load) -> None:

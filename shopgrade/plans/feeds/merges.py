@@ -69,7 +69,7 @@ def revenue_daily_merge(
 
 def merge_revenue_load(table: Table, facts: DataFrame, load: Load) -> None:
     """Add one load of facts to daily revenue, however old their dates, exactly once."""
-    accumulate(table, _countable(facts), _DAILY_KEY, _TOTALS, load)
+    accumulate(table, _countable(facts), _DAILY_KEY, _TOTALS, load, spread=True)
 
 
 def current_orders_merge(
