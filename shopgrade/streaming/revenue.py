@@ -11,13 +11,13 @@ from shopgrade.operators.grading import with_grade
 from shopgrade.operators.merging import accumulate, append_once, upsert, without_keys_in
 from shopgrade.operators.metrics import REVENUE_METRICS, additive, with_change
 from shopgrade.operators.revenue import PARTITIONS
+from shopgrade.operators.sizing import tasks_for
 from shopgrade.operators.tabs import BAND_TAB
 from shopgrade.plans.scoring import Scoring
 from shopgrade.session import together
 from shopgrade.sources.inputs import Inputs
 from shopgrade.sources.outputs import Load, Outputs
 from shopgrade.sources.schemas import SEGMENT
-from shopgrade.sources.workspace import staged
 from shopgrade.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -43,21 +43,21 @@ def stream_revenue_daily(
     def apply(batch: DataFrame, load: Load) -> None:
         if seen.has_applied(load):
             return
-        candidates = batch.distinct()
+        candidates = batch
         if seen.exists:
             known = seen.read(seen.partitions_of(batch))
             candidates = without_keys_in(candidates, known, batch.columns)
-        with staged(candidates) as unseen:
+        distinct = seen.arrange(candidates, batch.columns, tasks_for(batch)).distinct()
+        # Committed last, so that a repeated batch still finds its own rows unseen.
+        with seen.appending(distinct.drop("part"), load) as unseen:
             dated = unseen.where("order_date IS NOT NULL").selectExpr("*", f"{SEGMENT} AS segment")
             rows = dated.selectExpr("*", PARTITIONS)
             together(
                 [
-                    lambda: accumulate(daily, rows, key, figures, load),
+                    lambda: accumulate(daily, rows, key, figures, load, spread=True),
                     lambda: append_once(undated, unseen.where("order_date IS NULL"), load),
                 ]
             )
-            # Last, so that a repeated batch still finds its own rows unseen.
-            append_once(seen, unseen, load)
 
     facts = Inputs(spark, input_dir).stream("revenue_facts", pace.files_per_batch)
     result = run_stream("live_revenue", facts, apply, daily, outputs, pace)
