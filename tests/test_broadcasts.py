@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from shopgrade.definitions import definition
 from shopgrade.jobs import JOBS
+from shopgrade.operators import stretches
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 from tests.examples import SHOP
@@ -31,3 +32,8 @@ def joins(spark, tmp_path, monkeypatch, capsys):
 
 def test_daily_traffic_is_not_broadcast(joins):
     assert joins("filtered_marketing_scorecard", "client_id, order_date") == {"SortMergeJoin"}
+
+
+def test_many_requests_are_not_broadcast_to_their_sums(joins, monkeypatch):
+    monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
+    assert joins("filtered_revenue_daily", "slice_id") == {"SortMergeJoin"}
