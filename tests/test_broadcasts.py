@@ -37,3 +37,7 @@ def test_daily_traffic_is_not_broadcast(joins):
 def test_many_requests_are_not_broadcast_to_their_sums(joins, monkeypatch):
     monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
     assert joins("filtered_revenue_daily", "slice_id") == {"SortMergeJoin"}
+
+
+def test_the_edges_of_every_slice_and_block_are_not_broadcast(joins):
+    assert joins("filtered_revenue_scorecard", "client_id, block") == {"SortMergeJoin"}
