@@ -41,3 +41,7 @@ def test_many_requests_are_not_broadcast_to_their_sums(joins, monkeypatch):
 
 def test_the_edges_of_every_slice_and_block_are_not_broadcast(joins):
     assert joins("filtered_revenue_scorecard", "client_id, block") == {"SortMergeJoin"}
+
+
+def test_slices_and_requests_with_spend_are_not_broadcast(joins):
+    assert joins("marketing_no_data", "Left(?:Semi|Anti)") == {"SortMergeJoin"}
