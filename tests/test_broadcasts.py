@@ -45,3 +45,7 @@ def test_the_edges_of_every_slice_and_block_are_not_broadcast(joins):
 
 def test_slices_and_requests_with_spend_are_not_broadcast(joins):
     assert joins("marketing_no_data", "Left(?:Semi|Anti)") == {"SortMergeJoin"}
+
+
+def test_cohort_matrices_are_not_broadcast(joins):
+    assert joins("results_publish", r"\[client_id\], LeftOuter") == {"SortMergeJoin"}
