@@ -8,6 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from shopgrade.definitions import definition
 from shopgrade.jobs import JOBS
 from shopgrade.operators import stretches
+from shopgrade.sources.workspace import materialize
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 from tests.examples import SHOP
@@ -49,3 +50,17 @@ def test_slices_and_requests_with_spend_are_not_broadcast(joins):
 
 def test_cohort_matrices_are_not_broadcast(joins):
     assert joins("results_publish", r"\[client_id\], LeftOuter") == {"SortMergeJoin"}
+
+
+def test_a_client_with_many_requests_is_broadcast_once(spark, capsys):
+    requests = materialize(spark.range(1_000).selectExpr("string(id % 2) AS client_id"))
+    sums = spark.range(3).selectExpr("string(id) AS client_id")
+    kept = stretches.of_clients(sums, requests)
+    kept.explain()
+    assert re.search(r"BroadcastExchange.*\n.*Aggregate\(keys=\[client_id", capsys.readouterr().out)
+    assert sorted(row.client_id for row in kept.collect()) == ["0", "1"]
+
+
+def test_many_requests_are_not_broadcast_to_their_channels(joins, monkeypatch):
+    monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
+    assert joins("filtered_channel_daily", "slice_id") == {"SortMergeJoin"}
