@@ -64,3 +64,7 @@ def test_a_client_with_many_requests_is_broadcast_once(spark, capsys):
 def test_many_requests_are_not_broadcast_to_their_channels(joins, monkeypatch):
     monkeypatch.setattr(stretches, "MOST_RUNS_TO_BROADCAST", 0)
     assert joins("filtered_channel_daily", "slice_id") == {"SortMergeJoin"}
+
+
+def test_cohort_spans_are_not_broadcast(joins):
+    assert joins("request_answers", "span_month") == {"SortMergeJoin"}
