@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.arithmetic import money
+from shopgrade.functions.dates import month_number
 from shopgrade.functions.expressions import constant, named, record
 from shopgrade.operators.calendar import with_ranges
 from shopgrade.operators.merging import fingerprints, row_hash
@@ -58,14 +59,17 @@ def with_fingerprint(scoring: Scoring, runs: DataFrame, monthly: DataFrame) -> D
     ranges = stack_labelled(
         "tree_name", {name: with_ranges(dates, w.windows) for name, w in workbooks.items()}
     )
-    reach = ranges.groupBy("tree_name", "as_of").agg(
-        *named(spans=f"collect_set({record(low='last_day(low)', high='last_day(high)')})")
+    steps = f"explode(sequence(0, {month_number('high')} - {month_number('low')})) AS step"
+    reach = (
+        ranges.selectExpr("*", steps)
+        .groupBy("tree_name", "as_of")
+        .agg(*named(month_ends="collect_set(last_day(add_months(low, step)))"))
     )
-    reached = "filter(months, m -> exists(spans, s -> m.as_of >= s.low AND m.as_of <= s.high))"
+    reached = "filter(months, m -> array_contains(month_ends, m.as_of))"
     fingerprint = F.xxhash64(digests[F.col("tree_name")], "traits", F.expr(reached))
     return (
         runs.join(reach, ["tree_name", "as_of"], "left")
-        .join(_histories(monthly), _OWNER, "left")
+        .join(_histories(monthly).hint("merge"), _OWNER, "left")
         .select(*runs.columns, fingerprint.alias("fingerprint"))
     )
 
