@@ -51,3 +51,15 @@ def test_many_replacements_leave_few_files(spark, output, monkeypatch, most_to_b
         expected[key] = [(key, version + n) for n in range(3)]
         assert sorted(table.read().collect()) == sum(expected.values(), [])
         assert len(table.read().inputFiles()) <= 3
+
+
+def test_marketing_days_that_no_run_tells_apart_share_a_ledger_entry(spark, tmp_path):
+    days = [{"order_date": f"2015-03-{day}"} for day in range(10, 30)]
+    tables = {
+        "marketing_facts": [day | {"marketing_spend": 1} for day in days],
+        "run_requests": [examples.request("marketing")],
+    }
+    scoring = Scoring.open(spark, write_tables(tmp_path, **examples.SHOP | tables))
+    ledger = scoring.history("marketing", scoring.runs("marketing"), scoring.workbook("marketing"))
+    spend = ledger.sum_through("marketing_spend", "DATE'2015-03-31'")
+    assert ledger.rows.selectExpr("size(entries)", spend).collect() == [(1, 20)]
